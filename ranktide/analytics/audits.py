@@ -48,13 +48,13 @@ def missed_runs(history: DataFrame, files: DataFrame) -> DataFrame:
     run_ts, day = F.col("run_ts"), F.col("day")
     runs = history.select(*RUN).distinct()
     days = F.sequence(F.col("first").cast("date"), F.col("last").cast("date"))
-    offsets = F.lit([step * times.RUN_INTERVAL for step in range(times.DAY // times.RUN_INTERVAL)])
+    turns = F.sequence(F.lit(0), F.lit(times.DAY // times.RUN_INTERVAL - 1))
     due = (
         runs.groupBy("feed_id")
         .agg(F.min("run_ts").alias("first"), F.max("run_ts").alias("last"))
         .withColumn("day", F.explode(days))
-        .withColumn("offset", F.explode(offsets))
-        .withColumn("run_ts", day.cast("timestamp_ntz") + F.col("offset"))
+        .withColumn("turn", F.explode(turns))
+        .withColumn("run_ts", day.cast("timestamp_ntz") + F.col("turn") * times.RUN_INTERVAL)
         .where(run_ts.between(F.col("first"), F.col("last")))
     )
     waiting = files.select("feed_id", F.col("file_path").alias("input_path"), F.lit(True).alias("file_waiting"))
@@ -77,7 +77,7 @@ def missed_runs(history: DataFrame, files: DataFrame) -> DataFrame:
 def landing_file_status(files: DataFrame, history: DataFrame) -> DataFrame:
     """For each landed file, whether a load would take it (``pending``) and otherwise why not."""
     described = snapshot_ops.describe_files(files).withColumn("entries", snapshot_ops.parse_entries(F.col("file_text")))
-    damaged = F.filter("entries", lambda row: row["page_time"].isNull() | row["rank_num"].isNull() | row["title"].isNull())
+    damaged = F.filter("entries", lambda row: row.page_time.isNull() | row.rank_num.isNull() | row.title.isNull())
     counted = described.select(
         "file_id",
         *RUN,
@@ -97,7 +97,8 @@ def landing_file_status(files: DataFrame, history: DataFrame) -> DataFrame:
         .when(F.col("file_id") != F.col("first_file"), "superseded")
         .otherwise("pending")
     )
-    return join_summary(counted, runs, RUN, "left").select("file_id", *RUN, "row_count", "damaged_rows", status.alias("status"))
+    placed = join_summary(counted, runs, RUN, "left")
+    return placed.select("file_id", *RUN, "row_count", "damaged_rows", status.alias("status"))
 
 
 def window_coverage(history: DataFrame, rules: BoardRules = DEFAULT_RULES) -> DataFrame:

@@ -93,7 +93,8 @@ def keyword_trends(history: DataFrame, size: int = 10) -> DataFrame:
 
     keys = ["hour_start", "word"]
     runs = by_word(rows).groupBy(*keys).agg(F.count_distinct(*RUN).alias("runs"))
-    titles = by_word(rows.select("hour_start", "title").distinct()).groupBy(*keys).agg(F.count("*").alias("title_count"))
+    hourly_titles = rows.select("hour_start", "title").distinct()
+    titles = by_word(hourly_titles).groupBy(*keys).agg(F.count("*").alias("title_count"))
     leaders = top_k(runs.join(titles, keys), ["hour_start"], [F.desc("runs"), F.desc("title_count"), "word"], size)
     return leaders.select("hour_start", "position", "word", "runs", "title_count")
 

@@ -1,9 +1,9 @@
 """The health of the message topic and of those who read it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ranktide.functions.times import MINUTE
+from ranktide.functions.times import MINUTE, floor_time
 from ranktide.operators import messages
 from ranktide.operators.skew import with_running
 from ranktide.sources.workspace import materialize
@@ -59,8 +59,9 @@ def alert_outages(log: DataFrame) -> DataFrame:
     decoded = messages.feed_messages(log).select("feed_id", *messages.LOG_ORDER, "route")
     records = materialize(decoded.distinct())
     digest = F.when(F.col("route") == messages.DIGEST, F.struct(*messages.LOG_ORDER))
+    minute = floor_time(F.col("appended_at"), MINUTE)
     with_recovery = with_running(
-        records, "recovery", F.min, digest, keys=["feed_id"], order=messages.LOG_ORDER, backwards=True, stretch=MINUTE
+        records, "recovery", F.min, digest, keys=["feed_id"], order=messages.LOG_ORDER, backwards=True, stretch=minute
     )
     outages = materialize(
         with_recovery.where(F.col("route") == messages.ALERT)
@@ -72,8 +73,8 @@ def alert_outages(log: DataFrame) -> DataFrame:
             F.min(F.struct(*messages.LOG_ORDER)).alias("first_alert"),
         )
     )
-    numbered = with_running(outages, "earlier", F.sum, F.lit(1), keys=["feed_id"], order=["first_alert_at", "first_alert"])
-    return numbered.select(
+    order = ["first_alert_at", "first_alert"]
+    return with_running(outages, "earlier", F.sum, F.lit(1), keys=["feed_id"], order=order).select(
         "feed_id",
         (F.coalesce("earlier", F.lit(0)) + 1).cast("int").alias("outage_no"),
         "alerts",
@@ -83,5 +84,5 @@ def alert_outages(log: DataFrame) -> DataFrame:
     )
 
 
-def _waiting(records, since):
+def _waiting(records: Column, since: Column) -> Column:
     return F.struct(records.alias("records"), since.alias("since"))

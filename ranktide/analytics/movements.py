@@ -37,7 +37,7 @@ def rank_movements(history: DataFrame) -> DataFrame:
         .otherwise("same")
     )
     return (
-        rows.join(comparisons, ["feed_id", "listed_at"])
+        rows.join(comparisons.hint("shuffle_hash"), ["feed_id", "listed_at"])
         .groupBy(*RUN, "title", "previous_run_ts")
         .agg(F.min(F.when(is_current, rank)).alias("rank_num"), F.min(F.when(~is_current, rank)).alias("previous_rank"))
         .withColumn("movement", movement)
@@ -71,8 +71,8 @@ def title_stays(history: DataFrame, gap: timedelta = STAY_GAP) -> DataFrame:
     """Each title's presence on a feed, cut into unbroken stays with their length and peak."""
     peak = F.when(F.col("rank_num").isNotNull(), F.struct("rank_num", "run_ts"))
     points = as_spans(listings(history), "run_ts").withColumns({"listings": F.lit(1), "peak": peak})
-    stays = merge_spans(points, ["feed_id", "title"], gap, F.sum("listings").alias("listings"), F.min("peak").alias("peak"))
-    return stays.select(
+    totals = (F.sum("listings").alias("listings"), F.min("peak").alias("peak"))
+    return merge_spans(points, ["feed_id", "title"], gap, *totals).select(
         "feed_id",
         "title",
         F.col("first_ts").alias("first_run_ts"),

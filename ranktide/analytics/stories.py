@@ -1,11 +1,11 @@
 """Which titles trend together."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.operators.graphs import connected_components
 from ranktide.operators.listings import titled_rows
-from ranktide.operators.pairs import list_mates
+from ranktide.operators.pairs import shared_runs
 from ranktide.operators.skew import join_summary, top_k
 from ranktide.schemas import RUN
 from ranktide.sources.workspace import materialize
@@ -18,7 +18,7 @@ _MASK_BITS = 62
 
 def related_titles(history: DataFrame, size: int = 5, min_together: int = MIN_TOGETHER) -> DataFrame:
     """For each title, the titles whose sets of runs are most like its own."""
-    titles, pairs = _title_pairs(history, min_together)
+    _, pairs = _title_pairs(history, min_together)
     directions = F.stack(F.lit(2), "title_a", "title_b", "title_b", "title_a").alias("title", "related_title")
     order = [F.desc("similarity"), F.desc("together"), "related_title"]
     closest = top_k(pairs.select(directions, "together", "similarity"), ["title"], order, size)
@@ -54,7 +54,7 @@ def _title_pairs(history: DataFrame, min_together: int) -> tuple[DataFrame, Data
     frequent = titles.where(F.col("runs") >= min_together)
 
     pairable = listed.where("bit = 0").join(frequent.select("title", "title_id"), "title")
-    pairs = list_mates(pairable, F.col("title_id")).groupBy("a", "b").agg(F.sum("runs").alias("met"))
+    pairs = shared_runs(pairable, "title_id").withColumnRenamed("runs", "met")
     for end in "ab":
         details = (F.col(name).alias(f"{name}_{end}") for name in ("title", "runs", "bits"))
         pairs = pairs.join(frequent.select(F.col("title_id").alias(end), *details), end)

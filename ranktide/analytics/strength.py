@@ -1,44 +1,140 @@
 """One scale for all titles, from who outranked whom.
 
 Two titles with different ranks in a run have one contest. Strengths follow the Bradley-Terry model, fitted by
-the iteration of Hunter, "MM algorithms for generalized Bradley-Terry models" (Annals of Statistics, 2004).
-Every title also has one win and one loss against an opponent of strength 1, which keeps it finite.
+the iteration of Hunter, "MM algorithms for generalized Bradley-Terry models" (Annals of Statistics, 2004):
+
+    new strength = (wins + 1) / (2 / (strength + 1) + sum over contests of 1 / (strength + rival's strength))
+
+The two extra terms are a win and a loss against a rival of strength 1, which keep every strength finite.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranktide.operators.listings import listings, ranked_rows
-from ranktide.operators.pairs import list_mates
+from ranktide.operators.listings import ranked_rows
+from ranktide.operators.skew import join_summary, with_running
+from ranktide.schemas import RUN
+from ranktide.sources.folders import SharedPath
 from ranktide.sources.workspace import materialize, scratch_folder
 
+# The contests of a longer list are too many to write down, and are summed without forming them.
+MAX_PAIRED_LIST = 128
+
+_RANKS_PER_STRETCH = 4096
 
-def title_strength(history: DataFrame, iterations: int = 20) -> DataFrame:
+
+def title_strength(history: DataFrame, iterations: int = 20, max_paired_list: int = MAX_PAIRED_LIST) -> DataFrame:
     """Each title that had a contest, with its ``contests``, ``wins`` and ``strength``."""
+    rows = ranked_rows(history)
     with scratch_folder(history.sparkSession, "strength") as scratch:
-        titles = ranked_rows(history).select("title").distinct().withColumn("id", F.monotonically_increasing_id())
-        titles = materialize(titles, scratch)
-        listed = listings(ranked_rows(history)).join(titles, "title")
-        mates = list_mates(listed, F.struct("id", "rank_num")).where(F.col("a.rank_num") != F.col("b.rank_num"))
-        pairs = mates.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(
-            F.sum("runs").alias("contests"),
-            F.sum(F.when(F.col("a.rank_num") < F.col("b.rank_num"), F.col("runs")).otherwise(0)).alias("won"),
-        )
-        pairs = materialize(pairs, scratch)
-        ends = F.stack(F.lit(2), "a", "won", "b", F.col("contests") - F.col("won")).alias("id", "wins")
-        state = pairs.select(ends, "contests").groupBy("id").agg(F.sum("contests").alias("contests"), F.sum("wins").alias("wins"))
-        state = materialize(state.withColumn("strength", F.lit(1.0)), scratch)
+        titles = materialize(rows.select("title").distinct().withColumn("id", F.monotonically_increasing_id()), scratch)
+        listed = rows.join(titles, "title").groupBy(*RUN, "id").agg(F.min("rank_num").alias("rank_num"))
+        listed = materialize(listed, scratch)
+        sizes = listed.groupBy(*RUN).agg(F.count("*").alias("size"))
+        long_lists = materialize(sizes.where(F.col("size") > max_paired_list), scratch)
+
+        contests = [_PairedContests(listed.join(long_lists, list(RUN), "left_anti"), scratch)]
+        if not long_lists.isEmpty():
+            contests.append(_PooledContests(listed.join(long_lists, list(RUN)), scratch))
+
+        records = reduce(DataFrame.unionByName, (part.records() for part in contests))
+        standings = records.groupBy("id").agg(F.sum("contests").alias("contests"), F.sum("wins").alias("wins"))
+        standings = materialize(standings.where("contests > 0").withColumn("strength", F.lit(1.0)), scratch)
         for _ in range(iterations):
-            met = pairs
-            for end in "ab":
-                met = met.join(state.select(F.col("id").alias(end), F.col("strength").alias(f"strength_{end}")), end)
-            terms = met.select(
-                F.explode(F.array("a", "b")).alias("id"),
-                (F.col("contests") / (F.col("strength_a") + F.col("strength_b"))).alias("term"),
-            )
-            own = state.select("id", "contests", "wins", (2 / (F.col("strength") + 1)).alias("term"))
-            state = own.unionByName(terms, allowMissingColumns=True).groupBy("id").agg(
-                F.max("contests").alias("contests"), F.max("wins").alias("wins"), ((F.max("wins") + 1) / F.sum("term")).alias("strength")
-            )
-            state = materialize(state, scratch)
-        return materialize(titles.join(state, "id").drop("id"))
+            standings = materialize(_update(standings, [part.terms(standings) for part in contests]), scratch)
+        return materialize(titles.join(standings, "id").drop("id"))
+
+
+def reciprocal_as_exponentials(low: float, high: float) -> list[tuple[float, float]]:
+    """Pairs ``(weight, rate)`` such that the sum of ``weight * exp(-rate * x)`` is ``1 / x`` from low to high.
+
+    This is the trapezoidal rule for the integral of ``exp(-t * x)`` with ``t = exp(u - exp(-u)) / high``. Its
+    relative error is below 1e-13, the size of the rounding in any long sum of doubles.
+    """
+    step, first, last = 0.29, -3.5, math.log(40 * high / low)
+    nodes = (first + step * index for index in range(math.ceil((last - first) / step) + 1))
+    rates = {u: math.exp(u - math.exp(-u)) / high for u in nodes}
+    return [(step * rate * (1 + math.exp(-u)), rate) for u, rate in rates.items()]
+
+
+def _update(standings: DataFrame, terms: list[DataFrame]) -> DataFrame:
+    rows = standings.withColumn("term", 2 / (F.col("strength") + 1))
+    for part in terms:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    return rows.groupBy("id").agg(
+        F.max("contests").alias("contests"),
+        F.max("wins").alias("wins"),
+        ((F.max("wins") + 1) / F.sum("term")).alias("strength"),
+    )
+
+
+class _PairedContests:
+    """The contests within lists of bounded length, counted once per pair of titles."""
+
+    def __init__(self, listed: DataFrame, scratch: SharedPath):
+        pairs = (
+            listed.groupBy(*RUN)
+            .agg(F.collect_list(F.struct("id", "rank_num")).alias("entries"))
+            .withColumn("a", F.explode("entries"))
+            .withColumn("b", F.explode("entries"))
+            .where("a.id < b.id AND a.rank_num <> b.rank_num")
+            .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.expr("a.rank_num < b.rank_num AS a_won"))
+            .groupBy("a", "b")
+            .agg(F.count("*").alias("contests"), F.count_if("a_won").alias("wins_a"))
+        )
+        self._pairs = materialize(pairs, scratch)
+
+    def records(self) -> DataFrame:
+        ends = F.stack(F.lit(2), "a", "wins_a", "b", F.col("contests") - F.col("wins_a"))
+        return self._pairs.select(ends.alias("id", "wins"), "contests")
+
+    def terms(self, standings: DataFrame) -> DataFrame:
+        strengths = standings.select("id", "strength")
+        pairs = self._pairs.join(strengths.toDF("a", "strength_a"), "a").join(strengths.toDF("b", "strength_b"), "b")
+        term = F.col("contests") / (F.col("strength_a") + F.col("strength_b"))
+        return pairs.select(F.explode(F.array("a", "b")).alias("id"), term.alias("term"))
+
+
+class _PooledContests:
+    """The contests within long lists, at a cost that is linear in their length.
+
+    Written as a sum of exponentials, ``1 / (s + t)`` falls apart into products of a factor in ``s`` and one in
+    ``t``. The factors of all rivals can then be added up once per pool of titles. A title's rivals are the pool
+    of its whole list, less the pool of those that share its rank.
+    """
+
+    def __init__(self, listed: DataFrame, scratch: SharedPath):
+        self._listed = materialize(listed, scratch)
+
+    def records(self) -> DataFrame:
+        ranks = with_running(
+            self._listed.groupBy(*RUN, "rank_num").agg(F.count("*").alias("tied")),
+            "wins",
+            F.sum,
+            F.col("tied"),
+            keys=RUN,
+            order=["rank_num"],
+            backwards=True,
+            stretch=F.floor(F.col("rank_num") / _RANKS_PER_STRETCH),
+        )
+        placed = join_summary(self._listed, ranks.fillna(0, "wins"), [*RUN, "rank_num"])
+        return placed.select("id", "wins", (F.col("size") - F.col("tied")).alias("contests"))
+
+    def terms(self, standings: DataFrame) -> DataFrame:
+        # Bounds in whole powers of ten rarely change between iterations, so Spark can reuse its compiled code.
+        scale = F.log10(2 * F.col("strength"))
+        low, high = standings.agg(F.floor(F.min(scale)), F.ceil(F.max(scale))).first()
+        series = list(enumerate(reciprocal_as_exponentials(10 ** (low or 0), 10 ** (high or 0))))
+        factor = "exp(-{!r}D * strength)".format
+
+        tie = [*RUN, "rank_num"]
+        members = self._listed.join(standings.select("id", "strength"), "id")
+        ties = members.groupBy(*tie).agg(*(F.expr(f"sum({factor(rate)}) AS tie_{k}") for k, (_, rate) in series))
+        lists = ties.groupBy(*RUN).agg(*(F.expr(f"sum(tie_{k}) AS list_{k}") for k, _ in series))
+        pools = (f"list_{k} - tie_{k} AS pool_{k}" for k, _ in series)
+        rivals = join_summary(ties, lists, RUN).selectExpr(*tie, *pools)
+        term = " + ".join(f"{weight!r}D * {factor(rate)} * pool_{k}" for k, (weight, rate) in series)
+        return join_summary(members, rivals, tie).selectExpr("id", f"{term} AS term")

@@ -43,17 +43,15 @@ def detect_unnatural_trends(history: DataFrame, max_rarity: float = 0.002) -> Da
     edges = materialize(_stay_edges(history).withColumns(traits))
     # A few levels per trait make at most a few thousand combinations, whatever the size of the history.
     rare = F.broadcast(_tail_shares(edges).where(F.col("rarity") <= max_rarity))
-    return edges.join(rare, ["kind", *_TRAITS]).select(
-        "feed_id", "title", "first_run_ts", "last_run_ts", "listings", "avg_rank", "kind", "edge_rank", "other_feeds", "rarity"
-    )
+    return edges.join(rare, ["kind", *_TRAITS]).select(*edges.drop(*_TRAITS).columns, "rarity")
 
 
 def _stay_edges(history: DataFrame) -> DataFrame:
     """The entries and exits that were really seen, which leaves out those at a break in the feed's captures."""
     point = F.struct("run_ts", "rank_num")
-    points = as_spans(clamped_listings(history), "run_ts").withColumns({"entry": point, "exit": point, "listings": F.lit(1)})
+    points = clamped_listings(history).withColumns({"entry": point, "exit": point, "listings": F.lit(1)})
     stays = merge_spans(
-        points,
+        as_spans(points, "run_ts"),
         ["feed_id", "title"],
         STAY_GAP,
         F.min("entry").alias("entry"),

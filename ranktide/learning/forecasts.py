@@ -21,15 +21,15 @@ from ranktide.sources.workspace import cached
 LAGS = (1, 2, 3, 4, 6, 9, 12, 24, 48)
 
 _LOOKBACK = (max(LAGS) + 2) * times.RUN_INTERVAL
-_STRETCH = 7 * times.DAY
+_WEEK = 7 * times.DAY
 _RIDGE = 1e-4
 
 
 def predict_survival(history: DataFrame, cutoff: datetime, horizon: timedelta = times.HOUR) -> DataFrame:
     """The ``probability`` that each listing from ``cutoff`` on is listed ``horizon`` later, and if it ``survived``.
 
-    The features are a few small whole numbers, so the training set is counted into one weighted row per
-    combination, and the solver's passes do not grow with the history.
+    The model is a logistic regression on a few small whole numbers. The training set is counted into one
+    weighted row per combination of them, so the solver's passes do not grow with the history.
     """
     lags = [F.col(f"lag_{lag}") for lag in LAGS]
     recent = [F.coalesce(lag, "rank_num") for lag in lags[:5]]
@@ -48,10 +48,12 @@ def predict_survival(history: DataFrame, cutoff: datetime, horizon: timedelta =
     ]
     past, present = (rows.withColumns(summary) for rows in _split_examples(history, cutoff, horizon))
 
-    with cached(past.groupBy("rank_num", *summary).count()) as cells:
+    # At most 11 * 10 * 11 * 11 * 2 rows. In one sorted partition, the solver adds them up the same way every time.
+    counted = past.groupBy("rank_num", *summary).count().repartition(1).sortWithinPartitions("rank_num", *summary)
+    with cached(counted) as cells:
         survivors, total = cells.agg(F.sum(F.col("count") * F.col("survived").cast("int")), F.sum("count")).first()
         if survivors and survivors < total:
-            solver = LogisticRegression(weightCol="count", regParam=_RIDGE, tol=1e-9, maxIter=40)
+            solver = LogisticRegression(weightCol="count", regParam=_RIDGE, maxIter=25)
             model = solver.fit(cells.select(*_example(features, F.col("survived")), "count"))
             probability = 1 / (1 + F.exp(-_linear_score(model, features)))
         else:
@@ -101,8 +103,8 @@ def _examples(history: DataFrame, horizon: timedelta) -> DataFrame:
     margins that its rows look into, so a title that never leaves a list does not end up in one task.
     """
     run_ts = F.col("run_ts")
-    weeks = F.array_distinct(F.array(*(times.floor_time(time, _STRETCH) for time in (run_ts - horizon, run_ts + _LOOKBACK))))
-    listed = clamped_listings(history).withColumn("week", F.explode(weeks))
+    weeks = F.array(times.floor_time(run_ts - horizon, _WEEK), times.floor_time(run_ts + _LOOKBACK, _WEEK))
+    listed = clamped_listings(history).withColumn("week", F.explode(F.array_distinct(weeks)))
     listed = listed.withColumn("second", times.exact_seconds_between(F.col("week"), run_ts))
 
     timeline = Window.partitionBy("feed_id", "title", "week").orderBy("second")
@@ -117,7 +119,7 @@ def _examples(history: DataFrame, horizon: timedelta) -> DataFrame:
     observed = observed.select("feed_id", (run_ts - horizon).alias("run_ts"), F.lit(True).alias("observed"))
     return (
         listed.withColumns(columns)
-        .where(F.col("week") == times.floor_time(run_ts, _STRETCH))
+        .where(F.col("week") == times.floor_time(run_ts, _WEEK))
         .drop("week", "second")
         .join(observed, list(RUN), "left")
     )

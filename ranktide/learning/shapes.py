@@ -37,7 +37,7 @@ def stay_shapes(history: DataFrame, min_listings: int = 8) -> DataFrame:
 def cluster_stay_shapes(history: DataFrame, clusters: int = 4, seed: int = 7) -> DataFrame:
     """:func:`stay_shapes` with a k-means ``cluster``. Clusters are numbered from the best mean rank down."""
     shapes = materialize(stay_shapes(history))
-    if shapes.isEmpty():
+    if len(shapes.select(*QUARTERS).distinct().take(2)) < 2:
         return shapes.withColumn("cluster", F.lit(0))
     points = shapes.select(array_to_vector(F.array(*QUARTERS)).alias("features"))
     centers = sorted(KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01).fit(points).clusterCenters(), key=sum)

@@ -43,7 +43,7 @@ def suggest_incoming_titles(
     known = history.where(F.col("run_ts") <= now)
     firsts = materialize(debuts(known))
     pioneers = top_k(firsts, ["title"], ["debut", F.xxhash64("title", "feed_id")], PIONEERS)
-    pioneers = materialize(pioneers.select("title", F.col("feed_id").alias("leader_id"), F.col("debut").alias("led_at")))
+    pioneers = materialize(pioneers.withColumnsRenamed({"feed_id": "leader_id", "debut": "led_at"}))
 
     fade = F.pow(_HOURLY_FADE, (now - F.col("led_at")).cast("bigint") / HOUR.total_seconds())
     from_leaders = (

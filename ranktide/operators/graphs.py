@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         contractions = []
         for step in count():
             contractions.append(materialize(_choose_representatives(edges, step), scratch))
-            edges = materialize(_contract(edges, contractions[-1]), scratch)
+            edges = materialize(_edges_between(edges, contractions[-1]), scratch)
             if edges.isEmpty():
                 break
         components = contractions.pop()
@@ -74,7 +74,7 @@ def _choose_representatives(edges: DataFrame, step: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("candidate")["id"].alias("component"))
 
 
-def _contract(edges: DataFrame, representatives: DataFrame) -> DataFrame:
+def _edges_between(edges: DataFrame, representatives: DataFrame) -> DataFrame:
     for end in "ab":
         renamed = representatives.toDF(end, f"new_{end}")
         edges = edges.join(renamed, end)

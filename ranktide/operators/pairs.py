@@ -13,13 +13,17 @@ _TIE_BREAKS = 16
 _ROUNDING_SLACK = 1e-9
 
 
-def list_mates(listed: DataFrame, member: Column, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Members ``a`` < ``b`` that share a run, with a number of ``runs``. Sum these to get a pair's total.
+def shared_runs(listed: DataFrame, member: str, tile_size: int = TILE_SIZE) -> DataFrame:
+    """Members ``a`` < ``b`` with the number of ``runs`` that they share. ``listed`` has a row per run and member.
 
-    ``listed`` has one row per run and member. A list of ordinary length is one tile; a longer one is hashed
-    into tiles of about ``tile_size``, and its tile pairs are spread over the cluster. Equal tile pairs, as a
-    list that does not change keeps producing, are counted first and opened once.
+    A list of ordinary length is one tile. A longer one is hashed into tiles of about ``tile_size``, and its
+    pairs of tiles are spread over the cluster, so no row and no task holds a whole long list. Equal pairs of
+    tiles, as a list that does not change keeps producing, are counted first and opened once.
     """
+
+    def members_of(end: str) -> Column:
+        return F.first(F.when(F.col("tile") == F.col(end), F.col("members")), ignorenulls=True)
+
     long_lists = listed.groupBy(*RUN).agg(F.ceil(F.count("*") / tile_size).alias("tiles")).where("tiles > 1")
     tiles = (
         join_summary(listed, long_lists, RUN, "left")
@@ -27,22 +31,23 @@ def list_mates(listed: DataFrame, member: Column, tile_size: int = TILE_SIZE) ->
         .groupBy(*RUN, "tiles", F.pmod(F.xxhash64(member), "tiles").alias("tile"))
         .agg(F.sort_array(F.collect_list(member)).alias("members"))
     )
-    own = tiles.select(F.col("members").alias("left"), F.col("members").alias("right"))
-    split = tiles.where("tiles > 1").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    lower = split.where("tile < other").select(*RUN, "tile", "other", F.col("members").alias("left"))
-    upper = split.where("tile > other").select(
-        *RUN, F.col("other").alias("tile"), F.col("tile").alias("other"), F.col("members").alias("right")
+    tile_pairs = (
+        tiles.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+        .groupBy(*RUN, "low", "high")
+        .agg(members_of("low").alias("lows"), members_of("high").alias("highs"))
+        .groupBy("lows", "highs", (F.col("low") == F.col("high")).alias("same_tile"))
+        .agg(F.count("*").alias("runs"))
     )
-    across = lower.join(upper, [*RUN, "tile", "other"]).select("left", "right")
+    # A fixed number of partitions keeps adaptive execution from merging rows that are small only until opened.
+    partitions = int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        own.unionByName(across)
-        .groupBy("left", "right")
-        .agg(F.count("*").alias("runs"))
-        .withColumn("same_tile", F.col("left")[0] == F.col("right")[0])
-        .withColumn("x", F.explode("left"))
-        .withColumn("y", F.explode("right"))
+        tile_pairs.repartition(partitions)
+        .withColumn("x", F.explode("lows"))
+        .withColumn("y", F.explode("highs"))
         .where(~F.col("same_tile") | (F.col("x") < F.col("y")))
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "runs")
+        .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        .agg(F.sum("runs").alias("runs"))
     )
 
 
@@ -91,7 +96,7 @@ def _candidates(members: DataFrame, threshold: float) -> DataFrame:
 
     def prefix(side: str, least_shared: float) -> DataFrame:
         can_reach = F.col("size") - F.col("rarer") >= F.col("size") * (least_shared - _ROUNDING_SLACK)
-        return placed.where(can_reach).select("item", F.col("set_id").alias(side), F.col("size").alias(f"size_{side}"))
+        return placed.where(can_reach).select("item", "set_id", "size").toDF("item", side, f"size_{side}")
 
     return (
         prefix("a", 2 * threshold / (1 + threshold))

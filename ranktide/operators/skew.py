@@ -1,7 +1,6 @@
 """Per-key operations that stay spread over the cluster when one key holds much of the data."""
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,20 +44,22 @@ def with_running(
     keys: Sequence[str],
     order: Sequence[str],
     backwards: bool = False,
-    stretch: timedelta = HOUR,
+    stretch: Column | None = None,
 ) -> DataFrame:
     """Add ``name``: ``merge`` (``min``, ``max`` or ``sum``) of ``value`` over the key's earlier rows.
 
     With ``backwards`` it covers the later rows instead. A plain window would sort a whole key in one task.
-    Here the first column of ``order``, a time, cuts each key into stretches. Only one total per stretch
-    passes through a window over the key, and returns to the head of its stretch as a carried-in row.
+    Here ``stretch``, by default the hour of the first ``order`` column, cuts each key into consecutive pieces.
+    Only one total per piece passes through a window over the key, and returns to the head of its piece as a
+    carried-in row.
     """
     direction = F.desc if backwards else F.asc
     earlier = (Window.unboundedPreceding, -1)
     across = Window.partitionBy(*keys).orderBy(direction("_stretch")).rowsBetween(*earlier)
     within = Window.partitionBy(*keys, "_stretch").orderBy("_own", *map(direction, order)).rowsBetween(*earlier)
 
-    own = rows.withColumns({"_stretch": floor_time(F.col(order[0]), stretch), "_own": F.lit(True), name: value})
+    stretch = floor_time(F.col(order[0]), HOUR) if stretch is None else stretch
+    own = rows.withColumns({"_stretch": stretch, "_own": F.lit(True), name: value})
     totals = own.groupBy(*keys, "_stretch").agg(merge(name).alias(name))
     carried_in = totals.withColumns({name: merge(name).over(across), "_own": F.lit(False)})
     return (

@@ -13,8 +13,6 @@ from ranktide.schemas import HISTORY, RUN
 from ranktide.sources.batch_log import BatchLog
 from ranktide.sources.folders import SharedPath, new_output
 from ranktide.sources.history import HistoryTable
-from ranktide.sources.hourly_table import hours_of
-from ranktide.sources.workspace import cached
 
 # A page time just after midnight that was stored as just after noon lies about 9 + 12 hours after its run.
 _DAMAGED_OFFSET = (timedelta(hours=20), timedelta(hours=22))
@@ -29,7 +27,7 @@ def replace_recrawled_runs(files: DataFrame, history: HistoryTable) -> None:
     def upsert(stored: DataFrame) -> DataFrame:
         return join_summary(stored, runs.select(*RUN), RUN, "left_anti").unionByName(new_rows)
 
-    history.rewrite(upsert, hours_of(runs))
+    history.rewrite(upsert, history.hours_holding(runs))
 
 
 def removed_rows(folder: SharedPath) -> BatchLog:
@@ -68,7 +66,7 @@ def repair_midnight_times(history: DataFrame, output: SharedPath) -> HistoryTabl
     )
     schema = f"{HISTORY}, repaired boolean"
     with new_output(output) as draft:
-        HistoryTable(draft, schema).append(corrected)
+        HistoryTable(draft, schema).import_rows(corrected)
     return HistoryTable(output, schema)
 
 

@@ -5,11 +5,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ranktide.queries import audits, boards, estimates, history, messages, pages, relations, reports, streams, trends
+from ranktide.queries import (
+    audits,
+    boards,
+    estimates,
+    history,
+    messages,
+    pages,
+    relations,
+    reports,
+    steps,
+    streams,
+    trends,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (pages, history, boards, reports, messages, audits, trends, relations, estimates, streams)
+_MODULES = (pages, history, boards, reports, messages, audits, trends, relations, estimates, streams, steps)
 
 
 def all_queries() -> dict[str, Query]:

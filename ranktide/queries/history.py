@@ -16,8 +16,7 @@ from ranktide.sources.workspace import new_folder
 def load_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history, as an external table of the catalog, after loading each landed run that it lacked."""
     folder = new_folder(spark, "trends")
-    history = CatalogHistoryTable.open(f"{folder.name.replace('-', '_')}.history", folder)
-    history.append(read_table(spark, data_dir, "topic_history"))
+    history = catalog_copy(folder, data_dir)
     loading.load_files(read_table(spark, data_dir, "snapshot_files"), history, Outputs(folder))
     return history.read()
 
@@ -74,5 +73,12 @@ def merge_title_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def working_copy(folder: SharedPath, data_dir: str) -> HistoryTable:
     """The input history as a stored table below ``folder``, for a job that changes it."""
     history = HistoryTable(folder / "history")
-    history.append(read_table(folder.spark, data_dir, "topic_history"))
+    history.import_rows(read_table(folder.spark, data_dir, "topic_history"))
+    return history
+
+
+def catalog_copy(folder: SharedPath, data_dir: str) -> CatalogHistoryTable:
+    """Like :func:`working_copy`, as an external table in a database named after ``folder``."""
+    history = CatalogHistoryTable.open(f"{folder.name.replace('-', '_')}.history", folder)
+    history.import_rows(read_table(folder.spark, data_dir, "topic_history"))
     return history

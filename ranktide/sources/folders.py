@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -29,31 +30,32 @@ class SharedPath:
 
     @property
     def parent(self) -> SharedPath:
-        return SharedPath(self.spark, self.absolute()._path().getParent().toString())
+        return SharedPath(self.spark, self.absolute()._path.getParent().toString())
 
     def absolute(self) -> SharedPath:
         """The same path with its scheme, and without reliance on a working directory."""
-        return SharedPath(self.spark, self._fs().makeQualified(self._path()).toString())
+        return SharedPath(self.spark, self._fs.makeQualified(self._path).toString())
 
     def unique_child(self, prefix: str) -> SharedPath:
         """A path below this one that nothing else uses."""
         return self / f"{prefix}-{uuid.uuid4().hex}"
 
     def exists(self) -> bool:
-        return self._fs().exists(self._path())
+        return self._fs.exists(self._path)
 
     def make_folder(self) -> None:
-        self._fs().mkdirs(self._path())
+        self._fs.mkdirs(self._path)
 
     def children(self) -> list[SharedPath]:
         """What the folder holds, by name; nothing if it does not exist."""
         if not self.exists():
             return []
-        return [self / name for name in sorted(item.getPath().getName() for item in self._list())]
+        paths = self._hadoop("fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        return [self / name for name in sorted(path.getName() for path in paths)]
 
     def read_text(self) -> str:
         """The content of a small marker file."""
-        stream = self._fs().open(self._path())
+        stream = self._fs.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -62,7 +64,7 @@ class SharedPath:
     def write_text(self, text: str) -> None:
         """Create a small marker file, which appears whole or not at all."""
         draft = self.parent.unique_child("_draft")
-        stream = self._fs().create(draft._path(), False)
+        stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
@@ -71,25 +73,26 @@ class SharedPath:
 
     def move_to(self, target: SharedPath) -> None:
         """Rename to a path that does not exist yet."""
-        fs, destination = self._fs(), target._path()
-        if fs.exists(destination):
+        if target.exists():
             raise FileExistsError(target.uri)
-        fs.mkdirs(destination.getParent())
-        if not fs.rename(self._path(), destination):
+        self._fs.mkdirs(target._path.getParent())
+        if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
     def discard(self) -> None:
         """Remove a folder that the running job has itself created through :meth:`unique_child`."""
-        self._fs().delete(self._path(), True)
+        self._fs.delete(self._path, True)
 
-    def _list(self):
-        return self._fs().listStatus(self._path())
+    def _hadoop(self, class_name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{class_name}")
 
+    @cached_property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        return self._hadoop("fs.Path")(self.uri)
 
+    @cached_property
     def _fs(self):
-        return self._path().getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
 @contextmanager

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ranktide.functions.times import hour_key
 from ranktide.schemas import HISTORY, RUN
 from ranktide.sources.folders import SharedPath
-from ranktide.sources.hourly_table import HOUR_KEY, HourlyTable
+from ranktide.sources.hourly_table import HOUR_KEY, HourlyTable, hours_of
 
 
 class HistoryTable(HourlyTable):
@@ -21,42 +24,62 @@ class HistoryTable(HourlyTable):
         """Append snapshots. Runs that are there already are passed over, unless ``skip_loaded`` is off."""
         self.append(self.missing(snapshots) if skip_loaded else snapshots, nested="entries")
 
+    def import_rows(self, rows: DataFrame) -> None:
+        """Take over the rows of another history as they are.
+
+        Those may be filed under another hour than their run's. Such partitions are noted, and are searched
+        too whenever a run is looked for.
+        """
+        runs = rows.select(HOUR_KEY, "run_ts").distinct()
+        mixed = hours_of(runs.where(F.col(HOUR_KEY) != hour_key(F.col("run_ts"))))
+        if mixed != []:
+            (self.location / "_mixed").unique_child("hours").write_text(json.dumps(mixed))
+        self.append(rows)
+
+    def hours_holding(self, rows: DataFrame) -> list[str] | None:
+        self._finish_rewrite()
+        hours = rows.select(HOUR_KEY)
+        for note in (self.location / "_mixed").children():
+            if note.name.startswith("hours"):
+                misfiled = self.read(json.loads(note.read_text())).join(rows, list(RUN), "left_semi")
+                hours = hours.union(misfiled.select(HOUR_KEY))
+        return hours_of(hours)
 
-class CatalogHistoryTable(HistoryTable):
-    """A history that is also an external table of the session's catalog, so that SQL can find it.
 
-    The catalog knows the partitions, so reading a few hours does not list the whole folder.
-    """
+class CatalogHistoryTable(HistoryTable):
+    """A history that is also an external table of the session's catalog, so that SQL can find it."""
 
     def __init__(self, name: str, location: SharedPath):
         super().__init__(location)
         self.name = name
 
     @classmethod
-    def open(cls, name: str, warehouse: SharedPath) -> CatalogHistoryTable:
-        """Open ``database.table``. Either is created below ``warehouse`` if the catalog lacks it."""
+    def open(cls, name: str, warehouse: SharedPath, create: bool = True) -> CatalogHistoryTable:
+        """Open ``database.table``. If the catalog lacks either, it is declared at its folder below ``warehouse``.
+
+        Without ``create`` that folder must exist, so that a mistyped name is not taken for an empty history.
+        """
         parts = re.fullmatch(r"(\w+)\.(\w+)", name)
         if not parts:
             raise ValueError(f"expected a table name of the form database.table, not {name!r}")
         spark = warehouse.spark
-        database, table = parts.groups()
-        if spark.catalog.tableExists(name):
-            details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
-            history = cls(name, SharedPath(spark, details["data_type"]))
-        else:
-            database_folder = warehouse / f"{database}.db"
-            history = cls(name, database_folder / table)
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(database_folder)}")
+        if not spark.catalog.tableExists(name):
+            database, table = parts.groups()
+            folder = warehouse / f"{database}.db" / table
+            if not create and not folder.exists():
+                raise FileNotFoundError(f"{name} is neither in the catalog nor at {folder}")
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(folder.parent)}")
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({HISTORY}) USING ORC "
-                f"PARTITIONED BY ({HOUR_KEY}) LOCATION {_literal(history.location)}"
+                f"PARTITIONED BY ({HOUR_KEY}) LOCATION {_literal(folder)}"
             )
+        details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+        if details.get("provider", "").lower() != "orc" or details.get("partition_columns") != [HOUR_KEY]:
+            raise ValueError(f"{name} is not an ORC table partitioned by {HOUR_KEY}")
+        history = cls(name, SharedPath(spark, details["location"]))
         history._changed()
         return history
 
-    def _scan(self) -> DataFrame:
-        return self.spark.table(self.name)
-
     def _changed(self) -> None:
         if self.location.exists():
             self.spark.catalog.recoverPartitions(self.name)

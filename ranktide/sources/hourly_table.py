@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +14,13 @@ from ranktide.sources.workspace import empty_table
 
 HOUR_KEY = "hour_key"
 
-# Beyond this many partitions, naming them in a filter is no longer worth it and the whole table is read.
+# Beyond this many partitions, naming them is no longer worth it and the whole table is read.
 MAX_NAMED_HOURS = 10_000
 
 
 def hours_of(rows: DataFrame) -> list[str] | None:
     """The partitions that ``rows`` fall in; None, meaning all, if they are too many to name."""
-    hours = rows.select(HOUR_KEY).distinct().limit(MAX_NAMED_HOURS + 1).collect()
+    hours = rows.select(HOUR_KEY).distinct().orderBy(HOUR_KEY).take(MAX_NAMED_HOURS + 1)
     return [row[HOUR_KEY] for row in hours] if len(hours) <= MAX_NAMED_HOURS else None
 
 
@@ -47,28 +48,33 @@ class HourlyTable:
         self.columns = StructType.fromDDL(schema).names
         self.key = list(key)
         self._format = file_format
-        self._read_options = read_options or {}
-        self._write_options = write_options or {}
+        self._read_options = {**(read_options or {}), "basePath": str(location)}
+        self._write_options = {**(write_options or {}), "maxRecordsPerFile": "0"}
         self._order = [HOUR_KEY, *key, *order]
 
     def read(self, hours: Sequence[str] | None = None) -> DataFrame:
-        """The rows stored now, in all partitions or in the given ones."""
-        if not self.location.exists():
+        """The rows stored now, in all partitions or in the given ones. No other partition's files are listed."""
+        partitions = _partitions(self.location, hours)
+        if not partitions:
             return empty_table(self.spark, self.schema)
-        stored = self._scan().select(*self.columns)
-        return stored if hours is None else stored.where(F.col(HOUR_KEY).isin(*hours))
+        folders = [str(folder) for folder in ([self.location] if hours is None else partitions)]
+        return self.spark.read.load(folders, self._format, self.schema, **self._read_options).select(*self.columns)
+
+    def hours_holding(self, rows: DataFrame) -> list[str] | None:
+        """The partitions in which the keys of ``rows`` are stored, or would be."""
+        return hours_of(rows)
 
     def missing(self, rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
         """The ``rows`` whose key the table lacks. Only the keys of the partitions concerned are read."""
-        self._finish_rewrites()
-        if not _partitions(self.location):
+        if not self.location.exists():
             return rows
+        self._finish_rewrite()
         key = list(key or self.key)
-        return rows.join(self.read(hours_of(rows)).select(*key).distinct(), key, "left_anti")
+        return rows.join(self.read(self.hours_holding(rows)).select(*key).distinct(), key, "left_anti")
 
     def append(self, rows: DataFrame, nested: str | None = None) -> None:
         """Add ``rows``. A unit of several rows is passed as one, with an array of structs named ``nested``."""
-        self._finish_rewrites()
+        self._finish_rewrite()
         self._write(rows, self.location, nested)
         self._changed()
 
@@ -77,28 +83,31 @@ class HourlyTable:
         self.append(self.missing(rows), nested)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], hours: Sequence[str] | None = None) -> None:
-        """Pass the rows of ``hours`` through ``change`` and replace the partitions that it returns rows for.
+        """Replace the partitions ``hours`` by what ``change`` makes of their rows, which must stay within them.
 
         The new partitions are written aside in full and then swapped in by renaming. If the job stops during
         the swap, the next writer completes it. Replaced partitions are kept below ``_rewrites``, where readers
         do not look, until their owner expires them.
         """
-        self._finish_rewrites()
-        attempt = (self.location / "_rewrites").unique_child(datetime.now(UTC).strftime(RUN_ID_FORMAT))
-        self._write(change(self.read(hours)), attempt / "draft")
-        (attempt / "draft").move_to(attempt / "ready")
-        self._finish_rewrites()
-
-    def _finish_rewrites(self) -> None:
-        for attempt in (self.location / "_rewrites").children():
-            waiting = _partitions(attempt / "ready")
-            for partition in waiting:
-                current = self.location / partition.name
-                if current.exists():
-                    current.move_to(attempt / "replaced" / partition.name)
-                partition.move_to(current)
-            if waiting:
-                self._changed()
+        self._finish_rewrite()
+        draft = (self.location / "_rewrites").unique_child("draft")
+        self._write(change(self.read(hours)), draft / "new")
+        for partition in _partitions(self.location, hours):
+            (draft / "new" / partition.name).make_folder()
+        draft.move_to(self.location / "_rewrites" / "pending")
+        self._finish_rewrite()
+
+    def _finish_rewrite(self) -> None:
+        pending = self.location / "_rewrites" / "pending"
+        if not pending.exists():
+            return
+        for partition in _partitions(pending / "new"):
+            current = self.location / partition.name
+            if current.exists():
+                current.move_to(pending / "old" / partition.name)
+            partition.move_to(current)
+        self._changed()
+        pending.move_to(pending.parent.unique_child(datetime.now(UTC).strftime(RUN_ID_FORMAT)))
 
     def _write(self, rows: DataFrame, folder: SharedPath, nested: str | None = None) -> None:
         """Rebalancing gives a small hour one file and splits a large hour over many tasks."""
@@ -108,12 +117,11 @@ class HourlyTable:
         writer = clustered.select(*self.columns).sortWithinPartitions(*self._order).write
         writer.save(str(folder), self._format, mode="append", partitionBy=HOUR_KEY, **self._write_options)
 
-    def _scan(self) -> DataFrame:
-        return self.spark.read.load(str(self.location), self._format, self.schema, **self._read_options)
-
     def _changed(self) -> None:
         """Called after every change, for tables that something else keeps track of."""
 
 
-def _partitions(folder: SharedPath) -> list[SharedPath]:
-    return [child for child in folder.children() if child.name.startswith(f"{HOUR_KEY}=")]
+def _partitions(folder: SharedPath, hours: Sequence[str] | None = None) -> list[SharedPath]:
+    stored = {unquote(child.name): child for child in folder.children() if child.name.startswith(f"{HOUR_KEY}=")}
+    wanted = stored if hours is None else dict.fromkeys(f"{HOUR_KEY}={hour}" for hour in hours)
+    return [stored[name] for name in wanted if name in stored]

@@ -12,6 +12,8 @@ from ranktide.sources.outputs import Outputs
 from ranktide.sources.workspace import cached
 from ranktide.streaming.job import StreamJob
 
+_LAST_SEEN = "feed_id bigint, run_ts timestamp_ntz, titles array<string>"
+
 
 class ChangedDigestsJob(StreamJob):
     """Reads a stream of ``result_files`` and publishes, as plain text, the reports whose titles are new.
@@ -23,7 +25,7 @@ class ChangedDigestsJob(StreamJob):
     def __init__(self, folder: SharedPath):
         super().__init__(folder)
         self.outputs = Outputs(folder)
-        self.last_seen = VersionedTable(folder / "last_seen", "feed_id bigint, run_ts timestamp_ntz, titles array<string>")
+        self.last_seen = VersionedTable(folder / "last_seen", _LAST_SEEN)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # A remembered report has no written_at, which sorts it before all reports of the batch.

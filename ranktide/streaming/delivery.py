@@ -22,6 +22,7 @@ _DELIVERED = (
     "partition_id bigint, msg_offset bigint, appended_at timestamp_ntz, feed_id bigint, text string, "
     "output_path string, hour_key string"
 )
+_HANDLED = "partition_id bigint, msg_offset bigint, hour_key string"
 _NO_RUN = "unknown"
 
 
@@ -58,14 +59,13 @@ class DeliveryJob(StreamJob):
         super().__init__(folder)
         self.outbox = HourlyTable(folder / "outbox", _DELIVERED, _OFFSET)
         self.rejects = HourlyTable(folder / "rejects", f"{MESSAGE_LOG}, reason string, hour_key string", _OFFSET)
-        self.handled = HourlyTable(folder / "handled", "partition_id bigint, msg_offset bigint, hour_key string", _OFFSET)
+        self.handled = HourlyTable(folder / "handled", _HANDLED, _OFFSET)
         self._sender = sender or self.outbox.append_new
         own_commits = commits.where((F.col("group_name") == group) & (F.col("topic") == messages.DIGEST_TOPIC))
         self._resume_points = messages.committed_offsets(own_commits).select("partition_id", "next_offset")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        on_topic = stream.where(F.col("topic") == messages.DIGEST_TOPIC)
-        return on_topic.withColumn("hour_key", hour_key(F.col("appended_at")))
+        return _topic_by_hour(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         due = join_summary(batch, self._resume_points, ["partition_id"], "left").where(
@@ -96,3 +96,22 @@ class UniqueDigestsJob(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(first_per_key(batch, self.outbox.key, messages.LOG_ORDER)) as first:
             self.outbox.append_new(first)
+
+
+class ArchiveJob(StreamJob):
+    """Keeps each raw record of the topic once, beyond the time for which the broker retains it."""
+
+    def __init__(self, folder: SharedPath):
+        super().__init__(folder)
+        self.archive = HourlyTable(folder / "archive", f"{MESSAGE_LOG}, hour_key string", _OFFSET)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return _topic_by_hour(stream)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.archive.append_new(messages.distinct_records(batch))
+
+
+def _topic_by_hour(stream: DataFrame) -> DataFrame:
+    on_topic = stream.where(F.col("topic") == messages.DIGEST_TOPIC)
+    return on_topic.withColumn("hour_key", hour_key(F.col("appended_at")))

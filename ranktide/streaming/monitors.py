@@ -63,7 +63,8 @@ class NewTitlesJob(ClockedJob):
         sightings = as_spans(titled_rows(batch), "loaded_at").withColumn("appended", F.lit(False))
         opening = F.struct("first_ts", F.col("rank_num").isNull().alias("unranked"), "rank_num")
         known = sightings.select(*state.columns).unionByName(state).withColumn("opening", opening)
-        spans = merge_spans(known, keys, self._memory, F.min("opening").alias("opening"), F.max("appended").alias("appended"))
+        totals = (F.min("opening").alias("opening"), F.max("appended").alias("appended"))
+        spans = merge_spans(known, keys, self._memory, *totals)
         is_past = F.col("first_ts") < times.wall_time(clock)
         return spans.select(
             *keys,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ranktide.functions import times
 from ranktide.operators import boards
-from ranktide.operators.boards import BOARD_LINE, DEFAULT_RULES, BoardRules
+from ranktide.operators.boards import BOARD_LINE, DEFAULT_RULES, WINDOW, BoardRules
 from ranktide.schemas import HISTORY
 from ranktide.sources.batch_log import BatchLog
 from ranktide.sources.folders import SharedPath
@@ -16,7 +16,6 @@ from ranktide.streaming.job import StreamJob
 
 ALLOWED_DELAY = timedelta(minutes=30)
 
-_WINDOW = ["feed_id", "window_end"]
 _BOARDS = "feed_id bigint, window_end timestamp_ntz, position int, title string, appearance_pct double, avg_rank double"
 _TALLIES = f"{_BOARDS}, count_title bigint, rank_sum bigint, rank_count bigint"
 
@@ -43,18 +42,17 @@ class SlidingBoardsJob(ClockedJob):
         return batch.where(~is_late)
 
     def advance(self, batch: DataFrame, state: DataFrame, clock: datetime) -> DataFrame:
-        arrived = boards.window_tallies(batch, self._rules)
-        tallies = boards.add_tallies(arrived.unionByName(state.select(*arrived.columns)), _WINDOW)
+        tallies = boards.window_tallies(batch, self._rules, earlier=state)
         is_open = F.col("window_end") > times.wall_time(clock - self._allowed_delay)
         on_board = F.col("position") <= self._rules.board_size
-        return boards.rank_titles(tallies, _WINDOW, self._rules).withColumns(
+        return boards.rank_titles(tallies, WINDOW, self._rules).withColumns(
             {"settle": ~is_open & on_board, "keep": is_open}
         )
 
     def boards(self) -> DataFrame:
         """The stored board of every window."""
         open_boards = self.state.read().where(F.col("position") <= self._rules.board_size)
-        return self.settled_rows().unionByName(open_boards.select(*_WINDOW, *BOARD_LINE))
+        return self.settled_rows().unionByName(open_boards.select(*WINDOW, *BOARD_LINE))
 
 
 class ClosedWindowsJob(StreamJob):
@@ -74,15 +72,16 @@ class ClosedWindowsJob(StreamJob):
         # A run dated after its own load would push the watermark past rows that are still to come.
         punctual = stream.where((F.col("loaded_at") - F.col("run_ts")).between(timedelta(0), self._allowed_delay))
         timed = punctual.withColumn("event_time", times.utc_instant(F.col("run_ts")))
-        window = F.window("event_time", _duration(self._rules.snapshots * times.RUN_INTERVAL), _duration(times.RUN_INTERVAL))
-        return boards.tally_titles(timed.withWatermark("event_time", _duration(self._allowed_delay)), ["feed_id", window])
+        watermarked = timed.withWatermark("event_time", _duration(self._allowed_delay))
+        length, slide = _duration(self._rules.snapshots * times.RUN_INTERVAL), _duration(times.RUN_INTERVAL)
+        return boards.tally_titles(watermarked, ["feed_id", F.window("event_time", length, slide)])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.boards.is_committed(batch_id):
             # Spark commits its state store only if the batch is computed, so a replay cannot just be skipped.
             batch.write.format("noop").mode("append").save()
         tallies = batch.withColumn("window_end", times.utc_wall_time(F.col("window.end")))
-        self.boards.append(batch_id, boards.leading_titles(tallies, _WINDOW, self._rules))
+        self.boards.append(batch_id, boards.leading_titles(tallies, WINDOW, self._rules))
 
 
 def _duration(length: timedelta) -> str:
