@@ -37,7 +37,7 @@ def rank_movements(history: DataFrame) -> DataFrame:
         .otherwise("same")
     )
     return (
-        rows.join(comparisons.hint("shuffle_hash"), ["feed_id", "listed_at"])
+        rows.join(comparisons.hint("merge"), ["feed_id", "listed_at"])
         .groupBy(*RUN, "title", "previous_run_ts")
         .agg(F.min(F.when(is_current, rank)).alias("rank_num"), F.min(F.when(~is_current, rank)).alias("previous_rank"))
         .withColumn("movement", movement)

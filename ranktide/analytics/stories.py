@@ -1,11 +1,12 @@
-"""Which titles trend together."""
+"""Which titles trend together. Two titles are as similar as their sets of runs, by the Jaccard measure."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ranktide.functions.times import wall_time
 from ranktide.operators.graphs import connected_components
-from ranktide.operators.listings import titled_rows
-from ranktide.operators.pairs import shared_runs
+from ranktide.operators.listings import number_titles
+from ranktide.operators.pairs import shared_runs, similar_sets
 from ranktide.operators.skew import join_summary, top_k
 from ranktide.schemas import RUN
 from ranktide.sources.workspace import materialize
@@ -17,50 +18,50 @@ _MASK_BITS = 62
 
 
 def related_titles(history: DataFrame, size: int = 5, min_together: int = MIN_TOGETHER) -> DataFrame:
-    """For each title, the titles whose sets of runs are most like its own."""
-    _, pairs = _title_pairs(history, min_together)
+    """For each title, the most similar of the titles that share at least ``min_together`` runs with it.
+
+    Two exact cuts come before any pair is formed. A title with fewer runs than that has no partner. And a
+    qualifying pair also meets outside the ``min_together - 1`` longest lists, so these are never paired up:
+    each title carries one bit per such list, and a pair's common bits are added to its count.
+    """
+    titles, listed = number_titles(history)
+    listed = listed.withColumn("bit", _bit_of_longest_lists(listed, min(min_together - 1, _MASK_BITS)))
+    counted = listed.groupBy("id").agg(F.count("*").alias("runs"), F.bit_or("bit").alias("bits"))
+    frequent = materialize(counted.where(F.col("runs") >= min_together).join(titles, "id"))
+
+    pairs = shared_runs(listed.where("bit = 0").join(frequent, "id", "left_semi"), "id")
+    for end in "ab":
+        pairs = pairs.join(frequent.toDF(end, f"runs_{end}", f"bits_{end}", f"title_{end}"), end)
     directions = F.stack(F.lit(2), "title_a", "title_b", "title_b", "title_a").alias("title", "related_title")
-    order = [F.desc("similarity"), F.desc("together"), "related_title"]
-    closest = top_k(pairs.select(directions, "together", "similarity"), ["title"], order, size)
+    similarity = F.col("together") / (F.col("runs_a") + F.col("runs_b") - F.col("together"))
+    partners = (
+        pairs.withColumn("together", F.col("runs") + F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b"))))
+        .where(F.col("together") >= min_together)
+        .select(directions, "together", similarity.alias("similarity"))
+    )
+    closest = top_k(partners, ["title"], [F.desc("similarity"), F.desc("together"), "related_title"], size)
     return closest.select("title", "position", "related_title", "together", "similarity")
 
 
 def story_groups(history: DataFrame, min_similarity: float = 0.5, min_together: int = MIN_TOGETHER) -> DataFrame:
-    """Each title's story: all titles that chains of close pairs lead to, named after the least of them."""
-    titles, pairs = _title_pairs(history, min_together)
-    components = connected_components(pairs.where(F.col("similarity") >= min_similarity))
-    members = titles.join(components, F.col("title_id") == F.col("node"), "left").select(
-        "title", F.coalesce("component", "title_id").alias("component")
+    """Each title's story: all titles that chains of similar pairs lead to, named after the least of them."""
+    titles, listed = number_titles(history)
+    frequent = listed.groupBy("id").count().where(F.col("count") >= min_together)
+    sets = join_summary(listed, frequent, ["id"], "left_semi").select("id", F.struct(*RUN)).toDF("set_id", "item")
+    components = connected_components(similar_sets(sets, min_similarity, min_together))
+
+    members = titles.join(components, F.col("id") == F.col("node"), "left").select(
+        "title", F.coalesce("component", "id").alias("component")
     )
     stories = members.groupBy("component").agg(F.min("title").alias("story"), F.count("*").alias("story_size"))
     return join_summary(members, stories, ["component"]).drop("component")
 
 
-def _title_pairs(history: DataFrame, min_together: int) -> tuple[DataFrame, DataFrame]:
-    """All titles with their ``title_id``, and the id pairs ``a``, ``b`` that share ``min_together`` runs.
-
-    Two exact cuts come before any pair is formed. A title with fewer runs than that has no partner. And a
-    qualifying pair also meets outside the ``min_together - 1`` longest lists, so these are never paired up:
-    each title carries one bit per such list, and a pair's common bits are added to its count.
-    """
-    listed = materialize(titled_rows(history).select(*RUN, "title").distinct())
-    spared = min(min_together - 1, _MASK_BITS)
-    longest = top_k(listed.groupBy(*RUN).count(), [], [F.desc("count"), *RUN], spared)
-    bits = materialize(longest.select(*RUN, F.pow(2, F.col("position") - 1).cast("bigint").alias("bit")))
-    listed = listed.join(bits, list(RUN), "left").fillna(0, "bit")
-
-    counted = listed.groupBy("title").agg(F.count("*").alias("runs"), F.bit_or("bit").alias("bits"))
-    titles = materialize(counted.withColumn("title_id", F.monotonically_increasing_id()))
-    frequent = titles.where(F.col("runs") >= min_together)
-
-    pairable = listed.where("bit = 0").join(frequent.select("title", "title_id"), "title")
-    pairs = shared_runs(pairable, "title_id").withColumnRenamed("runs", "met")
-    for end in "ab":
-        details = (F.col(name).alias(f"{name}_{end}") for name in ("title", "runs", "bits"))
-        pairs = pairs.join(frequent.select(F.col("title_id").alias(end), *details), end)
-    pairs = (
-        pairs.withColumn("together", F.col("met") + F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b"))))
-        .where(F.col("together") >= min_together)
-        .withColumn("similarity", F.col("together") / (F.col("runs_a") + F.col("runs_b") - F.col("together")))
+def _bit_of_longest_lists(listed: DataFrame, count: int) -> Column:
+    """A bit of its own for the rows of each of the ``count`` longest lists, and 0 for all other rows."""
+    longest = listed.groupBy(*RUN).count().orderBy(F.desc("count")).take(count)
+    bits = (
+        F.when((F.col("feed_id") == run["feed_id"]) & (F.col("run_ts") == wall_time(run["run_ts"])), 1 << place)
+        for place, run in enumerate(longest)
     )
-    return titles, pairs
+    return F.coalesce(*bits, F.lit(0)).cast("bigint")

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranktide.operators.listings import ranked_rows
+from ranktide.operators.listings import number_titles, ranked_rows
 from ranktide.operators.skew import join_summary, with_running
 from ranktide.schemas import RUN
 from ranktide.sources.folders import SharedPath
@@ -28,11 +28,8 @@ _RANKS_PER_STRETCH = 4096
 
 def title_strength(history: DataFrame, iterations: int = 20, max_paired_list: int = MAX_PAIRED_LIST) -> DataFrame:
     """Each title that had a contest, with its ``contests``, ``wins`` and ``strength``."""
-    rows = ranked_rows(history)
     with scratch_folder(history.sparkSession, "strength") as scratch:
-        titles = materialize(rows.select("title").distinct().withColumn("id", F.monotonically_increasing_id()), scratch)
-        listed = rows.join(titles, "title").groupBy(*RUN, "id").agg(F.min("rank_num").alias("rank_num"))
-        listed = materialize(listed, scratch)
+        titles, listed = number_titles(ranked_rows(history), scratch)
         sizes = listed.groupBy(*RUN).agg(F.count("*").alias("size"))
         long_lists = materialize(sizes.where(F.col("size") > max_paired_list), scratch)
 

@@ -41,7 +41,7 @@ def detect_unnatural_trends(history: DataFrame, max_rarity: float = 0.002) -> Da
         "hold": F.floor(F.log2(1 + F.col("listings") * (OFF_LIST - F.col("avg_rank")))),
     }
     edges = materialize(_stay_edges(history).withColumns(traits))
-    # A few levels per trait make at most a few thousand combinations, whatever the size of the history.
+    # At most 2 kinds * 11 heights * 5 discords * 67 holds, whatever the size of the history.
     rare = F.broadcast(_tail_shares(edges).where(F.col("rarity") <= max_rarity))
     return edges.join(rare, ["kind", *_TRAITS]).select(*edges.drop(*_TRAITS).columns, "rarity")
 

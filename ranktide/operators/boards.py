@@ -109,7 +109,7 @@ def settled_hourly_boards(history: DataFrame, rules: BoardRules = DEFAULT_RULES)
         .distinct()
         .withColumn("hour_key", times.hour_key(F.col("hour_start")))
     )
-    newest = recency.newest_per_hour(history, rules.rows).join(hours_with_runs.hint("shuffle_hash"), keys)
+    newest = recency.newest_per_hour(history, rules.rows).join(hours_with_runs.hint("merge"), keys)
     keys.append("hour_start")
     rows = newest.select(*keys, F.inline("entries"))
     return leading_titles(tally_titles(rows, keys), keys, rules).drop("hour_key")

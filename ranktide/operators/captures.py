@@ -63,8 +63,8 @@ def pair_entries(page_time: Column, ranks: Column, titles: Column) -> Column:
 def read_captures(pages: DataFrame, classes: PageClasses = DEFAULT_CLASSES) -> DataFrame:
     """Each capture with its ``entries`` and the ``reason`` why it is unusable, which is null if it is valid.
 
-    Only invalid captures keep their ``html``. Cache the result before filtering it: Spark would otherwise
-    copy the whole extraction into the filter.
+    Only invalid captures keep their ``html``. Cache or store the result before filtering it: Spark would
+    otherwise copy the whole extraction into the filter.
     """
     parsed = with_page_times(extract_texts(pages, classes)).withColumn(
         "ranks", F.transform("ranks", lambda text: to_integer(text))

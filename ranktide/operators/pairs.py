@@ -51,8 +51,8 @@ def shared_runs(listed: DataFrame, member: str, tile_size: int = TILE_SIZE) -> D
     )
 
 
-def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
-    """All pairs of sets ``a`` < ``b`` whose Jaccard ``similarity`` reaches ``threshold``; none is missed.
+def similar_sets(members: DataFrame, threshold: float, min_shared: int = 1) -> DataFrame:
+    """All pairs of sets ``a`` < ``b`` that share ``min_shared`` items and reach ``threshold`` in Jaccard similarity.
 
     ``members`` has one row per ``set_id`` and ``item``. With items ordered from rare to common, two similar
     sets must share an item near the front of both (Xiao, Wang, Lin and Yu, "Efficient similarity joins for
@@ -67,22 +67,22 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     items_of_a = shareable.select(F.col("set_id").alias("a"), "item")
     items_of_b = shareable.select(F.col("set_id").alias("b"), "item")
     return (
-        _candidates(members, threshold)
+        _candidates(members, threshold, min_shared)
         .join(items_of_a, "a")
         .join(items_of_b, ["b", "item"])
         .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "size_a", "size_b")
         .agg(F.count("*").alias("shared"))
         .select("a", "b", "shared", (F.col("size_a") + F.col("size_b") - F.col("shared")).alias("either"))
         .withColumn("similarity", F.col("shared") / F.col("either"))
-        .where(F.col("similarity") >= threshold)
+        .where((F.col("similarity") >= threshold) & (F.col("shared") >= min_shared))
     )
 
 
-def _candidates(members: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a smaller set ``a`` and a larger set ``b`` of comparable size whose prefixes meet.
+def _candidates(members: DataFrame, threshold: float, min_shared: int) -> DataFrame:
+    """Pairs of a smaller set ``a`` and a larger set ``b`` that meet while both have enough items ``left``.
 
-    Items of equal rarity enter a prefix together. That needs only a count per set and rarity, and no sort of
-    a set's items.
+    Items of equal rarity count as left together. That needs only a count per set and rarity, and no sort of a
+    set's items.
     """
     one_set = Window.partitionBy("set_id")
     classes = members.groupBy("set_id", "rarity").count()
@@ -90,19 +90,20 @@ def _candidates(members: DataFrame, threshold: float) -> DataFrame:
         "set_id",
         "rarity",
         F.sum("count").over(one_set).alias("size"),
-        (F.sum("count").over(one_set.orderBy("rarity")) - F.col("count")).alias("rarer"),
+        F.sum("count").over(one_set.orderBy(F.desc("rarity"))).alias("left"),
     )
-    placed = join_summary(members.where("frequency > 1"), classes, ["set_id", "rarity"])
-
-    def prefix(side: str, least_shared: float) -> DataFrame:
-        can_reach = F.col("size") - F.col("rarer") >= F.col("size") * (least_shared - _ROUNDING_SLACK)
-        return placed.where(can_reach).select("item", "set_id", "size").toDF("item", side, f"size_{side}")
+    # Similar sets share this part of their two sizes added up, and ``threshold`` of the larger size.
+    part_of_both = threshold / (1 + threshold) - _ROUNDING_SLACK
+    early = classes.where(F.col("left") >= F.greatest(F.col("size") * (threshold - _ROUNDING_SLACK), F.lit(min_shared)))
+    prefixes = join_summary(members.where("frequency > 1"), early, ["set_id", "rarity"])
+    prefixes = materialize(prefixes.select("item", "set_id", "size", "left"))
 
+    smaller, larger = (prefixes.toDF("item", side, f"size_{side}", f"left_{side}") for side in "ab")
     return (
-        prefix("a", 2 * threshold / (1 + threshold))
-        .join(prefix("b", threshold), "item")
+        smaller.where(F.col("left_a") >= 2 * F.col("size_a") * part_of_both)
+        .join(larger, "item")
         .where(F.array("size_a", "a") < F.array("size_b", "b"))
-        .where(F.col("size_a") >= F.col("size_b") * (threshold - _ROUNDING_SLACK))
+        .where(F.least("left_a", "left_b") >= (F.col("size_a") + F.col("size_b")) * part_of_both)
         .select("a", "b", "size_a", "size_b")
         .distinct()
     )

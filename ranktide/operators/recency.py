@@ -66,7 +66,7 @@ def newest_per_run(history: DataFrame, runs: DataFrame, limit: int, arrival: str
         )
     )
     seen_in_minute = (
-        loads.join(minutes.hint("shuffle_hash"), hour)
+        loads.join(minutes.hint("merge"), hour)
         .where(not_after("last"))
         .withColumns({clock: F.greatest(clock, F.col("first")[clock]) for clock in clocks})
     )

@@ -13,14 +13,15 @@ from ranktide.sources.history import HistoryTable
 from ranktide.sources.hourly_table import hours_of
 from ranktide.sources.inputs import spread
 from ranktide.sources.outputs import Outputs
-from ranktide.sources.workspace import cached, materialize, scratch_folder
+from ranktide.sources.workspace import materialize, scratch_folder
 
 
 def process_pages(
     pages: DataFrame, history: HistoryTable, outputs: Outputs, rules: BoardRules = DEFAULT_RULES
 ) -> None:
     """Publish one message for each run of ``pages`` that has none: its digest, or an alert if it failed."""
-    with cached(capture_ops.read_captures(spread(pages))) as captures:
+    with scratch_folder(history.spark, "pages") as scratch:
+        captures = materialize(capture_ops.read_captures(spread(pages)), scratch)
         outputs.quarantine.append_new(capture_ops.invalid_captures(captures))
         snapshots = capture_ops.capture_snapshots(captures)
         history.load(snapshots)
@@ -63,7 +64,8 @@ def _announce(
 ) -> None:
     """Write the boards of loaded, unpublished ``runs``, then publish them. No message precedes its report."""
     ranked = boards.boards_for_runs(history_seen_by(runs, history), runs.select(*RUN), rules)
-    with cached(boards.pack_boards(ranked)) as packed:
+    with scratch_folder(history.spark, "boards") as scratch:
+        packed = materialize(boards.pack_boards(ranked), scratch)
         outputs.boards.add(packed)
         digests = digest_records(packed, runs)
         outputs.outbox.append(digests if alerts is None else digests.unionByName(alerts))

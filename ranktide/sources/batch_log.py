@@ -27,7 +27,7 @@ class _Commits:
 
     def _commit(self, batch: int, rows: DataFrame, notes: Mapping[str, str]) -> SharedPath:
         folder = self.location.unique_child(f"batch-{batch}")
-        rows.select(*StructType.fromDDL(self.schema).names).write.parquet(str(folder))
+        rows.select(*StructType.fromDDL(self.schema).names).hint("rebalance").write.parquet(str(folder))
         self._marker(batch).write_text(json.dumps({**notes, "folder": folder.name}))
         return folder
 

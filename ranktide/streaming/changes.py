@@ -9,7 +9,7 @@ from ranktide.operators.skew import with_running
 from ranktide.sources.batch_log import VersionedTable
 from ranktide.sources.folders import SharedPath
 from ranktide.sources.outputs import Outputs
-from ranktide.sources.workspace import cached
+from ranktide.sources.workspace import materialize
 from ranktide.streaming.job import StreamJob
 
 _LAST_SEEN = "feed_id bigint, run_ts timestamp_ntz, titles array<string>"
@@ -35,9 +35,8 @@ class ChangedDigestsJob(StreamJob):
         ordered = with_running(known, "newest", F.max, F.col("run_ts"), keys=["feed_id"], order=reports.WRITE_ORDER)
         is_newer = F.col("newest").isNull() | (F.col("run_ts") > F.col("newest"))
         columns = ("feed_id", "run_ts", "titles", F.col("file_id").alias("source_id"))
-        with (
-            cached(ordered.where(is_newer).select(*columns)) as accepted,
-            cached(reports.compare_with_previous(accepted).where("changed AND source_id IS NOT NULL")) as changed,
-        ):
+        with self.scratch() as scratch:
+            accepted = materialize(ordered.where(is_newer).select(*columns), scratch)
+            changed = reports.compare_with_previous(accepted).where("changed AND source_id IS NOT NULL")
             self.outputs.outbox.append_new(messages.plain_text_records(changed, ONE_HOUR_DIGEST))
             self.last_seen.replace(batch_id, reports.newest_reports(accepted, 1))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ranktide.sources.batch_log import BatchLog, VersionedTable
 from ranktide.sources.folders import SharedPath
-from ranktide.sources.workspace import cached
+from ranktide.sources.workspace import materialize
 from ranktide.streaming.job import StreamJob
 
 
@@ -41,7 +41,8 @@ class ClockedJob(StreamJob):
         previous_clock = datetime.fromisoformat(noted) if noted else None
         clock = max(newest, previous_clock or newest)
         advanced = self.advance(self.admit(batch, batch_id, previous_clock), self.state.read(), clock)
-        with cached(advanced.where("settle OR keep")) as rows:
+        with self.scratch() as scratch:
+            rows = materialize(advanced.where("settle OR keep"), scratch)
             self._settled.append(batch_id, rows.where("settle"))
             self.state.replace(batch_id, rows.where("keep"), clock=clock.isoformat())
 

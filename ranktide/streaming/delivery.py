@@ -12,7 +12,7 @@ from ranktide.operators.skew import first_per_key, join_summary
 from ranktide.schemas import MESSAGE_LOG
 from ranktide.sources.folders import SharedPath
 from ranktide.sources.hourly_table import HourlyTable
-from ranktide.sources.workspace import cached
+from ranktide.sources.workspace import materialize
 from ranktide.streaming.job import StreamJob
 
 Sender = Callable[[DataFrame], None]
@@ -68,10 +68,11 @@ class DeliveryJob(StreamJob):
         return _topic_by_hour(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        due = join_summary(batch, self._resume_points, ["partition_id"], "left").where(
+        due = join_summary(self.handled.missing(batch), self._resume_points, ["partition_id"], "left").where(
             F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))
         )
-        with cached(messages.decode_records(self.handled.missing(messages.distinct_records(due)))) as records:
+        with self.scratch() as scratch:
+            records = materialize(messages.decode_records(messages.distinct_records(due)), scratch)
             self._sender(records.where(F.col("route") != messages.REJECT).select(*self.outbox.columns))
             self.rejects.append_new(records.where(F.col("route") == messages.REJECT))
             self.handled.append(records)
@@ -94,8 +95,8 @@ class UniqueDigestsJob(StreamJob):
         return digests.withColumn("hour_key", run_hour).select(*self.outbox.columns)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(first_per_key(batch, self.outbox.key, messages.LOG_ORDER)) as first:
-            self.outbox.append_new(first)
+        with self.scratch() as scratch:
+            self.outbox.append_new(materialize(first_per_key(batch, self.outbox.key, messages.LOG_ORDER), scratch))
 
 
 class ArchiveJob(StreamJob):

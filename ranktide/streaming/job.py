@@ -1,6 +1,7 @@
 """What all streaming jobs share, and a way to run one over a stored table."""
 
 from abc import ABC, abstractmethod
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,10 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch. After a stop, Spark passes the last one again."""
 
+    def scratch(self) -> AbstractContextManager[SharedPath]:
+        """Room for the intermediate tables of one batch."""
+        return scratch_folder(self.folder.spark, "batch")
+
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job, for instance with ``processingTime="10 minutes"``.
 

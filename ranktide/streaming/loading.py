@@ -19,7 +19,7 @@ from ranktide.sources.folders import SharedPath
 from ranktide.sources.history import HistoryTable
 from ranktide.sources.inputs import spread
 from ranktide.sources.outputs import Outputs
-from ranktide.sources.workspace import cached
+from ranktide.sources.workspace import materialize
 from ranktide.streaming.job import StreamJob
 
 # A page is fetched twice at most; only the failure of the retry is worth an alert.
@@ -54,9 +54,9 @@ class LeaderboardJob(_LoadingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.outputs.set_aside.append_new(snapshot_ops.unusable_files(batch))
-        with cached(self.history.missing(snapshot_ops.earliest_snapshots(batch))) as new:
-            with cached(self._boards_on_arrival(new)) as packed:
-                self.outputs.boards.add(packed)
+        with self.scratch() as scratch:
+            new = materialize(self.history.missing(snapshot_ops.earliest_snapshots(batch)), scratch)
+            self.outputs.boards.add(materialize(self._boards_on_arrival(new), scratch))
             self.history.load(new, skip_loaded=False)
 
 
@@ -67,15 +67,17 @@ class PagesToMessagesJob(_LoadingJob):
     """
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(capture_ops.read_captures(spread(batch))) as captures:
-            self.outputs.quarantine.append_new(capture_ops.invalid_captures(captures))
+        with self.scratch() as scratch:
+            captures = materialize(capture_ops.read_captures(spread(batch)), scratch)
             unloaded = self.history.missing(captures)
-            with cached(capture_ops.capture_snapshots(unloaded)) as new:
-                with cached(self._boards_on_arrival(new)) as packed:
-                    self.outputs.boards.add(packed)
-                    alerts = messages.alert_records(_failed_retries(unloaded))
-                    self.outputs.outbox.append_new(digest_records(packed, new).unionByName(alerts))
-                self.history.load(new, skip_loaded=False)
+            new = materialize(capture_ops.capture_snapshots(unloaded), scratch)
+            packed = materialize(self._boards_on_arrival(new), scratch)
+            records = digest_records(packed, new).unionByName(messages.alert_records(_failed_retries(unloaded)))
+
+            self.outputs.quarantine.append_new(capture_ops.invalid_captures(captures))
+            self.outputs.boards.add(packed)
+            self.outputs.outbox.append_new(records)
+            self.history.load(new, skip_loaded=False)
 
 
 def _failed_retries(captures: DataFrame) -> DataFrame:
