@@ -8,6 +8,7 @@ otherwise folders of real files with one folder per feed.
 import argparse
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,8 @@ from ranktide.streaming.delivery import DeliveryJob
 from ranktide.streaming.loading import LeaderboardJob, PagesToMessagesJob
 
 _OPTIONS = {
+    "feed_id": {"metavar": "FEED_ID", "type": int},
+    "--sender": {"metavar": "MODULE:FUNCTION", "type": resolve_name, "help": "returns a function that sends one text"},
     "--replace": {"action": "store_true", "help": "set an existing output aside instead of failing"},
     "--every": {"metavar": "INTERVAL", "help": 'keep running, e.g. every "10 minutes"; by default stop when idle'},
     "--save": {"metavar": "FOLDER", "help": "write the result there as Parquet instead of showing its first rows"},
@@ -45,6 +48,11 @@ class Commands:
         """Append the landed runs that the history lacks."""
         loading.load_files(self._files(), self._history(create=True), self._outputs())
 
+    def import_feed(self) -> None:
+        """Take over a catalog table (time, rank, title, hour) as the history of one feed."""
+        old_table = self.spark.table(self.args.old_table)
+        loading.import_single_feed(old_table, self.args.feed_id, self._history(create=True))
+
     def report(self) -> None:
         """Write and show each feed's board as of the run id that ends OUTPUT."""
         table = self._history().name
@@ -97,8 +105,9 @@ class Commands:
         broker.relay_outbox(self._outputs(), options, **self._trigger()).awaitTermination()
 
     def deliver(self) -> None:
-        """Read the topic from Kafka into a table of texts for the chat sender."""
-        job = DeliveryJob(self._path(self.args.output), empty_table(self.spark, schemas.CONSUMER_COMMITS))
+        """Hand the texts of the Kafka topic to a chat sender, or else to a table below OUTPUT."""
+        sender = text_sender(self.args.sender) if self.args.sender else None
+        job = DeliveryJob(self._path(self.args.output), empty_table(self.spark, schemas.CONSUMER_COMMITS), sender)
         job.start(broker.subscribe(self.spark, self.args.servers), **self._trigger()).awaitTermination()
 
     def query(self) -> None:
@@ -140,6 +149,7 @@ class Commands:
 _ARGUMENTS: dict[Callable[[Commands], None], tuple[str, ...]] = {
     Commands.extract: ("pages", "landing", "output"),
     Commands.load: ("files", "table", "output"),
+    Commands.import_feed: ("old_table", "feed_id", "table"),
     Commands.report: ("table", "output", "--replace"),
     Commands.backfill: ("table", "output", "--replace"),
     Commands.workflow: ("pages", "table", "output"),
@@ -151,7 +161,7 @@ _ARGUMENTS: dict[Callable[[Commands], None], tuple[str, ...]] = {
     Commands.watch_files: ("landing", "table", "output", "--every"),
     Commands.watch_pages: ("pages", "table", "output", "--every"),
     Commands.relay: ("output", "servers", "--every"),
-    Commands.deliver: ("servers", "output", "--every"),
+    Commands.deliver: ("servers", "output", "--sender", "--every"),
     Commands.query: ("name", "data_dir", "--save"),
 }
 

@@ -63,7 +63,8 @@ def similar_sets(members: DataFrame, threshold: float, min_shared: int = 1) -> D
     rarity = F.col("frequency") * _TIE_BREAKS + F.pmod(F.xxhash64("item"), F.lit(_TIE_BREAKS))
     members = materialize(join_summary(members, frequencies, ["item"]).withColumn("rarity", rarity))
 
-    shareable = members.where("frequency > 1")
+    # These tables compress so well that their file size would get millions of rows broadcast; hence the hints.
+    shareable = members.where("frequency > 1").hint("merge")
     items_of_a = shareable.select(F.col("set_id").alias("a"), "item")
     items_of_b = shareable.select(F.col("set_id").alias("b"), "item")
     return (
@@ -101,7 +102,7 @@ def _candidates(members: DataFrame, threshold: float, min_shared: int) -> DataFr
     smaller, larger = (prefixes.toDF("item", side, f"size_{side}", f"left_{side}") for side in "ab")
     return (
         smaller.where(F.col("left_a") >= 2 * F.col("size_a") * part_of_both)
-        .join(larger, "item")
+        .join(larger.hint("merge"), "item")
         .where(F.array("size_a", "a") < F.array("size_b", "b"))
         .where(F.least("left_a", "left_b") >= (F.col("size_a") + F.col("size_b")) * part_of_both)
         .select("a", "b", "size_a", "size_b")

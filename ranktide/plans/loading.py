@@ -1,7 +1,9 @@
 """Getting lists into the history: pages become snapshot files, and snapshot files become history rows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ranktide.functions import times
 from ranktide.operators import captures as capture_ops
 from ranktide.operators import snapshots as snapshot_ops
 from ranktide.sources import feed_folders
@@ -42,3 +44,24 @@ def append_files_unquoted(files: DataFrame, history: HistoryTable) -> None:
     """Load as old loaders did, to reproduce their tables: split at every comma, and append every delivery."""
     snapshots = snapshot_ops.file_snapshots(snapshot_ops.usable_files(spread(files)), quoted=False)
     history.load(snapshots, skip_loaded=False)
+
+
+def import_single_feed(old_table: DataFrame, feed_id: int, history: HistoryTable) -> None:
+    """Take over an old history of one feed, with the columns ``time``, ``rank``, ``title`` and ``hour``.
+
+    Such a table does not record its runs. A row is put in the scheduled run of its ``hour`` that the minute of
+    its page time falls in, and counts as loaded at that moment. Importing again adds nothing.
+    """
+    page_time = F.col("time").cast("timestamp_ntz")
+    into_hour = times.floor_time(page_time, times.RUN_INTERVAL) - times.floor_time(page_time, times.HOUR)
+    hour_start = times.parse_run_id(F.col("hour"))
+    unreadable = F.raise_error(F.concat_ws(" ", F.lit("not an hour key:"), "hour"))
+    rows = old_table.select(
+        F.lit(feed_id).cast("bigint").alias("feed_id"),
+        F.coalesce(hour_start + into_hour, hour_start, unreadable).alias("run_ts"),
+        page_time.alias("page_time"),
+        F.col("rank").cast("int").alias("rank_num"),
+        "title",
+        F.col("hour").alias("hour_key"),
+    )
+    history.append_new(rows.withColumn("loaded_at", F.col("run_ts")))

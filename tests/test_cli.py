@@ -69,3 +69,13 @@ def test_a_folder_of_reports_is_published(run, folder, tmp_path):
 def test_a_query_is_saved(run, spark, odd_dir, tmp_path):
     run(f"query consumer_lag {odd_dir} --save @lag")
     assert "pending" in spark.read.parquet(str(tmp_path / "lag")).columns
+
+
+def test_an_old_single_feed_table_is_imported_once(run, spark):
+    hour = "2023-09-02_05-00-00"
+    rows = [(at("14:12"), 1, "a", hour), (at("14:12"), 1, "a", hour), (None, 2, "b", hour)]
+    frame(spark, "time timestamp_ntz, rank int, title string, hour string", rows).createOrReplaceTempView("old")
+    for _ in range(2):
+        run("import-feed old 7 imported.history")
+    imported = sorted(rows_of(spark.table("imported.history"), "feed_id", "run_ts", "title"))
+    assert imported == [(7, at("05:00"), "b"), (7, at("05:10"), "a"), (7, at("05:10"), "a")]
