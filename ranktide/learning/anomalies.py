@@ -22,6 +22,7 @@ REMOVED = "removed"
 
 _SPREAD_SLOT = timedelta(minutes=30)
 _MANY_FEEDS = 4
+_ABRUPT_SHARE = 0.15
 _TRAITS = ("height", "discord", "hold")
 
 
@@ -33,6 +34,9 @@ def detect_unnatural_trends(history: DataFrame, max_rarity: float = 0.002) -> Da
     - *height*: how high the title stood at that moment, given as ``edge_rank``;
     - *discord*: how few ``other_feeds`` listed it when it came, or how many still did after it went;
     - *hold*: how long and how high it stood over the whole stay.
+
+    Only the highest 15 percent of entries or exits are considered. A title that came or went further down did
+    so naturally, however exceptional its stay was.
     """
     others = F.least("other_feeds", F.lit(_MANY_FEEDS))
     traits = {
@@ -42,8 +46,10 @@ def detect_unnatural_trends(history: DataFrame, max_rarity: float = 0.002) -> Da
     }
     edges = materialize(_stay_edges(history).withColumns(traits))
     # At most 2 kinds * 11 heights * 5 discords * 67 holds, whatever the size of the history.
-    rare = F.broadcast(_tail_shares(edges).where(F.col("rarity") <= max_rarity))
-    return edges.join(rare, ["kind", *_TRAITS]).select(*edges.drop(*_TRAITS).columns, "rarity")
+    cells = _tail_shares(edges).withColumn("as_high", F.max("rarity").over(Window.partitionBy("kind", "height")))
+    rare = cells.where((F.col("rarity") <= max_rarity) & (F.col("as_high") <= _ABRUPT_SHARE))
+    stay = ("feed_id", "title", "first_run_ts", "last_run_ts", "listings", "avg_rank")
+    return edges.join(F.broadcast(rare), ["kind", *_TRAITS]).select(*stay, "kind", "edge_rank", "other_feeds", "rarity")
 
 
 def _stay_edges(history: DataFrame) -> DataFrame:

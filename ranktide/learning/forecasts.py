@@ -1,56 +1,48 @@
 """Forecasts for a listed title: whether it stays on the list, and where it will rank.
 
-Both models see only the title's own earlier listings on the feed. They are trained on the history before a
-cutoff and applied from the cutoff on. Neither samples, so the same past always gives the same forecast.
+Both models are trained on the history before a cutoff and applied from the cutoff on. Neither samples, so the
+same past always gives the same forecast.
 """
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ranktide.functions import times
-from ranktide.operators.listings import OFF_LIST, clamp_rank, clamped_listings, ranked_rows
+from ranktide.functions.times import HOUR
+from ranktide.learning.examples import LAGS, split_examples
+from ranktide.operators.listings import OFF_LIST, clamp_rank
 from ranktide.schemas import RUN
 from ranktide.sources.workspace import cached
 
-# Which earlier listings describe a title's course: the one before, the second before, and so on.
-LAGS = (1, 2, 3, 4, 6, 9, 12, 24, 48)
-
-_LOOKBACK = (max(LAGS) + 2) * times.RUN_INTERVAL
-_WEEK = 7 * times.DAY
 _RIDGE = 1e-4
 
 
-def predict_survival(history: DataFrame, cutoff: datetime, horizon: timedelta = times.HOUR) -> DataFrame:
+def predict_survival(history: DataFrame, cutoff: datetime, horizon: timedelta = HOUR) -> DataFrame:
     """The ``probability`` that each listing from ``cutoff`` on is listed ``horizon`` later, and if it ``survived``.
 
     The model is a logistic regression on a few small whole numbers. The training set is counted into one
     weighted row per combination of them, so the solver's passes do not grow with the history.
     """
     lags = [F.col(f"lag_{lag}") for lag in LAGS]
-    recent = [F.coalesce(lag, "rank_num") for lag in lags[:5]]
-    summary = {
+    last_hour = [F.coalesce(lag, "rank_num") for lag in lags[:5]]
+    derived = {
         "tenure": sum(lag.isNotNull().cast("int") for lag in lags),
-        "usual_rank": F.round(sum(recent) / len(recent)),
-        "last_rank": recent[0],
+        "usual_rank": F.rint(sum(last_hour) / len(last_hour)),
         "survived": F.when(F.col("observed"), F.col("later_rank").isNotNull()),
     }
-    rank, tenure = F.col("rank_num"), F.col("tenure")
-    features = [
-        *_one_hot(rank, range(2, OFF_LIST + 1)),
-        *_one_hot(tenure, range(1, len(LAGS) + 1)),
-        *(F.col(name) - rank for name in ("usual_rank", "last_rank")),
-        *(F.col(name) * tenure for name in ("usual_rank", "rank_num")),
-    ]
-    past, present = (rows.withColumns(summary) for rows in _split_examples(history, cutoff, horizon))
-
-    # At most 11 * 10 * 11 * 11 * 2 rows. In one sorted partition, the solver adds them up the same way every time.
-    counted = past.groupBy("rank_num", *summary).count().repartition(1).sortWithinPartitions("rank_num", *summary)
-    with cached(counted) as cells:
+    rank, usual_rank, tenure = F.col("rank_num"), F.col("usual_rank"), F.col("tenure")
+    features = [*_shared_features(), *_one_hot(tenure, range(1, len(LAGS) + 1))]
+    features += [usual_rank - rank, usual_rank * tenure, rank * tenure]
+    past, present = (rows.withColumns(derived) for rows in split_examples(history, cutoff, horizon))
+
+    # At most 11 * 6 * 5 * 10 * 11 * 2 rows. In one sorted partition they are added up the same way every time.
+    levels = ["rank_num", "reach", "growth", *derived]
+    with cached(past.groupBy(*levels).count().repartition(1).sortWithinPartitions(*levels)) as cells:
         survivors, total = cells.agg(F.sum(F.col("count") * F.col("survived").cast("int")), F.sum("count")).first()
         if survivors and survivors < total:
             solver = LogisticRegression(weightCol="count", regParam=_RIDGE, maxIter=25)
@@ -67,14 +59,14 @@ def forecast_rank(history: DataFrame, cutoff: datetime, horizon: timedelta = tim
     A ridge regression learns the change in rank. It is solved from sums that one pass over the history gives.
     """
     rank = F.col("rank_num")
-    features = _one_hot(rank, range(2, OFF_LIST + 1))
+    features = _shared_features()
     for lag in (F.col(f"lag_{lag}") for lag in LAGS):
-        present_then = lag.isNotNull().cast("int")
-        features += [present_then, present_then * rank, F.coalesce(lag - rank, F.lit(0))]
+        listed_then = lag.isNotNull().cast("int")
+        features += [listed_then, listed_then * rank, F.coalesce(lag - rank, F.lit(0))]
     actual = F.when(F.col("observed"), F.coalesce("later_rank", F.lit(OFF_LIST)))
 
-    past, present = _split_examples(history, cutoff, horizon)
-    with cached(past.drop(*RUN, "title")) as training:
+    past, present = split_examples(history, cutoff, horizon)
+    with cached(past.drop(*RUN, "title", "turn")) as training:
         change = F.lit(0.0)
         if training.select(actual - rank).distinct().count() > 1:
             solver = LinearRegression(solver="normal", regParam=_RIDGE)
@@ -88,44 +80,12 @@ def forecast_rank(history: DataFrame, cutoff: datetime, horizon: timedelta = tim
     )
 
 
-def _split_examples(history: DataFrame, cutoff: datetime, horizon: timedelta) -> tuple[DataFrame, DataFrame]:
-    """Examples to learn from, built from nothing but rows before ``cutoff``, and the listings to forecast."""
-    run_ts = F.col("run_ts")
-    past = _examples(history.where(run_ts < times.wall_time(cutoff)), horizon)
-    present = _examples(history.where(run_ts >= times.wall_time(cutoff - _LOOKBACK)), horizon)
-    return past.where("observed"), present.where(run_ts >= times.wall_time(cutoff))
-
-
-def _examples(history: DataFrame, horizon: timedelta) -> DataFrame:
-    """Listings with their earlier ranks ``lag_n``, their ``later_rank``, and whether the feed was ``observed`` then.
-
-    A lag is null if the title has been away in between. A title's timeline is cut into weeks, each with the
-    margins that its rows look into, so a title that never leaves a list does not end up in one task.
-    """
-    run_ts = F.col("run_ts")
-    weeks = F.array(times.floor_time(run_ts - horizon, _WEEK), times.floor_time(run_ts + _LOOKBACK, _WEEK))
-    listed = clamped_listings(history).withColumn("week", F.explode(F.array_distinct(weeks)))
-    listed = listed.withColumn("second", times.exact_seconds_between(F.col("week"), run_ts))
-
-    timeline = Window.partitionBy("feed_id", "title", "week").orderBy("second")
-    ahead = int(horizon.total_seconds())
-    columns = {"later_rank": F.min("rank_num").over(timeline.rangeBetween(ahead, ahead))}
-    for lag in LAGS:
-        elapsed = F.col("second") - F.lag("second", lag).over(timeline)
-        unbroken = elapsed <= int(((lag + 2) * times.RUN_INTERVAL).total_seconds())
-        columns[f"lag_{lag}"] = F.when(unbroken, F.lag("rank_num", lag).over(timeline))
-
-    observed = ranked_rows(history).select(*RUN).distinct()
-    observed = observed.select("feed_id", (run_ts - horizon).alias("run_ts"), F.lit(True).alias("observed"))
-    return (
-        listed.withColumns(columns)
-        .where(F.col("week") == times.floor_time(run_ts, _WEEK))
-        .drop("week", "second")
-        .join(observed, list(RUN), "left")
-    )
+def _shared_features() -> list[Column]:
+    levels = {"rank_num": range(2, OFF_LIST + 1), "reach": range(2, 6), "growth": (-2, -1, 1, 2)}
+    return [feature for name, values in levels.items() for feature in _one_hot(F.col(name), values)]
 
 
-def _one_hot(value: Column, levels: range) -> list[Column]:
+def _one_hot(value: Column, levels: Iterable[int]) -> list[Column]:
     return [(value == level).cast("int") for level in levels]
 
 
@@ -134,7 +94,7 @@ def _example(features: list[Column], label: Column) -> tuple[Column, Column]:
     return vector.alias("features"), label.cast("double").alias("label")
 
 
-def _linear_score(model, features: list[Column]) -> Column:
+def _linear_score(model: LogisticRegressionModel | LinearRegressionModel, features: list[Column]) -> Column:
     """A fitted linear model as a plain expression, which stays inside generated code."""
     terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features, strict=True))
     return sum(terms, F.lit(model.intercept))
