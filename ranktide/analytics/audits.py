@@ -1,6 +1,6 @@
 """Checks on what was captured and loaded."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.functions import paths, times
@@ -103,27 +103,18 @@ def landing_file_status(files: DataFrame, history: DataFrame) -> DataFrame:
 
 def window_coverage(history: DataFrame, rules: BoardRules = DEFAULT_RULES) -> DataFrame:
     """What the newest rows behind each run's board really cover, and whether their limit cuts a list in two."""
-    hour = ["feed_id", "hour_key"]
     times_only = history.withColumns({"rank_num": F.lit(0), "title": F.lit(0)})
     newest = recency.newest_per_run(times_only, history.select(*RUN).distinct(), rules.rows + 1)
     ages = F.col("entries.age")
     used = F.slice(ages, 1, rules.rows)
-    covered = newest.select(
-        *hour,
-        "run_ts",
-        F.size(used).cast("bigint").alias("rows_used"),
-        F.size(F.array_compact(F.array_distinct(used))).cast("bigint").alias("page_times"),
-        (F.array_max(used) - F.array_min(used)).cast("bigint").alias("span_seconds"),
-        F.coalesce(F.get(ages, rules.rows - 1) == F.get(ages, rules.rows), F.lit(False)).alias("cut_midway"),
-    )
-    loads = history.groupBy(*hour, "run_ts").count()
-    loads = loads.withColumn("hour_key", F.explode(times.hour_keys_seeing(F.col("hour_key"))))
-    return (
-        covered.unionByName(loads, allowMissingColumns=True)
-        .withColumn("rows_seen", F.sum("count").over(Window.partitionBy(*hour).orderBy("run_ts")))
-        .where(F.col("rows_used").isNotNull())
-        .select(*RUN, "rows_seen", "rows_used", "page_times", "span_seconds", "cut_midway")
-    )
+    coverage = {
+        "rows_used": F.size(used).cast("bigint"),
+        "page_times": F.size(F.array_compact(F.array_distinct(used))).cast("bigint"),
+        "span_seconds": (F.array_max(used) - F.array_min(used)).cast("bigint"),
+        "cut_midway": F.coalesce(F.get(ages, rules.rows - 1) == F.get(ages, rules.rows), F.lit(False)),
+    }
+    covered = recency.with_total_seen(newest.withColumns(coverage), history, "rows_seen", F.sum, F.lit(1))
+    return covered.select(*RUN, "rows_seen", *coverage)
 
 
 def clock_offsets(history: DataFrame, tolerance_seconds: int = 1800) -> DataFrame:

@@ -42,11 +42,11 @@ def outline(html: Column) -> Column:
     return F.regexp_replace(html, _MARKUP, _OUTLINE_TAG)
 
 
-def class_texts(page_outline: Column, class_name: str) -> Column:
-    """The texts of all elements that have ``class_name`` as a whole token, in document order."""
-    contents = F.regexp_extract_all(page_outline, F.lit(_element_pattern(class_name)), 2)
-    without_tags = F.transform(contents, lambda part: F.regexp_replace(part, f"{_OPEN}[^{_CLOSE}]*+.", ""))
-    texts = F.transform(without_tags, lambda text: _collapse_space(decode_references(text)))
+def class_texts(page_outline: Column, class_name: str, first_only: bool = False) -> Column:
+    """The texts of the elements that have ``class_name`` as a whole token, in document order."""
+    rest_of_page = "(?s:.*+)" if first_only else ""
+    contents = F.regexp_extract_all(page_outline, F.lit(_element_pattern(class_name) + rest_of_page), 2)
+    texts = F.transform(F.transform(contents, _drop_tags), lambda text: _collapse_space(decode_references(text)))
     return F.coalesce(texts, F.array().cast("array<string>"))
 
 
@@ -66,6 +66,10 @@ def _element_pattern(class_name: str) -> str:
     return rf"{start_tag}(?i)(?=({content}(?={_OPEN}/\1 )|[^{_OPEN}]*+))"
 
 
+def _drop_tags(content: Column) -> Column:
+    return F.when(content.contains(_OPEN), F.regexp_replace(content, f"{_OPEN}[^{_CLOSE}]*+.", "")).otherwise(content)
+
+
 def _collapse_space(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"[\s\u00a0]+", " "))
 

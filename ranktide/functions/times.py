@@ -85,11 +85,6 @@ def hour_keys_seen(run_ts: Column) -> Column:
     return F.array(hour_key(run_ts), hour_key(run_ts - HOUR))
 
 
-def hour_keys_seeing(key: Column) -> Column:
-    """The two hours whose runs look at the partition ``key``: that hour and the hour after."""
-    return F.array(key, run_id(parse_run_id(key) + HOUR))
-
-
 def display_time(time: Column) -> Column:
     """``time`` as ``yy/MM/dd HH:mm:ss``, the form that digests show."""
     return F.translate(F.substring(time.cast("string"), 3, 17), "-", "/")

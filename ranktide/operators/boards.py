@@ -91,7 +91,7 @@ def boards_for_runs(
     history: DataFrame, runs: DataFrame, rules: BoardRules = DEFAULT_RULES, arrival: str | None = None
 ) -> DataFrame:
     """The board of each of the distinct ``runs``; see :func:`recency.newest_per_run` for ``arrival``."""
-    keys = ["feed_id", "hour_key", "run_ts"]
+    keys = [*recency.FEED_HOUR, "run_ts"]
     rows = recency.newest_per_run(history, runs, rules.rows, arrival).select(*keys, F.inline("entries"))
     return leading_titles(tally_titles(rows, keys), keys, rules)
 
@@ -103,16 +103,9 @@ def boards_for_all_runs(history: DataFrame, rules: BoardRules = DEFAULT_RULES) -
 
 def settled_hourly_boards(history: DataFrame, rules: BoardRules = DEFAULT_RULES) -> DataFrame:
     """One board per feed and hour with a run, over all rows of that hour: what a late re-run would report."""
-    keys = ["feed_id", "hour_key"]
-    hours_with_runs = (
-        history.select("feed_id", times.floor_time(F.col("run_ts"), times.HOUR).alias("hour_start"))
-        .distinct()
-        .withColumn("hour_key", times.hour_key(F.col("hour_start")))
-    )
-    newest = recency.newest_per_hour(history, rules.rows).join(hours_with_runs.hint("merge"), keys)
-    keys.append("hour_start")
-    rows = newest.select(*keys, F.inline("entries"))
-    return leading_titles(tally_titles(rows, keys), keys, rules).drop("hour_key")
+    keys = recency.FEED_HOUR
+    rows = recency.newest_per_hour(history, rules.rows).select(*keys, F.inline("entries"))
+    return leading_titles(tally_titles(rows, keys), keys, rules)
 
 
 def newest_partition_totals(history: DataFrame, partitions: int = 2) -> DataFrame:
@@ -168,6 +161,10 @@ def sliding_rankings(history: DataFrame, rules: BoardRules = DEFAULT_RULES) -> D
 
 
 def pack_boards(boards: DataFrame) -> DataFrame:
-    """One row per run, with its board in position order as the array ``lines``."""
-    lines = F.sort_array(F.collect_list(F.struct(*BOARD_LINE)))
-    return boards.groupBy("feed_id", "hour_key", "run_ts").agg(lines.alias("lines"))
+    """One row per run, with its ``hour_key`` and its board in position order as the array ``lines``.
+
+    All other columns are taken as the key, which lets Spark keep the partitioning that made the boards.
+    """
+    keys = [name for name in boards.columns if name not in BOARD_LINE]
+    packed = boards.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*BOARD_LINE))).alias("lines"))
+    return packed.select(*RUN, times.hour_key(F.col("run_ts")).alias("hour_key"), "lines")

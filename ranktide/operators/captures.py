@@ -36,7 +36,7 @@ def extract_texts(pages: DataFrame, classes: PageClasses = DEFAULT_CLASSES) -> D
     """Add each page's raw ``caption``, ``ranks`` and ``titles``. Nothing is validated."""
     page = F.col("outline")
     texts = {
-        "caption": F.get(class_texts(page, classes.caption), 0),
+        "caption": F.get(class_texts(page, classes.caption, first_only=True), 0),
         "ranks": class_texts(page, classes.rank),
         "titles": class_texts(page, classes.title),
     }

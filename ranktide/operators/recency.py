@@ -2,19 +2,25 @@
 
 A run looks at its feed's rows in two partitions, its own hour and the hour before, and uses the newest of
 them by page time. After missed runs these reach back further than an hour.
+
+Work for many runs is grouped by :data:`FEED_HOUR`, the feed and the hour of the run, so a hot feed spreads
+over as many tasks as it has hours.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranktide.functions import times
 from ranktide.operators.skew import top_k
 
+FEED_HOUR = ("feed_id", "hour_start")
+
+_PARTITION = ("feed_id", "hour_key")
 _FAR_FUTURE = datetime(9999, 12, 31)
 
 
@@ -31,9 +37,10 @@ def newest_rows(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
 
 
 def newest_per_hour(history: DataFrame, limit: int) -> DataFrame:
-    """Per feed and ``hour_key``, the newest ``entries`` of that partition and the one before."""
-    keys = ["feed_id", "hour_key"]
-    return _merge(_offer_to_both_hours(_pack(history, keys, limit)), keys, limit)
+    """Per feed and hour with a run, the newest ``entries`` of that hour's partition and the one before."""
+    hours_with_runs = _with_own_hour(history).select(*FEED_HOUR).distinct()
+    parts = _with_hours_seeing(_pack(history, _PARTITION, limit))
+    return _merge(parts.join(hours_with_runs.hint("merge"), list(FEED_HOUR)), FEED_HOUR, limit)
 
 
 def newest_per_run(history: DataFrame, runs: DataFrame, limit: int, arrival: str | None = None) -> DataFrame:
@@ -43,22 +50,25 @@ def newest_per_run(history: DataFrame, runs: DataFrame, limit: int, arrival: str
     whose arrival is greater than its own.
 
     The newest rows of a union are among the newest rows of its parts, so rows travel as arrays of at most
-    ``limit`` entries that are merged in three steps: per load, per minute that has runs, and per run.
-    The first step cuts an oversized list before any shuffle. The second merges once what all runs of a
-    minute see alike, so that a load is copied to at most 120 minutes and to the runs of one minute,
-    however often its feed is captured. The last two steps share one shuffle, by feed and hour.
+    ``limit`` entries that are merged in three steps:
+
+    1. Per load. This cuts an oversized list before any shuffle.
+    2. Per minute that has runs. Loads that all runs of the minute see get the clocks of its first run, and so
+       become one array. However often a feed is captured, a load is copied to at most 120 minutes.
+    3. Per run, from that array and the loads of the minute itself.
+
+    The last two steps share one shuffle.
     """
     clocks = ["run_ts", *([arrival] if arrival else [])]
-    hour = ["feed_id", "hour_key"]
 
     def not_after(bound: str) -> Column:
         return reduce(and_, (F.col(clock) <= F.col(bound)[clock] for clock in clocks))
 
-    loads = _offer_to_both_hours(_pack(history, [*hour, *clocks], limit))
+    loads = _with_hours_seeing(_pack(history, [*_PARTITION, *clocks], limit))
     minutes = (
-        runs.withColumn("hour_key", times.hour_key(F.col("run_ts")))
-        .repartition(*hour)
-        .groupBy(*hour, F.minute("run_ts").alias("minute"))
+        _with_own_hour(runs)
+        .repartition(*FEED_HOUR)
+        .groupBy(*FEED_HOUR, F.minute("run_ts").alias("minute"))
         .agg(
             F.struct(*(F.min(clock).alias(clock) for clock in clocks)).alias("first"),
             F.struct(*(F.max(clock).alias(clock) for clock in clocks)).alias("last"),
@@ -66,17 +76,32 @@ def newest_per_run(history: DataFrame, runs: DataFrame, limit: int, arrival: str
         )
     )
     seen_in_minute = (
-        loads.join(minutes.hint("merge"), hour)
+        loads.join(minutes.hint("merge"), list(FEED_HOUR))
         .where(not_after("last"))
         .withColumns({clock: F.greatest(clock, F.col("first")[clock]) for clock in clocks})
     )
     seen_by_run = (
-        _merge(seen_in_minute, [*hour, "minute", *clocks], limit, F.first("runs").alias("runs"))
+        _merge(seen_in_minute, [*FEED_HOUR, "minute", *clocks], limit, F.first("runs").alias("runs"))
         .withColumn("run", F.explode("runs"))
         .where(not_after("run"))
         .withColumn("run_ts", F.col("run.run_ts"))
     )
-    return _merge(seen_by_run, [*hour, "run_ts"], limit)
+    return _merge(seen_by_run, [*FEED_HOUR, "run_ts"], limit)
+
+
+def with_total_seen(
+    runs: DataFrame, history: DataFrame, name: str, merge: Callable[[Column | str], Column], value: Column
+) -> DataFrame:
+    """Add ``name`` to each run: ``merge`` (``min``, ``max`` or ``sum``) of ``value`` over all rows that it sees."""
+    loads = _with_hours_seeing(history.groupBy(*_PARTITION, "run_ts").agg(merge(value).alias(name)))
+    return (
+        _with_own_hour(runs)
+        .withColumn("is_run", F.lit(True))
+        .unionByName(loads, allowMissingColumns=True)
+        .withColumn(name, merge(name).over(Window.partitionBy(*FEED_HOUR).orderBy("run_ts")))
+        .where("is_run")
+        .drop("is_run", "hour_start")
+    )
 
 
 def _pack(history: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
@@ -91,12 +116,21 @@ def _pack(history: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     return newest.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
 
 
-def _offer_to_both_hours(parts: DataFrame) -> DataFrame:
-    return parts.withColumn("hour_key", F.explode(times.hour_keys_seeing(F.col("hour_key"))))
-
-
 def _merge(parts: DataFrame, keys: Sequence[str], limit: int, *carried: Column) -> DataFrame:
     """Merge each key's arrays. Only the ``limit`` arrays with the newest heads can contribute an entry."""
     contributing = top_k(parts, keys, [F.col("entries")[0]], limit)
     entries = F.slice(F.sort_array(F.flatten(F.collect_list("entries"))), 1, limit)
     return contributing.groupBy(*keys).agg(entries.alias("entries"), *carried)
+
+
+def _with_own_hour(runs: DataFrame) -> DataFrame:
+    return runs.withColumn("hour_start", times.floor_time(F.col("run_ts"), times.HOUR))
+
+
+def _with_hours_seeing(parts: DataFrame) -> DataFrame:
+    """Each part twice: for the runs of its partition's hour, and for those of the hour after."""
+    return (
+        parts.withColumn("filed_at", times.parse_run_id(F.col("hour_key")))
+        .withColumn("hour_start", F.explode(F.array("filed_at", F.col("filed_at") + times.HOUR)))
+        .drop("hour_key", "filed_at")
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ranktide.analytics import sketches
 from ranktide.operators import boards, reports
 from ranktide.operators.boards import DEFAULT_RULES, BoardRules
 from ranktide.sources import csv_reports
@@ -37,7 +38,16 @@ def report_two_hour_trends(history: DataFrame, output: SharedPath, *, replace: b
 
 def gather_reports(files: DataFrame, output: SharedPath, *, replace: bool = False) -> DataFrame:
     """Write the lines of all stored reports, current and legacy, as one Parquet table, and return it."""
-    lines = reports.report_lines(reports.find_reports(files, (reports.CURRENT, reports.LEGACY)))
+    found = reports.find_reports(files, (reports.CURRENT, reports.LEGACY))
+    return _store(reports.report_lines(found), output, replace)
+
+
+def store_title_sketches(history: DataFrame, output: SharedPath, *, replace: bool = False) -> DataFrame:
+    """Write one summary of titles per hour as a Parquet table, and return it. Any period is answered from those."""
+    return _store(sketches.hourly_title_sketches(history), output, replace)
+
+
+def _store(rows: DataFrame, output: SharedPath, replace: bool) -> DataFrame:
     with new_output(output, replace) as draft:
-        lines.write.parquet(str(draft))
-    return files.sparkSession.read.schema(lines.schema).parquet(str(output))
+        rows.write.parquet(str(draft))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(output))

@@ -1,11 +1,12 @@
 """Correcting published leaderboards that late or repeated loads have made wrong."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.functions import times
 from ranktide.operators import boards
 from ranktide.operators.boards import DEFAULT_RULES, SCORED_TITLE, BoardRules
+from ranktide.operators.recency import with_total_seen
 from ranktide.schemas import RUN
 from ranktide.sources.folders import SharedPath
 from ranktide.sources.hourly_table import HourlyTable, hours_of
@@ -15,7 +16,7 @@ _BOARDS = (
     "feed_id bigint, run_ts timestamp_ntz, position int, title string, appearance_pct double, avg_rank double, "
     "hour_key string"
 )
-_LINE = ["feed_id", "hour_key", "run_ts", "position"]
+_LINE = [*RUN, "position"]
 
 
 class PublishedBoards:
@@ -35,15 +36,16 @@ class PublishedBoards:
         """Bring the stored boards in line with the history as it is now, and return the changes."""
         runs = materialize(runs_with_late_rows(history))
         final = boards.boards_for_runs(history, runs, self._rules)
-        stored = self.table.read(hours_of(runs)).join(runs, list(RUN), "left_semi")
+        stored = self.table.read(self.table.hours_holding(runs)).join(runs, list(RUN), "left_semi")
         changes = materialize(compare_boards(stored, final))
         self.merge(changes)
-        return changes.drop("hour_key")
+        return changes
 
     def merge(self, changes: DataFrame) -> None:
         """Apply results of :func:`compare_boards`. Applying them again changes nothing."""
+        changes = changes.withColumn("hour_key", times.hour_key(F.col("run_ts")))
         new_lines = changes.where(F.col("change") != "delete").select(
-            *_LINE, *(F.col(f"new_{name}").alias(name) for name in SCORED_TITLE)
+            *_LINE, "hour_key", *(F.col(f"new_{name}").alias(name) for name in SCORED_TITLE)
         )
         hours = hours_of(changes)
         if hours != []:
@@ -52,20 +54,8 @@ class PublishedBoards:
 
 def runs_with_late_rows(history: DataFrame) -> DataFrame:
     """The runs that see a row which was loaded after their own first load. No other board can be wrong."""
-    hour = ["feed_id", "hour_key"]
-    loads = (
-        history.groupBy(*hour, "run_ts")
-        .agg(F.max("loaded_at").alias("last_load"))
-        .withColumn("hour_key", F.explode(times.hour_keys_seeing(F.col("hour_key"))))
-    )
-    last_seen = F.max("last_load").over(Window.partitionBy(*hour).orderBy("run_ts"))
-    return (
-        _first_loads(history)
-        .unionByName(loads, allowMissingColumns=True)
-        .withColumn("last_load", last_seen)
-        .where(F.col("last_load") > F.col("loaded_at"))
-        .select(*RUN, "hour_key")
-    )
+    runs = with_total_seen(_first_loads(history), history, "last_load", F.max, F.col("loaded_at"))
+    return runs.where(F.col("last_load") > F.col("loaded_at")).select(*RUN, "hour_key")
 
 
 def compare_boards(old: DataFrame, new: DataFrame) -> DataFrame:

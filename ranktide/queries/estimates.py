@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ranktide.analytics import sketches
 from ranktide.learning import anomalies, forecasts, shapes, suggestions
+from ranktide.plans import reporting
 from ranktide.sources.inputs import read_table
-from ranktide.sources.workspace import materialize, new_folder
+from ranktide.sources.workspace import new_folder
 
 DEFAULT_CUTOFF = datetime(2024, 3, 1)
 
 
 def approx_distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different titles trended per hour, per day and overall, from stored hourly summaries."""
-    hourly = sketches.hourly_title_sketches(read_table(spark, data_dir, "topic_history"))
-    return sketches.distinct_titles(materialize(hourly, new_folder(spark, "title-sketches")))
+    history = read_table(spark, data_dir, "topic_history")
+    return sketches.distinct_titles(reporting.store_title_sketches(history, new_folder(spark, "title-sketches")))
 
 
 def approx_frequent_titles(spark: SparkSession, data_dir: str) -> DataFrame:

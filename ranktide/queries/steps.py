@@ -17,7 +17,7 @@ from ranktide.queries.pages import extract_ranked_list
 from ranktide.schemas import RUN
 from ranktide.sources import csv_reports, feed_folders
 from ranktide.sources.history import HistoryTable
-from ranktide.sources.inputs import read_table
+from ranktide.sources.inputs import read_table, spread
 from ranktide.sources.outputs import Outputs
 from ranktide.sources.workspace import new_folder
 from ranktide.streaming.delivery import ArchiveJob
@@ -59,7 +59,7 @@ def text_to_int(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zip_rank_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of rank and title of every capture, valid or not."""
-    read = captures.read_captures(read_table(spark, data_dir, "ranking_pages"))
+    read = captures.read_captures(spread(read_table(spark, data_dir, "ranking_pages")))
     pairs = read.select("capture_id", F.posexplode_outer("entries").alias("at", "entry"))
     return pairs.where("at IS NOT NULL").select("capture_id", "at", "entry.*")
 
@@ -199,8 +199,7 @@ def result_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def result_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reports, moved from a folder per run into shared hourly CSV files; as read back."""
     files = csv_reports.BoardFiles(new_folder(spark, "board-files"))
-    lines = result_csv_scan(spark, data_dir).withColumn("hour_key", times.hour_key(F.col("run_ts")))
-    files.add(boards.pack_boards(lines))
+    files.add(boards.pack_boards(result_csv_scan(spark, data_dir)))
     return files.read()
 
 

@@ -6,53 +6,51 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from ranktide.sources.folders import SharedPath
+from ranktide.sources.folders import OwnPath, SharedPath
 from ranktide.sources.workspace import empty_table
 
+_MARKER = "_commit"
+
 
 class _Commits:
-    """Each attempt at a batch writes a folder of its own. It counts once ``_commits/<batch>`` names it."""
+    """Each attempt at a batch writes a folder ``batch-<number>-<id>``, which counts once it holds a marker."""
 
     def __init__(self, location: SharedPath, schema: str):
         self.location = location
         self.schema = schema
 
-    def batches(self) -> list[int]:
-        """The committed batch numbers, ascending."""
-        names = (marker.name for marker in (self.location / "_commits").children())
-        return sorted(int(name) for name in names if name.isdigit())
-
-    def is_committed(self, batch: int) -> bool:
-        return self._marker(batch).exists()
+    def _committed(self, batch: int | str = "*") -> dict[int, SharedPath]:
+        markers = self.location.glob(f"batch-{batch}-*/{_MARKER}")
+        names = (marker.uri.split("/")[-2] for marker in markers)
+        return {int(name.split("-")[1]): self.location / name for name in names}
 
-    def _commit(self, batch: int, rows: DataFrame, notes: Mapping[str, str]) -> SharedPath:
+    def _commit(self, batch: int, rows: DataFrame, notes: Mapping[str, str]) -> OwnPath:
         folder = self.location.unique_child(f"batch-{batch}")
         rows.select(*StructType.fromDDL(self.schema).names).hint("rebalance").write.parquet(str(folder))
-        self._marker(batch).write_text(json.dumps({**notes, "folder": folder.name}))
+        (folder / _MARKER).write_text(json.dumps(notes))
         return folder
 
-    def _read(self, batches: list[int]) -> DataFrame:
+    def _read(self, folders: list[SharedPath]) -> DataFrame:
         spark = self.location.spark
-        folders = [str(self.location / self._notes(batch)["folder"]) for batch in batches]
-        return spark.read.schema(self.schema).parquet(*folders) if folders else empty_table(spark, self.schema)
-
-    def _notes(self, batch: int) -> dict[str, str]:
-        return json.loads(self._marker(batch).read_text())
-
-    def _marker(self, batch: int) -> SharedPath:
-        return self.location / "_commits" / str(batch)
+        if not folders:
+            return empty_table(spark, self.schema)
+        return spark.read.schema(self.schema).parquet(*map(str, folders))
 
 
 class BatchLog(_Commits):
     """An append-only table: each batch adds its rows once."""
 
+    def is_committed(self, batch: int) -> bool:
+        return bool(self._committed(batch))
+
     def append(self, batch: int, rows: DataFrame) -> None:
         if not self.is_committed(batch):
             self._commit(batch, rows, {})
 
     def read(self, through: int | None = None) -> DataFrame:
         """The rows of all batches, or of those up to ``through``."""
-        return self._read([batch for batch in self.batches() if through is None or batch <= through])
+        committed = self._committed()
+        return self._read([committed[batch] for batch in committed if through is None or batch <= through])
 
 
 class VersionedTable(_Commits):
@@ -63,19 +61,20 @@ class VersionedTable(_Commits):
 
     def __init__(self, location: SharedPath, schema: str):
         super().__init__(location, schema)
-        self._written: list[SharedPath] = []
+        self._written: list[OwnPath] = []
 
     def version(self) -> int:
         """The last batch that was applied; -1 before the first."""
-        return max(self.batches(), default=-1)
+        return max(self._committed(), default=-1)
 
     def read(self) -> DataFrame:
-        return self._read(self.batches()[-1:])
+        current = self._current()
+        return self._read([current] if current else [])
 
     def notes(self) -> dict[str, str]:
         """What the last batch noted along with its rows."""
-        version = self.version()
-        return self._notes(version) if version >= 0 else {}
+        current = self._current()
+        return json.loads((current / _MARKER).read_text()) if current else {}
 
     def replace(self, batch: int, rows: DataFrame, **notes: str) -> None:
         """Make ``rows`` the table, unless ``batch`` or a later one has been applied."""
@@ -84,3 +83,7 @@ class VersionedTable(_Commits):
         self._written.append(self._commit(batch, rows, notes))
         while len(self._written) > 2:
             self._written.pop(0).discard()
+
+    def _current(self) -> SharedPath | None:
+        committed = self._committed()
+        return committed[max(committed)] if committed else None

@@ -36,9 +36,9 @@ class SharedPath:
         """The same path with its scheme, and without reliance on a working directory."""
         return SharedPath(self.spark, self._fs.makeQualified(self._path).toString())
 
-    def unique_child(self, prefix: str) -> SharedPath:
+    def unique_child(self, prefix: str) -> OwnPath:
         """A path below this one that nothing else uses."""
-        return self / f"{prefix}-{uuid.uuid4().hex}"
+        return OwnPath(self.spark, str(self / f"{prefix}-{uuid.uuid4().hex}"))
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -53,6 +53,11 @@ class SharedPath:
         paths = self._hadoop("fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
         return [self / name for name in sorted(path.getName() for path in paths)]
 
+    def glob(self, pattern: str) -> list[SharedPath]:
+        """The paths below this one that match ``pattern``."""
+        matches = self._fs.globStatus((self / pattern)._path) or []
+        return [SharedPath(self.spark, match.getPath().toString()) for match in matches]
+
     def read_text(self) -> str:
         """The content of a small marker file."""
         stream = self._fs.open(self._path)
@@ -79,10 +84,6 @@ class SharedPath:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
-    def discard(self) -> None:
-        """Remove a folder that the running job has itself created through :meth:`unique_child`."""
-        self._fs.delete(self._path, True)
-
     def _hadoop(self, class_name: str):
         return getattr(self.spark._jvm, f"org.apache.hadoop.{class_name}")
 
@@ -95,6 +96,13 @@ class SharedPath:
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+class OwnPath(SharedPath):
+    """A path whose name this process made up. No other kind of path can be removed."""
+
+    def discard(self) -> None:
+        self._fs.delete(self._path, True)
+
+
 @contextmanager
 def new_output(folder: SharedPath, replace: bool = False) -> Iterator[SharedPath]:
     """Yield a draft folder that becomes ``folder`` once the block has filled it.
@@ -103,11 +111,11 @@ def new_output(folder: SharedPath, replace: bool = False) -> Iterator[SharedPath
     """
     if folder.exists() and not replace:
         raise FileExistsError(f"{folder} exists already")
-    draft = folder.parent.unique_child(f"_draft-{folder.name}") / folder.name
+    drafts = folder.parent.unique_child(f"_draft-{folder.name}")
     try:
-        yield draft
-        if folder.exists():
+        yield drafts / folder.name
+        if replace and folder.exists():
             folder.move_to(folder.parent.unique_child(f"_replaced-{folder.name}"))
-        draft.move_to(folder)
+        (drafts / folder.name).move_to(folder)
     finally:
-        draft.parent.discard()
+        drafts.discard()

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,18 +57,18 @@ class HourlyTable:
         partitions = _partitions(self.location, hours)
         if not partitions:
             return empty_table(self.spark, self.schema)
-        folders = [str(folder) for folder in ([self.location] if hours is None else partitions)]
+        folders = [str(folder) for folder in ([self.location] if hours is None else partitions.values())]
         return self.spark.read.load(folders, self._format, self.schema, **self._read_options).select(*self.columns)
 
     def hours_holding(self, rows: DataFrame) -> list[str] | None:
-        """The partitions in which the keys of ``rows`` are stored, or would be."""
+        """The partitions in which the keys of ``rows`` are stored, or would be. For the writer's use only."""
+        self._finish_rewrite()
         return hours_of(rows)
 
     def missing(self, rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
         """The ``rows`` whose key the table lacks. Only the keys of the partitions concerned are read."""
         if not self.location.exists():
             return rows
-        self._finish_rewrite()
         key = list(key or self.key)
         return rows.join(self.read(self.hours_holding(rows)).select(*key).distinct(), key, "left_anti")
 
@@ -92,7 +92,9 @@ class HourlyTable:
         self._finish_rewrite()
         draft = (self.location / "_rewrites").unique_child("draft")
         self._write(change(self.read(hours)), draft / "new")
-        for partition in _partitions(self.location, hours):
+        if hours is not None and (strays := _partitions(draft / "new").keys() - set(hours)):
+            raise ValueError(f"the change would replace partitions that it has not read: {sorted(strays)}")
+        for partition in _partitions(self.location, hours).values():
             (draft / "new" / partition.name).make_folder()
         draft.move_to(self.location / "_rewrites" / "pending")
         self._finish_rewrite()
@@ -101,7 +103,7 @@ class HourlyTable:
         pending = self.location / "_rewrites" / "pending"
         if not pending.exists():
             return
-        for partition in _partitions(pending / "new"):
+        for partition in _partitions(pending / "new").values():
             current = self.location / partition.name
             if current.exists():
                 current.move_to(pending / "old" / partition.name)
@@ -121,7 +123,12 @@ class HourlyTable:
         """Called after every change, for tables that something else keeps track of."""
 
 
-def _partitions(folder: SharedPath, hours: Sequence[str] | None = None) -> list[SharedPath]:
-    stored = {unquote(child.name): child for child in folder.children() if child.name.startswith(f"{HOUR_KEY}=")}
-    wanted = stored if hours is None else dict.fromkeys(f"{HOUR_KEY}={hour}" for hour in hours)
-    return [stored[name] for name in wanted if name in stored]
+def _partitions(folder: SharedPath, hours: Sequence[str] | None = None) -> dict[str, SharedPath]:
+    """The existing partition folders by hour. Hours that need no escaping in a path are found without a listing."""
+    prefix = f"{HOUR_KEY}="
+    if hours is not None and all(quote(hour, safe="") == hour for hour in hours):
+        candidates = {hour: folder / (prefix + hour) for hour in hours}
+        return {hour: partition for hour, partition in candidates.items() if partition.exists()}
+    partitions = (child for child in folder.children() if child.name.startswith(prefix))
+    stored = {unquote(partition.name.removeprefix(prefix)): partition for partition in partitions}
+    return stored if hours is None else {hour: stored[hour] for hour in hours if hour in stored}

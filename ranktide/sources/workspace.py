@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ranktide.sources.folders import SharedPath
+from ranktide.sources.folders import OwnPath, SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def new_folder(spark: SparkSession, purpose: str) -> SharedPath:
+def new_folder(spark: SparkSession, purpose: str) -> OwnPath:
     """An unused folder below the cluster's checkpoint folder."""
     return SharedPath(spark, _checkpoint_folder(spark)).unique_child(purpose)
 

@@ -187,4 +187,5 @@ def test_revised_boards_equal_the_final_ones(spark, folder):
         (at("08:00"), 3, "delete"),
     ]
     assert published.revise(rows).isEmpty()
-    assert_same_rows(published.table.read(), rows_of(boards.boards_for_all_runs(rows), *published.table.columns))
+    stored = published.table.read().drop("hour_key")
+    assert_same_rows(stored, rows_of(boards.boards_for_all_runs(rows), *stored.columns))

@@ -68,7 +68,7 @@ def test_times_ignore_the_sessions_daylight_saving_gap(spark):
 def test_hour_keys_cross_the_turn_of_the_year(spark):
     keys = ["2024-01-01_00-00-00", "2023-12-31_23-00-00"]
     check(spark, times.hour_keys_seen, {datetime(2024, 1, 1, 0, 10): keys}, "timestamp_ntz")
-    check(spark, times.hour_keys_seeing, {keys[1]: keys[::-1], "junk": ["junk", None]})
+    check(spark, times.parse_run_id, {keys[1]: datetime(2023, 12, 31, 23), "junk": None})
 
 
 def test_run_of_input_path(spark):

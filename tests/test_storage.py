@@ -68,6 +68,21 @@ def test_a_rewrite_that_stops_is_either_absent_or_completed_by_the_next_writer(s
     assert_same_rows(rows_of(table.read(), "title"), [(title,) for title in titles + "c"])
 
 
+def test_a_rewrite_can_empty_a_partition_but_not_replace_one_that_it_did_not_read(spark, folder):
+    table = HistoryTable(folder)
+    table.append(history_of(spark, *THREE_HOURS))
+    with pytest.raises(ValueError, match="has not read"):
+        table.rewrite(lambda stored: history_of(spark, THREE_HOURS[0][:1]), ["2023-09-02_05-00-00"])
+    table.rewrite(lambda stored: stored.limit(0), ["2023-09-02_05-00-00"])
+    assert_same_rows(table.read(), THREE_HOURS[0] + THREE_HOURS[2])
+
+
+def test_an_imported_run_is_found_in_whatever_partition_it_was_filed(spark, folder):
+    table, run = HistoryTable(folder), history_of(spark, THREE_HOURS[0])
+    table.import_rows(run.withColumn("hour_key", F.lit("2023/09/02 04:00")))
+    assert table.missing(run).isEmpty()
+
+
 def test_too_many_hours_to_name_mean_all_hours(spark):
     history = history_of(spark, *THREE_HOURS)
     assert len(hourly_table.hours_of(history)) == 3
