@@ -8,6 +8,7 @@ from ranktide.operators import recency
 from ranktide.operators import snapshots as snapshot_ops
 from ranktide.operators.boards import DEFAULT_RULES, BoardRules
 from ranktide.operators.listings import LIST_SIZE
+from ranktide.operators.sets import fingerprint
 from ranktide.operators.skew import first_per_key, join_summary, lower_median, with_previous_run, with_running
 from ranktide.schemas import RUN
 from ranktide.sources.workspace import materialize
@@ -145,8 +146,7 @@ def frozen_sources(history: DataFrame, min_runs: int = 3) -> DataFrame:
     entries = history.groupBy(*RUN, "rank_num", "title").agg(
         F.min("page_time").alias("earliest_page"), F.max("page_time").alias("latest_page")
     )
-    entry = (F.col("rank_num").isNull(), "rank_num", F.col("title").isNull(), "title")
-    content = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), *entry)) for seed in (1, 2)))
+    content = fingerprint(F.col("rank_num").isNull(), "rank_num", F.col("title").isNull(), "title")
     runs = materialize(entries.groupBy(*RUN).agg(content.alias("content"), *page_times))
 
     opens_stretch = F.when(~F.col("content").eqNullSafe(F.col("previous.content")), F.col("run_ts"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ranktide.functions.times import seconds_between
 from ranktide.operators.graphs import page_rank
 from ranktide.operators.listings import titled_rows
-from ranktide.operators.pairs import similar_sets
+from ranktide.operators.sets import similar_sets
 from ranktide.operators.skew import join_summary, lower_median
 from ranktide.sources.workspace import materialize
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ranktide.functions.times import wall_time
 from ranktide.operators.graphs import connected_components
-from ranktide.operators.listings import number_titles
-from ranktide.operators.pairs import shared_runs, similar_sets
+from ranktide.operators.pairs import MAX_SHORT_LIST, NumberedListings, long_list_pairs, short_list_pairs
+from ranktide.operators.sets import equal_sets, similarity_edges
 from ranktide.operators.skew import join_summary, top_k
 from ranktide.schemas import RUN
 from ranktide.sources.workspace import materialize
@@ -17,51 +17,101 @@ MIN_TOGETHER = 6
 _MASK_BITS = 62
 
 
-def related_titles(history: DataFrame, size: int = 5, min_together: int = MIN_TOGETHER) -> DataFrame:
+def related_titles(
+    history: DataFrame, size: int = 5, min_together: int = MIN_TOGETHER, max_short_list: int = MAX_SHORT_LIST
+) -> DataFrame:
     """For each title, the most similar of the titles that share at least ``min_together`` runs with it.
 
-    Two exact cuts come before any pair is formed. A title with fewer runs than that has no partner. And a
-    qualifying pair also meets outside the ``min_together - 1`` longest lists, so these are never paired up:
-    each title carries one bit per such list, and a pair's common bits are added to its count.
+    Three exact cuts thin out long lists before they are paired:
+
+    - A title with fewer than ``min_together`` runs has no partner.
+    - Titles with the very same runs are paired as one, through their ``representative``. As ties go by title,
+      only the first few of them can be anyone's partner.
+    - A pair that qualifies also meets outside the ``min_together - 1`` longest lists. Each title carries one bit
+      per such list, and a pair's common ``bits`` are added to its count.
     """
-    titles, listed = number_titles(history)
-    listed = listed.withColumn("bit", _bit_of_longest_lists(listed, min(min_together - 1, _MASK_BITS)))
-    counted = listed.groupBy("id").agg(F.count("*").alias("runs"), F.bit_or("bit").alias("bits"))
-    frequent = materialize(counted.where(F.col("runs") >= min_together).join(titles, "id"))
+    lists = NumberedListings(history, max_short_list)
+    bit = _bit_of_longest(lists.long_lists, min(min_together - 1, _MASK_BITS))
+    titles = _frequent_titles(lists, min_together, bit)
+    if lists.has_long_lists:
+        equal = equal_sets(_runs_of_long_listed(lists)).select(F.col("set_id").alias("id"), "representative")
+        titles = titles.join(equal, "id", "left").withColumn("representative", F.coalesce("representative", "id"))
+    else:
+        titles = titles.withColumn("representative", F.col("id"))
+    titles = materialize(titles.join(lists.titles, "id"))
+    representatives = titles.where("id = representative")
 
-    pairs = shared_runs(listed.where("bit = 0").join(frequent, "id", "left_semi"), "id")
-    for end in "ab":
-        pairs = pairs.join(frequent.toDF(end, f"runs_{end}", f"bits_{end}", f"title_{end}"), end)
-    directions = F.stack(F.lit(2), "title_a", "title_b", "title_b", "title_a").alias("title", "related_title")
-    similarity = F.col("together") / (F.col("runs_a") + F.col("runs_b") - F.col("together"))
+    met = short_list_pairs(lists.in_short_lists().join(representatives, "id", "left_semi"))
+    if lists.has_long_lists:
+        met = met.union(long_list_pairs(lists.in_long_lists().where(bit == 0).join(representatives, "id", "left_semi")))
     partners = (
-        pairs.withColumn("together", F.col("runs") + F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b"))))
-        .where(F.col("together") >= min_together)
-        .select(directions, "together", similarity.alias("similarity"))
+        _similarities(met, representatives, min_together)
+        .selectExpr("stack(2, a, b, b, a) AS (representative, other)", "together", "similarity")
+        .union(representatives.select("id", "id", "runs", F.lit(1.0)))
     )
-    closest = top_k(partners, ["title"], [F.desc("similarity"), F.desc("together"), "related_title"], size)
-    return closest.select("title", "position", "related_title", "together", "similarity")
+    return _closest(partners, titles.select("representative", "title"), size)
+
 
+def story_groups(
+    history: DataFrame,
+    min_similarity: float = 0.5,
+    min_together: int = MIN_TOGETHER,
+    max_short_list: int = MAX_SHORT_LIST,
+) -> DataFrame:
+    """Each title's story: all titles that chains of similar pairs lead to, named after the least of them.
 
-def story_groups(history: DataFrame, min_similarity: float = 0.5, min_together: int = MIN_TOGETHER) -> DataFrame:
-    """Each title's story: all titles that chains of similar pairs lead to, named after the least of them."""
-    titles, listed = number_titles(history)
-    frequent = listed.groupBy("id").count().where(F.col("count") >= min_together)
-    sets = join_summary(listed, frequent, ["id"], "left_semi").select("id", F.struct(*RUN)).toDF("set_id", "item")
-    components = connected_components(similar_sets(sets, min_similarity, min_together))
+    Counting the short lists finds every link but those between two titles that are both on long lists. A
+    similarity join among just those titles finds the rest.
+    """
+    lists = NumberedListings(history, max_short_list)
+    frequent = materialize(_frequent_titles(lists, min_together, F.lit(0)))
+    met = short_list_pairs(lists.in_short_lists().join(frequent, "id", "left_semi"))
+    links = _similarities(met, frequent, min_together).where(F.col("similarity") >= min_similarity).select("a", "b")
+    if lists.has_long_lists:
+        links = links.union(similarity_edges(_runs_of_long_listed(lists), min_similarity, min_together))
 
-    members = titles.join(components, F.col("id") == F.col("node"), "left").select(
+    members = lists.titles.join(connected_components(links), F.col("id") == F.col("node"), "left").select(
         "title", F.coalesce("component", "id").alias("component")
     )
     stories = members.groupBy("component").agg(F.min("title").alias("story"), F.count("*").alias("story_size"))
     return join_summary(members, stories, ["component"]).drop("component")
 
 
-def _bit_of_longest_lists(listed: DataFrame, count: int) -> Column:
+def _frequent_titles(lists: NumberedListings, min_runs: int, bit: Column) -> DataFrame:
+    totals = lists.listed.groupBy("id").agg(F.count("*").alias("runs"), F.bit_or(bit).alias("bits"))
+    return totals.where(F.col("runs") >= min_runs)
+
+
+def _runs_of_long_listed(lists: NumberedListings) -> DataFrame:
+    """All runs of each title that is on some long list, as the members of a set."""
+    listed = join_summary(lists.listed, lists.in_long_lists().select("id").distinct(), ["id"], "left_semi")
+    return listed.select("id", F.struct(*RUN)).toDF("set_id", "item")
+
+
+def _similarities(met: DataFrame, titles: DataFrame, min_together: int) -> DataFrame:
+    pairs = met.groupBy("a", "b").agg(F.sum("runs").alias("runs"))
+    for end in "ab":
+        pairs = pairs.join(titles.select("id", "runs", "bits").toDF(end, f"runs_{end}", f"bits_{end}"), end)
+    return (
+        pairs.withColumn("together", F.expr("runs + bit_count(bits_a & bits_b)"))
+        .where(F.col("together") >= min_together)
+        .selectExpr("a", "b", "together", "together / (runs_a + runs_b - together) AS similarity")
+    )
+
+
+def _closest(partners: DataFrame, titles: DataFrame, size: int) -> DataFrame:
+    """Each title's closest partners. Titles with one representative share a shortlist, with room for themselves."""
+    order = [F.desc("similarity"), F.desc("together"), "related_title"]
+    electable = top_k(titles, ["representative"], ["title"], size + 1).drop("position").toDF("other", "related_title")
+    shortlists = top_k(join_summary(partners, electable, ["other"]), ["representative"], order, size + 1)
+    others = join_summary(titles, shortlists, ["representative"]).where(F.col("title") != F.col("related_title"))
+    return top_k(others, ["title"], order, size).select("title", "position", "related_title", "together", "similarity")
+
+
+def _bit_of_longest(long_lists: DataFrame, count: int) -> Column:
     """A bit of its own for the rows of each of the ``count`` longest lists, and 0 for all other rows."""
-    longest = listed.groupBy(*RUN).count().orderBy(F.desc("count")).take(count)
     bits = (
         F.when((F.col("feed_id") == run["feed_id"]) & (F.col("run_ts") == wall_time(run["run_ts"])), 1 << place)
-        for place, run in enumerate(longest)
+        for place, run in enumerate(long_lists.orderBy(F.desc("size")).take(count))
     )
     return F.coalesce(*bits, F.lit(0)).cast("bigint")

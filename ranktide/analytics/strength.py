@@ -14,35 +14,30 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranktide.operators.listings import number_titles, ranked_rows
+from ranktide.operators.listings import ranked_rows
+from ranktide.operators.pairs import MAX_SHORT_LIST, NumberedListings
 from ranktide.operators.skew import join_summary, with_running
 from ranktide.schemas import RUN
 from ranktide.sources.folders import SharedPath
 from ranktide.sources.workspace import materialize, scratch_folder
 
-# The contests of a longer list are too many to write down, and are summed without forming them.
-MAX_PAIRED_LIST = 128
-
 _RANKS_PER_STRETCH = 4096
 
 
-def title_strength(history: DataFrame, iterations: int = 20, max_paired_list: int = MAX_PAIRED_LIST) -> DataFrame:
+def title_strength(history: DataFrame, iterations: int = 20, max_short_list: int = MAX_SHORT_LIST) -> DataFrame:
     """Each title that had a contest, with its ``contests``, ``wins`` and ``strength``."""
     with scratch_folder(history.sparkSession, "strength") as scratch:
-        titles, listed = number_titles(ranked_rows(history), scratch)
-        sizes = listed.groupBy(*RUN).agg(F.count("*").alias("size"))
-        long_lists = materialize(sizes.where(F.col("size") > max_paired_list), scratch)
-
-        contests = [_PairedContests(listed.join(long_lists, list(RUN), "left_anti"), scratch)]
-        if not long_lists.isEmpty():
-            contests.append(_PooledContests(listed.join(long_lists, list(RUN)), scratch))
+        lists = NumberedListings(ranked_rows(history), max_short_list, scratch)
+        contests = [_PairedContests(lists.in_short_lists(), scratch)]
+        if lists.has_long_lists:
+            contests.append(_PooledContests(lists.in_long_lists(), scratch))
 
         records = reduce(DataFrame.unionByName, (part.records() for part in contests))
         standings = records.groupBy("id").agg(F.sum("contests").alias("contests"), F.sum("wins").alias("wins"))
         standings = materialize(standings.where("contests > 0").withColumn("strength", F.lit(1.0)), scratch)
         for _ in range(iterations):
             standings = materialize(_update(standings, [part.terms(standings) for part in contests]), scratch)
-        return materialize(titles.join(standings, "id").drop("id"))
+        return materialize(lists.titles.join(standings, "id").drop("id"))
 
 
 def reciprocal_as_exponentials(low: float, high: float) -> list[tuple[float, float]]:
@@ -69,7 +64,7 @@ def _update(standings: DataFrame, terms: list[DataFrame]) -> DataFrame:
 
 
 class _PairedContests:
-    """The contests within lists of bounded length, counted once per pair of titles."""
+    """The contests within short lists, counted once per pair of titles."""
 
     def __init__(self, listed: DataFrame, scratch: SharedPath):
         pairs = (

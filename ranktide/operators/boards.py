@@ -15,7 +15,6 @@ from ranktide.schemas import RUN
 
 SCORED_TITLE = ("title", "appearance_pct", "avg_rank")
 BOARD_LINE = ("position", *SCORED_TITLE)
-WINDOW = ("feed_id", "window_end")
 TALLY = ("count_title", "rank_sum", "rank_count")
 
 
@@ -116,50 +115,6 @@ def newest_partition_totals(history: DataFrame, partitions: int = 2) -> DataFram
     return tallies.select("feed_id", "title", "count_title", mean_rank())
 
 
-def window_tallies(
-    history: DataFrame, rules: BoardRules = DEFAULT_RULES, earlier: DataFrame | None = None
-) -> DataFrame:
-    """Tallies per feed and ``window_end`` of an hour that slides by the run interval, added to ``earlier`` ones.
-
-    Spark's ``window`` would copy every row into six windows before it aggregates. Here a title's rows of one
-    clock hour first become a single row, with a tally per interval, from which its windows are added up.
-    """
-    steps, run_ts = rules.snapshots, F.col("run_ts")
-    period = times.floor_time(run_ts, steps * times.RUN_INTERVAL)
-    step = F.floor(times.seconds_between(F.col("period"), run_ts) / times.RUN_INTERVAL.total_seconds())
-    measures = {
-        "rows": "count(*)",
-        "count_title": "count(title)",
-        "rank_sum": "sum(rank_num)",
-        "rank_count": "count(rank_num)",
-    }
-    per_step = (
-        F.expr(f"coalesce({measure} FILTER (WHERE step = {index}), 0) AS {name}_{index}")
-        for name, measure in measures.items()
-        for index in range(steps)
-    )
-    stepped = history.withColumn("period", period).withColumn("step", step)
-    periods = stepped.groupBy("feed_id", "period", "title").agg(*per_step)
-
-    def window(end: int) -> Column:
-        covered = range(max(end - steps, 0), min(end, steps))
-        sums = (F.expr(" + ".join(f"{name}_{index}" for index in covered)).alias(name) for name in measures)
-        return F.struct((F.col("period") + end * times.RUN_INTERVAL).alias("window_end"), *sums)
-
-    parts = periods.select("feed_id", "title", F.inline(F.array(*map(window, range(1, 2 * steps)))))
-    parts = parts.where("rows > 0").drop("rows")
-    if earlier is not None:
-        parts = parts.unionByName(earlier.select(*parts.columns))
-    # A title has three parts per window at most, so nothing is lost by shuffling first; ranking reuses the shuffle.
-    return add_tallies(parts.repartition(*WINDOW), WINDOW)
-
-
-def sliding_rankings(history: DataFrame, rules: BoardRules = DEFAULT_RULES) -> DataFrame:
-    """Every title of every feed, ranked over a true hour of ``run_ts`` that slides by the run interval."""
-    ranked = rank_titles(window_tallies(history, rules), WINDOW, rules)
-    return ranked.select(*WINDOW, "position", "title", "count_title", "appearance_pct", "avg_rank")
-
-
 def pack_boards(boards: DataFrame) -> DataFrame:
     """One row per run, with its ``hour_key`` and its board in position order as the array ``lines``.
 

@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.schemas import RUN
-from ranktide.sources.folders import SharedPath
-from ranktide.sources.workspace import materialize
 
 LIST_SIZE = 10
 OFF_LIST = LIST_SIZE + 1
@@ -30,17 +28,6 @@ def listings(history: DataFrame) -> DataFrame:
     return titled_rows(history).groupBy(*RUN, "title").agg(F.min("rank_num").alias("rank_num"))
 
 
-def number_titles(history: DataFrame, folder: SharedPath | None = None) -> tuple[DataFrame, DataFrame]:
-    """Each ``title`` with an ``id``, and the listings by ``id``: narrow rows for work that passes over them often.
-
-    Both are written tables, so the ids stay the same if a task has to run again.
-    """
-    rows = titled_rows(history)
-    titles = materialize(rows.select("title").distinct().withColumn("id", F.monotonically_increasing_id()), folder)
-    listed = rows.join(titles, "title").groupBy(*RUN, "id").agg(F.min("rank_num").alias("rank_num"))
-    return titles, materialize(listed, folder)
-
-
 def clamp_rank(rank: Column) -> Column:
     """A non-null rank on the scale from 1, the top, to :data:`OFF_LIST`."""
     return F.least(F.greatest(rank, F.lit(1)), F.lit(OFF_LIST))

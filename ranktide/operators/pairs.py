@@ -1,110 +1,88 @@
-"""Finding the pairs that matter: titles that share lists, and sets that largely overlap."""
+"""Titles that are on the same list.
 
-from pyspark.sql import Column, DataFrame, Window
+Pairing the titles of a list takes work in the square of its length. That is a small constant per row for a
+list of ordinary length. Longer lists are kept apart, so that each analysis can treat them in its own way.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ranktide.operators.listings import titled_rows
 from ranktide.operators.skew import join_summary
 from ranktide.schemas import RUN
+from ranktide.sources.folders import SharedPath
 from ranktide.sources.workspace import materialize
 
-TILE_SIZE = 128
-
-_TIE_BREAKS = 16
-_ROUNDING_SLACK = 1e-9
+MAX_SHORT_LIST = 128
 
 
-def shared_runs(listed: DataFrame, member: str, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Members ``a`` < ``b`` with the number of ``runs`` that they share. ``listed`` has a row per run and member.
+class NumberedListings:
+    """The listings as narrow rows, for work that passes over them often.
 
-    A list of ordinary length is one tile. A longer one is hashed into tiles of about ``tile_size``, and its
-    pairs of tiles are spread over the cluster, so no row and no task holds a whole long list. Equal pairs of
-    tiles, as a list that does not change keeps producing, are counted first and opened once.
+    ``titles`` gives each title an ``id``, ``listed`` has a row per run and id, and ``long_lists`` the ``size`` of
+    each run with more than ``max_short_list`` titles. All are written tables, so the ids stay the same if a task
+    has to run again.
     """
 
-    def members_of(end: str) -> Column:
-        return F.first(F.when(F.col("tile") == F.col(end), F.col("members")), ignorenulls=True)
+    def __init__(self, history: DataFrame, max_short_list: int = MAX_SHORT_LIST, folder: SharedPath | None = None):
+        rows = titled_rows(history)
+        titles = rows.select("title").distinct().withColumn("id", F.monotonically_increasing_id())
+        self.titles = materialize(titles, folder)
+        listed = rows.join(self.titles, "title").groupBy(*RUN, "id").agg(F.min("rank_num").alias("rank_num"))
+        self.listed = materialize(listed, folder)
+        sizes = self.listed.groupBy(*RUN).agg(F.count("*").alias("size"))
+        self.long_lists = materialize(sizes.where(F.col("size") > max_short_list), folder)
+        self.has_long_lists = not self.long_lists.isEmpty()
 
-    long_lists = listed.groupBy(*RUN).agg(F.ceil(F.count("*") / tile_size).alias("tiles")).where("tiles > 1")
-    tiles = (
-        join_summary(listed, long_lists, RUN, "left")
-        .fillna(1, "tiles")
-        .groupBy(*RUN, "tiles", F.pmod(F.xxhash64(member), "tiles").alias("tile"))
-        .agg(F.sort_array(F.collect_list(member)).alias("members"))
-    )
-    tile_pairs = (
-        tiles.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-        .groupBy(*RUN, "low", "high")
-        .agg(members_of("low").alias("lows"), members_of("high").alias("highs"))
-        .groupBy("lows", "highs", (F.col("low") == F.col("high")).alias("same_tile"))
-        .agg(F.count("*").alias("runs"))
-    )
-    # A fixed number of partitions keeps adaptive execution from merging rows that are small only until opened.
-    partitions = int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        tile_pairs.repartition(partitions)
-        .withColumn("x", F.explode("lows"))
-        .withColumn("y", F.explode("highs"))
-        .where(~F.col("same_tile") | (F.col("x") < F.col("y")))
-        .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        .agg(F.sum("runs").alias("runs"))
-    )
+    def in_short_lists(self) -> DataFrame:
+        return self.listed.join(self.long_lists, list(RUN), "left_anti")
 
+    def in_long_lists(self) -> DataFrame:
+        return self.listed.join(self.long_lists, list(RUN))
 
-def similar_sets(members: DataFrame, threshold: float, min_shared: int = 1) -> DataFrame:
-    """All pairs of sets ``a`` < ``b`` that share ``min_shared`` items and reach ``threshold`` in Jaccard similarity.
 
-    ``members`` has one row per ``set_id`` and ``item``. With items ordered from rare to common, two similar
-    sets must share an item near the front of both (Xiao, Wang, Lin and Yu, "Efficient similarity joins for
-    near duplicate detection", WWW 2008). So items that most sets hold propose no candidates, although they
-    count in the exact ``shared`` and ``either`` of each candidate.
-    """
-    frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
-    rarity = F.col("frequency") * _TIE_BREAKS + F.pmod(F.xxhash64("item"), F.lit(_TIE_BREAKS))
-    members = materialize(join_summary(members, frequencies, ["item"]).withColumn("rarity", rarity))
-
-    # These tables compress so well that their file size would get millions of rows broadcast; hence the hints.
-    shareable = members.where("frequency > 1").hint("merge")
-    items_of_a = shareable.select(F.col("set_id").alias("a"), "item")
-    items_of_b = shareable.select(F.col("set_id").alias("b"), "item")
-    return (
-        _candidates(members, threshold, min_shared)
-        .join(items_of_a, "a")
-        .join(items_of_b, ["b", "item"])
-        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "size_a", "size_b")
-        .agg(F.count("*").alias("shared"))
-        .select("a", "b", "shared", (F.col("size_a") + F.col("size_b") - F.col("shared")).alias("either"))
-        .withColumn("similarity", F.col("shared") / F.col("either"))
-        .where((F.col("similarity") >= threshold) & (F.col("shared") >= min_shared))
-    )
+def short_list_pairs(listed: DataFrame) -> DataFrame:
+    """Ids ``a`` < ``b`` that are on one of the short lists, with a number of ``runs`` that is to be summed."""
+    lists = listed.groupBy(*RUN).agg(F.sort_array(F.collect_list("id")).alias("lows"))
+    return _open(lists.withColumn("highs", F.lit(None).cast("array<bigint>")))
 
 
-def _candidates(members: DataFrame, threshold: float, min_shared: int) -> DataFrame:
-    """Pairs of a smaller set ``a`` and a larger set ``b`` that meet while both have enough items ``left``.
+def long_list_pairs(listed: DataFrame, tile_size: int = MAX_SHORT_LIST) -> DataFrame:
+    """Like :func:`short_list_pairs`, for lists of any length.
 
-    Items of equal rarity count as left together. That needs only a count per set and rarity, and no sort of a
-    set's items.
+    A list is hashed into tiles of about ``tile_size``, and its pairs of tiles are spread over the cluster, so
+    no row and no task holds a whole list.
     """
-    one_set = Window.partitionBy("set_id")
-    classes = members.groupBy("set_id", "rarity").count()
-    classes = classes.select(
-        "set_id",
-        "rarity",
-        F.sum("count").over(one_set).alias("size"),
-        F.sum("count").over(one_set.orderBy(F.desc("rarity"))).alias("left"),
+
+    def ids_of(condition: Column) -> Column:
+        return F.first(F.when(condition, F.col("ids")), ignorenulls=True)
+
+    tile, other = F.col("tile"), F.col("other")
+    sizes = listed.groupBy(*RUN).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    tile_pairs = (
+        join_summary(listed, sizes, RUN)
+        .groupBy(*RUN, "tiles", F.pmod(F.xxhash64("id"), "tiles").alias("tile"))
+        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .groupBy(*RUN, F.least(tile, other).alias("low"), F.greatest(tile, other).alias("high"))
+        .agg(ids_of(tile <= other).alias("lows"), ids_of(tile > other).alias("highs"))
     )
-    # Similar sets share this part of their two sizes added up, and ``threshold`` of the larger size.
-    part_of_both = threshold / (1 + threshold) - _ROUNDING_SLACK
-    early = classes.where(F.col("left") >= F.greatest(F.col("size") * (threshold - _ROUNDING_SLACK), F.lit(min_shared)))
-    prefixes = join_summary(members.where("frequency > 1"), early, ["set_id", "rarity"])
-    prefixes = materialize(prefixes.select("item", "set_id", "size", "left"))
+    return _open(tile_pairs.where("low = high OR highs IS NOT NULL"))
+
 
-    smaller, larger = (prefixes.toDF("item", side, f"size_{side}", f"left_{side}") for side in "ab")
+def _open(tile_pairs: DataFrame) -> DataFrame:
+    """Pair ``lows`` with ``highs``, or with itself where that is null.
+
+    Equal rows, as a list that does not change keeps producing, are counted first and opened once.
+    """
+    # A fixed number of partitions keeps adaptive execution from merging rows that are small only until opened.
+    partitions = int(tile_pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        smaller.where(F.col("left_a") >= 2 * F.col("size_a") * part_of_both)
-        .join(larger.hint("merge"), "item")
-        .where(F.array("size_a", "a") < F.array("size_b", "b"))
-        .where(F.least("left_a", "left_b") >= (F.col("size_a") + F.col("size_b")) * part_of_both)
-        .select("a", "b", "size_a", "size_b")
-        .distinct()
+        tile_pairs.groupBy("lows", "highs")
+        .agg(F.count("*").alias("runs"))
+        .repartition(partitions)
+        .withColumn("x", F.explode("lows"))
+        .withColumn("y", F.explode(F.coalesce("highs", "lows")))
+        .where("highs IS NOT NULL OR x < y")
+        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "runs")
     )

@@ -31,6 +31,11 @@ def recent_partitions(history: DataFrame, as_of: datetime, bounded: bool = True)
     return rows.where(F.col("run_ts") <= times.wall_time(as_of)) if bounded else rows
 
 
+def partitions_seen(runs: DataFrame) -> DataFrame:
+    """Each ``feed_id`` and ``hour_key`` that one of the ``runs`` looks at."""
+    return runs.select("feed_id", F.explode(times.hour_keys_seen(F.col("run_ts"))).alias("hour_key")).distinct()
+
+
 def newest_rows(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """Each key's first ``limit`` rows by page time descending, then rank and title, with their ``position``."""
     return top_k(rows, keys, [F.desc("page_time"), "rank_num", "title"], limit)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ranktide.functions.times import HOUR, floor_time
 
+MAX_BROADCAST_KEYS = 200_000
+
 _MEDIAN_BAND = 4096
 
 
@@ -35,6 +37,16 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Spare a later shuffle the rows whose key, the columns of ``wanted``, is not among its few distinct rows.
+
+    The keys are counted before they are broadcast. If there are too many, ``rows`` is returned as it is.
+    """
+    if wanted.count() > MAX_BROADCAST_KEYS:
+        return rows
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+
+
 def with_running(
     rows: DataFrame,
     name: str,
@@ -75,6 +87,24 @@ def with_previous_run(runs: DataFrame, *columns: str) -> DataFrame:
     return with_running(runs, "previous", F.max, F.struct("run_ts", *columns), keys=["feed_id"], order=["run_ts"])
 
 
+def number_large_groups(rows: DataFrame, keys: Sequence[str], order: Column, pieces: int = 64) -> DataFrame:
+    """Add each row's ``position`` within its key, by ``order``, which must differ between the rows of a key.
+
+    Each key is cut at about ``pieces`` of its own rows, picked by hash, and the pieces are sorted apart.
+    """
+    rows = rows.withColumn("_order", order)
+    cuts = (
+        join_summary(rows, rows.groupBy(*keys).agg(F.count("*").alias("_size")), keys)
+        .where(F.pmod(F.xxhash64("_order"), "_size") < pieces)
+        .groupBy(*keys)
+        .agg(F.collect_list("_order").alias("_cuts"))
+    )
+    piece = F.array_size(F.filter("_cuts", lambda cut: cut <= F.col("_order")))
+    cut_up = join_summary(rows, cuts, keys, "left").withColumn("_piece", piece).drop("_cuts")
+    counted = with_running(cut_up, "position", F.sum, F.lit(1), keys=keys, order=["_order"], stretch=F.col("_piece"))
+    return counted.withColumn("position", F.coalesce("position", F.lit(0)).cast("int") + 1).drop("_order", "_piece")
+
+
 def lower_median(histogram: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
     """The exact ``median`` per key, from one row per key and whole-numbered ``value`` with its ``weight``.
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ranktide.functions import times
 from ranktide.operators import boards
 from ranktide.operators.boards import DEFAULT_RULES, SCORED_TITLE, BoardRules
-from ranktide.operators.recency import with_total_seen
+from ranktide.operators.recency import partitions_seen, with_total_seen
+from ranktide.operators.skew import narrow_to
 from ranktide.schemas import RUN
 from ranktide.sources.folders import SharedPath
 from ranktide.sources.hourly_table import HourlyTable, hours_of
@@ -35,7 +36,7 @@ class PublishedBoards:
     def revise(self, history: DataFrame) -> DataFrame:
         """Bring the stored boards in line with the history as it is now, and return the changes."""
         runs = materialize(runs_with_late_rows(history))
-        final = boards.boards_for_runs(history, runs, self._rules)
+        final = boards.boards_for_runs(narrow_to(history, partitions_seen(runs)), runs, self._rules)
         stored = self.table.read(self.table.hours_holding(runs)).join(runs, list(RUN), "left_semi")
         changes = materialize(compare_boards(stored, final))
         self.merge(changes)

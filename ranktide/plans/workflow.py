@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranktide.functions.times import hour_keys_seen
 from ranktide.operators import boards, messages
 from ranktide.operators import captures as capture_ops
 from ranktide.operators import snapshots as snapshot_ops
 from ranktide.operators.boards import DEFAULT_RULES, BoardRules
+from ranktide.operators.recency import partitions_seen
+from ranktide.operators.skew import narrow_to
 from ranktide.schemas import RUN
 from ranktide.sources.history import HistoryTable
 from ranktide.sources.hourly_table import hours_of
@@ -49,8 +50,9 @@ def resume_pending_runs(
 
 
 def history_seen_by(runs: DataFrame, history: HistoryTable) -> DataFrame:
-    """The partitions of the history that the boards of ``runs`` depend on."""
-    return history.read(hours_of(runs.select(F.explode(hour_keys_seen(F.col("run_ts"))).alias("hour_key"))))
+    """The part of the history that the boards of ``runs`` depend on. One late run does not shuffle its whole hour."""
+    seen = partitions_seen(runs)
+    return narrow_to(history.read(hours_of(seen)), seen)
 
 
 def digest_records(packed_boards: DataFrame, runs: DataFrame) -> DataFrame:

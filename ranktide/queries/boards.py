@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ranktide.functions.times import RUN_ID_FORMAT
-from ranktide.operators import boards
+from ranktide.operators import boards, windows
 from ranktide.plans import reporting
 from ranktide.plans.revisions import PublishedBoards
 from ranktide.sources.inputs import read_table
@@ -41,7 +41,7 @@ def two_hour_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title scored over a true one-hour window every ten minutes, instead of over the 60 newest rows."""
-    return boards.sliding_rankings(read_table(spark, data_dir, "topic_history"))
+    return windows.sliding_rankings(read_table(spark, data_dir, "topic_history"))
 
 
 def revise_late_boards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,10 +23,8 @@ _DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
 CSV_WRITE_OPTIONS = _DIALECT | {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 CSV_READ_OPTIONS = _DIALECT | {"multiLine": "true", "nullValue": "\ufdd0"}
 
-_BOARD_FILE = (
-    "feed_id bigint, run_id string, position int, `{title}` string, `{appearance_pct}` double, "
-    "`{avg_rank}` double, run_ts timestamp_ntz, hour_key string"
-).format(**REPORT_LABELS)
+_LINE = "position int, `{title}` string, `{appearance_pct}` double, `{avg_rank}` double".format(**REPORT_LABELS)
+_BOARD_FILE = f"feed_id bigint, run_id string, {_LINE}, run_ts timestamp_ntz, hour_key string"
 
 
 def labelled(boards: DataFrame) -> DataFrame:
@@ -70,13 +68,12 @@ class BoardFiles:
 
     def add(self, packed_boards: DataFrame) -> None:
         """Write the boards, given as ``pack_boards`` returns them, of the runs that have none yet."""
-        line = packed_boards.schema["lines"].dataType.elementType
-        fields = (f"`{REPORT_LABELS.get(field.name, field.name)}`: {field.dataType.simpleString()}" for field in line)
-        stored = {
+        as_stored = {
             "run_id": times.run_id(F.col("run_ts")),
-            "lines": F.col("lines").cast(f"array<struct<{', '.join(fields)}>>"),
+            "run_ts": F.col("run_ts").cast("string"),
+            "lines": F.col("lines").cast(f"array<struct<{_LINE}>>"),
         }
-        self._table.append_new(packed_boards.withColumns(stored), nested="lines")
+        self._table.append(self._table.missing(packed_boards).withColumns(as_stored), nested="lines")
 
     def read(self, hours: Sequence[str] | None = None) -> DataFrame:
         """All boards, or those of the given hours."""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ranktide.functions import times
 from ranktide.operators import boards
-from ranktide.operators.boards import BOARD_LINE, DEFAULT_RULES, WINDOW, BoardRules
+from ranktide.operators.boards import BOARD_LINE, DEFAULT_RULES, BoardRules
+from ranktide.operators.windows import WINDOW, window_parts
 from ranktide.schemas import HISTORY
 from ranktide.sources.batch_log import BatchLog
 from ranktide.sources.folders import SharedPath
@@ -23,9 +24,9 @@ _TALLIES = f"{_BOARDS}, count_title bigint, rank_sum bigint, rank_count bigint"
 class SlidingBoardsJob(ClockedJob):
     """Keeps the boards of all windows current, the open ones included.
 
-    The state is the ranked tallies of the windows that a punctual row can still reach. Once the clock has
-    passed a window, its board is settled and its tallies are dropped. Rows that are loaded more than
-    ``allowed_delay`` after their run go to ``late_rows``.
+    The state covers the windows that a punctual row can still reach: their boards and, without a position, the
+    tallies of all their titles. Once the clock has passed a window, its board is settled and its tallies are
+    dropped. Rows that are loaded more than ``allowed_delay`` after their run go to ``late_rows``.
     """
 
     def __init__(self, folder: SharedPath, allowed_delay: timedelta = ALLOWED_DELAY, rules: BoardRules = DEFAULT_RULES):
@@ -42,16 +43,17 @@ class SlidingBoardsJob(ClockedJob):
         return batch.where(~is_late)
 
     def advance(self, batch: DataFrame, state: DataFrame, clock: datetime) -> DataFrame:
-        tallies = boards.window_tallies(batch, self._rules, earlier=state)
+        parts = window_parts(batch, self._rules)
+        earlier = state.where(F.col("position").isNull()).select(*parts.columns)
+        tallies = boards.add_tallies(parts.unionByName(earlier), WINDOW)
         is_open = F.col("window_end") > times.wall_time(clock - self._allowed_delay)
-        on_board = F.col("position") <= self._rules.board_size
-        return boards.rank_titles(tallies, WINDOW, self._rules).withColumns(
-            {"settle": ~is_open & on_board, "keep": is_open}
-        )
+        lines = boards.leading_titles(tallies, WINDOW, self._rules)
+        rows = lines.unionByName(tallies.where(is_open), allowMissingColumns=True)
+        return rows.withColumns({"settle": ~is_open, "keep": is_open})
 
     def boards(self) -> DataFrame:
         """The stored board of every window."""
-        open_boards = self.state.read().where(F.col("position") <= self._rules.board_size)
+        open_boards = self.state.read().where(F.col("position").isNotNull())
         return self.settled_rows().unionByName(open_boards.select(*WINDOW, *BOARD_LINE))
 
 

@@ -6,14 +6,16 @@ from collections import Counter
 from contextlib import contextmanager
 from itertools import combinations, pairwise
 from statistics import median_low
+from unittest import mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ranktide.analytics import strength
-from ranktide.operators import boards, captures, graphs, messages, pairs, skew
-from ranktide.queries import relations_sql
+from ranktide.analytics import stories, strength
+from ranktide.operators import boards, captures, graphs, messages, pairs, skew, windows
+from ranktide.operators.sets import similar_sets
+from ranktide.queries import boards_sql, relations_sql
 from ranktide.sources.history import HistoryTable
 from ranktide.sources.inputs import read_table
 from tests.support import assert_matches_sql, assert_same_rows, at, frame, history_of, minutes, rows_of, run_rows
@@ -92,6 +94,32 @@ def test_a_running_total_equals_a_window_over_the_whole_key(spark, backwards):
     assert_same_rows(split, rows_of(expected))
 
 
+def test_keys_are_broadcast_only_while_they_are_few(spark):
+    assert skew.narrow_to(spark.range(9), spark.range(3)).count() == 3
+    with mock.patch.object(skew, "MAX_BROADCAST_KEYS", 2):
+        assert skew.narrow_to(spark.range(9), spark.range(3)).count() == 9
+
+
+def test_crowded_windows_get_the_same_positions_in_pieces(spark, odd_dir):
+    ranked = windows.sliding_rankings(read_table(spark, odd_dir, "topic_history"), max_rows_per_hour=150)
+    assert_matches_sql(ranked, odd_dir, boards_sql.SLIDING_TRENDS)
+
+
+@pytest.mark.parametrize("analysis", [stories.related_titles, stories.story_groups])
+def test_it_makes_no_difference_which_lists_count_as_long(spark, odd_dir, analysis):
+    result = analysis(read_table(spark, odd_dir, "topic_history"), max_short_list=9)
+    assert_matches_sql(result, odd_dir, getattr(relations_sql, analysis.__name__.upper()))
+
+
+def test_a_long_list_that_keeps_coming_back_forms_no_pairs(spark):
+    runs = history_of(spark, *(run_rows(at("05:00") + minutes(10 * step), "a") for step in range(8)))
+    history = runs.withColumn("title", F.explode(F.sequence(F.lit(10_000), F.lit(49_999)).cast("array<string>")))
+    assert rows_of(stories.story_groups(history).groupBy("story", "story_size").count()) == [("10000", 40_000, 40_000)]
+    related = stories.related_titles(history).where("title IN ('10002', '49999')")
+    expected = [("10002", f"1000{n}") for n in (0, 1, 3, 4, 5)] + [("49999", f"1000{n}") for n in range(5)]
+    assert_same_rows(rows_of(related, "title", "related_title"), expected)
+
+
 def test_the_median_is_exact_across_bands(spark):
     rng = random.Random(2)
     values = {key: [rng.randrange(-9, 9) * 1500 for _ in range(key)] for key in range(1, 30)}
@@ -104,7 +132,8 @@ def test_tiles_count_every_pair_once(spark):
     rng = random.Random(3)
     lists = [sorted(rng.sample(range(30), size)) for size in (1, 2, 3, 7, 20, 30)] * 2
     rows = [(feed, at("05:00"), member) for feed, members in enumerate(lists) for member in members]
-    counted = pairs.shared_runs(frame(spark, "feed_id int, run_ts timestamp_ntz, m int", rows), "m", tile_size=2)
+    met = pairs.long_list_pairs(frame(spark, "feed_id int, run_ts timestamp_ntz, id bigint", rows), tile_size=2)
+    counted = met.groupBy("a", "b").agg(F.sum("runs"))
     expected = Counter(pair for members in lists for pair in combinations(members, 2))
     assert_same_rows(counted, [(*pair, runs) for pair, runs in expected.items()])
 
@@ -117,7 +146,7 @@ def test_the_prefix_filter_misses_no_similar_sets(spark, threshold):
     sizes = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(range(len(sets)), 2))
     expected = [(*pair, pair[2] / pair[3]) for pair in sizes if pair[2] / pair[3] >= threshold]
     assert expected
-    assert_same_rows(pairs.similar_sets(members, threshold), expected)
+    assert_same_rows(similar_sets(members, threshold), expected)
 
 
 def test_components_follow_a_long_chain_and_a_hub(spark):
@@ -128,7 +157,7 @@ def test_components_follow_a_long_chain_and_a_hub(spark):
 
 
 def test_strengths_are_the_same_without_forming_any_pair(spark, odd_dir):
-    pooled = strength.title_strength(read_table(spark, odd_dir, "topic_history"), max_paired_list=0)
+    pooled = strength.title_strength(read_table(spark, odd_dir, "topic_history"), max_short_list=0)
     assert_matches_sql(pooled, odd_dir, relations_sql.TITLE_STRENGTH)
 
 
