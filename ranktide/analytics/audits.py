@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.functions import paths, times
-from ranktide.operators import recency
+from ranktide.operators import recency, skew
 from ranktide.operators import snapshots as snapshot_ops
 from ranktide.operators.boards import DEFAULT_RULES, BoardRules
 from ranktide.operators.listings import LIST_SIZE
 from ranktide.operators.sets import fingerprint
-from ranktide.operators.skew import first_per_key, join_summary, lower_median, with_previous_run, with_running
 from ranktide.schemas import RUN
+from ranktide.sources.inputs import spread
 from ranktide.sources.workspace import materialize
 
 
@@ -50,10 +50,9 @@ def missed_runs(history: DataFrame, files: DataFrame) -> DataFrame:
     runs = history.select(*RUN).distinct()
     days = F.sequence(F.col("first").cast("date"), F.col("last").cast("date"))
     turns = F.sequence(F.lit(0), F.lit(times.DAY // times.RUN_INTERVAL - 1))
+    periods = runs.groupBy("feed_id").agg(F.min("run_ts").alias("first"), F.max("run_ts").alias("last"))
     due = (
-        runs.groupBy("feed_id")
-        .agg(F.min("run_ts").alias("first"), F.max("run_ts").alias("last"))
-        .withColumn("day", F.explode(days))
+        skew.before_fan_out(periods.withColumn("day", F.explode(days)))
         .withColumn("turn", F.explode(turns))
         .withColumn("run_ts", day.cast("timestamp_ntz") + F.col("turn") * times.RUN_INTERVAL)
         .where(run_ts.between(F.col("first"), F.col("last")))
@@ -77,7 +76,8 @@ def missed_runs(history: DataFrame, files: DataFrame) -> DataFrame:
 
 def landing_file_status(files: DataFrame, history: DataFrame) -> DataFrame:
     """For each landed file, whether a load would take it (``pending``) and otherwise why not."""
-    described = snapshot_ops.describe_files(files).withColumn("entries", snapshot_ops.parse_entries(F.col("file_text")))
+    entries = snapshot_ops.parse_entries(F.col("file_text"))
+    described = snapshot_ops.describe_files(spread(files)).withColumn("entries", entries)
     damaged = F.filter("entries", lambda row: row.page_time.isNull() | row.rank_num.isNull() | row.title.isNull())
     counted = described.select(
         "file_id",
@@ -88,7 +88,7 @@ def landing_file_status(files: DataFrame, history: DataFrame) -> DataFrame:
     )
     loaded = history.select(*RUN, F.lit(True).alias("loaded")).distinct()
     runs = (
-        first_per_key(snapshot_ops.usable_files(files), RUN, snapshot_ops.ARRIVAL_ORDER)
+        skew.first_per_key(snapshot_ops.usable_files(files), RUN, snapshot_ops.ARRIVAL_ORDER)
         .select(*RUN, F.col("file_id").alias("first_file"))
         .join(loaded, list(RUN), "left")
     )
@@ -98,7 +98,7 @@ def landing_file_status(files: DataFrame, history: DataFrame) -> DataFrame:
         .when(F.col("file_id") != F.col("first_file"), "superseded")
         .otherwise("pending")
     )
-    placed = join_summary(counted, runs, RUN, "left")
+    placed = skew.join_summary(counted, runs, RUN, "left")
     return placed.select("file_id", *RUN, "row_count", "damaged_rows", status.alias("status"))
 
 
@@ -125,7 +125,7 @@ def clock_offsets(history: DataFrame, tolerance_seconds: int = 1800) -> DataFram
     offsets = materialize(readings.groupBy("feed_id", offset.alias("offset")).agg(F.count("*").alias("readings")))
     strays = F.abs(F.col("offset") - F.col("median")) > tolerance_seconds
     return (
-        join_summary(offsets, lower_median(offsets, ["feed_id"], "offset", "readings"), ["feed_id"])
+        skew.join_summary(offsets, skew.lower_median(offsets, ["feed_id"], "offset", "readings"), ["feed_id"])
         .groupBy("feed_id")
         .agg(
             F.sum("readings").alias("readings"),
@@ -150,9 +150,9 @@ def frozen_sources(history: DataFrame, min_runs: int = 3) -> DataFrame:
     runs = materialize(entries.groupBy(*RUN).agg(content.alias("content"), *page_times))
 
     opens_stretch = F.when(~F.col("content").eqNullSafe(F.col("previous.content")), F.col("run_ts"))
-    compared = materialize(with_previous_run(runs, "content"))
+    compared = materialize(skew.with_previous_run(runs, "content"))
     return (
-        with_running(compared, "opened_before", F.max, opens_stretch, keys=["feed_id"], order=["run_ts"])
+        skew.with_running(compared, "opened_before", F.max, opens_stretch, keys=["feed_id"], order=["run_ts"])
         .groupBy("feed_id", F.coalesce(opens_stretch, "opened_before").alias("first_run_ts"))
         .agg(F.max("run_ts").alias("last_run_ts"), F.count("*").alias("runs"), *page_times)
         .where(F.col("runs") >= min_runs)

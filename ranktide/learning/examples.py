@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ranktide.functions import times
 from ranktide.operators.listings import clamped_listings, ranked_rows
-from ranktide.operators.skew import join_summary
 from ranktide.schemas import RUN
 
 # Which earlier listings describe a title's course: the one before, the second before, and so on.
@@ -33,9 +32,15 @@ def split_examples(history: DataFrame, cutoff: datetime, horizon: timedelta) ->
 def _examples(history: DataFrame, horizon: timedelta) -> DataFrame:
     later_runs = ranked_rows(history).select(*RUN).distinct()
     observed = later_runs.select("feed_id", (F.col("run_ts") - horizon).alias("run_ts"), F.lit(True).alias("observed"))
-    courses = _with_course(clamped_listings(history), horizon).join(observed, list(RUN), "left")
-    courses = courses.withColumn("turn", times.floor_time(F.col("run_ts"), times.RUN_INTERVAL))
-    return join_summary(courses, _spread(history), ["title", "turn"], "left").fillna(0, ["reach", "growth"])
+    listed = (
+        clamped_listings(history)
+        .join(observed, list(RUN), "left")
+        .withColumn("turn", times.floor_time(F.col("run_ts"), times.RUN_INTERVAL))
+        .join(_spread(history).hint("merge"), ["title", "turn"], "left")
+        .fillna(0, ["reach", "growth"])
+        .drop("turn")
+    )
+    return _with_course(listed, horizon)
 
 
 def _longest_wait(lag: int) -> timedelta:

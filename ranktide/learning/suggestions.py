@@ -19,8 +19,9 @@ PIONEERS = 4
 
 # Titles that a leader is assumed to have pioneered without being followed, so one lucky hit counts for little.
 _PRIOR_MISSES = 5
-# A link needs this many shared titles; a single one is usually a title that swept all lists.
+# Taking up fewer of a leader's titles than this, in number or as a share, is chance and not following.
 _MIN_FOLLOWED = 2
+_MIN_RATE = 0.02
 # How much of its weight a pioneer's debut keeps after each hour, and how much a category's trend weighs at most.
 _HOURLY_FADE = 0.3
 _CATEGORY_WEIGHT = 0.01
@@ -78,7 +79,8 @@ def follow_rates(firsts: DataFrame, pioneers: DataFrame, horizon: timedelta) ->
     )
     pioneered = pioneers.groupBy("leader_id").agg(F.count("*").alias("pioneered"))
     rate = F.col("followed") / (F.col("pioneered") + _PRIOR_MISSES)
-    return join_summary(followed, pioneered, ["leader_id"]).select("leader_id", "feed_id", rate.alias("rate"))
+    links = join_summary(followed, pioneered, ["leader_id"]).where(rate >= _MIN_RATE)
+    return links.select("leader_id", "feed_id", rate.alias("rate"))
 
 
 def _category_trends(recent_debuts: DataFrame, feeds: DataFrame, size: int) -> DataFrame:

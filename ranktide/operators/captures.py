@@ -21,24 +21,25 @@ FETCH_ORDER = ("fetched_at", "capture_id")
 
 
 @dataclass(frozen=True)
-class PageClasses:
-    """The HTML classes that mark a page's date caption, its ranks and its titles."""
+class PageFormat:
+    """The HTML classes of a page's date caption, ranks and titles, and whether ``오전 12`` is read as midnight."""
 
-    caption: str = "caption"
-    rank: str = "rank-num"
-    title: str = "rank-text"
+    caption_class: str = "caption"
+    rank_class: str = "rank-num"
+    title_class: str = "rank-text"
+    fix_midnight: bool = True
 
 
-DEFAULT_CLASSES = PageClasses()
+DEFAULT_FORMAT = PageFormat()
 
 
-def extract_texts(pages: DataFrame, classes: PageClasses = DEFAULT_CLASSES) -> DataFrame:
+def extract_texts(pages: DataFrame, page_format: PageFormat = DEFAULT_FORMAT) -> DataFrame:
     """Add each page's raw ``caption``, ``ranks`` and ``titles``. Nothing is validated."""
     page = F.col("outline")
     texts = {
-        "caption": F.get(class_texts(page, classes.caption, first_only=True), 0),
-        "ranks": class_texts(page, classes.rank),
-        "titles": class_texts(page, classes.title),
+        "caption": F.get(class_texts(page, page_format.caption_class, first_only=True), 0),
+        "ranks": class_texts(page, page_format.rank_class),
+        "titles": class_texts(page, page_format.title_class),
     }
     return pages.withColumn("outline", outline(F.col("html"))).withColumns(texts).drop("outline")
 
@@ -60,15 +61,17 @@ def pair_entries(page_time: Column, ranks: Column, titles: Column) -> Column:
     )
 
 
-def read_captures(pages: DataFrame, classes: PageClasses = DEFAULT_CLASSES) -> DataFrame:
+def read_captures(pages: DataFrame, page_format: PageFormat = DEFAULT_FORMAT) -> DataFrame:
     """Each capture with its ``entries`` and the ``reason`` why it is unusable, which is null if it is valid.
 
     Only invalid captures keep their ``html``. Cache or store the result before filtering it: Spark would
     otherwise copy the whole extraction into the filter.
     """
-    parsed = with_page_times(extract_texts(pages, classes)).withColumn(
-        "ranks", F.transform("ranks", lambda text: to_integer(text))
-    )
+    typed = {
+        "page_time": F.col("page_time" if page_format.fix_midnight else "legacy_time"),
+        "ranks": F.transform("ranks", lambda text: to_integer(text)),
+    }
+    parsed = with_page_times(extract_texts(pages, page_format)).withColumns(typed)
     reason = (
         F.when(F.col("html").isNull(), "no_page")
         .when(F.col("page_time").isNull(), "bad_caption")

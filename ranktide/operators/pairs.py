@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.operators.listings import titled_rows
-from ranktide.operators.skew import join_summary
+from ranktide.operators.skew import before_fan_out, join_summary
 from ranktide.schemas import RUN
 from ranktide.sources.folders import SharedPath
 from ranktide.sources.workspace import materialize
@@ -75,12 +75,8 @@ def _open(tile_pairs: DataFrame) -> DataFrame:
 
     Equal rows, as a list that does not change keeps producing, are counted first and opened once.
     """
-    # A fixed number of partitions keeps adaptive execution from merging rows that are small only until opened.
-    partitions = int(tile_pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        tile_pairs.groupBy("lows", "highs")
-        .agg(F.count("*").alias("runs"))
-        .repartition(partitions)
+        before_fan_out(tile_pairs.groupBy("lows", "highs").agg(F.count("*").alias("runs")))
         .withColumn("x", F.explode("lows"))
         .withColumn("y", F.explode(F.coalesce("highs", "lows")))
         .where("highs IS NOT NULL OR x < y")

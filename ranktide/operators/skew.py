@@ -37,6 +37,11 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def before_fan_out(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are about to be multiplied. Adaptive execution sees only how small they are now."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Spare a later shuffle the rows whose key, the columns of ``wanted``, is not among its few distinct rows.
 

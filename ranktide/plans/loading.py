@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ranktide.functions import times
 from ranktide.operators import captures as capture_ops
 from ranktide.operators import snapshots as snapshot_ops
+from ranktide.operators.captures import DEFAULT_FORMAT, PageFormat
 from ranktide.sources import feed_folders
 from ranktide.sources.folders import SharedPath
 from ranktide.sources.history import HistoryTable
@@ -16,9 +17,11 @@ from ranktide.sources.workspace import cached
 STAGING_VIEW = "staged_snapshots"
 
 
-def extract_snapshot_files(pages: DataFrame, landing: SharedPath, outputs: Outputs) -> None:
+def extract_snapshot_files(
+    pages: DataFrame, landing: SharedPath, outputs: Outputs, page_format: PageFormat = DEFAULT_FORMAT
+) -> None:
     """Write one CSV file per run to ``landing``, from its earliest valid capture, and quarantine invalid ones."""
-    with cached(capture_ops.read_captures(spread(pages))) as captures:
+    with cached(capture_ops.read_captures(spread(pages), page_format)) as captures:
         outputs.quarantine.append_new(capture_ops.invalid_captures(captures))
         feed_folders.write_files(snapshot_ops.render_files(capture_ops.capture_snapshots(captures)), landing)
 

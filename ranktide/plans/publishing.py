@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ranktide.functions.digests import TWO_HOUR_DIGEST
 from ranktide.operators import captures, messages, reports
+from ranktide.operators.captures import DEFAULT_FORMAT, PageFormat
 from ranktide.sources.folders import SharedPath, new_output
 from ranktide.sources.inputs import spread
 from ranktide.sources.outputs import Outputs
@@ -17,21 +18,22 @@ def publish_digests(result_files: DataFrame, outputs: Outputs) -> None:
     outputs.outbox.append_new(messages.digest_records(runs))
 
 
-def publish_failure_alerts(pages: DataFrame, outputs: Outputs) -> DataFrame:
+def publish_failure_alerts(pages: DataFrame, outputs: Outputs, page_format: PageFormat = DEFAULT_FORMAT) -> DataFrame:
     """Publish an alert for each run without a valid capture, and return those runs with the reason."""
-    failed = materialize(captures.failed_runs(captures.read_captures(spread(pages))))
+    failed = materialize(captures.failed_runs(captures.read_captures(spread(pages), page_format)))
     outputs.outbox.append_new(messages.alert_records(failed))
     return failed
 
 
-def publish_changed_digests(result_files: DataFrame, outputs: Outputs) -> DataFrame:
+def publish_changed_digests(result_files: DataFrame, outputs: Outputs, skip_unchanged: bool = True) -> DataFrame:
     """Publish each feed's newest two-hour report as plain text if its titles differ from the one before.
 
-    Returns the comparison for every feed, published or not.
+    Returns the comparison for every feed, published or not. Old senders compared whole texts, which differ in
+    their time, and so always published; ``skip_unchanged=False`` does the same.
     """
     newest = materialize(reports.compare_two_newest(reports.find_reports(result_files, [reports.LEGACY])))
-    changed = newest.where("changed").withColumnRenamed("file_id", "source_id")
-    outputs.outbox.append_new(messages.plain_text_records(changed, TWO_HOUR_DIGEST))
+    due = (newest.where("changed") if skip_unchanged else newest).withColumnRenamed("file_id", "source_id")
+    outputs.outbox.append_new(messages.plain_text_records(due, TWO_HOUR_DIGEST))
     return newest
 
 

@@ -7,6 +7,7 @@ from ranktide.operators import boards, messages
 from ranktide.operators import captures as capture_ops
 from ranktide.operators import snapshots as snapshot_ops
 from ranktide.operators.boards import DEFAULT_RULES, BoardRules
+from ranktide.operators.captures import DEFAULT_FORMAT, PageFormat
 from ranktide.operators.recency import partitions_seen
 from ranktide.operators.skew import narrow_to
 from ranktide.schemas import RUN
@@ -18,11 +19,15 @@ from ranktide.sources.workspace import materialize, scratch_folder
 
 
 def process_pages(
-    pages: DataFrame, history: HistoryTable, outputs: Outputs, rules: BoardRules = DEFAULT_RULES
+    pages: DataFrame,
+    history: HistoryTable,
+    outputs: Outputs,
+    rules: BoardRules = DEFAULT_RULES,
+    page_format: PageFormat = DEFAULT_FORMAT,
 ) -> None:
     """Publish one message for each run of ``pages`` that has none: its digest, or an alert if it failed."""
     with scratch_folder(history.spark, "pages") as scratch:
-        captures = materialize(capture_ops.read_captures(spread(pages)), scratch)
+        captures = materialize(capture_ops.read_captures(spread(pages), page_format), scratch)
         outputs.quarantine.append_new(capture_ops.invalid_captures(captures))
         snapshots = capture_ops.capture_snapshots(captures)
         history.load(snapshots)

@@ -20,7 +20,11 @@ REPORT_LABELS = {"title": "최근 1시간 인기 검색어", "appearance_pct": "
 
 # One dialect, in which every title survives. With its default nullValue the reader would turn "" into null.
 _DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
-CSV_WRITE_OPTIONS = _DIALECT | {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_WRITE_OPTIONS = _DIALECT | {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+}
 CSV_READ_OPTIONS = _DIALECT | {"multiLine": "true", "nullValue": "\ufdd0"}
 
 _LINE = "position int, `{title}` string, `{appearance_pct}` double, `{avg_rank}` double".format(**REPORT_LABELS)

@@ -68,6 +68,7 @@ class CatalogHistoryTable(HistoryTable):
             folder = warehouse / f"{database}.db" / table
             if not create and not folder.exists():
                 raise FileNotFoundError(f"{name} is neither in the catalog nor at {folder}")
+            folder.make_folder()
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(folder.parent)}")
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({HISTORY}) USING ORC "

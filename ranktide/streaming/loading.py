@@ -11,6 +11,7 @@ from ranktide.operators import boards, messages
 from ranktide.operators import captures as capture_ops
 from ranktide.operators import snapshots as snapshot_ops
 from ranktide.operators.boards import DEFAULT_RULES, BoardRules
+from ranktide.operators.captures import DEFAULT_FORMAT, PageFormat
 from ranktide.operators.skew import first_per_key
 from ranktide.plans.loading import load_files
 from ranktide.plans.workflow import digest_records, history_seen_by
@@ -66,9 +67,19 @@ class PagesToMessagesJob(_LoadingJob):
     A run's first valid capture gives its digest. A failed retry gives an alert, unless the run is loaded.
     """
 
+    def __init__(
+        self,
+        folder: SharedPath,
+        history: HistoryTable,
+        rules: BoardRules = DEFAULT_RULES,
+        page_format: PageFormat = DEFAULT_FORMAT,
+    ):
+        super().__init__(folder, history, rules)
+        self.page_format = page_format
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with self.scratch() as scratch:
-            captures = materialize(capture_ops.read_captures(spread(batch)), scratch)
+            captures = materialize(capture_ops.read_captures(spread(batch), self.page_format), scratch)
             unloaded = self.history.missing(captures)
             new = materialize(capture_ops.capture_snapshots(unloaded), scratch)
             packed = materialize(self._boards_on_arrival(new), scratch)

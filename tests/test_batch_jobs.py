@@ -7,6 +7,7 @@ import pytest
 
 from ranktide import schemas
 from ranktide.operators import boards
+from ranktide.operators.captures import PageFormat, read_captures
 from ranktide.plans import loading, maintenance, publishing, workflow
 from ranktide.plans.revisions import PublishedBoards
 from ranktide.plans.title_totals import TitleTotals
@@ -62,6 +63,13 @@ def test_extraction_writes_a_sorted_file_per_run_and_quarantines_whole_captures(
     assert_same_rows(quarantined, [(1, "no_page", None), (3, "bad_caption", "<h1>502</h1>")])
 
 
+def test_pages_of_another_format_can_be_read_as_old_loaders_did(spark):
+    html = page_html(at("15:05"), "a").replace("rank-text", "term")
+    pages = frame(spark, schemas.RANKING_PAGES, [(1, 1, at("15:05"), 1, at("15:06"), html)])
+    read = read_captures(pages, PageFormat(title_class="term", fix_midnight=False))
+    assert rows_of(read, "reason", "entries") == [(None, [(at("12:05") + timedelta(days=1), 1, "a")])]
+
+
 def test_loading_again_changes_nothing(spark, history, outputs):
     stray = (3, 1, "input/topics/latest.csv", at("05:20"), "h\n1,2,3")
     files = [snapshot_file(1, at("05:10"), "b"), snapshot_file(2, at("05:20"), ""), stray]
@@ -107,6 +115,8 @@ def test_only_changed_legacy_digests_are_published(spark, odd_dir, outputs):
     records = rows_of(outputs.outbox.read(), "feed_id", "topic", "value")
     assert_same_rows([record[:1] for record in records], rows_of(compared.where("changed"), "feed_id"))
     assert all(topic == "kakao_alarm" and value.decode().startswith("[최근 2시간") for _, topic, value in records)
+    publishing.publish_changed_digests(read_table(spark, odd_dir, "result_files"), outputs, skip_unchanged=False)
+    assert outputs.outbox.read().count() == compared.count() > len(records)
 
 
 def test_routes_have_their_own_folders_and_rejects_keep_their_bytes(spark, odd_dir, folder, tmp_path):
