@@ -78,7 +78,7 @@ def rising_titles(history: DataFrame, size: int = 10) -> DataFrame:
     comparable = titled_rows(history).select((_hour_start() + times.HOUR).alias("hour_start")).distinct()
     return (
         top_k(gains, ["hour_start"], [F.desc("gain"), "previous_listings", "title"], size)
-        .join(comparable, "hour_start", "left_semi")
+        .join(comparable, "hour_start")
         .select("hour_start", "position", "title", "listings", "previous_listings", "gain")
     )
 

@@ -62,9 +62,8 @@ def suggest_incoming_titles(
             F.max_by("leader_id", F.struct("chance", "leader_id")).alias("leader_id"),
         )
         .join(firsts, ["feed_id", "title"], "left_anti")
-        .join(active, "feed_id", "left_semi")
     )
-    best = top_k(candidates, ["feed_id"], [F.round("score", 9).desc(), "title"], size)
+    best = top_k(candidates, ["feed_id"], [F.round("score", 9).desc(), "title"], size).join(active, "feed_id")
     return best.select("feed_id", now.alias("as_of"), "position", "title", "score", "leader_id")
 
 

@@ -28,14 +28,14 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a per-key aggregate onto rows among which some keys may be hot.
+    """Join a few rows per key onto ``rows``, among which some keys may be hot.
 
-    Adaptive execution splits a skewed join only if both sides come straight from the join's own shuffles, and
-    an aggregate on the join keys needs none. Partitioning the small side by something else restores that. A hash
-    rather than turns, so that a task that runs again sends each row to the same place. Whether the summary is
-    broadcast instead is left to Spark's own check of its size.
+    Adaptive execution splits a skewed join only if the join has shuffles of its own: not if it inherits its
+    partitioning from an aggregate before it, nor if a later step relies on it. Joining on the keys' hash as well
+    rules out both. Whether the summary is broadcast instead is left to Spark's own check of its size.
     """
-    return rows.join(summary.repartition(F.xxhash64(*keys)), list(keys), how)
+    left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, summary))
+    return left.join(right, [*keys, "_hash"], how).drop("_hash")
 
 
 def before_fan_out(rows: DataFrame) -> DataFrame:

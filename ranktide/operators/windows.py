@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ranktide.functions import times
 from ranktide.operators.boards import DEFAULT_RULES, BoardRules, add_tallies, rank_titles, score_titles
-from ranktide.operators.skew import number_large_groups
+from ranktide.operators.skew import join_summary, number_large_groups
 from ranktide.sources.workspace import materialize
 
 WINDOW = ("feed_id", "window_end")
@@ -70,5 +70,6 @@ def sliding_rankings(
 
     if crowded.isEmpty():
         return rank_whole(history)
-    ordinary_rows, crowded_rows = (history.join(crowded, "feed_id", how) for how in ("left_anti", "left_semi"))
+    ordinary_rows = join_summary(history, crowded, ["feed_id"], "left_anti")
+    crowded_rows = join_summary(history, crowded, ["feed_id"], "left_semi")
     return rank_whole(ordinary_rows).unionByName(rank_in_pieces(crowded_rows))

@@ -7,6 +7,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Snapshot files are tiny. At the default of 4 MB per file opened, a task would read only 32 of them.
+    "spark.sql.files.openCostInBytes": "256k",
     # One pass of the workflow generates more classes than the default cache holds, so each would compile anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ranktide.functions.times import RUN_ID_FORMAT
+from ranktide.operators.skew import join_summary
 from ranktide.sources.folders import SharedPath
 from ranktide.sources.workspace import empty_table
 
@@ -70,7 +71,9 @@ class HourlyTable:
         if not self.location.exists():
             return rows
         key = list(key or self.key)
-        return rows.join(self.read(self.hours_holding(rows)).select(*key).distinct(), key, "left_anti")
+        stored = self.read(self.hours_holding(rows)).select(*key, F.lit(True).alias("_stored")).distinct()
+        # Spark would move an anti join ahead of the step that has reduced a key's many copies to one.
+        return join_summary(rows, stored, key, "left").where("_stored IS NULL").drop("_stored")
 
     def append(self, rows: DataFrame, nested: str | None = None) -> None:
         """Add ``rows``. A unit of several rows is passed as one, with an array of structs named ``nested``."""

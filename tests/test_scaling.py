@@ -56,7 +56,7 @@ def test_pages_and_messages_are_parsed_once_and_inside_the_jvm(spark, odd_dir, c
     assert "Python" not in pages + log and "Exchange" not in pages
 
 
-def test_a_summary_join_splits_a_hot_key(spark, capsys):
+def test_a_summary_join_splits_a_hot_key_even_between_aggregates_on_that_key(spark, capsys):
     rows = spark.range(0, 60_000, 1, 8).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500))
     limits = {
         "autoBroadcastJoinThreshold": "-1",
@@ -65,9 +65,9 @@ def test_a_summary_join_splits_a_hot_key(spark, capsys):
         "adaptive_skewJoin_skewedPartitionFactor": "1.5",
     }
     with settings(spark, **limits):
-        joined = skew.join_summary(rows, rows.groupBy("key").count(), ["key"])
-        assert len(joined.collect()) == 60_000
-        assert "skew=true" in plan_of(joined, capsys)
+        regrouped = skew.join_summary(rows, rows.groupBy("key").count(), ["key"]).groupBy("key", "id").max("count")
+        assert len(regrouped.collect()) == 60_000
+        assert "skew=true" in plan_of(regrouped, capsys)
 
 
 def test_a_large_hour_is_split_over_files_but_a_run_is_not(spark, folder):
