@@ -141,18 +141,18 @@ def recent_partitions(spark: SparkSession, data_dir: str, as_of: datetime = DEFA
 
 
 def latest_n_rows(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Of those, each feed's 60 newest."""
+    """Each feed's 60 newest rows among those that a run at ``as_of`` looks at."""
     newest = recency.newest_rows(recent_partitions(spark, data_dir, as_of), ["feed_id"], boards.DEFAULT_RULES.rows)
     return newest.select("feed_id", "position", *_ENTRY)
 
 
 def project_rank_title(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The ranks and titles of those rows, which is all that the scores depend on."""
+    """The ranks and titles of each feed's 60 newest rows, which is all that the scores depend on."""
     return latest_n_rows(spark, data_dir, as_of).select("feed_id", "rank_num", "title")
 
 
 def title_count(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """How many of them each title has."""
+    """How many of its feed's 60 newest rows each title has."""
     return _tallies(spark, data_dir, as_of).select("feed_id", "title", "count_title")
 
 
