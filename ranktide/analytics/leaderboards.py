@@ -85,18 +85,18 @@ def rising_titles(history: DataFrame, size: int = 10) -> DataFrame:
 
 def keyword_trends(history: DataFrame, size: int = 10) -> DataFrame:
     """Per hour, the words that the most runs held, so that differently worded titles about one name add up."""
-    rows = titled_rows(history).select(*RUN, "title", _hour_start())
+    rows = titled_rows(history)
     vocabulary = materialize(rows.select("title").distinct().withColumn("words", words(F.col("title"))))
 
-    def by_word(titles: DataFrame) -> DataFrame:
-        return titles.join(vocabulary, "title").withColumn("word", F.explode("words"))
+    def as_words(titles: DataFrame) -> DataFrame:
+        return titles.join(vocabulary, "title").withColumn("title", F.explode("words"))
 
-    keys = ["hour_start", "word"]
-    runs = by_word(rows).groupBy(*keys).agg(F.count_distinct(*RUN).alias("runs"))
-    hourly_titles = rows.select("hour_start", "title").distinct()
-    titles = by_word(hourly_titles).groupBy(*keys).agg(F.count("*").alias("title_count"))
-    leaders = top_k(runs.join(titles, keys), ["hour_start"], [F.desc("runs"), F.desc("title_count"), "word"], size)
-    return leaders.select("hour_start", "position", "word", "runs", "title_count")
+    keys = ["hour_start", "title"]
+    runs = listings(as_words(rows)).groupBy(_hour_start(), "title").agg(F.count("*").alias("runs"))
+    hourly_titles = rows.select(_hour_start(), "title").distinct()
+    titles = as_words(hourly_titles).groupBy(*keys).agg(F.count("*").alias("title_count"))
+    leaders = top_k(runs.join(titles, keys), ["hour_start"], [F.desc("runs"), F.desc("title_count"), "title"], size)
+    return leaders.select("hour_start", "position", F.col("title").alias("word"), "runs", "title_count")
 
 
 def decayed_trends(history: DataFrame, half_life: timedelta = times.HOUR, size: int = 10) -> DataFrame:

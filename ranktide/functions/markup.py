@@ -36,6 +36,10 @@ _NAMED_REFERENCES = {"&apos;": "'"} | {
     f"&{name};": chr(code) for name, code in sorted(name2codepoint.items(), key=lambda item: item[1])
 }
 
+# Browsers read the numbers 128 to 159 as Windows-1252, so that "&#150;" is a dash and no control character.
+_WINDOWS_CHARACTERS = bytes(range(128, 160)).decode("cp1252", errors="ignore")
+_WINDOWS_NUMBERS = _WINDOWS_CHARACTERS.encode("cp1252").decode("latin-1")
+
 
 def outline(html: Column) -> Column:
     """The page without comments, scripts and styles, each tag reduced to its name and classes."""
@@ -90,4 +94,5 @@ def _character(code_point: Column) -> Column:
     """The character with this number, or U+FFFD if there is none. Spark's ``chr`` stops at 255."""
     exists = code_point.between(1, 0x10FFFF) & ~code_point.between(0xD800, 0xDFFF)
     utf32 = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code_point), 8, "0")))
-    return F.when(exists, F.decode(utf32, "UTF-32")).otherwise("\ufffd")
+    character = F.translate(F.decode(utf32, "UTF-32"), _WINDOWS_NUMBERS, _WINDOWS_CHARACTERS)
+    return F.when(exists, character).otherwise("\ufffd")

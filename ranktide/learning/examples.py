@@ -73,8 +73,8 @@ def _spread(history: DataFrame) -> DataFrame:
     Runs off the schedule are left out: they lie after their turn, and so in the future of its other runs.
     """
     turn, feeds = F.col("run_ts"), F.col("feeds")
-    scheduled = ranked_rows(history).where(turn == times.floor_time(turn, times.RUN_INTERVAL))
-    counted = scheduled.groupBy("title", "run_ts").agg(F.log2(1 + F.count_distinct("feed_id")).alias("feeds"))
+    scheduled = clamped_listings(history).where(turn == times.floor_time(turn, times.RUN_INTERVAL))
+    counted = scheduled.groupBy("title", "run_ts").agg(F.log2(1 + F.count("*")).alias("feeds"))
     both_roles = F.stack(F.lit(2), turn, feeds, feeds, turn + _GROWTH_PERIOD, F.lit(0.0), -feeds)
     return (
         counted.select("title", both_roles.alias("turn", "now", "change"))

@@ -7,11 +7,15 @@ loaded eight times weighs the same as a run loaded once. The repeats collapse be
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ranktide.functions.times import HOUR, MINUTE, RUN_INTERVAL
 from ranktide.schemas import RUN
 
 LIST_SIZE = 10
 OFF_LIST = LIST_SIZE + 1
 
+# Worse than every rank, and null again once it is cast back to an int.
+_UNRANKED = 2**31
+
 
 def titled_rows(history: DataFrame) -> DataFrame:
     """The rows that have a title."""
@@ -24,8 +28,23 @@ def ranked_rows(history: DataFrame) -> DataFrame:
 
 
 def listings(history: DataFrame) -> DataFrame:
-    """One row per run and title. ``rank_num`` is null if none of its rows has a rank."""
-    return titled_rows(history).groupBy(*RUN, "title").agg(F.min("rank_num").alias("rank_num"))
+    """One row per run and title. ``rank_num`` is null if none of its rows has a rank.
+
+    A title mostly stays for several runs, so it crosses the shuffle as one row with its best rank in each of
+    an hour's turns. That takes about a quarter of the rows of a plain grouping by run.
+    """
+    turn, rank = F.col("turn"), F.coalesce(F.col("rank_num").cast("bigint"), F.lit(_UNRANKED))
+    best_ranks = F.array(*(F.min(F.when(turn == number, rank)) for number in range(HOUR // RUN_INTERVAL)))
+    return (
+        titled_rows(history)
+        .withColumn("turn", F.floor(F.minute("run_ts") / (RUN_INTERVAL / MINUTE)))
+        .groupBy("feed_id", "title", (F.col("run_ts") - turn * RUN_INTERVAL).alias("first_turn"))
+        .agg(best_ranks.alias("ranks"))
+        .select("*", F.posexplode("ranks").alias("turn", "rank"))
+        .where(F.col("rank").isNotNull())
+        .withColumns({"run_ts": F.col("first_turn") + turn * RUN_INTERVAL, "rank_num": F.col("rank").try_cast("int")})
+        .select(*RUN, "title", "rank_num")
+    )
 
 
 def clamp_rank(rank: Column) -> Column:

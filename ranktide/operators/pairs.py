@@ -7,7 +7,7 @@ list of ordinary length. Longer lists are kept apart, so that each analysis can
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ranktide.operators.listings import titled_rows
+from ranktide.operators.listings import listings, titled_rows
 from ranktide.operators.skew import before_fan_out, join_summary
 from ranktide.schemas import RUN
 from ranktide.sources.folders import SharedPath
@@ -25,11 +25,9 @@ class NumberedListings:
     """
 
     def __init__(self, history: DataFrame, max_short_list: int = MAX_SHORT_LIST, folder: SharedPath | None = None):
-        rows = titled_rows(history)
-        titles = rows.select("title").distinct().withColumn("id", F.monotonically_increasing_id())
+        titles = titled_rows(history).select("title").distinct().withColumn("id", F.monotonically_increasing_id())
         self.titles = materialize(titles, folder)
-        listed = rows.join(self.titles, "title").groupBy(*RUN, "id").agg(F.min("rank_num").alias("rank_num"))
-        self.listed = materialize(listed, folder)
+        self.listed = materialize(listings(history).join(self.titles, "title").drop("title"), folder)
         sizes = self.listed.groupBy(*RUN).agg(F.count("*").alias("size"))
         self.long_lists = materialize(sizes.where(F.col("size") > max_short_list), folder)
         self.has_long_lists = not self.long_lists.isEmpty()

@@ -109,6 +109,7 @@ def test_class_texts(spark):
         "<b class=x>&amp;lt; &#x1F389;&#44032; &eacute;&apos; R&D &nope; &#0;&#99999999999;</b>": [
             "&lt; 🎉가 é' R&D &nope; \ufffd\ufffd"
         ],
+        "<b class=x>&#150;&#x80;&#129;</b>": ["–€\x81"],
         "<b class=x>" + "a<i>b</i>" * 30_000 + "</b>": ["ab" * 30_000],
         "<p class=x>a" * 3000: ["a"] * 3000,
     }
