@@ -13,6 +13,7 @@ from ranktide.schemas import HISTORY, RUN
 from ranktide.sources.batch_log import BatchLog
 from ranktide.sources.folders import SharedPath, new_output
 from ranktide.sources.history import HistoryTable
+from ranktide.sources.workspace import materialize, scratch_folder
 
 # A page time just after midnight that was stored as just after noon lies about 9 + 12 hours after its run.
 _DAMAGED_OFFSET = (timedelta(hours=20), timedelta(hours=22))
@@ -42,19 +43,17 @@ def compact_history(history: HistoryTable, removed: BatchLog, hours: list[str] |
     on the same files therefore does not record it again.
     """
 
-    def compact(stored: DataFrame) -> DataFrame:
-        reloaded = (
-            stored.groupBy(*RUN)
-            .agg(F.min("loaded_at").alias("first_load"), F.max("loaded_at").alias("last_load"))
-            .where(F.col("first_load") < F.col("last_load"))
-        )
-        is_kept = F.coalesce(F.col("loaded_at") == F.col("first_load"), F.lit(True))
-        counted = join_summary(stored, reloaded, RUN, "left").groupBy(*stored.columns, is_kept.alias("kept")).count()
+    def compact(stored: DataFrame, scratch: SharedPath) -> DataFrame:
+        suspects = materialize(_runs_that_may_repeat(stored), scratch)
+        is_kept = (F.col("loaded_at") == F.col("first_load")).alias("kept")
+        counted = materialize(join_summary(stored, suspects, RUN).groupBy(*stored.columns, is_kept).count(), scratch)
         surplus = counted.withColumn("copies", F.col("count") - F.col("kept").cast("int")).where("copies > 0")
-        removed.append(_fingerprint(stored), surplus)
-        return counted.where("kept")
+        removed.append(_id_of_files(stored), surplus)
+        clean = join_summary(stored, suspects, RUN, "left_anti")
+        return clean.unionByName(counted.where("kept").select(*stored.columns))
 
-    history.rewrite(compact, hours)
+    with scratch_folder(history.spark, "compaction") as scratch:
+        history.rewrite(lambda stored: compact(stored, scratch), hours)
 
 
 def repair_midnight_times(history: DataFrame, output: SharedPath) -> HistoryTable:
@@ -82,5 +81,22 @@ def move_to_local_hours(history: DataFrame, output: SharedPath, offset: timedelt
     return HistoryTable(output)
 
 
-def _fingerprint(stored: DataFrame) -> int:
+def _runs_that_may_repeat(rows: DataFrame) -> DataFrame:
+    """The few runs whose rows need comparing, with their ``first_load``.
+
+    The others were loaded once, and each of their rows sets a bit that no other row's rank does.
+    """
+    return (
+        rows.groupBy(*RUN)
+        .agg(
+            F.min("loaded_at").alias("first_load"),
+            F.max("loaded_at").alias("last_load"),
+            F.expr("count(*) > bit_count(bit_or(shiftleft(1L, coalesce(rank_num, 0)))) AS ranks_collide"),
+        )
+        .where("first_load < last_load OR ranks_collide")
+        .select(*RUN, "first_load")
+    )
+
+
+def _id_of_files(stored: DataFrame) -> int:
     return int(hashlib.sha256("\n".join(sorted(stored.inputFiles())).encode()).hexdigest()[:15], 16)
