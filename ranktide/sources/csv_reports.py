@@ -7,11 +7,12 @@ A folder per board would mean a file for every ten rows.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.functions import times
 from ranktide.operators.boards import BOARD_LINE
+from ranktide.schemas import RUN
 from ranktide.sources.folders import SharedPath, new_output
 from ranktide.sources.hourly_table import HourlyTable
 
@@ -49,7 +50,7 @@ def run_time_of(output_path: str) -> datetime:
         raise ValueError(f"{output_path!r} does not end in a run id such as 2024-03-01_00-10-00") from None
 
 
-def write_csv(rows: DataFrame, folder: SharedPath, order: Sequence, replace: bool = False) -> DataFrame:
+def write_csv(rows: DataFrame, folder: SharedPath, order: Sequence[Column | str], replace: bool = False) -> DataFrame:
     """Write ``rows`` with a header, each file in ``order``, and return them as read back."""
     with new_output(folder, replace) as draft:
         rows.sortWithinPartitions(*order).write.options(**CSV_WRITE_OPTIONS).csv(str(draft))
@@ -63,7 +64,7 @@ class BoardFiles:
         self._table = HourlyTable(
             location,
             _BOARD_FILE,
-            key=("feed_id", "run_ts"),
+            key=RUN,
             order=("position",),
             file_format="csv",
             read_options=CSV_READ_OPTIONS,

@@ -1,5 +1,6 @@
 """Tables of plain files, partitioned by hour, that jobs can add to and rewrite without fear of a restart."""
 
+import secrets
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from urllib.parse import quote, unquote
@@ -120,6 +121,8 @@ class HourlyTable:
         if nested:
             clustered = clustered.select("*", F.inline(nested))
         writer = clustered.select(*self.columns).sortWithinPartitions(*self._order).write
+        # Under the default id, this job's commit would also publish the finished tasks of a job that was killed.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.save(str(folder), self._format, mode="append", partitionBy=HOUR_KEY, **self._write_options)
 
     def _changed(self) -> None:

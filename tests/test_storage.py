@@ -57,6 +57,13 @@ def test_feed_folders_round_trip(spark, folder):
     assert_same_rows(rows_of(files, "feed_id", "file_path", "file_text"), rows)
 
 
+def test_an_append_does_not_publish_what_a_killed_job_left_uncommitted(spark, folder):
+    rows = history_of(spark, *THREE_HOURS)
+    HistoryTable(folder / "_temporary/0/task_202309020000_0001_m_000000").append(rows)
+    HistoryTable(folder).append_new(rows)
+    assert_same_rows(HistoryTable(folder).read(), rows_of(rows))
+
+
 @pytest.mark.parametrize("move", [1, 2, 3, 5])
 def test_a_rewrite_that_stops_is_either_absent_or_completed_by_the_next_writer(spark, folder, move):
     table = HistoryTable(folder)
