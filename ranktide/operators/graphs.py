@@ -17,7 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Every node is contracted into the neighbour, or itself, that a fresh hash puts first, until no edge is
     left. That takes a logarithmic number of steps even on a long chain (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", ICDE 2020).
+    "In-database connected component analysis", ICDE 2020). Every other step goes by the ids themselves, which
+    finishes a star around its smallest id at once.
     """
     with scratch_folder(edges.sparkSession, "components") as scratch:
         edges = materialize(edges.select("a", "b"), scratch)
@@ -69,7 +70,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
 
 def _choose_representatives(edges: DataFrame, step: int) -> DataFrame:
-    first_end = F.least(*(F.struct(F.xxhash64(F.lit(step), end).alias("lot"), F.col(end).alias("id")) for end in "ab"))
+    lots = {end: F.xxhash64(F.lit(step), end) if step % 2 else F.lit(0) for end in "ab"}
+    first_end = F.least(*(F.struct(lot.alias("lot"), F.col(end).alias("id")) for end, lot in lots.items()))
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("candidate"))
     return ends.groupBy("node").agg(F.min("candidate")["id"].alias("component"))
 
