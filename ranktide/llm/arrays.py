@@ -1,0 +1,25 @@
+"""Array expressions that Spark lacks. All work within one row, inside the JVM."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once. Inside a lambda, Spark would compute it at every mention."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """Each element merged with all before it. Doubling the reach avoids copying a growing array once per element."""
+
+    def reach_back(merged: Column, level: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), level)
+        return F.transform(merged, lambda own, i: F.when(i >= reach, merge(merged[i - reach], own)).otherwise(own))
+
+    def scan(bound: Column) -> Column:
+        levels = F.floor(F.log2(F.greatest(F.array_size(bound), F.lit(1)))).cast("int")
+        return F.aggregate(F.sequence(F.lit(0), levels), bound, reach_back)
+
+    return let(values, scan)

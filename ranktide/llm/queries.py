@@ -3,21 +3,68 @@
 Texts and lists are reduced to digests here, so that two runs over a corpus are cheap to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ranktide.llm import credentials, personal_data
+from ranktide.llm.curriculum import Mixture, diverging_tiers, plan_mixture
+from ranktide.llm.decontamination import find_contamination
 from ranktide.llm.language import identify_languages, learn_languages
+from ranktide.llm.licenses import FAMILIES, scan_licenses
 from ranktide.llm.near_duplicates import near_duplicate_classes
+from ranktide.llm.neighbours import nearest_neighbours
 from ranktide.llm.repeats import remove_repeats
+from ranktide.llm.spans import Detector, count_kind, describe
 from ranktide.llm.tables import read_corpus_table
+from ranktide.llm.url_filter import ALLOW, BLOCK, UrlRules, judge_urls
+from ranktide.llm.words import count_words
+from ranktide.sources.workspace import materialize
+
+# Verdict, host and path.
+URL_RULES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a curriculum as large as the corpus takes from each document, in order of first use."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    sizes = materialize(docs.select("doc_id", "source", count_words("text").alias("words")))
+    plan = plan_mixture(sizes, F.col("words"), Mixture(diverging_tiers))
+    taken = (F.col("size") * F.array_size("positions")).alias("taken")
+    plan = plan.select("doc_id", "size", "source_size", "target", taken, F.get("positions", 0).alias("first_position"))
+    return plan.orderBy(F.asc_nulls_last("first_position"), "doc_id")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document. A fifth of them is ``held_out`` from learning, to measure accuracy on."""
     docs = read_corpus_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    found = identify_languages(docs, learn_languages(docs.where(~held_out)))
-    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "bits_per_byte")
+    found = identify_languages(docs, learn_languages(docs.where(~held_out))).withColumnRenamed("lang", "lang_pred")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of each one whose id is a multiple of 100, with their distance as ``score``."""
+    found = nearest_neighbours(read_corpus_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+    return found.withColumnRenamed("distance", "score")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is benchmark text, and from which items."""
+    found = find_contamination(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.array_size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
 
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +73,55 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.withColumn("keep", F.col("doc_id").eqNullSafe(F.col("class_id")))
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names a family of licenses, its *base* labels, and which notices it carries besides."""
+
+    def labels(matches: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(F.col(matches)["label"])), ",")
+
+    families = [family.label for family in FAMILIES]
+    scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+    return scanned.withColumn("base", F.filter("matches", lambda match: match["label"].isin(families))).select(
+        "doc_id",
+        "n_words",
+        F.array_size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        labels("base").alias("base_labels"),
+        labels("matches").alias("labels"),
+        F.col("coverage").alias("score"),
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every later occurrence of twenty consecutive words is removed."""
     cut = remove_repeats(read_corpus_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's mail and network addresses, card and phone numbers, and identifiers found by their context."""
+    found = personal_data.find_personal_data(read_corpus_table(spark, data_dir, "documents"))
+    return _span_report(found.withColumn("spans", F.concat("known", "discovered")), personal_data.DETECTORS)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's assigned passwords, access keys, long hexadecimal numbers, and tokens that look random."""
+    found = credentials.find_secrets(read_corpus_table(spark, data_dir, "documents"))
+    return _span_report(found, credentials.DETECTORS)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether ``URL_RULES`` allow each page. A page that no rule fits is allowed."""
+    rules = UrlRules.publish(spark.createDataFrame(URL_RULES, "verdict string, host string, path string"))
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
+
+
+def _span_report(found: DataFrame, detectors: tuple[Detector, ...]) -> DataFrame:
+    """Counts and a digest of the spans that the fixed patterns found, and a list of all."""
+    return found.select(
+        "doc_id",
+        *(count_kind("known", detector.kind).alias(f"n_{detector.kind}") for detector in detectors),
+        F.sha2(describe("known"), 256).alias("base_sha256"),
+        describe("spans").alias("spans"),
+    )
