@@ -62,27 +62,21 @@ def _total(values: Column, term: Callable) -> Column:
     return F.aggregate(F.transform(values, term), F.lit(0.0), lambda so_far, next_: so_far + next_)
 
 
-def _log_normal_tail(z: Column) -> Column:
-    """Of the chance to exceed ``z``, to 0.3 percent (Börjesson and Sundberg, IEEE Trans. Commun. 1979)."""
-
-    def tail(bound: Column) -> Column:
-        beyond = -bound * bound / 2 - F.log(0.661 * F.abs(bound) + 0.339 * F.sqrt(bound * bound + 5.510))
-        beyond -= math.log(2 * math.pi) / 2
-        return F.when(bound >= 0, beyond).otherwise(F.log1p(-F.exp(beyond)))
-
-    return let(z, tail)
+def _log_two_sided(z: Column) -> Column:
+    """Of the chance that a normal variable lies further out, to 0.3 percent (Börjesson and Sundberg, 1979)."""
 
+    def tails(far: Column) -> Column:
+        return math.log(2 / math.pi) / 2 - far * far / 2 - F.log(0.661 * far + 0.339 * F.sqrt(far * far + 5.510))
 
-def _log_two_sided(z: Column) -> Column:
-    return F.least(math.log(2) + _log_normal_tail(F.abs(z)), F.lit(0.0))
+    return F.least(let(F.abs(z), tails), F.lit(0.0))
 
 
 def _uniformity(symbols: Column, size: Column) -> Column:
-    """Chi-squared over the symbols of the alphabet, with the cube-root approximation of Wilson and Hilferty."""
+    """Chi-squared over the symbols, by the cube root of Wilson and Hilferty. Counts that are too even fail as well."""
     n = F.array_size(symbols)
     squares = _total(F.array_distinct(symbols), lambda one: F.array_size(F.filter(symbols, lambda s: s == one)) ** 2)
     variance = 2 / (9 * (size - 1))
-    return _log_normal_tail((F.cbrt((size * squares / n - n) / (size - 1)) - 1 + variance) / F.sqrt(variance))
+    return _log_two_sided((F.cbrt((size * squares / n - n) / (size - 1)) - 1 + variance) / F.sqrt(variance))
 
 
 def _classes(token: Column, alphabet: Column) -> Column:
