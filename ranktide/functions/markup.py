@@ -1,16 +1,18 @@
 """Reading the texts of HTML elements by class, with regular expressions that run inside the JVM.
 
-Pages are rarely well-formed, so ``xpath`` cannot read them. Extraction takes two passes instead:
-:func:`outline` rewrites every tag into one plain form, and :func:`class_texts` finds elements in that form.
+Pages are rarely well-formed, so ``xpath`` cannot read them. Instead :func:`outline` rewrites every tag into one
+plain form, cuts the page there and pairs start tags with end tags, and :func:`class_texts` picks elements from that.
 All repetitions are possessive, which keeps matching off the call stack on large pages.
 """
 
 import json
-from html.entities import name2codepoint
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ranktide.functions.arrays import let
+
 # Two Unicode noncharacters delimit the tags of an outline, so that a stray "<" or ">" stays text.
 _OPEN = "\ufdd0"
 _CLOSE = "\ufdd1"
@@ -20,21 +22,21 @@ _CLASS_NAME = r"[\s/]*+class\s*+=\s*+"
 _CLASS_VALUE = r"""(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+))"""
 _COMMENT = r"!--(?:-?>|.*?(?:--!?>|\z))"
 _SCRIPT_OR_STYLE = r"(script|style)(?=[\s/>])(?:[^<]++|<(?!/\1[\s/>]))*+[^>]*+>?"
-_DECLARATION = r"[!?][^>]*+>"
+_DECLARATION = r"[!?][^>]*+>?"
 _TAG = (
     rf"(/?[a-z][^\s/>]*+)(?:(?!{_CLASS_NAME}){_ATTRIBUTE})*+"
     rf"(?:{_CLASS_NAME}{_CLASS_VALUE})?+(?:{_ATTRIBUTE})*+[\s/]*+>"
 )
-_MARKUP = rf"(?is)<(?:{_COMMENT}|{_SCRIPT_OR_STYLE}|{_DECLARATION}|{_TAG})"
+# A tag that is never finished takes the rest of the page with it, so that the search for its end is made only once.
+_UNFINISHED_TAG = "/?[a-z].*+"
+_MARKUP = rf"(?is)<(?:{_COMMENT}|{_SCRIPT_OR_STYLE}|{_DECLARATION}|{_TAG}|{_UNFINISHED_TAG})"
 _OUTLINE_TAG = f"{_OPEN}$2 $3$4$5 {_CLOSE}"
 
-# How deep an element may nest others of its own tag name and still be matched with its end tag.
-MAX_NESTING = 32
-
-_REFERENCE_OR_TEXT = r"&#[xX]\p{XDigit}+;?|&#\d+;?|&\w+;|&|[^&]+"
-_NAMED_REFERENCES = {"&apos;": "'"} | {
-    f"&{name};": chr(code) for name, code in sorted(name2codepoint.items(), key=lambda item: item[1])
-}
+# Spark searches a map from its start, so the commonest references, those of low code points, come first.
+_NAMED_REFERENCES = {f"&{name}": text for name, text in sorted(html5.items(), key=lambda item: item[1])}
+_BARE_REFERENCES = {name: text for name, text in _NAMED_REFERENCES.items() if not name.endswith(";")}
+_BARE_REFERENCE = "|".join(sorted(_BARE_REFERENCES, key=len, reverse=True))
+_REFERENCE_OR_TEXT = r"&#[xX]\p{XDigit}+;?|&#\d+;?|&\w*+;?|[^&]+"
 
 # Browsers read the numbers 128 to 159 as Windows-1252, so that "&#150;" is a dash and no control character.
 _WINDOWS_CHARACTERS = bytes(range(128, 160)).decode("cp1252", errors="ignore")
@@ -42,16 +44,31 @@ _WINDOWS_NUMBERS = _WINDOWS_CHARACTERS.encode("cp1252").decode("latin-1")
 
 
 def outline(html: Column) -> Column:
-    """The page without comments, scripts and styles, each tag reduced to its name and classes."""
-    return F.regexp_replace(html, _MARKUP, _OUTLINE_TAG)
+    """A page's ``tokens``, each a tag with the text after it, and the ``start`` and ``end`` token of its ``elements``.
+
+    Comments, scripts and styles are left out, and a tag is reduced to its name and classes.
+    """
+    tokens = F.split(F.regexp_replace(html, _MARKUP, _OUTLINE_TAG), _OPEN)
+    return let(tokens, lambda bound: F.struct(bound.alias("tokens"), _elements(bound).alias("elements")))
 
 
 def class_texts(page_outline: Column, class_name: str, first_only: bool = False) -> Column:
     """The texts of the elements that have ``class_name`` as a whole token, in document order."""
-    rest_of_page = "(?s:.*+)" if first_only else ""
-    contents = F.regexp_extract_all(page_outline, F.lit(_element_pattern(class_name) + rest_of_page), 2)
-    texts = F.transform(F.transform(contents, _drop_tags), lambda text: _collapse_space(decode_references(text)))
-    return F.coalesce(texts, F.array().cast("array<string>"))
+
+    def texts(page: Column) -> Column:
+        def has_class(element: Column) -> Column:
+            token = page["tokens"][element["start"]]
+            return token.contains(class_name) & _tag(token).rlike(rf"\s\Q{class_name}\E\s")
+
+        def content(element: Column) -> Column:
+            inside = F.slice(page["tokens"], element["start"] + 1, element["end"] - element["start"])
+            return F.array_join(F.transform(inside, lambda token: F.substring_index(token, _CLOSE, -1)), "")
+
+        elements = F.sort_array(F.filter(page["elements"], has_class))
+        contents = F.transform(F.slice(elements, 1, 1) if first_only else elements, content)
+        return F.transform(contents, lambda text: _collapse_space(decode_references(text)))
+
+    return F.coalesce(let(page_outline, texts), F.array().cast("array<string>"))
 
 
 def decode_references(text: Column) -> Column:
@@ -60,18 +77,45 @@ def decode_references(text: Column) -> Column:
     return F.when(text.contains("&"), F.array_join(F.transform(pieces, _decode_piece), "")).otherwise(text)
 
 
-def _element_pattern(class_name: str) -> str:
-    """Group 1 is the tag name; group 2 runs to the matching end tag or, failing that, to the next tag."""
-    other = rf"[^{_OPEN}]++|{_OPEN}(?!/?\1 )"
-    content = rf"(?:{other})*+"
-    for _ in range(MAX_NESTING):
-        content = rf"(?:{other}|{_OPEN}\1 {content}{_OPEN}/\1 )*+"
-    start_tag = rf"{_OPEN}(\w\S*+)(?=[^{_CLOSE}]*?\s\Q{class_name}\E\s)[^{_CLOSE}]*+{_CLOSE}"
-    return rf"{start_tag}(?i)(?=({content}(?={_OPEN}/\1 )|[^{_OPEN}]*+))"
+def _tag(token: Column) -> Column:
+    return F.substring_index(token, _CLOSE, 1)
+
+
+def _elements(tokens: Column) -> Column:
+    """Pair each start tag with its end tag, at any depth. An element that has none ends at the next tag.
 
+    Among the tags of one name, the depth at a tag is the number of start tags before it less that of end tags. An
+    end tag belongs to the last start tag at its depth, so sorting by name and depth puts the two side by side.
+    """
 
-def _drop_tags(content: Column) -> Column:
-    return F.when(content.contains(_OPEN), F.regexp_replace(content, f"{_OPEN}[^{_CLOSE}]*+.", "")).otherwise(content)
+    def named(token: Column, at: Column) -> Column:
+        name = F.lower(F.substring_index(F.substring_index(token, " ", 1), "/", -1))
+        return F.struct(name.alias("name"), at.alias("at"), token.startswith("/").alias("closes"))
+
+    def with_depths(numbered: Column) -> Column:
+        def placed(tag: Column, depth: Column) -> Column:
+            name, at, closes = (tag[field].alias(field) for field in ("name", "at", "closes"))
+            return F.struct(name, depth.alias("depth"), at, closes)
+
+        starts, ends = F.filter(numbered, lambda tag: ~tag["closes"]), F.filter(numbered, lambda tag: tag["closes"])
+        return F.concat(
+            F.transform(starts, lambda tag, starts_before: placed(tag, 2 * starts_before - tag["before"])),
+            F.transform(ends, lambda tag, ends_before: placed(tag, tag["before"] - 2 * ends_before - 1)),
+        )
+
+    def paired(tags: Column) -> Column:
+        def element(tag: Column, index: Column) -> Column:
+            following = F.get(tags, index + 1)
+            is_its_end = (following["name"] == tag["name"]) & (following["depth"] == tag["depth"])
+            end = F.when(is_its_end, following["at"]).otherwise(tag["at"] + 1)
+            return F.when(~tag["closes"], F.struct(tag["at"].alias("start"), end.alias("end")))
+
+        return F.array_compact(F.transform(tags, element))
+
+    # The first token is the text before any tag. One without a name stands for something that was left out.
+    by_name = F.sort_array(F.filter(F.transform(tokens, named), lambda tag: (tag["at"] > 0) & (tag["name"] != "")))
+    numbered = F.transform(by_name, lambda tag, before: tag.withField("before", before))
+    return let(F.sort_array(let(numbered, with_depths)), paired)
 
 
 def _collapse_space(text: Column) -> Column:
@@ -79,17 +123,25 @@ def _collapse_space(text: Column) -> Column:
 
 
 def _decode_piece(piece: Column) -> Column:
+    def with_rest(bare: Column) -> Column:
+        """The oldest names need no semicolon, and so may run on into other letters."""
+        return F.concat(_look_up(_BARE_REFERENCES, bare), F.substr(piece, F.length(bare) + 1))
+
     hexadecimal = F.conv(F.regexp_extract(piece, r"[xX]0*(\p{XDigit}{1,6});?\z", 1), 16, 10)
     decimal = F.regexp_extract(piece, r"\d+", 0)
     code_point = F.when(piece.rlike("[xX]"), hexadecimal).otherwise(decimal).try_cast("int")
-    named = F.from_json(F.lit(json.dumps(_NAMED_REFERENCES)), "map<string,string>")
+    named = F.coalesce(_look_up(_NAMED_REFERENCES, piece), let(F.regexp_extract(piece, _BARE_REFERENCE, 0), with_rest))
     return (
         F.when(~piece.startswith("&"), piece)
         .when(piece.startswith("&#"), _character(code_point))
-        .otherwise(F.coalesce(F.try_element_at(named, piece), piece))
+        .otherwise(F.coalesce(named, piece))
     )
 
 
+def _look_up(references: dict[str, str], name: Column) -> Column:
+    return F.try_element_at(F.from_json(F.lit(json.dumps(references)), "map<string,string>"), name)
+
+
 def _character(code_point: Column) -> Column:
     """The character with this number, or U+FFFD if there is none. Spark's ``chr`` stops at 255."""
     exists = code_point.between(1, 0x10FFFF) & ~code_point.between(0xD800, 0xDFFF)

@@ -3,13 +3,16 @@
 import csv
 import io
 import json
+import time
 from datetime import datetime
+from html.entities import html5
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ranktide.functions import captions, digests, envelopes, fields, markup, paths, scores, times
+from tests import brute_force
 from tests.support import frame
 
 few_examples = settings(max_examples=15, deadline=None, derandomize=True, database=None)
@@ -94,7 +97,6 @@ def test_caption_time(spark):
 
 
 def test_class_texts(spark):
-    deep = markup.MAX_NESTING
     cases = {
         None: [],
         "<P CLASS=x>a</p><b class = 'y\tx'>b</b><i class='x-y X'>c</i><i data-class='x'>d</i>": ["a", "b"],
@@ -103,7 +105,7 @@ def test_class_texts(spark):
         "<!-- <b class=x>no</b> --><script>'<b class=x>no</b>'</script><STYLE><b class=x>no</b></style >": [],
         "<script><!-- </script><b class=x>a<!-- <script> -->b</b><!-- <b class=x>cut off</b>": ["ab"],
         "<b class=x>a<b>b<i>c</i></b><br>d</b>e": ["abcd"],
-        "<b class=x>" + "<b>" * deep + "a" + "</b>" * deep + "b</b>c": ["ab"],
+        "</b></b> x <b class=x>a<b class=x>b</b>c<b class=x": ["a", "b"],
         "<b class=x>a<b class=x>b</b></b><b class=x></b>": ["ab", "b", ""],
         "<b class=x>\n a&nbsp;&#32;\tb\u3000</b>": ["a b\u3000"],
         "<b class=x>&amp;lt; &#x1F389;&#44032; &eacute;&apos; R&D &nope; &#0;&#99999999999;</b>": [
@@ -116,6 +118,24 @@ def test_class_texts(spark):
     check(spark, lambda html: markup.class_texts(markup.outline(html), "x"), cases)
 
 
+def titles_of(html):
+    return markup.class_texts(markup.outline(html), "rank-text")
+
+
+def test_any_depth_and_every_named_reference_equal_the_html_parser(spark):
+    contents = ["<span>" * depth + "deep" + "</SPAN>" * depth + " tail" for depth in (32, 33, 1_000, 5_000)]
+    contents += ["A&AMP;B &lpar;x&rpar; a&comma;b R&amp D &notit; &ampx &am; &;", *(f"a&{name}b" for name in html5)]
+    pages = [f"<span><span class=rank-text>{content}</span>out</span>" for content in contents]
+    assert apply(spark, titles_of, pages) == [brute_force.page_texts(page)[2] for page in pages]
+
+
+def test_unfinished_and_unclosed_tags_take_linear_time(spark):
+    pages = ["<b class=rank-text>a</b>" + filler * 50_000 for filler in ("x <a y ", "<!x ", "<a b='", "<b>")]
+    began = time.monotonic()
+    assert apply(spark, titles_of, pages) == [["a"]] * 4
+    assert time.monotonic() - began < 20
+
+
 def test_rounded_ratio_equals_half_up_rounding(spark):
     ratios = spark.range(-700, 700).select("id", F.explode(F.sequence(F.lit(1), F.lit(60))).alias("count"))
     rounded = scores.rounded_ratio(F.col("id"), F.col("count"))
