@@ -1,28 +1,34 @@
 """Which titles a feed is about to list, from what the feeds that it follows have just taken up.
 
-A title's *pioneers* are the first few feeds to list it. A feed *follows* another as far as it tends to take up,
-soon after, the titles which that one pioneers. Each debut is thus compared with a few others, and a title on
-every list costs no more per feed than any other.
+When a feed takes up a title, all feeds that did so shortly before share one unit of credit for it (Goyal, Bonchi and
+Lakshmanan, "Learning influence probabilities in social networks", WSDM 2010). A feed *follows* another as far as that
+one's debuts earn credit from it.
+
+Credit is not kept per pair of feeds, which a title on every list would make quadratic. Leaders are hashed into a
+fixed number of buckets, as in a count-min sketch, and a bucket that stands out is named after the leader who was in it
+most often. So every debut counts, as a leader and as a follower, and costs a bounded number of rows.
 """
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranktide.analytics.feeds import debuts
-from ranktide.functions.times import HOUR, wall_time
-from ranktide.operators.skew import join_summary, top_k
-from ranktide.sources.workspace import materialize
+from ranktide.functions.times import HOUR, RUN_INTERVAL, floor_time, wall_time
+from ranktide.operators.skew import before_fan_out, join_summary, number_large_groups, top_k
+from ranktide.sources.workspace import materialize, scratch_folder
 
-PIONEERS = 4
+# Leaders are hashed in this many ways, so that one whom a stronger leader hides in one way shows in another.
+_HASHINGS = 2
+_BUCKETS = 128
 
-# Titles that a leader is assumed to have pioneered without being followed, so one lucky hit counts for little.
+# Debuts that a leader is assumed to have had without being followed, so one lucky hit counts for little.
 _PRIOR_MISSES = 5
-# Taking up fewer of a leader's titles than this, in number or as a share, is chance and not following.
+# Taking up fewer of a leader's titles than this, or earning less credit per debut, is chance and not following.
 _MIN_FOLLOWED = 2
-_MIN_RATE = 0.02
-# How much of its weight a pioneer's debut keeps after each hour, and how much a category's trend weighs at most.
+_MIN_RATE = 0.005
+# How much of its weight a leader's debut keeps after each hour, and how much a category's trend weighs at most.
 _HOURLY_FADE = 0.3
 _CATEGORY_WEIGHT = 0.01
 
@@ -36,56 +42,87 @@ def suggest_incoming_titles(
 ) -> DataFrame:
     """Up to ``size`` titles for each active feed that it has never listed, the likeliest first.
 
-    Only runs up to ``as_of`` are used, by default all. ``score`` combines the chances from all leaders that
-    pioneered the title within ``horizon``, and ``leader_id`` is the strongest of them. The newest trends of the
-    feed's category count a little too, which gives suggestions to a feed that follows nobody yet.
+    Only runs up to ``as_of`` are used, by default all. ``score`` combines the chances from all leaders that took
+    up the title within ``horizon``, and ``leader_id`` is the strongest of them. The newest trends of the feed's
+    category count a little too, which gives suggestions to a feed that follows nobody yet.
     """
     now = wall_time(as_of or history.agg(F.max("run_ts")).first()[0] or datetime.max)
     known = history.where(F.col("run_ts") <= now)
-    firsts = materialize(debuts(known))
-    pioneers = top_k(firsts, ["title"], ["debut", F.xxhash64("title", "feed_id")], PIONEERS)
-    pioneers = materialize(pioneers.withColumnsRenamed({"feed_id": "leader_id", "debut": "led_at"}))
-
-    fade = F.pow(_HOURLY_FADE, (now - F.col("led_at")).cast("bigint") / HOUR.total_seconds())
-    from_leaders = (
-        pioneers.where(F.col("led_at") > now - horizon)
-        .join(follow_rates(firsts, pioneers, horizon), "leader_id")
-        .select("feed_id", "title", "leader_id", (F.col("rate") * fade).alias("chance"))
-    )
-    from_category = _category_trends(firsts.where(F.col("debut") > now - horizon), feeds, 2 * size)
-    active = known.where(F.col("run_ts") > now - horizon).select("feed_id").distinct()
-    candidates = (
-        from_leaders.unionByName(from_category, allowMissingColumns=True)
-        .groupBy("feed_id", "title")
-        .agg(
-            (1 - F.product(1 - F.col("chance"))).alias("score"),
-            F.max_by("leader_id", F.struct("chance", "leader_id")).alias("leader_id"),
+    with scratch_folder(history.sparkSession, "suggestions") as scratch:
+        firsts = materialize(debuts(known), scratch)
+        recent = firsts.where(F.col("debut") > now - horizon)
+
+        fade = F.pow(_HOURLY_FADE, (now - F.col("debut")).cast("bigint") / HOUR.total_seconds())
+        from_leaders = (
+            recent.withColumnRenamed("feed_id", "leader_id")
+            .join(follow_rates(firsts, horizon), "leader_id")
+            .select("feed_id", "title", "leader_id", (F.col("rate") * fade).alias("chance"))
         )
-        .join(firsts, ["feed_id", "title"], "left_anti")
-    )
-    best = top_k(candidates, ["feed_id"], [F.round("score", 9).desc(), "title"], size).join(active, "feed_id")
-    return best.select("feed_id", now.alias("as_of"), "position", "title", "score", "leader_id")
+        members = feeds.select("feed_id", "category").where(F.col("category").isNotNull())
+        from_category = _unlisted_trends(materialize(_category_trends(recent, members), scratch), firsts, members, size)
+        candidates = (
+            from_leaders.unionByName(from_category, allowMissingColumns=True)
+            .groupBy("feed_id", "title")
+            .agg(
+                (1 - F.product(1 - F.col("chance"))).alias("score"),
+                F.max_by("leader_id", F.struct("chance", "leader_id")).alias("leader_id"),
+            )
+            .join(firsts, ["feed_id", "title"], "left_anti")
+        )
+        active = known.where(F.col("run_ts") > now - horizon).select("feed_id").distinct()
+        best = top_k(candidates, ["feed_id"], [F.round("score", 9).desc(), "title"], size).join(active, "feed_id")
+        return materialize(best.select("feed_id", now.alias("as_of"), "position", "title", "score", "leader_id"))
 
 
-def follow_rates(firsts: DataFrame, pioneers: DataFrame, horizon: timedelta) -> DataFrame:
-    """Per ``leader_id`` and ``feed_id``, the share of the leader's titles that the feed took up within ``horizon``."""
-    followed = (
-        join_summary(firsts, pioneers, ["title"])
-        .where((F.col("debut") > F.col("led_at")) & (F.col("debut") <= F.col("led_at") + horizon))
+def follow_rates(firsts: DataFrame, horizon: timedelta) -> DataFrame:
+    """Per ``leader_id`` and ``feed_id``, the credit that a debut of the leader earns from the feed on average."""
+    turns = firsts.withColumn("turn", floor_time(F.col("debut"), RUN_INTERVAL))
+    buckets = [F.pmod(F.xxhash64(F.lit(way), "feed_id"), _BUCKETS) + way * _BUCKETS for way in range(_HASHINGS)]
+    shortly_before = (
+        turns.withColumn("later", F.explode(F.sequence(F.lit(1), F.lit(max(horizon // RUN_INTERVAL, 1)))))
+        .withColumn("turn", F.col("turn") + F.col("later") * RUN_INTERVAL)
+        .join(turns.select("title", "turn").distinct(), ["title", "turn"])
+        .withColumn("bucket", F.explode(F.array(*buckets)))
+        .groupBy("title", "turn", "bucket")
+        .agg(F.count("*").alias("leaders"), F.min_by("feed_id", F.xxhash64("title", "feed_id")).alias("leader_id"))
+        .groupBy("title", "turn")
+        .agg(
+            (F.sum("leaders") / _HASHINGS).alias("all_leaders"),
+            F.collect_list(F.struct("bucket", "leaders", "leader_id")).alias("buckets"),
+        )
+    )
+    # What an average bucket of the feed gets is chance.
+    chance = F.sum("credit").over(Window.partitionBy("feed_id")) / (_HASHINGS * _BUCKETS)
+    credited = (
+        before_fan_out(join_summary(turns, shortly_before, ["title", "turn"]))
+        .select("feed_id", "all_leaders", F.inline("buckets"))
+        .groupBy("feed_id", "bucket")
+        .agg(
+            F.sum(F.col("leaders") / F.col("all_leaders")).alias("credit"),
+            F.count("*").alias("followed"),
+            F.mode("leader_id", deterministic=True).alias("leader_id"),
+        )
+        .withColumn("credit", F.col("credit") - chance)
+        .where((F.col("followed") >= _MIN_FOLLOWED) & (F.col("credit") > 0))
         .groupBy("leader_id", "feed_id")
-        .agg(F.count("*").alias("followed"))
-        .where(F.col("followed") >= _MIN_FOLLOWED)
+        .agg(F.min("credit").alias("credit"))
     )
-    pioneered = pioneers.groupBy("leader_id").agg(F.count("*").alias("pioneered"))
-    rate = F.col("followed") / (F.col("pioneered") + _PRIOR_MISSES)
-    links = join_summary(followed, pioneered, ["leader_id"]).where(rate >= _MIN_RATE)
+    led = firsts.groupBy(F.col("feed_id").alias("leader_id")).agg(F.count("*").alias("debuts"))
+    rate = F.col("credit") / (F.col("debuts") + _PRIOR_MISSES)
+    links = join_summary(credited, led, ["leader_id"]).where(rate >= _MIN_RATE)
     return links.select("leader_id", "feed_id", rate.alias("rate"))
 
 
-def _category_trends(recent_debuts: DataFrame, feeds: DataFrame, size: int) -> DataFrame:
-    """For every feed, the titles that the most feeds of its category have recently taken up."""
-    members = feeds.select("feed_id", "category").where(F.col("category").isNotNull())
+def _category_trends(recent_debuts: DataFrame, members: DataFrame) -> DataFrame:
+    """Per category, every recently adopted title with its ``position`` by the number of ``adopters``."""
     adopted = recent_debuts.join(members, "feed_id").groupBy("category", "title").agg(F.count("*").alias("adopters"))
-    trends = top_k(adopted, ["category"], [F.desc("adopters"), "title"], size)
+    return number_large_groups(adopted, ["category"], F.struct((-F.col("adopters")).alias("fewer"), "title"))
+
+
+def _unlisted_trends(trends: DataFrame, firsts: DataFrame, members: DataFrame, size: int) -> DataFrame:
+    """For every feed, its category's leading trends: as many as it takes to include ``size`` that are new to it."""
+    listed = join_summary(firsts.join(members, "feed_id"), trends, ["category", "title"]).groupBy("feed_id").count()
+    depth = F.coalesce(F.col("count").cast("int"), F.lit(0)) + size
+    wanted = members.join(listed, "feed_id", "left").withColumn("position", F.explode(F.sequence(F.lit(1), depth)))
     chance = _CATEGORY_WEIGHT * F.col("adopters") / (F.col("adopters") + _PRIOR_MISSES)
-    return join_summary(members, trends, ["category"]).select("feed_id", "title", chance.alias("chance"))
+    return join_summary(wanted, trends, ["category", "position"]).select("feed_id", "title", chance.alias("chance"))

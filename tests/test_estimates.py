@@ -7,13 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ranktide import schemas
 from ranktide.analytics import sketches
 from ranktide.functions.times import wall_time
 from ranktide.learning import anomalies, forecasts, shapes, suggestions
 from ranktide.queries import estimates
 from ranktide.queries.estimates import DEFAULT_CUTOFF
 from ranktide.sources.inputs import read_table
-from tests.support import assert_same_rows, at, history_of, minutes, rows_of, run_rows, table_rows
+from tests.support import assert_same_rows, at, frame, history_of, minutes, rows_of, run_rows, table_rows
 
 
 @pytest.fixture(scope="module")
@@ -182,3 +183,23 @@ def test_suggestions_beat_the_most_adopted_titles_on_held_out_hours(spark, sampl
             popular = [(feed, title) for title, _ in recent.most_common() if (feed, title) not in known]
             popular_hits += len(coming.intersection(popular[:2]))
     assert hits >= max(10, 1.5 * popular_hits)
+
+
+def test_a_leader_is_found_although_many_feeds_always_come_before_it(spark):
+    runs = []
+    for number in range(12):
+        start, title = at("00:00") + timedelta(hours=3 * number), [f"title {number}"]
+        runs += [run_rows(start, title, feed=100 + 9 * number + other) for other in range(9)]
+        runs += [run_rows(start + minutes(10), title, feed=1), run_rows(start + minutes(20), title, feed=2)]
+        runs += [run_rows(start + minutes(10), ["its own"], feed=2)]
+    feeds = frame(spark, schemas.FEEDS, [])
+    suggested = suggestions.suggest_incoming_titles(history_of(spark, *runs), feeds, start + minutes(10))
+    assert rows_of(suggested.where("feed_id = 2"), "title", "leader_id") == [("title 11", 1)]
+
+
+def test_a_feed_that_has_its_categorys_leading_trends_is_offered_the_next_ones(spark):
+    leading = [f"leading {number}" for number in range(30)]
+    runs = [run_rows(at("05:00"), leading, feed=1), run_rows(at("05:00"), [*leading, "x", "y", "z"], feed=2)]
+    feeds = frame(spark, schemas.FEEDS, [(feed, "https://example.com", None, "news") for feed in (1, 2)])
+    suggested = suggestions.suggest_incoming_titles(history_of(spark, *runs), feeds, size=2)
+    assert sorted(rows_of(suggested, "feed_id", "title")) == [(1, "x"), (1, "y")]
