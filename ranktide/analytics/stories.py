@@ -9,7 +9,7 @@ from ranktide.operators.pairs import MAX_SHORT_LIST, NumberedListings, long_list
 from ranktide.operators.sets import equal_sets, similarity_edges
 from ranktide.operators.skew import join_summary, top_k
 from ranktide.schemas import RUN
-from ranktide.sources.workspace import materialize
+from ranktide.sources.workspace import materialize, scratch_folder
 
 # One hour's worth of runs: fewer shared runs than this are chance.
 MIN_TOGETHER = 6
@@ -22,7 +22,7 @@ def related_titles(
 ) -> DataFrame:
     """For each title, the most similar of the titles that share at least ``min_together`` runs with it.
 
-    Three exact cuts thin out long lists before they are paired:
+    Long lists are paired only where a title enters them. Three exact cuts thin them out before:
 
     - A title with fewer than ``min_together`` runs has no partner.
     - Titles with the very same runs are paired as one, through their ``representative``. As ties go by title,
@@ -30,26 +30,28 @@ def related_titles(
     - A pair that qualifies also meets outside the ``min_together - 1`` longest lists. Each title carries one bit
       per such list, and a pair's common ``bits`` are added to its count.
     """
-    lists = NumberedListings(history, max_short_list)
-    bit = _bit_of_longest(lists.long_lists, min(min_together - 1, _MASK_BITS))
-    titles = _frequent_titles(lists, min_together, bit)
-    if lists.has_long_lists:
-        equal = equal_sets(_runs_of_long_listed(lists)).select(F.col("set_id").alias("id"), "representative")
-        titles = titles.join(equal, "id", "left").withColumn("representative", F.coalesce("representative", "id"))
-    else:
-        titles = titles.withColumn("representative", F.col("id"))
-    titles = materialize(titles.join(lists.titles, "id"))
-    representatives = titles.where("id = representative")
-
-    met = short_list_pairs(lists.in_short_lists().join(representatives, "id", "left_semi"))
-    if lists.has_long_lists:
-        met = met.union(long_list_pairs(lists.in_long_lists().where(bit == 0).join(representatives, "id", "left_semi")))
-    partners = (
-        _similarities(met, representatives, min_together)
-        .selectExpr("stack(2, a, b, b, a) AS (representative, other)", "together", "similarity")
-        .union(representatives.select("id", "id", "runs", F.lit(1.0)))
-    )
-    return _closest(partners, titles.select("representative", "title"), size)
+    with scratch_folder(history.sparkSession, "related-titles") as scratch:
+        lists = NumberedListings(history, max_short_list, scratch)
+        bit = _bit_of_longest(lists.long_lists, min(min_together - 1, _MASK_BITS))
+        titles = _frequent_titles(lists, min_together, bit)
+        if lists.has_long_lists:
+            equal = equal_sets(_runs_of_long_listed(lists), scratch).selectExpr("set_id AS id", "representative")
+            titles = titles.join(equal, "id", "left").withColumn("representative", F.coalesce("representative", "id"))
+        else:
+            titles = titles.withColumn("representative", F.col("id"))
+        titles = materialize(titles.join(lists.titles, "id"), scratch)
+        representatives = titles.where("id = representative")
+
+        met = short_list_pairs(lists.in_short_lists().join(representatives, "id", "left_semi"))
+        if lists.has_long_lists:
+            long_listed = lists.in_long_lists().where(bit == 0).join(representatives, "id", "left_semi")
+            met = met.union(long_list_pairs(long_listed, folder=scratch))
+        partners = (
+            _similarities(met, representatives, min_together)
+            .selectExpr("stack(2, a, b, b, a) AS (representative, other)", "together", "similarity")
+            .union(representatives.select("id", "id", "runs", F.lit(1.0)))
+        )
+        return materialize(_closest(partners, titles.select("representative", "title"), size))
 
 
 def story_groups(
@@ -63,18 +65,19 @@ def story_groups(
     Counting the short lists finds every link but those between two titles that are both on long lists. A
     similarity join among just those titles finds the rest.
     """
-    lists = NumberedListings(history, max_short_list)
-    frequent = materialize(_frequent_titles(lists, min_together, F.lit(0)))
-    met = short_list_pairs(lists.in_short_lists().join(frequent, "id", "left_semi"))
-    links = _similarities(met, frequent, min_together).where(F.col("similarity") >= min_similarity).select("a", "b")
-    if lists.has_long_lists:
-        links = links.union(similarity_edges(_runs_of_long_listed(lists), min_similarity, min_together))
-
-    members = lists.titles.join(connected_components(links), F.col("id") == F.col("node"), "left").select(
-        "title", F.coalesce("component", "id").alias("component")
-    )
-    stories = members.groupBy("component").agg(F.min("title").alias("story"), F.count("*").alias("story_size"))
-    return join_summary(members, stories, ["component"]).drop("component")
+    with scratch_folder(history.sparkSession, "stories") as scratch:
+        lists = NumberedListings(history, max_short_list, scratch)
+        frequent = materialize(_frequent_titles(lists, min_together, F.lit(0)), scratch)
+        met = short_list_pairs(lists.in_short_lists().join(frequent, "id", "left_semi"))
+        links = _similarities(met, frequent, min_together).where(F.col("similarity") >= min_similarity).select("a", "b")
+        if lists.has_long_lists:
+            links = links.union(similarity_edges(_runs_of_long_listed(lists), min_similarity, min_together, scratch))
+
+        members = lists.titles.join(connected_components(links, scratch), F.col("id") == F.col("node"), "left").select(
+            "title", F.coalesce("component", "id").alias("component")
+        )
+        stories = members.groupBy("component").agg(F.min("title").alias("story"), F.count("*").alias("story_size"))
+        return materialize(join_summary(members, stories, ["component"]).drop("component"))
 
 
 def _frequent_titles(lists: NumberedListings, min_runs: int, bit: Column) -> DataFrame:

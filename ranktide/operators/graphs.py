@@ -9,16 +9,17 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ranktide.sources.folders import SharedPath
 from ranktide.sources.workspace import materialize, scratch_folder
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, folder: SharedPath | None = None) -> DataFrame:
     """``node`` and ``component`` for every node of the undirected edges ``a``, ``b`` with integer ids.
 
     Every node is contracted into the neighbour, or itself, that a fresh hash puts first, until no edge is
     left. That takes a logarithmic number of steps even on a long chain (Bögeholz, Brand and Todor,
     "In-database connected component analysis", ICDE 2020). Every other step goes by the ids themselves, which
-    finishes a star around its smallest id at once.
+    finishes a star around its smallest id at once. The result is a table, below ``folder`` if one is given.
     """
     with scratch_folder(edges.sparkSession, "components") as scratch:
         edges = materialize(edges.select("a", "b"), scratch)
@@ -34,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             components = earlier.join(onward, "component", "left").select(
                 "node", F.coalesce("merged_into", "component").alias("component")
             )
-        return materialize(components)
+        return materialize(components, folder)
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:

@@ -4,11 +4,11 @@ Pairing the titles of a list takes work in the square of its length. That is a s
 list of ordinary length. Longer lists are kept apart, so that each analysis can treat them in its own way.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranktide.operators.listings import listings, titled_rows
-from ranktide.operators.skew import before_fan_out, join_summary
+from ranktide.operators.skew import before_fan_out, join_summary, with_running
 from ranktide.schemas import RUN
 from ranktide.sources.folders import SharedPath
 from ranktide.sources.workspace import materialize
@@ -40,43 +40,66 @@ class NumberedListings:
 
 
 def short_list_pairs(listed: DataFrame) -> DataFrame:
-    """Ids ``a`` < ``b`` that are on one of the short lists, with a number of ``runs`` that is to be summed."""
-    lists = listed.groupBy(*RUN).agg(F.sort_array(F.collect_list("id")).alias("lows"))
-    return _open(lists.withColumn("highs", F.lit(None).cast("array<bigint>")))
+    """Ids ``a`` < ``b`` that are on one of the short lists, with a number of ``runs`` that is to be summed.
 
+    Equal lists, as a feed that does not change keeps producing, are counted first and opened once.
+    """
+    lists = listed.groupBy(*RUN).agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    return (
+        before_fan_out(lists.groupBy("ids").agg(F.count("*").alias("runs")))
+        .withColumn("a", F.explode("ids"))
+        .withColumn("b", F.explode("ids"))
+        .where("a < b")
+        .select("a", "b", "runs")
+    )
 
-def long_list_pairs(listed: DataFrame, tile_size: int = MAX_SHORT_LIST) -> DataFrame:
+
+def long_list_pairs(listed: DataFrame, tile_size: int = MAX_SHORT_LIST, folder: SharedPath | None = None) -> DataFrame:
     """Like :func:`short_list_pairs`, for lists of any length.
 
-    A list is hashed into tiles of about ``tile_size``, and its pairs of tiles are spread over the cluster, so
-    no row and no task holds a whole list.
+    Two titles are paired only in a list that one of them enters, and there for all the lists that they go on to
+    share. A list's entrants and its other titles are hashed into tiles of about ``tile_size``, and the pairs of tiles
+    are spread over the cluster, so no row and no task holds a whole list.
     """
 
-    def ids_of(condition: Column) -> Column:
-        return F.first(F.when(condition, F.col("ids")), ignorenulls=True)
+    def titles_of(condition: Column) -> Column:
+        return F.first(F.when(condition, F.col("titles")), ignorenulls=True)
 
+    stays = materialize(_with_stays(listed), folder)
+    enters, lot, new, old = F.col("enters"), F.xxhash64("id"), F.col("new_tiles"), F.col("old_tiles")
+    sizes = stays.groupBy(*RUN).agg(
+        F.ceil(F.count_if(enters) / tile_size).alias("new_tiles"),
+        F.ceil(F.count_if(~enters) / tile_size).alias("old_tiles"),
+    )
     tile, other = F.col("tile"), F.col("other")
-    sizes = listed.groupBy(*RUN).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     tile_pairs = (
-        join_summary(listed, sizes, RUN)
-        .groupBy(*RUN, "tiles", F.pmod(F.xxhash64("id"), "tiles").alias("tile"))
-        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        join_summary(stays, sizes.where(new > 0), RUN)
+        .withColumn("tile", F.when(enters, F.pmod(lot, new)).otherwise(new + F.pmod(lot, old)))
+        .groupBy(*RUN, "tile", F.when(enters, new + old).otherwise(new).alias("partners"))
+        .agg(F.collect_list(F.struct("id", "runs")).alias("titles"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .groupBy(*RUN, F.least(tile, other).alias("low"), F.greatest(tile, other).alias("high"))
-        .agg(ids_of(tile <= other).alias("lows"), ids_of(tile > other).alias("highs"))
+        .agg(titles_of(tile <= other).alias("lows"), titles_of(tile >= other).alias("highs"))
+    )
+    return (
+        before_fan_out(tile_pairs)
+        .withColumn("x", F.explode("lows"))
+        .withColumn("y", F.explode("highs"))
+        .where("low < high OR x.id < y.id")
+        .selectExpr("least(x.id, y.id) AS a", "greatest(x.id, y.id) AS b", "least(x.runs, y.runs) AS runs")
     )
-    return _open(tile_pairs.where("low = high OR highs IS NOT NULL"))
-
 
-def _open(tile_pairs: DataFrame) -> DataFrame:
-    """Pair ``lows`` with ``highs``, or with itself where that is null.
 
-    Equal rows, as a list that does not change keeps producing, are counted first and opened once.
-    """
+def _with_stays(listed: DataFrame) -> DataFrame:
+    """Whether each id ``enters``, as it was not on its feed's list before, and for how many ``runs`` it now stays."""
+    lists = with_running(listed.select(*RUN).distinct(), "number", F.sum, F.lit(1), keys=["feed_id"], order=["run_ts"])
+    # A stay is cut at midnight, so that no window holds more than a day of one title.
+    one_day = ["feed_id", "id", "day"]
+    stay = Window.partitionBy(*one_day, "stay").orderBy(F.desc("run_ts"))
     return (
-        before_fan_out(tile_pairs.groupBy("lows", "highs").agg(F.count("*").alias("runs")))
-        .withColumn("x", F.explode("lows"))
-        .withColumn("y", F.explode(F.coalesce("highs", "lows")))
-        .where("highs IS NOT NULL OR x < y")
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "runs")
+        join_summary(listed.select(*RUN, "id"), lists.fillna(0, "number"), RUN)
+        .withColumn("day", F.col("run_ts").cast("date"))
+        .withColumn("stay", F.col("number") - F.row_number().over(Window.partitionBy(*one_day).orderBy("run_ts")))
+        .withColumns({"enters": F.lead("run_ts").over(stay).isNull(), "runs": F.row_number().over(stay).cast("long")})
+        .select(*RUN, "id", "enters", "runs")
     )

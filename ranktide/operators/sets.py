@@ -1,13 +1,15 @@
 """Equal and similar sets, found exactly and without comparing all pairs.
 
-Sets are given as ``members``: one row per ``set_id`` and ``item``. No set is ever held in one piece.
+Sets are given as ``members``: one row per ``set_id`` and ``item``. No set is ever held in one piece. A function
+that takes a ``folder`` returns a result that reads intermediate tables there.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranktide.operators.skew import join_summary
-from ranktide.sources.workspace import materialize
+from ranktide.sources.folders import SharedPath
+from ranktide.sources.workspace import materialize, scratch_folder
 
 _TIE_BREAKS = 16
 _ROUNDING_SLACK = 1e-9
@@ -18,11 +20,12 @@ def fingerprint(*item: Column | str) -> Column:
     return F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), *item)) for seed in (1, 2)))
 
 
-def equal_sets(members: DataFrame) -> DataFrame:
+def equal_sets(members: DataFrame, folder: SharedPath) -> DataFrame:
     """Each ``set_id`` with its ``size`` and its ``representative``: the least id among the sets equal to it."""
-    sets = materialize(members.groupBy("set_id").agg(F.count("*").alias("size"), fingerprint("item").alias("content")))
+    sets = members.groupBy("set_id").agg(F.count("*").alias("size"), fingerprint("item").alias("content"))
+    sets = materialize(sets, folder)
     representatives = sets.groupBy("size", "content").agg(F.min("set_id").alias("representative"))
-    return materialize(join_summary(sets, representatives, ["size", "content"]).drop("content"))
+    return materialize(join_summary(sets, representatives, ["size", "content"]).drop("content"), folder)
 
 
 def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
@@ -30,28 +33,32 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
 
     Equal sets are compared once, through their representative, and take on its pairs at the very end.
     """
-    sets = equal_sets(members)
-    copied = sets.where("set_id <> representative").select("representative", "size").distinct()
-    with_itself = copied.selectExpr("representative AS a", "representative AS b", "size AS shared", "size AS either")
-    pairs = _similar_representatives(members, sets, threshold, 1).unionByName(with_itself)
-    for end in "ab":
-        pairs = pairs.join(sets.select("representative", "set_id").toDF(end, f"set_{end}"), end)
-    return pairs.where("a <> b OR set_a < set_b").selectExpr(
-        "least(set_a, set_b) AS a", "greatest(set_a, set_b) AS b", "shared", "either", "shared / either AS similarity"
-    )
-
-
-def similarity_edges(members: DataFrame, threshold: float, min_shared: int) -> DataFrame:
+    with scratch_folder(members.sparkSession, "similar-sets") as scratch:
+        sets = equal_sets(members, scratch)
+        copied = sets.where("set_id <> representative").select("representative", "size").distinct()
+        selves = copied.selectExpr("representative AS a", "representative AS b", "size AS shared", "size AS either")
+        pairs = _similar_representatives(members, sets, threshold, 1, scratch).unionByName(selves)
+        for end in "ab":
+            pairs = pairs.join(sets.select("representative", "set_id").toDF(end, f"set_{end}"), end)
+        pairs = pairs.where("a <> b OR set_a < set_b").selectExpr(
+            "least(set_a, set_b) AS a", "greatest(set_a, set_b) AS b", "shared", "either"
+        )
+        return materialize(pairs.withColumn("similarity", F.col("shared") / F.col("either")))
+
+
+def similarity_edges(members: DataFrame, threshold: float, min_shared: int, folder: SharedPath) -> DataFrame:
     """Edges ``a``, ``b`` that connect the same sets as all similar pairs with ``min_shared`` items would.
 
     A set is only tied to its representative, so a large group of equal sets gives one edge each.
     """
-    sets = equal_sets(members).where(F.col("size") >= min_shared)
+    sets = equal_sets(members, folder).where(F.col("size") >= min_shared)
     ties = sets.where("set_id <> representative").select("representative", "set_id").toDF("a", "b")
-    return _similar_representatives(members, sets, threshold, min_shared).select("a", "b").unionByName(ties)
+    return _similar_representatives(members, sets, threshold, min_shared, folder).select("a", "b").unionByName(ties)
 
 
-def _similar_representatives(members: DataFrame, sets: DataFrame, threshold: float, min_shared: int) -> DataFrame:
+def _similar_representatives(
+    members: DataFrame, sets: DataFrame, threshold: float, min_shared: int, folder: SharedPath
+) -> DataFrame:
     """A prefix-filter join (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008).
 
     With items ordered from rare to common, two similar sets must share an item near the front of both. So items
@@ -60,11 +67,11 @@ def _similar_representatives(members: DataFrame, sets: DataFrame, threshold: flo
     members = members.join(sets.where("set_id = representative"), "set_id", "left_semi")
     frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
     rarity = F.col("frequency") * _TIE_BREAKS + F.pmod(F.xxhash64("item"), F.lit(_TIE_BREAKS))
-    members = materialize(join_summary(_large(members), frequencies, ["item"]).withColumn("rarity", rarity))
+    members = materialize(join_summary(_large(members), frequencies, ["item"]).withColumn("rarity", rarity), folder)
 
     shareable = _large(members.where("frequency > 1").select("set_id", "item"))
     return (
-        _candidates(members, threshold, min_shared)
+        _candidates(members, threshold, min_shared, folder)
         .join(shareable.toDF("a", "item"), "a")
         .join(shareable.toDF("b", "item"), ["b", "item"])
         .groupBy("a", "b", "size_a", "size_b")
@@ -74,7 +81,7 @@ def _similar_representatives(members: DataFrame, sets: DataFrame, threshold: flo
     )
 
 
-def _candidates(members: DataFrame, threshold: float, min_shared: int) -> DataFrame:
+def _candidates(members: DataFrame, threshold: float, min_shared: int, folder: SharedPath) -> DataFrame:
     """Pairs of a smaller set ``a`` and a larger set ``b`` that meet while both have enough items ``left``.
 
     Items of equal rarity count as left together. That needs only a count per set and rarity, and no sort of a
@@ -92,7 +99,7 @@ def _candidates(members: DataFrame, threshold: float, min_shared: int) -> DataFr
     part_of_both = threshold / (1 + threshold) - _ROUNDING_SLACK
     early = classes.where(F.col("left") >= F.greatest(F.col("size") * (threshold - _ROUNDING_SLACK), F.lit(min_shared)))
     prefixes = join_summary(_large(members.where("frequency > 1")), early, ["set_id", "rarity"])
-    prefixes = _large(materialize(prefixes.select("item", "set_id", "size", "left")))
+    prefixes = _large(materialize(prefixes.select("item", "set_id", "size", "left"), folder))
 
     smaller, larger = (prefixes.toDF("item", side, f"size_{side}", f"left_{side}") for side in "ab")
     return (
