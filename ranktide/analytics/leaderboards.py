@@ -85,14 +85,20 @@ def rising_titles(history: DataFrame, size: int = 10) -> DataFrame:
 
 def keyword_trends(history: DataFrame, size: int = 10) -> DataFrame:
     """Per hour, the words that the most runs held, so that differently worded titles about one name add up."""
-    rows = titled_rows(history)
+    # A title's runs of an hour travel as one row, with a bit for each turn in which it was listed.
+    turn = F.floor(F.minute("run_ts") / (times.RUN_INTERVAL / times.MINUTE)).cast("int")
+    hourly = titled_rows(history).groupBy(
+        "feed_id", (F.col("run_ts") - turn * times.RUN_INTERVAL).alias("run_ts"), "title"
+    )
+    rows = materialize(hourly.agg(F.bit_or(F.call_function("shiftleft", F.lit(1), turn)).alias("turns")))
     vocabulary = materialize(rows.select("title").distinct().withColumn("words", words(F.col("title"))))
 
     def as_words(titles: DataFrame) -> DataFrame:
         return titles.join(vocabulary, "title").withColumn("title", F.explode("words"))
 
     keys = ["hour_start", "title"]
-    runs = listings(as_words(rows)).groupBy(_hour_start(), "title").agg(F.count("*").alias("runs"))
+    held = as_words(rows).groupBy("feed_id", "run_ts", "title").agg(F.bit_or("turns").alias("turns"))
+    runs = held.groupBy(_hour_start(), "title").agg(F.sum(F.bit_count("turns")).alias("runs"))
     hourly_titles = rows.select(_hour_start(), "title").distinct()
     titles = as_words(hourly_titles).groupBy(*keys).agg(F.count("*").alias("title_count"))
     leaders = top_k(runs.join(titles, keys), ["hour_start"], [F.desc("runs"), F.desc("title_count"), "title"], size)

@@ -12,6 +12,7 @@ from ranktide.functions.scores import appearance_pct, rounded_ratio
 from ranktide.operators import recency
 from ranktide.operators.skew import join_summary, top_k
 from ranktide.schemas import RUN
+from ranktide.sources.hourly_table import hours_of
 
 SCORED_TITLE = ("title", "appearance_pct", "avg_rank")
 BOARD_LINE = ("position", *SCORED_TITLE)
@@ -108,10 +109,18 @@ def settled_hourly_boards(history: DataFrame, rules: BoardRules = DEFAULT_RULES)
 
 
 def newest_partition_totals(history: DataFrame, partitions: int = 2) -> DataFrame:
-    """Count and mean rank of every title in each feed's own newest partitions, adjacent or not."""
+    """Count and mean rank of every title in each feed's own newest partitions, adjacent or not.
+
+    Of other hours only the feeds are read, and nothing but tallies is shuffled.
+    """
     keys = ["feed_id", "hour_key"]
-    newest = top_k(history.select(*keys).distinct(), ["feed_id"], [F.desc("hour_key")], partitions)
-    tallies = tally_titles(join_summary(history, newest, keys, "left_semi"), ["feed_id"])
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return top_k(rows.select(*keys).distinct(), ["feed_id"], [F.desc("hour_key")], partitions)
+
+    hours = hours_of(newest(history))
+    wanted = history if hours is None else history.where(F.col("hour_key").isin(hours))
+    tallies = add_tallies(join_summary(tally_titles(wanted, keys), newest(wanted), keys, "left_semi"), ["feed_id"])
     return tallies.select("feed_id", "title", "count_title", mean_rank())
 
 

@@ -49,6 +49,19 @@ def test_one_board_reads_two_partitions_and_cuts_before_its_only_shuffle(spark,
     assert "loaded_at" not in details
 
 
+def test_two_hour_totals_read_only_wanted_hours_and_shuffle_only_aggregates(spark, folder, capsys):
+    table, retired = HistoryTable(folder), run_rows(at("00:00"), "r", feed=2)
+    table.append(history_of(spark, retired, *(run_rows(at(f"0{hour}:00"), "a") for hour in (0, 1, 2, 4))))
+    with settings(spark, autoBroadcastJoinThreshold="-1"):
+        totals = boards.newest_partition_totals(table.read())
+        lines, details = plan_of(totals, capsys).splitlines(), plan_of(totals, capsys, "formatted")
+        assert sorted(rows_of(totals)) == [(1, "a", 2, 1.0), (2, "r", 1, 1.0)]
+    steps = [kind for line in lines for kind in ("Exchange", "Aggregate", "FileScan") if kind in line]
+    assert "Exchange" in steps and ("Exchange", "FileScan") not in pairwise(steps)
+    scans = [scan.splitlines()[0] for scan in details.split("PartitionFilters")[1:]]
+    assert scans and all("(2023-09-02_00-00-00,2023-09-02_02-00-00,2023-09-02_04-00-00)" in s for s in scans)
+
+
 def test_pages_and_messages_are_parsed_once_and_inside_the_jvm(spark, odd_dir, capsys):
     pages = plan_of(captures.read_captures(read_table(spark, odd_dir, "ranking_pages")), capsys)
     log = plan_of(messages.recover_boards(read_table(spark, odd_dir, "message_log")), capsys)
@@ -138,6 +151,15 @@ def test_tiles_count_every_pair_once(spark):
     assert_same_rows(counted, [(*pair, runs) for pair, runs in expected.items()])
 
 
+def test_long_lists_are_paired_only_where_a_title_enters(spark):
+    lists = [sorted((step + place) % 50 for place in range(40)) for step in range(60)]
+    rows = [(1, at("20:00") + minutes(10 * step), member) for step, members in enumerate(lists) for member in members]
+    met = pairs.long_list_pairs(frame(spark, "feed_id int, run_ts timestamp_ntz, id bigint", rows), tile_size=8)
+    expected = Counter(pair for members in lists for pair in combinations(members, 2))
+    assert_same_rows(met.groupBy("a", "b").agg(F.sum("runs")), [(*pair, runs) for pair, runs in expected.items()])
+    assert met.count() < expected.total() / 10
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
 def test_the_prefix_filter_misses_no_similar_sets(spark, threshold):
     rng = random.Random(4)
