@@ -2,7 +2,7 @@
 
 A TABLE is the history, named database.table. If the catalog lacks it, it is looked for, or created, below
 --warehouse. PAGES is a Parquet table. FILES and REPORTS are Parquet tables if their path ends in .parquet, and
-otherwise folders of real files with one folder per feed.
+otherwise folders: as extract, report or backfill write them, or with a folder per feed and a file per run.
 """
 
 import argparse
@@ -11,23 +11,27 @@ from collections.abc import Callable, Sequence
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ranktide import schemas
-from ranktide.plans import loading, maintenance, publishing, reporting, workflow
+from ranktide.functions.times import HOUR_KEY_FORMAT
+from ranktide.plans import expiry, loading, maintenance, publishing, reporting, workflow
 from ranktide.queries.catalog import all_queries
 from ranktide.session import build_session
-from ranktide.sources import broker, feed_folders
+from ranktide.sources import broker, csv_reports, feed_folders
+from ranktide.sources.csv_snapshots import SnapshotFiles
 from ranktide.sources.folders import SharedPath
 from ranktide.sources.history import CatalogHistoryTable
 from ranktide.sources.outputs import Outputs
 from ranktide.sources.workspace import empty_table
-from ranktide.streaming.delivery import DeliveryJob
-from ranktide.streaming.loading import LeaderboardJob, PagesToMessagesJob
+from ranktide.streaming.delivery import DeliveryJob, text_sender
+from ranktide.streaming.loading import LeaderboardJob, PagesToMessagesJob, SharedFilesLeaderboardJob
 
 _OPTIONS = {
     "feed_id": {"metavar": "FEED_ID", "type": int},
     "--sender": {"metavar": "MODULE:FUNCTION", "type": resolve_name, "help": "returns a function that sends one text"},
     "--replace": {"action": "store_true", "help": "set an existing output aside instead of failing"},
+    "--file-per-run": {"action": "store_true", "help": "the landing folder has <feed>/input/topics/<run id>.csv"},
     "--every": {"metavar": "INTERVAL", "help": 'keep running, e.g. every "10 minutes"; by default stop when idle'},
     "--save": {"metavar": "FOLDER", "help": "write the result there as Parquet instead of showing its first rows"},
 }
@@ -41,8 +45,9 @@ class Commands:
         self.args = args
 
     def extract(self) -> None:
-        """Write a snapshot file for each run of the stored pages."""
-        loading.extract_snapshot_files(self._pages(), self._path(self.args.landing), self._outputs())
+        """Write the list of each run of the stored pages as CSV."""
+        landing, per_run = self._path(self.args.landing), self.args.file_per_run
+        loading.extract_snapshot_files(self._pages(), landing, self._outputs(), file_per_run=per_run)
 
     def load(self) -> None:
         """Append the landed runs that the history lacks."""
@@ -50,12 +55,12 @@ class Commands:
 
     def import_feed(self) -> None:
         """Take over a catalog table (time, rank, title, hour) as the history of one feed."""
-        old_table = self.spark.table(self.args.old_table)
-        loading.import_single_feed(old_table, self.args.feed_id, self._history(create=True))
+        old_rows = self.spark.table(self.args.old_table).withColumn("feed_id", F.lit(self.args.feed_id))
+        loading.import_single_feeds(old_rows, self._history(create=True), self._outputs())
 
     def report(self) -> None:
         """Write and show each feed's board as of the run id that ends OUTPUT."""
-        table = self._history().name
+        table = self._history().readable_name()
         board = reporting.report_recent_trends(self.spark, table, self.args.output, replace=self.args.replace)
         board.orderBy("feed_id", "position").show()
 
@@ -73,7 +78,11 @@ class Commands:
 
     def publish(self) -> None:
         """Publish the digest of each stored report."""
-        publishing.publish_digests(self._reports(), self._outputs())
+        reports = self._path(self.args.reports)
+        if _is_table(reports) or feed_folders.has_feed_folders(reports):
+            publishing.publish_digests(self._reports(), self._outputs())
+        else:
+            publishing.publish_written_reports(reports, self._outputs())
 
     def send_changed(self) -> None:
         """Publish each feed's newest two-hour report if its titles have changed."""
@@ -87,10 +96,20 @@ class Commands:
         """Rewrite the history without duplicates, and record those in OUTPUT."""
         maintenance.compact_history(self._history(), maintenance.removed_rows(self._path(self.args.output)))
 
+    def expire(self) -> None:
+        """Fold the hours before CUTOFF into the daily summary in OUTPUT, and take them off the history."""
+        cutoff = csv_reports.run_time_of(self.args.cutoff).strftime(HOUR_KEY_FORMAT)
+        expiry.expire_history(self._history(), expiry.daily_summary(self._path(self.args.output)), cutoff)
+
     def watch_files(self) -> None:
         """Load each file that arrives in the landing folder, and write its board."""
-        job = LeaderboardJob(self._path(self.args.output), self._history(create=True))
-        files = loading.read_landing(self._path(self.args.landing), streaming=True)
+        landing, output = self._path(self.args.landing), self._path(self.args.output)
+        if self.args.file_per_run or feed_folders.has_feed_folders(landing):
+            job = LeaderboardJob(output, self._history(create=True))
+            files = feed_folders.read_files(landing, "arrived_at", streaming=True)
+        else:
+            job = SharedFilesLeaderboardJob(output, self._history(create=True))
+            files = SnapshotFiles(landing).read_stream()
         job.start(files, **self._trigger()).awaitTermination()
 
     def watch_pages(self) -> None:
@@ -132,24 +151,29 @@ class Commands:
         return self.spark.read.schema(schemas.RANKING_PAGES).parquet(self.args.pages)
 
     def _files(self) -> DataFrame:
-        return self._table_or_folder(self.args.files, schemas.SNAPSHOT_FILES, "arrived_at")
+        files = self._path(self.args.files)
+        if _is_table(files):
+            return self.spark.read.schema(schemas.SNAPSHOT_FILES).parquet(str(files))
+        return loading.read_landing(files)
 
     def _reports(self) -> DataFrame:
-        return self._table_or_folder(self.args.reports, schemas.RESULT_FILES, "written_at")
-
-    def _table_or_folder(self, path: str, schema: str, time_column: str) -> DataFrame:
-        if path.rstrip("/").endswith(".parquet"):
-            return self.spark.read.schema(schema).parquet(path)
-        return feed_folders.read_files(self._path(path), time_column)
+        reports = self._path(self.args.reports)
+        if _is_table(reports):
+            return self.spark.read.schema(schemas.RESULT_FILES).parquet(str(reports))
+        return feed_folders.read_files(reports, "written_at")
 
     def _trigger(self) -> dict[str, str]:
         return {"processingTime": self.args.every} if self.args.every else {}
 
 
+def _is_table(path: SharedPath) -> bool:
+    return path.name.endswith(".parquet")
+
+
 _ARGUMENTS: dict[Callable[[Commands], None], tuple[str, ...]] = {
-    Commands.extract: ("pages", "landing", "output"),
+    Commands.extract: ("pages", "landing", "output", "--file-per-run"),
     Commands.load: ("files", "table", "output"),
-    Commands.import_feed: ("old_table", "feed_id", "table"),
+    Commands.import_feed: ("old_table", "feed_id", "table", "output"),
     Commands.report: ("table", "output", "--replace"),
     Commands.backfill: ("table", "output", "--replace"),
     Commands.workflow: ("pages", "table", "output"),
@@ -158,7 +182,8 @@ _ARGUMENTS: dict[Callable[[Commands], None], tuple[str, ...]] = {
     Commands.send_changed: ("reports", "output"),
     Commands.upsert: ("files", "table"),
     Commands.compact: ("table", "output"),
-    Commands.watch_files: ("landing", "table", "output", "--every"),
+    Commands.expire: ("table", "cutoff", "output"),
+    Commands.watch_files: ("landing", "table", "output", "--file-per-run", "--every"),
     Commands.watch_pages: ("pages", "table", "output", "--every"),
     Commands.relay: ("output", "servers", "--every"),
     Commands.deliver: ("servers", "output", "--sender", "--every"),

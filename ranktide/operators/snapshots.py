@@ -82,7 +82,7 @@ def sorted_entries(entries: Column) -> Column:
 
 
 def render_files(snapshots: DataFrame) -> DataFrame:
-    """Each snapshot as the ``file_path`` and ``file_text`` that the loader reads."""
+    """Each snapshot as the row of ``snapshot_files`` that would deliver it."""
 
     def line(entry: Column) -> Column:
         values = (fields.quote_field(entry[name].cast("string")) for name in ("page_time", "rank_num", "title"))
@@ -90,7 +90,9 @@ def render_files(snapshots: DataFrame) -> DataFrame:
 
     body = F.array_join(F.transform(sorted_entries(F.col("entries")), line), "")
     return snapshots.select(
+        F.col("source_id").alias("file_id"),
         "feed_id",
         input_path(F.col("run_ts")).alias("file_path"),
+        F.col("loaded_at").alias("arrived_at"),
         F.concat(F.lit(SNAPSHOT_HEADER + "\n"), body).alias("file_text"),
     )

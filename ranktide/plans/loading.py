@@ -2,33 +2,53 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ranktide.functions import times
 from ranktide.operators import captures as capture_ops
 from ranktide.operators import snapshots as snapshot_ops
 from ranktide.operators.captures import DEFAULT_FORMAT, PageFormat
+from ranktide.schemas import OLD_HISTORY
 from ranktide.sources import feed_folders
+from ranktide.sources.csv_snapshots import SnapshotFiles, as_deliveries
 from ranktide.sources.folders import SharedPath
 from ranktide.sources.history import HistoryTable
 from ranktide.sources.inputs import spread
 from ranktide.sources.outputs import Outputs
-from ranktide.sources.workspace import cached
+from ranktide.sources.workspace import materialize, scratch_folder
 
 STAGING_VIEW = "staged_snapshots"
 
 
 def extract_snapshot_files(
-    pages: DataFrame, landing: SharedPath, outputs: Outputs, page_format: PageFormat = DEFAULT_FORMAT
+    pages: DataFrame,
+    landing: SharedPath,
+    outputs: Outputs,
+    page_format: PageFormat = DEFAULT_FORMAT,
+    file_per_run: bool = False,
 ) -> None:
-    """Write one CSV file per run to ``landing``, from its earliest valid capture, and quarantine invalid ones."""
-    with cached(capture_ops.read_captures(spread(pages), page_format)) as captures:
+    """Write each run's list to ``landing`` as CSV, from its earliest valid capture, and quarantine invalid ones.
+
+    Runs share hourly files. ``file_per_run`` is an export for tools that expect ``<feed>/input/topics/<run id>.csv``.
+    """
+    with scratch_folder(pages.sparkSession, "captures") as scratch:
+        captures = materialize(capture_ops.read_captures(spread(pages), page_format), scratch)
         outputs.quarantine.append_new(capture_ops.invalid_captures(captures))
-        feed_folders.write_files(snapshot_ops.render_files(capture_ops.capture_snapshots(captures)), landing)
+        snapshots = capture_ops.capture_snapshots(captures)
+        if file_per_run:
+            feed_folders.write_files(snapshot_ops.render_files(snapshots), landing)
+        else:
+            SnapshotFiles(landing).add(snapshots)
 
 
-def read_landing(landing: SharedPath, streaming: bool = False) -> DataFrame:
-    """A landing folder in the shape of ``snapshot_files``."""
-    return feed_folders.read_files(landing, "arrived_at", streaming)
+def read_landing(landing: SharedPath) -> DataFrame:
+    """A landing folder of either layout in the shape of ``snapshot_files``."""
+    if not landing.exists():
+        raise FileNotFoundError(f"there is no landing folder at {landing}")
+    shared = as_deliveries(SnapshotFiles(landing).read())
+    if feed_folders.has_feed_folders(landing):
+        return feed_folders.read_files(landing, "arrived_at").unionByName(shared)
+    return shared
 
 
 def stage_snapshots(files: DataFrame, view: str = STAGING_VIEW) -> DataFrame:
@@ -49,22 +69,21 @@ def append_files_unquoted(files: DataFrame, history: HistoryTable) -> None:
     history.load(snapshots, skip_loaded=False)
 
 
-def import_single_feed(old_table: DataFrame, feed_id: int, history: HistoryTable) -> None:
-    """Take over an old history of one feed, with the columns ``time``, ``rank``, ``title`` and ``hour``.
+def import_single_feeds(old_rows: DataFrame, history: HistoryTable, outputs: Outputs) -> None:
+    """Take over old histories of one feed each: ``time``, ``rank``, ``title`` and ``hour``, under a ``feed_id``.
 
     Such a table does not record its runs. A row is put in the scheduled run of its ``hour`` that the minute of
-    its page time falls in, and counts as loaded at that moment. Importing again adds nothing.
+    its page time falls in, and counts as loaded at that moment. A row whose ``hour`` is no real hour is set
+    aside. Importing again adds nothing.
     """
-    page_time = F.col("time").cast("timestamp_ntz")
-    into_hour = times.floor_time(page_time, times.RUN_INTERVAL) - times.floor_time(page_time, times.HOUR)
-    hour_start = times.parse_run_id(F.col("hour"))
-    unreadable = F.raise_error(F.concat_ws(" ", F.lit("not an hour key:"), "hour"))
-    rows = old_table.select(
-        F.lit(feed_id).cast("bigint").alias("feed_id"),
-        F.coalesce(hour_start + into_hour, hour_start, unreadable).alias("run_ts"),
-        page_time.alias("page_time"),
-        F.col("rank").cast("int").alias("rank_num"),
-        "title",
-        F.col("hour").alias("hour_key"),
-    )
-    history.append_new(rows.withColumn("loaded_at", F.col("run_ts")))
+    typed = old_rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(OLD_HISTORY)))
+    hour_start = F.when(F.col("hour").endswith("-00-00"), times.parse_run_id(F.col("hour")))
+    dated = typed.withColumn("hour_start", hour_start)
+
+    undated = {"row_hash": F.xxhash64(F.to_json(F.struct(*typed.columns))), "hour_key": F.lit("unknown")}
+    outputs.undated_rows.append_new(dated.where(F.col("hour_start").isNull()).withColumns(undated))
+
+    turn = F.floor(F.coalesce(F.minute("time"), F.lit(0)) / (times.RUN_INTERVAL / times.MINUTE))
+    run_ts = F.col("hour_start") + turn * times.RUN_INTERVAL
+    rows = dated.where(F.col("hour_start").isNotNull()).withColumns({"run_ts": run_ts, "loaded_at": run_ts})
+    history.append_new(rows.withColumnsRenamed({"time": "page_time", "rank": "rank_num", "hour": "hour_key"}))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.functions.digests import TWO_HOUR_DIGEST
-from ranktide.operators import captures, messages, reports
+from ranktide.operators import boards, captures, messages, reports
 from ranktide.operators.captures import DEFAULT_FORMAT, PageFormat
+from ranktide.sources.csv_reports import read_written_boards
 from ranktide.sources.folders import SharedPath, new_output
 from ranktide.sources.inputs import spread
 from ranktide.sources.outputs import Outputs
@@ -18,6 +19,13 @@ def publish_digests(result_files: DataFrame, outputs: Outputs) -> None:
     outputs.outbox.append_new(messages.digest_records(runs))
 
 
+def publish_written_reports(reports_folder: SharedPath, outputs: Outputs) -> None:
+    """Publish the digest of every board that a report or a backfill has written there. The history is not read."""
+    packed = boards.pack_boards(read_written_boards(reports_folder))
+    runs = packed.withColumns({"titles": F.col("lines.title"), "source_id": F.lit(None).cast("bigint")})
+    outputs.outbox.append_new(messages.digest_records(runs))
+
+
 def publish_failure_alerts(pages: DataFrame, outputs: Outputs, page_format: PageFormat = DEFAULT_FORMAT) -> DataFrame:
     """Publish an alert for each run without a valid capture, and return those runs with the reason."""
     failed = materialize(captures.failed_runs(captures.read_captures(spread(pages), page_format)))

@@ -9,6 +9,7 @@ from ranktide.functions.times import DAY, wall_time
 from ranktide.operators.boards import add_tallies, mean_rank, tally_titles
 from ranktide.sources.batch_log import VersionedTable
 from ranktide.sources.folders import SharedPath
+from ranktide.sources.workspace import scratch_folder
 
 _TOTALS = (
     "feed_id bigint, title string, count_title bigint, rank_sum bigint, rank_count bigint, "
@@ -16,6 +17,13 @@ _TOTALS = (
 )
 
 
+def daily_tallies(history: DataFrame) -> DataFrame:
+    """What each ``load_day`` adds to the totals of each feed and title."""
+    keys = [F.col("loaded_at").cast("date").alias("load_day"), "feed_id"]
+    spans = (F.min("run_ts").alias("first_run_ts"), F.max("run_ts").alias("last_run_ts"))
+    return tally_titles(history.where(F.col("title").isNotNull()), keys, *spans)
+
+
 class TitleTotals:
     """The stored totals. They hold sums rather than means, so a day is added without reading earlier days.
 
@@ -25,12 +33,10 @@ class TitleTotals:
     def __init__(self, location: SharedPath):
         self._table = VersionedTable(location, _TOTALS)
 
-    def merge_day(self, day: date, loads: DataFrame) -> None:
-        """Add all history rows that were loaded on ``day``, unless that day or a later one has been merged."""
-        spans = (F.min("run_ts").alias("first_run_ts"), F.max("run_ts").alias("last_run_ts"))
-        batch = tally_titles(loads.where(F.col("title").isNotNull()), ["feed_id"], *spans)
+    def merge_day(self, day: date, tallies: DataFrame) -> None:
+        """Add the :func:`daily_tallies` of ``day``, unless that day or a later one has been merged."""
         merged = add_tallies(
-            self._table.read().unionByName(batch.withColumn("batches", F.lit(1))),
+            self._table.read().unionByName(tallies.drop("load_day").withColumn("batches", F.lit(1))),
             ["feed_id"],
             F.min("first_run_ts").alias("first_run_ts"),
             F.max("last_run_ts").alias("last_run_ts"),
@@ -39,7 +45,7 @@ class TitleTotals:
         self._table.replace(day.toordinal(), merged)
 
     def catch_up(self, history: DataFrame, before: date | None = None) -> None:
-        """Merge every day after the last merged one, oldest first.
+        """Merge every day after the last merged one, oldest first. The history is read once for all of them.
 
         A day is merged only once, so on a live history pass the day still being loaded as ``before``.
         """
@@ -49,8 +55,13 @@ class TitleTotals:
             pending = pending.where(loaded_at >= _midnight(date.fromordinal(version) + DAY))
         if before:
             pending = pending.where(loaded_at < _midnight(before))
-        for (day,) in sorted(pending.select(loaded_at.cast("date")).distinct().collect()):
-            self.merge_day(day, history.where((loaded_at >= _midnight(day)) & (loaded_at < _midnight(day + DAY))))
+        tallies, spark = daily_tallies(pending), history.sparkSession
+        with scratch_folder(spark, "daily-tallies") as days:
+            tallies.hint("rebalance", "load_day").write.parquet(str(days), partitionBy="load_day")
+            for folder in days.children():
+                if folder.name.startswith("load_day="):
+                    day = date.fromisoformat(folder.name.removeprefix("load_day="))
+                    self.merge_day(day, spark.read.schema(tallies.drop("load_day").schema).parquet(str(folder)))
 
     def read(self) -> DataFrame:
         return self._table.read().select(

@@ -11,6 +11,7 @@ from ranktide.operators.captures import DEFAULT_FORMAT, PageFormat
 from ranktide.operators.recency import partitions_seen
 from ranktide.operators.skew import narrow_to
 from ranktide.schemas import RUN
+from ranktide.sources.folders import SharedPath
 from ranktide.sources.history import HistoryTable
 from ranktide.sources.hourly_table import hours_of
 from ranktide.sources.inputs import spread
@@ -25,14 +26,20 @@ def process_pages(
     rules: BoardRules = DEFAULT_RULES,
     page_format: PageFormat = DEFAULT_FORMAT,
 ) -> None:
-    """Publish one message for each run of ``pages`` that has none: its digest, or an alert if it failed."""
+    """Publish one message for each run of ``pages`` that has none: its digest, or an alert if it failed.
+
+    A run whose retry succeeds after its alert went out is still loaded and ranked, but gets no second message.
+    """
     with scratch_folder(history.spark, "pages") as scratch:
         captures = materialize(capture_ops.read_captures(spread(pages), page_format), scratch)
         outputs.quarantine.append_new(capture_ops.invalid_captures(captures))
         snapshots = capture_ops.capture_snapshots(captures)
         history.load(snapshots)
         alerts = outputs.outbox.missing(messages.alert_records(capture_ops.failed_runs(captures)), RUN)
-        _announce(outputs.outbox.missing(snapshots, RUN), history, outputs, rules, alerts)
+        unpublished = outputs.outbox.missing(snapshots, RUN)
+        unfinished = unpublished.select(*RUN).union(outputs.boards.missing(snapshots).select(*RUN)).distinct()
+        packed = _write_boards(unfinished, history, outputs, rules, scratch)
+        outputs.outbox.append(digest_records(packed, unpublished).unionByName(alerts))
 
 
 def resume_pending_runs(
@@ -41,17 +48,19 @@ def resume_pending_runs(
     """Load the runs of ``files`` that the history lacks, and publish a digest for those runs only.
 
     A loaded run looks like a finished one, so new runs are claimed before they are loaded. A later start
-    finds the claims that have no message yet.
+    finds the claims that are still open, and looks at no others.
     """
     with scratch_folder(history.spark, "resume") as scratch:
         new = materialize(history.missing(snapshot_ops.earliest_snapshots(files)), scratch)
         if not new.isEmpty():
             outputs.set_aside.append_new(snapshot_ops.unusable_files(files))
-            outputs.claimed_runs.append_new(new)
+            outputs.claims.add(new)
             history.load(new, skip_loaded=False)
-    owed = outputs.outbox.missing(outputs.claimed_runs.read(), RUN)
-    if not owed.isEmpty():
-        _announce(owed, history, outputs, rules)
+        claimed = outputs.claims.open_runs()
+        if claimed is not None:
+            owed = materialize(outputs.outbox.missing(claimed, RUN), scratch)
+            outputs.outbox.append(digest_records(_write_boards(owed, history, outputs, rules, scratch), owed))
+            outputs.claims.close()
 
 
 def history_seen_by(runs: DataFrame, history: HistoryTable) -> DataFrame:
@@ -66,13 +75,11 @@ def digest_records(packed_boards: DataFrame, runs: DataFrame) -> DataFrame:
     return messages.digest_records(titles.join(runs.select(*RUN, "source_id"), list(RUN)))
 
 
-def _announce(
-    runs: DataFrame, history: HistoryTable, outputs: Outputs, rules: BoardRules, alerts: DataFrame | None = None
-) -> None:
-    """Write the boards of loaded, unpublished ``runs``, then publish them. No message precedes its report."""
+def _write_boards(
+    runs: DataFrame, history: HistoryTable, outputs: Outputs, rules: BoardRules, scratch: SharedPath
+) -> DataFrame:
+    """Rank loaded ``runs`` and write the boards that are missing, so that no message precedes its report."""
     ranked = boards.boards_for_runs(history_seen_by(runs, history), runs.select(*RUN), rules)
-    with scratch_folder(history.spark, "boards") as scratch:
-        packed = materialize(boards.pack_boards(ranked), scratch)
-        outputs.boards.add(packed)
-        digests = digest_records(packed, runs)
-        outputs.outbox.append(digests if alerts is None else digests.unionByName(alerts))
+    packed = materialize(boards.pack_boards(ranked), scratch)
+    outputs.boards.add(packed)
+    return packed

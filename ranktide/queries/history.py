@@ -1,9 +1,13 @@
 """Queries that load, correct and reorganise the history."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ranktide.analytics import audits
-from ranktide.plans import loading, maintenance, workflow
+from ranktide.operators.boards import mean_rank
+from ranktide.plans import expiry, loading, maintenance, workflow
 from ranktide.plans.title_totals import TitleTotals
 from ranktide.schemas import RUN
 from ranktide.sources.folders import SharedPath
@@ -12,6 +16,8 @@ from ranktide.sources.inputs import read_table
 from ranktide.sources.outputs import Outputs
 from ranktide.sources.workspace import new_folder
 
+DEFAULT_CUTOFFS = ("2024-02-28_12-00-00", "2024-02-29_12-00-00")
+
 
 def load_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history, as an external table of the catalog, after loading each landed run that it lacked."""
@@ -70,6 +76,25 @@ def merge_title_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.read()
 
 
+def import_single_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new history that has taken over the old one-feed tables, which recorded no runs."""
+    folder = new_folder(spark, "import-single-feed")
+    history = HistoryTable(folder / "history")
+    loading.import_single_feeds(read_table(spark, data_dir, "single_feed_history"), history, Outputs(folder))
+    return history.read()
+
+
+def expire_history(spark: SparkSession, data_dir: str, cutoffs: Sequence[str] = DEFAULT_CUTOFFS) -> DataFrame:
+    """Rows and mean rank per feed, local day and title in each ``store``, once the hours before the cutoffs expired."""
+    folder = new_folder(spark, "expire-history")
+    history, summary = working_copy(folder, data_dir), expiry.daily_summary(folder / "summary")
+    for cutoff in cutoffs:
+        expiry.expire_history(history, summary, cutoff)
+    remaining = expiry.summarize_days(history.read()).withColumn("store", F.lit("history"))
+    stores = summary.read().withColumn("store", F.lit("summary")).unionByName(remaining)
+    return stores.select("store", *expiry.DAY_KEY, "row_count", mean_rank())
+
+
 def working_copy(folder: SharedPath, data_dir: str) -> HistoryTable:
     """The input history as a stored table below ``folder``, for a job that changes it."""
     history = HistoryTable(folder / "history")

@@ -1,6 +1,7 @@
 """What the queries of ``history`` return, in DuckDB SQL."""
 
 from ranktide.queries import shared_sql as sql
+from ranktide.queries.history import DEFAULT_CUTOFFS
 
 LOAD_SNAPSHOT_FILES = f"WITH {sql.LOADED} SELECT {sql.HISTORY_COLUMNS} FROM loaded"
 
@@ -43,3 +44,14 @@ MERGE_TITLE_TOTALS = """
 SELECT feed_id, title, count(*) AS count_title, avg(rank_num) AS avg_rank, min(run_ts) AS first_run_ts,
        max(run_ts) AS last_run_ts, count(DISTINCT CAST(loaded_at AS DATE)) AS batches
 FROM topic_history WHERE title IS NOT NULL GROUP BY ALL"""
+
+IMPORT_SINGLE_FEED = f"""
+SELECT feed_id, hour_start + coalesce(minute(time) // 10, 0) * {sql.TEN_MINUTES} AS run_ts, time AS page_time,
+       rank AS rank_num, title, hour AS hour_key, run_ts AS loaded_at
+FROM (SELECT *, {sql.run_in("hour", "^", "$")} AS hour_start FROM single_feed_history)
+WHERE hour = {sql.hour_key("hour_start")}"""
+
+EXPIRE_HISTORY = f"""
+SELECT CASE WHEN hour_key < '{max(DEFAULT_CUTOFFS)}' THEN 'summary' ELSE 'history' END AS store, feed_id,
+       {sql.LOCAL_DAY} AS local_day, title, count(*) AS row_count, avg(rank_num) AS avg_rank
+FROM topic_history GROUP BY ALL"""

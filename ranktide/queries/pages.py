@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ranktide.operators import captures, snapshots
+from ranktide.operators import captures
 from ranktide.plans import loading, publishing, workflow
 from ranktide.schemas import RUN
+from ranktide.sources.csv_snapshots import SnapshotFiles
 from ranktide.sources.history import HistoryTable
 from ranktide.sources.inputs import read_table, spread
 from ranktide.sources.outputs import Outputs
@@ -20,12 +21,12 @@ def pages_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages_to_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's entries, written as one snapshot file per run and read back the way the loader reads them."""
+    """Each run's entries, read back from the hourly CSV files that they were written to."""
     folder = new_folder(spark, "pages-to-snapshot-files")
     landing = folder / "landing"
     loading.extract_snapshot_files(read_table(spark, data_dir, "ranking_pages"), landing, Outputs(folder))
-    written = snapshots.file_snapshots(snapshots.usable_files(loading.read_landing(landing)))
-    return snapshots.snapshot_rows(written).select(*RUN, "page_time", "rank_num", "title")
+    lines = SnapshotFiles(landing).read()
+    return lines.select(*RUN, "time", "rank", "title").withColumnsRenamed({"time": "page_time", "rank": "rank_num"})
 
 
 def failed_run_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,15 @@ def publish_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.published().select(*RUN, "topic", "text", "output_path")
 
 
+def publish_written_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message of every run in the history, published from the CSV reports that a backfill has just written."""
+    folder = new_folder(spark, "publish-written-reports")
+    reporting.backfill_boards(read_table(spark, data_dir, "topic_history"), folder / "reports")
+    outputs = Outputs(folder)
+    publishing.publish_written_reports(folder / "reports", outputs)
+    return outputs.published().select(*RUN, "topic", "text", "output_path")
+
+
 def send_changed_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's newest two-hour digest, and whether it was sent because its titles had changed."""
     outputs = Outputs(new_folder(spark, "send-changed-digest"))

@@ -23,6 +23,12 @@ SELECT feed_id, run_ts, 'recent_topics' AS topic, {sql.digest("titles")} AS text
        {sql.output_path("run_ts")} AS output_path
 FROM reports WHERE layout = 'current'"""
 
+PUBLISH_WRITTEN_REPORTS = f"""
+WITH boards AS ({sql.boards(sql.ALL_RUNS, "topic_history")})
+SELECT feed_id, run_ts, 'recent_topics' AS topic, {sql.digest("titles")} AS text,
+       {sql.output_path("run_ts")} AS output_path
+FROM (SELECT feed_id, run_ts, list(title ORDER BY position) AS titles FROM boards GROUP BY ALL)"""
+
 SEND_CHANGED_DIGEST = f"""
 WITH {_COMPARED}
 SELECT feed_id, run_ts, previous_run_ts, changed AS sent, {sql.two_hour_digest("titles")} AS text

@@ -15,7 +15,8 @@ from ranktide.queries.boards import DEFAULT_AS_OF
 from ranktide.queries.history import catalog_copy
 from ranktide.queries.pages import extract_ranked_list
 from ranktide.schemas import RUN
-from ranktide.sources import csv_reports, feed_folders
+from ranktide.sources import csv_reports
+from ranktide.sources.csv_snapshots import SnapshotFiles
 from ranktide.sources.history import HistoryTable
 from ranktide.sources.inputs import read_table, spread
 from ranktide.sources.outputs import Outputs
@@ -86,9 +87,9 @@ def snapshot_sort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each landed run, written out again as one clean snapshot file; the files as read back."""
+    """Each landed run, written to shared hourly CSV files; read back, as the clean text of a file of its own."""
     landing = new_folder(spark, "clean-landing")
-    feed_folders.write_files(snapshots.render_files(_landed(spark, data_dir)), landing)
+    SnapshotFiles(landing).add(_landed(spark, data_dir))
     return loading.read_landing(landing).select("feed_id", "file_path", "file_text")
 
 
@@ -112,7 +113,8 @@ def create_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as SQL finds it in the catalog."""
-    return spark.table(catalog_copy(new_folder(spark, "trends"), data_dir).name).select(*RUN, *_ENTRY, "hour_key")
+    history = catalog_copy(new_folder(spark, "trends"), data_dir)
+    return spark.table(history.readable_name()).select(*history.columns)
 
 
 def run_id_and_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,10 +245,10 @@ def text_message_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that a new subscriber of the topic receives, with the size of their values."""
+    """The records that a new subscriber of the topic receives, with their raw keys and values."""
     job = ArchiveJob(new_folder(spark, "topic-archive"))
     replay(job, read_table(spark, data_dir, "message_log"), "msg_offset")
-    return job.archive.read().select(*messages.RECORD, "feed_id", F.length("msg_value").alias("value_bytes"))
+    return job.archive.read().select(*messages.RECORD, "appended_at", "feed_id", "msg_key", "msg_value")
 
 
 def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ APPEND_HOUR_PARTITION = f"WITH {sql.FIRST_ROWS} SELECT {sql.HISTORY_COLUMNS} FRO
 
 CREATE_HISTORY_TABLE = "SELECT hour_key, count(*) AS row_count FROM topic_history GROUP BY ALL"
 
-HISTORY_SCAN = f"SELECT feed_id, run_ts, {_ENTRY}, hour_key FROM topic_history"
+HISTORY_SCAN = f"SELECT {sql.HISTORY_COLUMNS} FROM topic_history"
 
 RUN_ID_AND_PATHS = f"""
 SELECT *, {sql.run_id("run_ts")} AS run_id, 'input/topics/' || run_id || '.csv' AS input_path,
@@ -106,7 +106,7 @@ SELECT feed_id, run_ts, 'kakao_alarm' AS topic, CAST(NULL AS VARCHAR) AS key, {s
 FROM reports WHERE layout = 'legacy'"""
 
 MESSAGE_SOURCE = """
-SELECT DISTINCT topic, partition_id, msg_offset, feed_id, CAST(octet_length(msg_value) AS INTEGER) AS value_bytes
+SELECT DISTINCT topic, partition_id, msg_offset, appended_at, feed_id, msg_key, msg_value
 FROM message_log WHERE topic = 'recent_topics'"""
 
 ENVELOPE_DECODE = f"""

@@ -20,6 +20,8 @@ HISTORY = (
     "hour_key string, loaded_at timestamp_ntz"
 )
 
+OLD_HISTORY = "feed_id bigint, time timestamp_ntz, rank int, title string, hour string"
+
 RESULT_FILES = "file_id bigint, feed_id bigint, file_path string, written_at timestamp_ntz, file_text string"
 
 MESSAGE_LOG = (
@@ -37,6 +39,7 @@ INPUT_TABLES = {
     "ranking_pages": RANKING_PAGES,
     "snapshot_files": SNAPSHOT_FILES,
     "topic_history": HISTORY,
+    "single_feed_history": OLD_HISTORY,
     "result_files": RESULT_FILES,
     "message_log": MESSAGE_LOG,
     "consumer_commits": CONSUMER_COMMITS,

@@ -9,6 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ranktide.functions import times
 from ranktide.operators.boards import BOARD_LINE
@@ -29,6 +30,7 @@ CSV_WRITE_OPTIONS = _DIALECT | {
 CSV_READ_OPTIONS = _DIALECT | {"multiLine": "true", "nullValue": "\ufdd0"}
 
 _LINE = "position int, `{title}` string, `{appearance_pct}` double, `{avg_rank}` double".format(**REPORT_LABELS)
+_REPORT_FILE = f"feed_id bigint, run_ts timestamp_ntz, {_LINE}"
 _BOARD_FILE = f"feed_id bigint, run_id string, {_LINE}, run_ts timestamp_ntz, hour_key string"
 
 
@@ -71,6 +73,10 @@ class BoardFiles:
             write_options=CSV_WRITE_OPTIONS,
         )
 
+    def missing(self, runs: DataFrame) -> DataFrame:
+        """Those of ``runs`` that have no board."""
+        return self._table.missing(runs)
+
     def add(self, packed_boards: DataFrame) -> None:
         """Write the boards, given as ``pack_boards`` returns them, of the runs that have none yet."""
         as_stored = {
@@ -78,7 +84,7 @@ class BoardFiles:
             "run_ts": F.col("run_ts").cast("string"),
             "lines": F.col("lines").cast(f"array<struct<{_LINE}>>"),
         }
-        self._table.append(self._table.missing(packed_boards).withColumns(as_stored), nested="lines")
+        self._table.append(self.missing(packed_boards).withColumns(as_stored), nested="lines")
 
     def read(self, hours: Sequence[str] | None = None) -> DataFrame:
         """All boards, or those of the given hours."""
@@ -90,3 +96,24 @@ class BoardFiles:
         boards = self.read([run_ts.strftime(times.HOUR_KEY_FORMAT)])
         is_run = times.run_id(F.col("run_ts")) == run_ts.strftime(times.RUN_ID_FORMAT)
         return boards.where((F.col("feed_id") == feed_id) & is_run)
+
+
+def read_written_boards(folder: SharedPath) -> DataFrame:
+    """The boards in the report of one time, or in :class:`BoardFiles`. Any other folder is refused."""
+    if not folder.exists():
+        raise FileNotFoundError(f"there is no report at {folder}")
+    contents = [child for child in folder.children() if not child.name.startswith(("_", "."))]
+    if not contents and (folder / "_SUCCESS").exists():
+        return BoardFiles(folder).read()
+    files = (file for parent in (folder, *contents) for file in parent.glob("part-*.csv"))
+    header = _header(next(files, None))
+    if header == StructType.fromDDL(_REPORT_FILE).names:
+        return unlabelled(folder.spark.read.schema(_REPORT_FILE).options(**CSV_READ_OPTIONS).csv(str(folder)))
+    if [*header, "hour_key"] == StructType.fromDDL(_BOARD_FILE).names:
+        return BoardFiles(folder).read()
+    raise ValueError(f"{folder} holds no leaderboard reports")
+
+
+def _header(file: SharedPath | None) -> list[str]:
+    first_line = file and file.spark.read.text(str(file)).first()
+    return first_line[0].split(",") if first_line else []

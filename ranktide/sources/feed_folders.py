@@ -19,6 +19,11 @@ from ranktide.sources.folders import SharedPath
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def has_feed_folders(root: SharedPath) -> bool:
+    """Whether ``root`` is laid out this way."""
+    return any(re.fullmatch(r"-?\d+", child.name) for child in root.children())
+
+
 def read_files(root: SharedPath, time_column: str, streaming: bool = False) -> DataFrame:
     """One row per file: ``file_id``, ``feed_id``, ``file_path``, its modification time in UTC, ``file_text``.
 

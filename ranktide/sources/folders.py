@@ -97,7 +97,10 @@ class SharedPath:
 
 
 class OwnPath(SharedPath):
-    """A path whose name this process made up. No other kind of path can be removed."""
+    """A path whose name this process made up, or one below it. No other kind of path can be removed."""
+
+    def __truediv__(self, name: str) -> OwnPath:
+        return OwnPath(self.spark, str(super().__truediv__(name)))
 
     def discard(self) -> None:
         self._fs.delete(self._path, True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,10 @@ from pyspark.sql import functions as F
 from ranktide.functions.times import hour_key
 from ranktide.schemas import HISTORY, RUN
 from ranktide.sources.folders import SharedPath
-from ranktide.sources.hourly_table import HOUR_KEY, HourlyTable, hours_of
+from ranktide.sources.hourly_table import HOUR_KEY, UNNAMED_HOUR, HourlyTable, hours_of
+
+# The table property that says that the catalog knows the partitions which the folder held when it was declared.
+_REGISTERED = "ranktide.partitions_registered"
 
 
 class HistoryTable(HourlyTable):
@@ -22,7 +26,7 @@ class HistoryTable(HourlyTable):
 
     def load(self, snapshots: DataFrame, skip_loaded: bool = True) -> None:
         """Append snapshots. Runs that are there already are passed over, unless ``skip_loaded`` is off."""
-        self.append(self.missing(snapshots) if skip_loaded else snapshots, nested="entries")
+        (self.append_new if skip_loaded else self.append)(snapshots, nested="entries")
 
     def import_rows(self, rows: DataFrame) -> None:
         """Take over the rows of another history as they are.
@@ -47,7 +51,10 @@ class HistoryTable(HourlyTable):
 
 
 class CatalogHistoryTable(HistoryTable):
-    """A history that is also an external table of the session's catalog, so that SQL can find it."""
+    """A history that is also an external table of the session's catalog, so that SQL can find it.
+
+    A write registers just its own partitions, and does so first: a stop can leave one empty, but none unknown.
+    """
 
     def __init__(self, name: str, location: SharedPath):
         super().__init__(location)
@@ -77,15 +84,52 @@ class CatalogHistoryTable(HistoryTable):
         details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
         if details.get("provider", "").lower() != "orc" or details.get("partition_columns") != [HOUR_KEY]:
             raise ValueError(f"{name} is not an ORC table partitioned by {HOUR_KEY}")
-        history = cls(name, SharedPath(spark, details["location"]))
-        history._changed()
-        return history
+        if _REGISTERED not in details.get("table_properties", {}):
+            spark.catalog.recoverPartitions(name)
+            spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_REGISTERED}' = 'true')")
+        return cls(name, SharedPath(spark, details["location"]))
+
+    def readable_name(self) -> str:
+        """The name for a reader that goes through SQL, which would silently miss an hour in mid-swap."""
+        if self._pending.exists():
+            raise RuntimeError(f"a rewrite of {self.name} is unfinished; the next job that writes to it completes it")
+        return self.name
+
+    def append(self, rows: DataFrame, nested: str | None = None) -> None:
+        self._finish_rewrite()
+        self._expect([row[HOUR_KEY] for row in rows.select(HOUR_KEY).distinct().collect()])
+        super().append(rows, nested)
+
+    def append_new(self, rows: DataFrame, nested: str | None = None) -> None:
+        hours = self.hours_holding(rows)
+        if hours is None:
+            self.append(self.absent_from(rows, hours), nested)
+        else:
+            self._expect(hours)
+            super().append(self.absent_from(rows, hours), nested)
+
+    def _expect(self, hours: Sequence[str]) -> None:
+        if hours:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(_partition, hours))}")
+
+    def _forget(self, hours: Sequence[str]) -> None:
+        if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+            raise ValueError(f"{self.name} is not external, so the catalog would delete the files of its partitions")
+        if hours:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(_partition, hours))}")
 
     def _changed(self) -> None:
-        if self.location.exists():
-            self.spark.catalog.recoverPartitions(self.name)
+        self.spark.catalog.refreshTable(self.name)
+
+
+def _partition(hour: str) -> str:
+    return f"PARTITION ({HOUR_KEY} = {_quoted(hour or UNNAMED_HOUR)})"
 
 
 def _literal(path: SharedPath) -> str:
     """``path`` as a SQL string. It is made absolute, as the catalog would resolve it against its warehouse."""
-    return "'" + re.sub(r"(['\\])", r"\\\1", str(path.absolute())) + "'"
+    return _quoted(str(path.absolute()))
+
+
+def _quoted(text: str) -> str:
+    return "'" + re.sub(r"(['\\])", r"\\\1", text) + "'"

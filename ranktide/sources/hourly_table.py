@@ -1,7 +1,7 @@
 """Tables of plain files, partitioned by hour, that jobs can add to and rewrite without fear of a restart."""
 
 import secrets
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import UTC, datetime
 from urllib.parse import quote, unquote
 
@@ -16,6 +16,9 @@ from ranktide.sources.workspace import empty_table
 
 HOUR_KEY = "hour_key"
 
+# The name under which Spark files the rows whose partition value is empty.
+UNNAMED_HOUR = "__HIVE_DEFAULT_PARTITION__"
+
 # Beyond this many partitions, naming them is no longer worth it and the whole table is read.
 MAX_NAMED_HOURS = 10_000
 
@@ -50,17 +53,22 @@ class HourlyTable:
         self.columns = StructType.fromDDL(schema).names
         self.key = list(key)
         self._format = file_format
-        self._read_options = {**(read_options or {}), "basePath": str(location)}
+        self._pending = location / "_rewrites" / "pending"
+        self._read_options = read_options or {}
         self._write_options = {**(write_options or {}), "maxRecordsPerFile": "0"}
         self._order = [HOUR_KEY, *key, *order]
 
     def read(self, hours: Sequence[str] | None = None) -> DataFrame:
-        """The rows stored now, in all partitions or in the given ones. No other partition's files are listed."""
+        """The rows stored now, in all partitions or in the given ones. No other partition's files are listed.
+
+        If a :meth:`rewrite` stopped in mid-swap, the partitions that it has not moved in yet are read where they wait.
+        """
         partitions = _partitions(self.location, hours)
-        if not partitions:
-            return empty_table(self.spark, self.schema)
-        folders = [str(folder) for folder in ([self.location] if hours is None else partitions.values())]
-        return self.spark.read.load(folders, self._format, self.schema, **self._read_options).select(*self.columns)
+        if not self._pending.exists():
+            return self._load(self.location, [self.location] if partitions and hours is None else partitions.values())
+        waiting = _partitions(self._pending / "new", hours)
+        settled = [folder for hour, folder in partitions.items() if hour not in waiting]
+        return self._load(self.location, settled).union(self._load(self._pending / "new", waiting.values()))
 
     def hours_holding(self, rows: DataFrame) -> list[str] | None:
         """The partitions in which the keys of ``rows`` are stored, or would be. For the writer's use only."""
@@ -69,10 +77,12 @@ class HourlyTable:
 
     def missing(self, rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
         """The ``rows`` whose key the table lacks. Only the keys of the partitions concerned are read."""
-        if not self.location.exists():
-            return rows
+        return self.absent_from(rows, self.hours_holding(rows), key) if self.location.exists() else rows
+
+    def absent_from(self, rows: DataFrame, hours: Sequence[str] | None, key: Sequence[str] | None = None) -> DataFrame:
+        """Like :meth:`missing`, for a caller that knows the partitions concerned."""
         key = list(key or self.key)
-        stored = self.read(self.hours_holding(rows)).select(*key, F.lit(True).alias("_stored")).distinct()
+        stored = self.read(hours).select(*key, F.lit(True).alias("_stored")).distinct()
         # Spark would move an anti join ahead of the step that has reduced a key's many copies to one.
         return join_summary(rows, stored, key, "left").where("_stored IS NULL").drop("_stored")
 
@@ -100,11 +110,20 @@ class HourlyTable:
             raise ValueError(f"the change would replace partitions that it has not read: {sorted(strays)}")
         for partition in _partitions(self.location, hours).values():
             (draft / "new" / partition.name).make_folder()
-        draft.move_to(self.location / "_rewrites" / "pending")
+        self._expect(list(_partitions(draft / "new")))
+        draft.move_to(self._pending)
+        self._finish_rewrite()
+
+    def detach(self, before: str, target: SharedPath) -> None:
+        """Move the partitions whose hour sorts ``before`` the given one out of the table, into ``target``."""
         self._finish_rewrite()
+        leaving = {hour: folder for hour, folder in _partitions(self.location).items() if hour < before}
+        self._forget(list(leaving))
+        for partition in leaving.values():
+            partition.move_to(target / partition.name)
 
     def _finish_rewrite(self) -> None:
-        pending = self.location / "_rewrites" / "pending"
+        pending = self._pending
         if not pending.exists():
             return
         for partition in _partitions(pending / "new").values():
@@ -115,6 +134,12 @@ class HourlyTable:
         self._changed()
         pending.move_to(pending.parent.unique_child(datetime.now(UTC).strftime(RUN_ID_FORMAT)))
 
+    def _load(self, base: SharedPath, folders: Collection[SharedPath]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.options(basePath=str(base), **self._read_options)
+        return reader.load([str(folder) for folder in folders], self._format, self.schema).select(*self.columns)
+
     def _write(self, rows: DataFrame, folder: SharedPath, nested: str | None = None) -> None:
         """Rebalancing gives a small hour one file and splits a large hour over many tasks."""
         clustered = rows.hint("rebalance", HOUR_KEY)
@@ -125,16 +150,24 @@ class HourlyTable:
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.save(str(folder), self._format, mode="append", partitionBy=HOUR_KEY, **self._write_options)
 
+    # The remaining methods are for tables that something else keeps track of.
+
+    def _expect(self, hours: Sequence[str]) -> None:
+        """Called before a rewrite moves these partitions in."""
+
+    def _forget(self, hours: Sequence[str]) -> None:
+        """Called before these partitions are detached."""
+
     def _changed(self) -> None:
-        """Called after every change, for tables that something else keeps track of."""
+        """Called after rows have been added or replaced."""
 
 
 def _partitions(folder: SharedPath, hours: Sequence[str] | None = None) -> dict[str, SharedPath]:
     """The existing partition folders by hour. Hours that need no escaping in a path are found without a listing."""
     prefix = f"{HOUR_KEY}="
-    if hours is not None and all(quote(hour, safe="") == hour for hour in hours):
+    if hours is not None and all(hour and quote(hour, safe="") == hour for hour in hours):
         candidates = {hour: folder / (prefix + hour) for hour in hours}
         return {hour: partition for hour, partition in candidates.items() if partition.exists()}
     partitions = (child for child in folder.children() if child.name.startswith(prefix))
-    stored = {unquote(partition.name.removeprefix(prefix)): partition for partition in partitions}
+    stored = {unquote(child.name.removeprefix(prefix)).removeprefix(UNNAMED_HOUR): child for child in partitions}
     return stored if hours is None else {hour: stored[hour] for hour in hours if hour in stored}

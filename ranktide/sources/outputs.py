@@ -3,15 +3,39 @@
 from pyspark.sql import DataFrame
 
 from ranktide.operators.messages import decode_records
-from ranktide.schemas import RANKING_PAGES, RUN, SNAPSHOT_FILES
+from ranktide.operators.skew import first_per_key
+from ranktide.schemas import OLD_HISTORY, RANKING_PAGES, RUN, SNAPSHOT_FILES
 from ranktide.sources.csv_reports import BoardFiles
-from ranktide.sources.folders import SharedPath
+from ranktide.sources.folders import SharedPath, new_output
 from ranktide.sources.hourly_table import HourlyTable
 
 OUTBOX = (
     "key binary, value binary, topic string, feed_id bigint, run_ts timestamp_ntz, kind string, "
     "source_id bigint, hour_key string"
 )
+_CLAIM = "feed_id bigint, run_ts timestamp_ntz, hour_key string, source_id bigint"
+
+
+class Claims:
+    """One small table of runs per start of a job. It moves from ``open`` to ``closed`` once they are published."""
+
+    def __init__(self, folder: SharedPath):
+        self._open, self._closed = folder / "open", folder / "closed"
+
+    def add(self, runs: DataFrame) -> None:
+        with new_output(self._open.unique_child("runs")) as draft:
+            runs.select(*RUN, "hour_key", "source_id").write.parquet(str(draft))
+
+    def open_runs(self) -> DataFrame | None:
+        """Each run that is still claimed, once; None if there is none."""
+        tables = [str(table) for table in self._open.glob("runs-*")]
+        if not tables:
+            return None
+        return first_per_key(self._open.spark.read.schema(_CLAIM).parquet(*tables), RUN, ["source_id"])
+
+    def close(self) -> None:
+        for table in self._open.glob("runs-*"):
+            table.move_to(self._closed / table.name)
 
 
 class Outputs:
@@ -25,7 +49,9 @@ class Outputs:
         Invalid captures, whole, with the reason.
     ``set_aside``
         Snapshot files that have a bad name or no rows.
-    ``claimed_runs``
+    ``undated_rows``
+        Rows of an old one-feed history that name no real hour.
+    ``claims``
         Runs that a job set out to load and therefore owes a message.
     """
 
@@ -39,9 +65,10 @@ class Outputs:
         self.set_aside = HourlyTable(
             folder / "set_aside", f"{SNAPSHOT_FILES}, reason string, hour_key string", key=["file_id"]
         )
-        self.claimed_runs = HourlyTable(
-            folder / "claimed_runs", "feed_id bigint, run_ts timestamp_ntz, source_id bigint, hour_key string", RUN
+        self.undated_rows = HourlyTable(
+            folder / "undated_rows", f"{OLD_HISTORY}, row_hash bigint, hour_key string", key=["row_hash"]
         )
+        self.claims = Claims(folder / "claims")
 
     def published(self) -> DataFrame:
         """The outbox as a consumer would read it, with ``text`` and ``output_path`` decoded."""

@@ -16,6 +16,7 @@ from ranktide.operators.skew import first_per_key
 from ranktide.plans.loading import load_files
 from ranktide.plans.workflow import digest_records, history_seen_by
 from ranktide.schemas import RUN
+from ranktide.sources.csv_snapshots import as_deliveries
 from ranktide.sources.folders import SharedPath
 from ranktide.sources.history import HistoryTable
 from ranktide.sources.inputs import spread
@@ -61,6 +62,13 @@ class LeaderboardJob(_LoadingJob):
             self.history.load(new, skip_loaded=False)
 
 
+class SharedFilesLeaderboardJob(LeaderboardJob):
+    """The same for the stream of lines that ``SnapshotFiles`` gives."""
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        super().process(as_deliveries(batch), batch_id)
+
+
 class PagesToMessagesJob(_LoadingJob):
     """Turns a stream of ``ranking_pages`` into messages.
 

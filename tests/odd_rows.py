@@ -27,7 +27,8 @@ FEEDS = range(101, 110)
 
 def write_tables(source: Path, target: Path) -> None:
     """Write the tables of ``source`` to ``target`` with the odd rows added."""
-    for build in (feeds, topic_history, snapshot_files, ranking_pages, result_files, message_log, consumer_commits):
+    histories = topic_history, single_feed_history
+    for build in (feeds, *histories, snapshot_files, ranking_pages, result_files, message_log, consumer_commits):
         table = pq.read_table(source / f"{build.__name__}.parquet")
         added = [dict(zip(table.column_names, row, strict=True)) for row in build(random.Random(5))]
         combined = pa.concat_tables([table, pa.Table.from_pylist(added, table.schema)])
@@ -67,6 +68,12 @@ def topic_history(rng):
             yield from run_rows(STARTS[0] + minutes(10 * step), [f"wide {n}" for n in range(140)][: 140 - step], feed)
 
 
+def single_feed_history(rng):
+    unusable = [None, "", "2024-02-30_05-00-00", "2024-03-01_24-00-00", "2024-03-01_05-10-00", "2024-03-01 05:00:00"]
+    for feed, _, page_time, rank, title, hour, _ in topic_history(rng):
+        yield feed, page_time, rank, title, rng.choice([hour] * 50 + unusable)
+
+
 def snapshot_files(rng):
     ids = count(10**6)
     damaged = ["", " ", "time,rank,title", "NaT,x,", ",,b,c"]

@@ -8,11 +8,13 @@ import pytest
 from ranktide import schemas
 from ranktide.operators import boards
 from ranktide.operators.captures import PageFormat, read_captures
-from ranktide.plans import loading, maintenance, publishing, workflow
+from ranktide.plans import expiry, loading, maintenance, publishing, workflow
 from ranktide.plans.revisions import PublishedBoards
-from ranktide.plans.title_totals import TitleTotals
+from ranktide.plans.title_totals import TitleTotals, daily_tallies
+from ranktide.sources.csv_snapshots import SnapshotFiles
 from ranktide.sources.folders import SharedPath
 from ranktide.sources.history import HistoryTable
+from ranktide.sources.hourly_table import HourlyTable
 from ranktide.sources.inputs import read_table
 from ranktide.sources.outputs import Outputs
 from tests.support import (
@@ -54,8 +56,26 @@ def files_below(path):
     return {file: file.stat().st_mtime_ns for file in path.rglob("*") if file.is_file()}
 
 
-def test_extraction_writes_a_sorted_file_per_run_and_quarantines_whole_captures(pages, folder, outputs, tmp_path):
-    loading.extract_snapshot_files(pages, folder / "landing", outputs)
+def test_extraction_writes_one_sorted_file_per_hour_in_which_a_run_is_found(spark, pages, folder, outputs, tmp_path):
+    runs = [(feed, at(clock)) for feed in range(2, 30) for clock in ("05:20", "06:00")]
+    more = [(10 + n, *run, 1, run[1], page_html(run[1], ["NA", ""])) for n, run in enumerate(runs)]
+    for _ in range(2):
+        loading.extract_snapshot_files(pages.union(frame(spark, schemas.RANKING_PAGES, more)), folder / "in", outputs)
+    first, _ = sorted(tmp_path.glob("in/*/*.csv"))
+    assert [line.rsplit(",", 3)[0] for line in first.read_text().splitlines()[:5]] == [
+        "time,rank,title,feed_id,run_id",
+        '2023-09-02 14:00:00,2,"say ""hi""",1,2023-09-02_05-00-00',
+        '2023-09-02 14:00:00,10,"a,b",1,2023-09-02_05-00-00',
+        "2023-09-02 14:20:00,1,NA,2,2023-09-02_05-20-00",
+        "2023-09-02 14:20:00,2,,2,2023-09-02_05-20-00",
+    ]
+    found = SnapshotFiles(folder / "in").find(7, "2023-09-02_06-00-00")
+    assert rows_of(found, "time", "rank", "title") == [(at("15:00"), 1, "NA"), (at("15:00"), 2, None)]
+    assert len(found.inputFiles()) == 1
+
+
+def test_the_export_writes_a_sorted_file_per_run_and_quarantines_whole_captures(pages, folder, outputs, tmp_path):
+    loading.extract_snapshot_files(pages, folder / "landing", outputs, file_per_run=True)
     (file,) = files_below(tmp_path / "landing")
     assert file == tmp_path / "landing/1/input/topics/2023-09-02_05-00-00.csv"
     assert file.read_text() == 'time,rank,title\n2023-09-02 14:00:00,2,"say ""hi"""\n2023-09-02 14:00:00,10,"a,b"\n'
@@ -80,6 +100,19 @@ def test_loading_again_changes_nothing(spark, history, outputs):
     assert_same_rows(rows_of(outputs.set_aside.read(), "file_id", "reason"), [(2, "no_rows"), (3, "bad_name")])
 
 
+def test_staging_replaces_what_was_staged_before(spark):
+    for file in snapshot_file(1, at("05:00"), "ab"), snapshot_file(2, at("05:10"), "c"):
+        loading.stage_snapshots(frame(spark, schemas.SNAPSHOT_FILES, [file]))
+    assert rows_of(spark.table(loading.STAGING_VIEW), "run_ts", "entries") == [(at("05:10"), [(at("14:10"), 1, "c")])]
+
+
+def test_a_run_that_its_retry_rescues_gets_its_board_but_no_second_message(pages, history, outputs):
+    workflow.process_pages(pages.where("capture_id = 1"), history, outputs)
+    workflow.process_pages(pages.where("capture_id <= 2"), history, outputs)
+    assert sorted(rows_of(outputs.boards.read(), "position", "title")) == [(1, 'say "hi"'), (2, "a,b")]
+    assert rows_of(outputs.published(), "text") == [("Failure occurs",)]
+
+
 def test_the_workflow_completes_after_a_stop_and_repeats_nothing(pages, history, outputs):
     with stopping_at(outputs.outbox, "append"):
         workflow.process_pages(pages, history, outputs)
@@ -105,8 +138,10 @@ def test_resuming_loses_no_message_whatever_stage_it_stops_in(spark, history, ou
     assert (history.read().count(), outputs.boards.read().count()) == (3, 2)
 
     before = files_below(tmp_path)
-    workflow.resume_pending_runs(files, history, outputs)
+    with mock.patch.object(HourlyTable, "read", autospec=True, side_effect=HourlyTable.read) as read:
+        workflow.resume_pending_runs(files, history, outputs)
     assert files_below(tmp_path) == before
+    assert read.call_args_list == [mock.call(history, ["2023-09-02_05-00-00"])]
 
 
 def test_only_changed_legacy_digests_are_published(spark, odd_dir, outputs):
@@ -173,12 +208,51 @@ def test_totals_resume_with_the_first_day_not_merged(spark, folder):
     with stopping_at(TitleTotals, "merge_day", 2):
         TitleTotals(folder).catch_up(rows)
     totals = TitleTotals(folder)
-    totals.merge_day(DAY_ONE.date(), rows)
+    totals.merge_day(DAY_ONE.date(), daily_tallies(rows))
     totals.catch_up(rows, before=DAY_ONE.date() + timedelta(days=2))
     expected = [(1, "a", 2, 1.5, at("04:00"), at("05:00"), 2), (1, "b", 1, 1.0, at("04:00"), at("04:00"), 1)]
     assert_same_rows(totals.read(), expected)
 
 
+def test_totals_read_each_row_once_for_any_number_of_days(spark, folder):
+    rows = history_of(spark, *(run_rows(at("05:00") + timedelta(days=day), "ab") for day in range(4)))
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    totals = TitleTotals(folder)
+    totals.catch_up(rows.mapInArrow(counted, rows.schema))
+    assert seen.value == 8
+    assert sorted(rows_of(totals.read(), "title", "batches")) == [("a", 4), ("b", 4)]
+
+
+@pytest.mark.parametrize("stop", [(SharedPath, "move_to", 2), (SharedPath, "write_text")])
+def test_expiry_survives_a_stop_and_takes_in_late_rows(spark, history, folder, tmp_path, stop):
+    kept, summary = run_rows(at("16:00"), "z"), expiry.daily_summary(folder / "summary")
+    history.append(history_of(spark, run_rows(at("14:50"), ["a", None]), run_rows(at("15:00"), "ba"), kept))
+    untouched = files_below(tmp_path / "history/hour_key=2023-09-02_16-00-00")
+    with stopping_at(*stop):
+        expiry.expire_history(history, summary, "2023-09-02_16-00-00")
+    for late in run_rows(at("14:00"), "a"), run_rows(at("15:10"), "a"), []:
+        history.append(history_of(spark, late))
+        expiry.expire_history(history, summary, "2023-09-02_16-00-00")
+    today, tomorrow = DAY_ONE.date(), DAY_ONE.date() + timedelta(days=1)
+    expected = [(today, "a", 2, 2), (today, None, 1, 2), (tomorrow, "a", 2, 3), (tomorrow, "b", 1, 1)]
+    assert_same_rows(rows_of(summary.read(), "local_day", "title", "row_count", "rank_sum"), expected)
+    assert_same_rows(history.read(), kept)
+    assert files_below(tmp_path / "history/hour_key=2023-09-02_16-00-00") == untouched
+
+
+def test_expired_files_are_deleted_only_from_a_table_that_the_process_made(spark, folder, tmp_path):
+    for location in folder / "given", folder.unique_child("made"):
+        HistoryTable(location).append(history_of(spark, run_rows(at("05:00"), "a")))
+        expiry.expire_history(HistoryTable(location), expiry.daily_summary(location / "_summary"), "2024")
+    assert [file.relative_to(tmp_path).parts[:2] for file in tmp_path.rglob("*.orc")] == [("given", "_expired")]
+
+
 def test_revised_boards_equal_the_final_ones(spark, folder):
     rows = history_of(
         spark,

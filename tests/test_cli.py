@@ -3,9 +3,10 @@
 import pytest
 
 from ranktide import cli, schemas
+from ranktide.plans.expiry import daily_summary
 from ranktide.sources.csv_reports import BoardFiles
 from ranktide.sources.outputs import Outputs
-from tests.support import at, frame, page_html, rows_of
+from tests.support import assert_same_rows, at, frame, page_html, rows_of
 
 
 @pytest.fixture
@@ -48,10 +49,12 @@ def test_pages_become_messages(run, folder, command):
     assert sorted(rows_of(Outputs(folder / "out").published(), "run_ts")) == [(at("05:00"),), (at("05:10"),)]
 
 
-def test_a_watched_landing_folder_gets_its_boards(run, folder):
-    run("extract @pages @landing @out")
-    run("watch-files @landing watched.history @out")
-    run("backfill watched.history @backfill")
+@pytest.mark.parametrize(("database", "layout"), [("watched", ""), ("watched_singly", "--file-per-run")])
+def test_a_watched_landing_folder_gets_its_boards(run, folder, database, layout):
+    run(f"extract @pages @landing @out {layout}")
+    run(f"watch-files @landing {database}.history @out")
+    run(f"load @landing {database}.history @out")
+    run(f"backfill {database}.history @backfill")
     assert Outputs(folder / "out").boards.read().count() == BoardFiles(folder / "backfill").read().count() == 4
 
 
@@ -66,16 +69,45 @@ def test_a_folder_of_reports_is_published(run, folder, tmp_path):
     assert [(kind, text.splitlines()[2]) for kind, text in published] == [("digest", " 1.  NA"), ("legacy", "1.  NA")]
 
 
+def test_what_report_and_backfill_write_is_published_and_nothing_else(run, folder):
+    run("extract @pages @landing @out")
+    run("load @landing written.history @out")
+    run("report written.history @2023-09-02_05-10-00")
+    run("publish @2023-09-02_05-10-00 @out")
+    text = "[최근 1시간 인기 검색어] \n기준시간: 23/09/02 05:10:00 \n 1.  a\n 2.  b"
+    assert rows_of(Outputs(folder / "out").published(), "feed_id", "key", "text") == [(7, None, text)]
+    run("backfill written.history @backfill")
+    run("publish @backfill @out")
+    run("report written.history @2001-01-01_00-00-00")
+    run("publish @2001-01-01_00-00-00 @out")
+    assert sorted(rows_of(Outputs(folder / "out").published(), "run_ts")) == [(at("05:00"),), (at("05:10"),)]
+    with pytest.raises(FileNotFoundError):
+        run("publish @mistyped @out")
+    for other in "landing", "pages":
+        with pytest.raises(ValueError, match="no leaderboard reports"):
+            run(f"publish @{other} @out")
+
+
+def test_old_hours_expire(run, spark, folder):
+    run("workflow @pages aged.history @out")
+    run("expire aged.history 2023-09-02_06-00-00 @summary")
+    assert spark.table("aged.history").isEmpty()
+    assert sorted(rows_of(daily_summary(folder / "summary").read(), "title", "row_count")) == [("a", 2), ("b", 2)]
+
+
 def test_a_query_is_saved(run, spark, odd_dir, tmp_path):
     run(f"query consumer_lag {odd_dir} --save @lag")
     assert "pending" in spark.read.parquet(str(tmp_path / "lag")).columns
 
 
-def test_an_old_single_feed_table_is_imported_once(run, spark):
+def test_an_old_single_feed_table_is_imported_once(run, spark, folder):
     hour = "2023-09-02_05-00-00"
     rows = [(at("14:12"), 1, "a", hour), (at("14:12"), 1, "a", hour), (None, 2, "b", hour)]
+    unusable = [None, None, "", "2023-09-02_05-10-00", "2023-02-30_05-00-00", "2023-09-02_24-00-00"]
+    rows += [(at("14:12"), 1, "c", bad_hour) for bad_hour in unusable]
     frame(spark, "time timestamp_ntz, rank int, title string, hour string", rows).createOrReplaceTempView("old")
     for _ in range(2):
-        run("import-feed old 7 imported.history")
+        run("import-feed old 7 imported.history @out")
     imported = sorted(rows_of(spark.table("imported.history"), "feed_id", "run_ts", "title"))
     assert imported == [(7, at("05:00"), "b"), (7, at("05:10"), "a"), (7, at("05:10"), "a")]
+    assert_same_rows(rows_of(Outputs(folder / "out").undated_rows.read(), "hour"), [(hour,) for hour in unusable])

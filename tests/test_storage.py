@@ -75,6 +75,21 @@ def test_a_rewrite_that_stops_is_either_absent_or_completed_by_the_next_writer(s
     assert_same_rows(rows_of(table.read(), "title"), [(title,) for title in titles + "c"])
 
 
+@pytest.mark.parametrize("move", [2, 3, 5])
+def test_a_table_in_mid_swap_is_read_whole_or_refused(spark, folder, move):
+    table = CatalogHistoryTable.open(f"swapped{move}.history", folder)
+    table.append(history_of(spark, *THREE_HOURS))
+    with stopping_at(SharedPath, "move_to", move):
+        table.rewrite(lambda stored: stored.withColumn("title", F.upper("title")))
+    reopened = CatalogHistoryTable.open(table.name, folder)
+    assert_same_rows(rows_of(reopened.read(), "title"), [(title,) for title in "ABABAB"])
+    assert_same_rows(rows_of(reopened.read(["2023-09-02_04-00-00"]), "title"), [("A",), ("B",)])
+    with pytest.raises(RuntimeError, match="unfinished"):
+        reopened.readable_name()
+    reopened.append(history_of(spark, run_rows(at("04:10"), "c")))
+    assert spark.table(reopened.readable_name()).count() == 7
+
+
 def test_a_rewrite_can_empty_a_partition_but_not_replace_one_that_it_did_not_read(spark, folder):
     table = HistoryTable(folder)
     table.append(history_of(spark, *THREE_HOURS))
@@ -107,6 +122,20 @@ def test_the_catalog_table_is_external_and_found_again(spark, folder):
     assert HistoryTable(warehouse / "kept.db" / "history").read().count() == 6
 
 
+def test_a_write_registers_only_its_own_partitions(spark, folder):
+    def registered():
+        return [row[0][-8:-6] for row in spark.sql("SHOW PARTITIONS frugal.history").collect()]
+
+    HistoryTable(CatalogHistoryTable.open("frugal.history", folder).location).append(history_of(spark, THREE_HOURS[0]))
+    table = CatalogHistoryTable.open("frugal.history", folder)
+    with mock.patch.object(type(spark.catalog), "recoverPartitions", side_effect=AssertionError):
+        table.append_new(history_of(spark, THREE_HOURS[1]))
+        table.rewrite(lambda stored: history_of(spark, THREE_HOURS[2]), ["2023-09-02_06-00-00"])
+    assert registered() == ["05", "06"] and spark.table(table.name).count() == 4
+    table.detach("2023-09-02_06-00-00", folder / "detached")
+    assert registered() == ["06"] and spark.read.orc(str(folder / "detached")).count() == 4
+
+
 def test_the_catalog_table_refuses_what_is_no_history(spark, folder):
     spark.sql("CREATE TABLE default.other (id int) USING PARQUET")
     for name in ("default.other", "history", "a.b; DROP TABLE c"):
