@@ -69,7 +69,10 @@ def stream_sliding_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's top ten for the sliding hours that the watermark has passed, each written once."""
+    """Each feed's top ten for the sliding hours that the watermark has passed, each written once.
+
+    Rows that are over 30 minutes late go to a side output.
+    """
     job = ClosedWindowsJob(new_folder(spark, "stream-closed-windows"))
     replay(job, read_table(spark, data_dir, "topic_history"), "loaded_at")
     return job.boards.read()

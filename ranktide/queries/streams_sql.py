@@ -36,9 +36,9 @@ WITH punctual AS (SELECT * FROM topic_history WHERE loaded_at <= run_ts + INTERV
 {sql.top_ten(sql.in_windows("punctual"), "feed_id, window_end")}"""
 
 STREAM_CLOSED_WINDOWS = f"""
-WITH punctual AS (SELECT * FROM topic_history WHERE loaded_at BETWEEN run_ts AND run_ts + INTERVAL 30 MINUTE)
+WITH punctual AS (SELECT * FROM topic_history WHERE loaded_at <= run_ts + INTERVAL 30 MINUTE)
 SELECT * FROM ({sql.top_ten(sql.in_windows("punctual"), "feed_id, window_end")})
-WHERE window_end <= (SELECT max(run_ts) - INTERVAL 30 MINUTE FROM punctual)"""
+WHERE window_end <= (SELECT max(loaded_at) - INTERVAL 30 MINUTE FROM punctual)"""
 
 STREAM_CURRENT_LISTS = """
 WITH newest AS (

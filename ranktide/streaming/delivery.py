@@ -11,7 +11,7 @@ from ranktide.operators import messages
 from ranktide.operators.skew import first_per_key, join_summary
 from ranktide.schemas import MESSAGE_LOG
 from ranktide.sources.folders import SharedPath
-from ranktide.sources.hourly_table import HourlyTable
+from ranktide.sources.hourly_table import HourlyTable, hours_of
 from ranktide.sources.workspace import materialize
 from ranktide.streaming.job import StreamJob
 
@@ -60,7 +60,7 @@ class DeliveryJob(StreamJob):
         self.outbox = HourlyTable(folder / "outbox", _DELIVERED, _OFFSET)
         self.rejects = HourlyTable(folder / "rejects", f"{MESSAGE_LOG}, reason string, hour_key string", _OFFSET)
         self.handled = HourlyTable(folder / "handled", _HANDLED, _OFFSET)
-        self._sender = sender or self.outbox.append_new
+        self._sender = sender
         own_commits = commits.where((F.col("group_name") == group) & (F.col("topic") == messages.DIGEST_TOPIC))
         self._resume_points = messages.committed_offsets(own_commits).select("partition_id", "next_offset")
 
@@ -68,14 +68,23 @@ class DeliveryJob(StreamJob):
         return _topic_by_hour(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        due = join_summary(self.handled.missing(batch), self._resume_points, ["partition_id"], "left").where(
+        hours = hours_of(batch)
+        due = join_summary(self.handled.absent_from(batch, hours), self._resume_points, ["partition_id"], "left").where(
             F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))
         )
         with self.scratch() as scratch:
             records = materialize(messages.decode_records(messages.distinct_records(due)), scratch)
-            self._sender(records.where(F.col("route") != messages.REJECT).select(*self.outbox.columns))
-            self.rejects.append_new(records.where(F.col("route") == messages.REJECT))
-            self.handled.append(records)
+            is_reject = F.col("route") == messages.REJECT
+            valid, rejects = records.where(~is_reject).select(*self.outbox.columns), records.where(is_reject)
+            has_valid, has_rejects = not valid.isEmpty(), not rejects.isEmpty()
+            if has_valid and self._sender:
+                self._sender(valid)
+            elif has_valid:
+                self.outbox.append(self.outbox.absent_from(valid, hours))
+            if has_rejects:
+                self.rejects.append(self.rejects.absent_from(rejects, hours))
+            if has_valid or has_rejects:
+                self.handled.append(records)
 
 
 class UniqueDigestsJob(StreamJob):

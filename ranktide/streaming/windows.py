@@ -2,8 +2,9 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ranktide.functions import times
 from ranktide.operators import boards
@@ -61,22 +62,39 @@ class ClosedWindowsJob(StreamJob):
     """Writes each window's board once, when the watermark has passed it.
 
     For readers that need no open windows this is the lighter job: the tallies stay in Spark's state store and
-    only finished windows are ranked.
+    only finished windows are ranked. The watermark follows ``loaded_at``, so a window closes once no punctual row
+    can reach it, with the same board as :class:`SlidingBoardsJob` gives it. Every other row goes to
+    :meth:`late_rows`, through a second query that runs beside the one that :meth:`start` returns.
     """
 
     def __init__(self, folder: SharedPath, allowed_delay: timedelta = ALLOWED_DELAY, rules: BoardRules = DEFAULT_RULES):
         super().__init__(folder)
         self.boards = BatchLog(folder / "boards", _BOARDS)
+        self.late_query: StreamingQuery | None = None
         self._allowed_delay = allowed_delay
         self._rules = rules
 
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        writer = stream.where(self._is_late()).writeStream.trigger(**(trigger or {"availableNow": True}))
+        checkpoint = str(self.folder / "late_rows_checkpoint")
+        self.late_query = writer.start(str(self.folder / "late_rows"), "parquet", checkpointLocation=checkpoint)
+        if not trigger:
+            self.late_query.awaitTermination()
+        return super().start(stream, **trigger)
+
+    def late_rows(self) -> DataFrame:
+        """The rows that were loaded more than ``allowed_delay`` after their run."""
+        return self.folder.spark.read.schema(HISTORY).parquet(str(self.folder / "late_rows"))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # A run dated after its own load would push the watermark past rows that are still to come.
-        punctual = stream.where((F.col("loaded_at") - F.col("run_ts")).between(timedelta(0), self._allowed_delay))
-        timed = punctual.withColumn("event_time", times.utc_instant(F.col("run_ts")))
-        watermarked = timed.withWatermark("event_time", _duration(self._allowed_delay))
+        punctual = stream.where(~self._is_late()).withColumn("arrival", times.utc_instant(F.col("loaded_at")))
+        watermarked = punctual.withWatermark("arrival", _duration(self._allowed_delay))
+        # Spark closes the windows of whichever column carries the watermark's metadata.
+        marks = watermarked.schema["arrival"].metadata
+        event_time = times.utc_instant(F.col("run_ts")).alias("event_time", metadata=marks)
+        timed = watermarked.select("feed_id", "title", "rank_num", event_time)
         length, slide = _duration(self._rules.snapshots * times.RUN_INTERVAL), _duration(times.RUN_INTERVAL)
-        return boards.tally_titles(watermarked, ["feed_id", F.window("event_time", length, slide)])
+        return boards.tally_titles(timed, ["feed_id", F.window("event_time", length, slide)])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.boards.is_committed(batch_id):
@@ -85,6 +103,9 @@ class ClosedWindowsJob(StreamJob):
         tallies = batch.withColumn("window_end", times.utc_wall_time(F.col("window.end")))
         self.boards.append(batch_id, boards.leading_titles(tallies, WINDOW, self._rules))
 
+    def _is_late(self) -> Column:
+        return F.col("loaded_at") > F.col("run_ts") + self._allowed_delay
+
 
 def _duration(length: timedelta) -> str:
     return f"{int(length.total_seconds())} seconds"

@@ -6,6 +6,7 @@ from ranktide import schemas
 from ranktide.sources.history import HistoryTable
 from ranktide.streaming.changes import ChangedDigestsJob
 from ranktide.streaming.delivery import DeliveryJob, UniqueDigestsJob, text_sender
+from ranktide.streaming.job import replay
 from ranktide.streaming.loading import LeaderboardJob, PagesToMessagesJob
 from ranktide.streaming.monitors import CurrentListsJob, NewTitlesJob, SilentFeedsJob
 from ranktide.streaming.windows import ClosedWindowsJob, SlidingBoardsJob
@@ -140,6 +141,15 @@ def test_closed_windows_survive_a_batch_that_spark_replays(spark, folder, tmp_pa
     assert sorted(rows_of(job.boards.read(), "appearance_pct")) == [(16.7,)] * 5 + [(33.3,)]
 
 
+def test_closed_windows_count_an_early_row_and_set_a_late_one_aside(spark, folder):
+    job, late = ClosedWindowsJob(folder), run_rows(at("05:00"), "x", delay=31)
+    early, far_ahead = run_rows(at("05:00"), "e", delay=-5), run_rows(at("23:00"), "f", delay=-1080)
+    punctual = run_rows(at("05:00"), "p", delay=30), run_rows(at("05:40"), "q")
+    replay(job, history_of(spark, early, far_ahead, late, *punctual), "loaded_at")
+    assert sorted(rows_of(job.boards.read(), "window_end", "title")) == [(at("05:10"), "e"), (at("05:10"), "p")]
+    assert_same_rows(job.late_rows(), late)
+
+
 def test_a_load_that_is_split_over_batches_is_completed(spark, folder):
     load = run_rows(at("05:10"), ["c", "b", "a", "c"])
     batches = [load[2:] + run_rows(at("05:00"), [None], feed=2), run_rows(at("05:00"), "x", delay=90), load[:2]]
