@@ -22,10 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.llm.batches import lists_by_row, records, sorted_groups, text_function
+from ranktide.llm.bitmaps import likely_members
 from ranktide.llm.probminhash import Shingles
 from ranktide.llm.words import AT_SPACES_LOWERED, GOLDEN_RATIO, Words, scramble
 from ranktide.operators.graphs import connected_components
-from ranktide.operators.skew import first_per_key, join_summary, narrow_to
+from ranktide.operators.skew import first_per_key, join_summary
 from ranktide.sources.folders import SharedPath
 from ranktide.sources.workspace import materialize, scratch_folder
 
@@ -141,7 +142,7 @@ def _settle_crowded_buckets(
     if members.isEmpty():
         return components
     seats = materialize(_seats_by_blocks(members, rules), scratch)
-    merged = connected_components(_links(seats, narrow_to(texts, seats.select("node").distinct()), rules))
+    merged = connected_components(_links(seats, texts, rules))
     known = components.select("node", "component").union(seats.select("node", "component")).distinct()
     onward = merged.select(F.col("node").alias("component"), F.col("component").alias("merged_into"))
     relabelled = join_summary(known, onward, ["component"], "left")
@@ -181,7 +182,8 @@ def _links(seats: DataFrame, texts: DataFrame, rules: NearCopyRules) -> DataFram
             if len(moved):
                 yield pa.record_batch({"a": after[after != before][first_seats], "b": moved})
 
-    seated = seats.join(texts, "node").select("cell", "component", "text")
+    wanted = likely_members(*(side.withColumn("hash", F.xxhash64("node")) for side in (texts, seats)), "hash")
+    seated = seats.join(wanted, "node").select("cell", "component", "text")
     return seated.repartition("cell").sortWithinPartitions("cell").mapInArrow(verify, "a long, b long")
 
 
