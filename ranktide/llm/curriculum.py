@@ -8,27 +8,27 @@ token. Its *position* is the number of tokens that all sources together have sup
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ranktide.llm.arrays import let
-from ranktide.operators.skew import with_running
+from ranktide.functions.arrays import let
+from ranktide.operators.skew import join_summary, number_large_groups, with_running
+from ranktide.sources.workspace import materialize, scratch_folder
 
-# Schedules are settings, held by the application and sent to every task.
-MAX_SOURCES = 200_000
+# A source's queue is summed up in stretches, which spread it over tasks: at least so many, of about so many tokens.
+_MIN_STRETCHES = 256
+_STRETCH_TOKENS = 2_000_000
 
-# A source's queue is summed up in 2 ** _QUEUE_BITS stretches, so that a large source is spread over tasks.
-_QUEUE_BITS = 10
+_EXACT = "decimal(30, 12)"
 
-Schedule = Callable[[int, str | None], Sequence[float]]
+Schedule = Callable[[Column, Column], Sequence[Column]]
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """``schedule`` gives the weights of a source from its number and name; all give equally many, two or more.
+    """``schedule`` gives two or more weights of a source, from its number and its name.
 
     Sources are numbered from 0 in order of code points, and a null source is the last. The mix takes ``budget``
     times the corpus' tokens, shared by mean weight. No source is used for more than ``max_epochs``: what it cannot
@@ -41,13 +41,13 @@ class Mixture:
     seed: int = 0
 
 
-def diverging_tiers(number: int, _name: str | None) -> Sequence[float]:
+def diverging_tiers(number: Column, _name: Column) -> Sequence[Column]:
     """All sources start level and drift apart, to mean weights of 1, 2 and 3 in turn."""
-    return 1, 1 + 2 * (number % 3)
+    return F.lit(1), 1 + 2 * (number % 3)
 
 
 def plan_mixture(docs: DataFrame, size: Column, mixture: Mixture) -> DataFrame:
-    """For every row its ``doc_id``, ``source``, ``size`` in tokens, and its ``positions``, one for each time it is taken.
+    """For every row its ``doc_id``, ``source``, ``size`` in tokens, and the ``positions`` at which it is taken.
 
     ``source_size`` and ``target`` are the tokens that its source has and is to supply. Documents are taken whole,
     so a source misses its target by half a document at most. A size that is null counts as 0, and such a document
@@ -67,71 +67,78 @@ def training_order(docs: DataFrame, size: Column, mixture: Mixture) -> DataFrame
     return uses.select(*own, "epoch", "position").orderBy("position", "doc_id")
 
 
-def capped_shares(total: float, weights: np.ndarray, caps: np.ndarray) -> np.ndarray:
-    """Share ``total`` by weight, and whatever exceeds a cap again among the rest, until none does."""
-    shares, free = np.zeros(len(weights)), weights > 0
-    while free.any():
-        shares[free] = (total - shares[~free].sum()) * weights[free] / weights[free].sum()
-        over = free & (shares > caps)
-        if not over.any():
-            break
-        shares[over], free[over] = caps[over], False
-    return shares
+def capped_share(sources: DataFrame, total: float, weight: Column, cap: Column) -> Column:
+    """Each source's share of ``total``, by weight. What exceeds a cap is shared among the rest, until none does."""
+    level = 0.0
+    while True:
+        full = level * weight >= cap
+        taken, free_weight, next_full = sources.agg(
+            F.sum(F.when(full, cap)), F.sum(F.when(~full, weight)), F.min(F.when(~full, F.try_divide(cap, weight)))
+        ).first()
+        raised = (total - (taken or 0)) / float(free_weight) if free_weight else level
+        if raised <= level or raised <= next_full:
+            return F.least(max(raised, level) * weight, cap.cast("double"))
+        level = raised
 
 
 def _with_positions(docs: DataFrame, size: Column, mixture: Mixture) -> DataFrame:
-    size = F.greatest(size.cast("long"), F.lit(0))
-    sized = docs.select("doc_id", F.col("source").cast("string"), size.alias("size"), F.struct("*").alias("row"))
-    queue = sized.withColumn("lot", F.xxhash64(F.lit(mixture.seed), "doc_id"))
-    queue = with_running(
-        queue,
+    source, size = F.col("source").cast("string"), F.greatest(size.cast("long"), F.lit(0))
+    # As a struct, a null source can be joined on, and sorts last.
+    origin = F.struct(source.isNull().alias("unnamed"), source.alias("name"))
+    sized = docs.select("doc_id", source, origin.alias("origin"), size.alias("size"), F.struct("*").alias("row"))
+    demands, all_rate, all_demand = _demands(sized, mixture)
+
+    stretches = F.greatest(F.ceil(F.col("source_size") / _STRETCH_TOKENS), F.lit(_MIN_STRETCHES))
+    supplied = with_running(
+        join_summary(sized, demands, ["origin"]).withColumn("lot", F.xxhash64(F.lit(mixture.seed), "doc_id")),
         "ahead",
         F.sum,
         F.col("size"),
         keys=["source"],
         order=["lot", "doc_id", "size"],
-        stretch=F.shiftright("lot", 64 - _QUEUE_BITS),
+        stretch=F.floor(F.col("lot") / 2.0**64 * stretches),
     )
-    supplied = queue.join(F.broadcast(_demands(sized, mixture)), F.col("source").eqNullSafe(F.col("name")))
-
     first_middle = F.coalesce("ahead", F.lit(0)) + F.col("size") / 2
     middles = F.array(*(first_middle + epoch * F.col("source_size") for epoch in range(mixture.max_epochs)))
     taken = F.filter(middles, lambda token: (token < F.col("target")) & (F.col("size") > 0))
-    return supplied.withColumn("positions", F.transform(taken, _position))
-
-
-def _demands(sized: DataFrame, mixture: Mixture) -> DataFrame:
-    """One row per source. At each knot of the schedules, its ``rate`` in tokens per step and its ``demand`` so far."""
-    sources = sized.groupBy("source").agg(F.sum("size").alias("size")).limit(MAX_SOURCES + 1).toArrow()
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"there are over {MAX_SOURCES} sources; group them before giving each a schedule")
-    sources = sources.sort_by("source")
-    sizes = sources["size"].to_numpy()
-    schedules = [mixture.schedule(number, name) for number, name in enumerate(sources["source"].to_pylist())]
-    weights = np.array(schedules, float) if schedules else np.zeros((0, 2))
-    if weights.shape[1] < 2 or not (np.isfinite(weights) & (weights >= 0)).all():
-        raise ValueError("a schedule needs two or more weights, none negative")
-
-    integrals = np.cumsum(weights, axis=1) - (weights + weights[:, :1]) / 2
-    areas = integrals[:, -1]
-    targets = capped_shares(mixture.budget * sizes.sum(), areas, mixture.max_epochs * sizes)
-    scales = np.divide(targets, areas, out=np.zeros_like(areas), where=areas > 0)[:, None]
-    curves = {"rate": scales * weights, "demand": scales * integrals}
-    curves |= {f"all_{name}": np.broadcast_to(curve.sum(axis=0), curve.shape) for name, curve in curves.items()}
-    columns = {"name": sources["source"], "source_size": sizes, "target": targets}
-    columns |= {name: pa.array(curve.tolist(), pa.list_(pa.float64())) for name, curve in curves.items()}
-    return sized.sparkSession.createDataFrame(pa.table(columns))
-
-
-def _position(token: Column) -> Column:
+    return supplied.withColumn("positions", F.transform(taken, lambda token: _position(token, all_rate, all_demand)))
+
+
+def _demands(sized: DataFrame, mixture: Mixture) -> tuple[DataFrame, Column, Column]:
+    """Per source, its ``rate`` in tokens per step and its ``demand`` so far at each knot; and the sums of both."""
+    # Decimals add up to the same in any order, so that reruns agree to the last digit.
+    weights = [weight.cast(_EXACT) for weight in mixture.schedule(F.col("position") - 1, F.col("origin.name"))]
+    if len(weights) < 2:
+        raise ValueError("a schedule needs two or more weights")
+    integrals = list(accumulate(((start + end) / 2 for start, end in pairwise(weights)), initial=F.lit(0)))
+
+    with scratch_folder(sized.sparkSession, "mixture") as scratch:
+        sources = sized.groupBy("origin").agg(F.sum("size").alias("source_size"), F.lit(0).alias("corpus"))
+        sources = materialize(number_large_groups(materialize(sources, scratch), ["corpus"], F.col("origin")), scratch)
+        is_sound = F.forall(F.array(*weights), lambda weight: F.coalesce(weight >= 0, F.lit(False)))
+        total, faulty = sources.agg(F.sum("source_size"), F.count_if(~is_sound)).first()
+        if faulty:
+            raise ValueError(f"the schedules of {faulty} sources have weights that are null or negative")
+
+        cap = mixture.max_epochs * F.col("source_size")
+        target = capped_share(sources, mixture.budget * (total or 0), integrals[-1], cap)
+        scale = F.coalesce(F.try_divide(target, integrals[-1]), F.lit(0.0))
+        curves = {"rate": [scale * weight for weight in weights], "demand": [scale * part for part in integrals]}
+        arrays = (F.array(*curve).alias(name) for name, curve in curves.items())
+        sums = (F.array(*(F.sum(point.cast(_EXACT)).cast("double") for point in curve)) for curve in curves.values())
+        demands = sources.select("origin", "source_size", target.alias("target"), *arrays)
+        return materialize(demands), *map(F.lit, sources.agg(*sums).first())
+
+
+def _position(token: Column, all_rate: Column, all_demand: Column) -> Column:
     """Within a step the demand is quadratic in time: solve the source's for ``token``, then evaluate everyone's."""
 
     def in_step(step: Column) -> Column:
-        rate, all_rate = F.col("rate"), F.col("all_rate")
+        rate = F.col("rate")
         rest = token - F.col("demand")[step]
         root = F.sqrt(F.greatest(rate[step] * rate[step] + 2 * (rate[step + 1] - rate[step]) * rest, F.lit(0.0)))
         time = F.coalesce(F.try_divide(2 * rest, rate[step] + root), F.lit(0.0))
-        return F.col("all_demand")[step] + time * (all_rate[step] + time * (all_rate[step + 1] - all_rate[step]) / 2)
+        return all_demand[step] + time * (all_rate[step] + time * (all_rate[step + 1] - all_rate[step]) / 2)
 
     passed = F.array_size(F.filter("demand", lambda demand: demand < token))
     return let(F.least(passed, F.array_size("demand") - 1) - 1, in_step)

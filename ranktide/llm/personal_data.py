@@ -2,8 +2,8 @@
 
 The fixed patterns supply *seeds*. The last one or two words before a seed are a *cue*, such as "card number". Cues
 and identifiers form a graph, in which trust flows back and forth: a cue is as reliable as the share of all its
-occurrences that are followed by trusted identifiers, and an identifier as reliable as its best cue. So a passport
-number is found after "call me on" has taught what a contact looks like, and may in turn vouch for another cue. See
+occurrences that are followed by trusted identifiers, and an identifier as reliable as its best cue. So once "contact
+me" is known to precede addresses, it reveals a user name, which may in turn vouch for a cue such as "skype". See
 Agichtein and Gravano, "Snowball", DL 2000, and Pantel and Pennacchiotti, "Espresso", ACL 2006.
 
 Everything here is DataFrame expressions; no Python runs on the executors.
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ranktide.llm.arrays import let
+from ranktide.functions.arrays import let
 from ranktide.llm.bitmaps import likely_members
 from ranktide.llm.spans import Detector, as_spans, find_all, matches
 from ranktide.llm.tables import document_key

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ranktide.llm.arrays import let, running
+from ranktide.functions.arrays import let
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ def matches(text: Column, pattern: str) -> Column:
     """
 
     def place(values: Column, gaps: Column) -> Column:
-        ends = running(F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value)), operator.add)
+        ends = _running(F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value)), operator.add)
         return F.transform(
             ends,
             lambda end, i: F.struct(
@@ -73,14 +73,15 @@ def count_kind(spans: Column | str, kind: str) -> Column:
 
 def describe(spans: Column | str) -> Column:
     """``kind:start:end`` of each span, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(each, ",")
 
 
 def redact(text: Column, spans: Column, mask: str) -> Column:
     """``text`` with ``mask`` in place of each span. Spans that overlap or touch share one mask."""
 
     def masked(ordered: Column, characters: Column) -> Column:
-        reached = running(F.concat(F.array(F.lit(0)), ordered["end"]), F.greatest)
+        reached = _running(F.concat(F.array(F.lit(0)), ordered["end"]), F.greatest)
 
         def between(start: Column, i: Column) -> Column:
             last = i == F.array_size(ordered)
@@ -94,3 +95,17 @@ def redact(text: Column, spans: Column, mask: str) -> Column:
         return F.when(F.array_size(ordered) > 0, let(F.split(text, ""), lambda all_: masked(ordered, all_)))
 
     return F.coalesce(let(by_start(spans), if_any), text)
+
+
+def _running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """Each element merged with all before it. Doubling the reach avoids copying a growing array once per element."""
+
+    def reach_back(merged: Column, level: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), level)
+        return F.transform(merged, lambda own, i: F.when(i >= reach, merge(merged[i - reach], own)).otherwise(own))
+
+    def scan(bound: Column) -> Column:
+        levels = F.floor(F.log2(F.greatest(F.array_size(bound), F.lit(1)))).cast("int")
+        return F.aggregate(F.sequence(F.lit(0), levels), bound, reach_back)
+
+    return let(values, scan)

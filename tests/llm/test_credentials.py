@@ -77,7 +77,7 @@ def test_random_tokens_are_found_and_others_cleared(spark):
 
 def test_thresholds_equal_benjamini_hochberg_by_sorting(spark):
     rng = random.Random(3)
-    grades = {stratum: [int(16 * rng.expovariate(rate)) for _ in range(400)] for stratum, rate in enumerate((0.1, 0.4, 9))}
+    grades = dict(enumerate([int(16 * rng.expovariate(rate)) for _ in range(400)] for rate in (0.1, 0.4, 9)))
     expected = {}
     for stratum, own in grades.items():
         for rank, grade in enumerate(sorted(own, reverse=True), 1):

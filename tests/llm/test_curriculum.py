@@ -2,13 +2,12 @@
 
 import random
 import re
-from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ranktide.llm.curriculum import Mixture, capped_shares, diverging_tiers, plan_mixture, training_order
+from ranktide.llm.curriculum import Mixture, capped_share, diverging_tiers, plan_mixture, training_order
 from ranktide.llm.queries import source_mixture
 from ranktide.llm.words import count_words
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, sample_rows, with_clashes
@@ -18,9 +17,11 @@ def sized(spark, rows):
     return with_clashes(spark.createDataFrame(rows, "doc_id long, source string, tokens long"))
 
 
-def test_an_excess_is_shared_again_until_none_is_left():
-    assert capped_shares(100, np.array([1.0, 2, 3, 0]), np.array([90, 30, 6, 50])).tolist() == [64, 30, 6, 0]
-    assert capped_shares(100, np.array([1.0, 1]), np.array([10, 0])).tolist() == [10, 0]
+@pytest.mark.parametrize("rows", [[(1, 90, 64), (2, 30, 30), (3, 6, 6), (0, 50, 0)], [(1, 10, 10), (1, 0, 0)]])
+def test_an_excess_is_shared_again_until_none_is_left(spark, rows):
+    sources = spark.createDataFrame(rows, "weight long, cap long, expected long")
+    share = capped_share(sources, 100, F.col("weight"), F.col("cap"))
+    assert sources.where(share != F.col("expected")).collect() == []
 
 
 def test_targets_follow_the_order_of_sources_and_stop_at_three_epochs(spark):
@@ -39,7 +40,8 @@ def test_the_order_follows_the_schedules(spark):
     schedules = {"fading": [4, 1, 0, 0], "steady": [1, 1, 1, 1], "late": [0, 0, 3, 6]}
     rng = random.Random(1)
     rows = [(i, rng.choice(list(schedules)), rng.randint(1, 20)) for i in range(6000)]
-    docs, mixture = sized(spark, rows), Mixture(lambda _, name: schedules[name])
+    by_name = F.map_from_arrays(F.lit(list(schedules)), F.lit(list(schedules.values())))
+    docs, mixture = sized(spark, rows), Mixture(lambda _, name: [by_name[name][knot] for knot in range(4)])
     order = training_order(docs, F.col("tokens"), mixture).collect()
     assert order == training_order(docs.repartition(7), F.col("tokens"), mixture).collect()
     assert [row.position for row in order] == sorted(row.position for row in order)
@@ -60,15 +62,21 @@ def test_odd_texts_and_tables(spark):
     plan = by_id(plan_mixture(docs, count_words("text"), Mixture(diverging_tiers)))
     assert [(plan[i].size, len(plan[i].positions)) for i in range(8)] == [(0, 0)] * 3 + [(1, 1)] * 3 + [(3, 1), (1, 1)]
     assert training_order(sized(spark, []), F.col("tokens"), Mixture(diverging_tiers)).collect() == []
-    with pytest.raises(ValueError, match="none negative"):
-        plan_mixture(docs, F.lit(1), Mixture(lambda *_: [1, -1]))
+    with pytest.raises(ValueError, match="null or negative"):
+        plan_mixture(docs, F.lit(1), Mixture(lambda *_: [F.lit(1), F.lit(-1)]))
+
+
+def test_every_document_may_have_a_source_of_its_own(spark):
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.format_string("%05d", "id").alias("source"))
+    plan = plan_mixture(docs, F.lit(10), Mixture(diverging_tiers, budget=2))
+    assert plan.where(F.array_size("positions") == 1 + F.col("doc_id") % 3).count() == 30_000
 
 
 def test_the_query_meets_its_targets(spark, sample_dir):
     found, docs = by_id(source_mixture(spark, sample_dir)), sample_rows("documents")
     sizes = {doc["doc_id"]: len(re.findall(r"[^\x20\x09-\x0D]+", doc["text"])) for doc in docs}
     assert {doc_id: row.size for doc_id, row in found.items()} == sizes
-    sources = sorted(Counter(doc["source"] for doc in docs))
+    sources = sorted({doc["source"] for doc in docs})
     weights = {source: 1 + number % 3 for number, source in enumerate(sources)}
     for source, weight in weights.items():
         own = [found[doc["doc_id"]] for doc in docs if doc["source"] == source]

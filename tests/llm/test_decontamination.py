@@ -47,7 +47,8 @@ def test_spans_and_items_equal_brute_force(spark, rules):
         for item in items * 8
     ]
     texts += [prose(rng, 3000, 2), prose(rng, 100_000) + items[6], items[9] * 4]
-    texts = [rng.choice([" ", ", ", "_"]).join(rng.choice([w, w.upper()]) for w in words) for words in texts] + ODD_TEXTS
+    texts = [rng.choice([" ", ", ", "_"]).join(rng.choice([w, w.upper()]) for w in words) for words in texts]
+    texts += ODD_TEXTS
     items = [(number, " ".join(item)) for number, item in enumerate(items, 5)]
     items += [(None, items[6][1]), (None, "one"), (100, items[6][1]), (5, items[7][1]), items[3], (1, None), (2, "?")]
 
@@ -66,7 +67,8 @@ def test_a_twentieth_is_contaminated_and_rows_are_judged_by_their_own_text(spark
     docs = documents(spark, [dirty, diluted, dirty, diluted, diluted, None], [1, 1, None, None, None, 2])
     kept = drop_contaminated(docs, benchmark(spark, [(1, " ".join(item))]))
     assert kept.columns == docs.columns
-    assert sorted((row.doc_id or 0, row.text) for row in kept.collect()) == [(0, diluted)] * 2 + [(1, diluted), (2, None)]
+    expected = [(0, diluted), (0, diluted), (1, diluted), (2, None)]
+    assert sorted((row.doc_id or 0, row.text) for row in kept.collect()) == expected
 
 
 def test_empty_tables(spark):

@@ -38,7 +38,8 @@ def test_known_spans_equal_the_plain_patterns(spark):
     rng = random.Random(1)
     # Made-up addresses and numbers, glued together at random.
     pieces = ["a@b.example", "x_y%z@m.example.org", "192.0.2.1", "1.2.3.256", "0000000000001.2.3.4", "4111111111111111"]
-    pieces += ["4111-1111 1111-1111", "4111111111111112", "+1 (202) 555-0100", "+12 34", "😀", "é", *"@._- +7\n", " and "]
+    pieces += ["4111-1111 1111-1111", "4111111111111112", "+1 (202) 555-0100", "+12 34"]
+    pieces += ["😀", "é", *"@._- +7\n", " and "]
     texts = ["".join(rng.choices(pieces, k=rng.randint(1, 14))) for _ in range(1500)]
     found = by_id(find_personal_data(documents(spark, texts)))
     assert [found[i].known for i in range(len(texts))] == [brute_force(text) for text in texts]
@@ -47,7 +48,8 @@ def test_known_spans_equal_the_plain_patterns(spark):
 def test_odd_rows_and_long_runs(spark):
     runs = ["a" * 300_000 + " @", "7" * 300_000 + ".", "7 " * 150_000, "+1" + "-" * 300_000]
     assert {row[1:] == ([], []) for row in find_personal_data(documents(spark, ODD_TEXTS + runs)).collect()} == {True}
-    rows = find_personal_data(documents(spark, ["é 192.0.2.1 " * 20_000, "a@" + "b." * 100_000], [None, None])).collect()
+    long = ["é 192.0.2.1 " * 20_000, "a@" + "b." * 100_000]
+    rows = find_personal_data(documents(spark, long, [None, None])).collect()
     expected = [[("email", 0, 200_001)], [("ip", 12 * i + 2, 12 * i + 11) for i in range(20_000)]]
     assert sorted(row.known for row in rows) == expected
     assert find_personal_data(documents(spark, [])).collect() == []

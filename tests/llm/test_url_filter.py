@@ -33,9 +33,10 @@ def brute_force(url: str | None, rules) -> tuple:
 
 def test_odd_urls(spark):
     urls = [None, "", "example.com/en/", "://", "http://example.com", "http://example.com?x=/en/", "x://com/"]
-    urls += ["HTTP://WWW.Example.COM/en/1", "http://a.www.example.com/en/", "http://myexample.com/en/", "s://É.net/fr/é"]
+    urls += ["HTTP://WWW.Example.COM/en/1", "http://a.www.example.com/en/", "http://myexample.com/en/"]
     urls += ["http://example.com/EN/", "http://example.com/en", "http://example.com:80/en/", "http://a.net/es/#b://c"]
-    urls += ["http://a.org/?u=http://b.net/fr/", "http://" + "a." * 50_000 + "net/fr/" + "b" * 100_000, "http://.net/es/\n"]
+    urls += ["http://a.org/?u=http://b.net/fr/", "http://" + "a." * 50_000 + "net/fr/" + "b" * 100_000]
+    urls += ["s://É.net/fr/é", "http://.net/es/\n"]
     found = by_id(judge_urls(pages(spark, urls * 2), UrlRules.publish(rule_table(spark, URL_RULES))))
     assert [found[i][1:] for i in range(2 * len(urls))] == [brute_force(url, URL_RULES) for url in urls * 2]
 

@@ -44,7 +44,7 @@ def test_each_window_is_in_one_passage_under_its_least_gram(texts, gram, slack):
 
 def test_chunks_are_bounded_and_leave_texts_whole():
     texts = pa.array(["a"] * 600 + ["b" * (2 * batches.CHUNK_BYTES), None, "c"])
-    assert [(piece.start, piece.stop) for piece in batches.chunks(texts)] == [(0, 512), (512, 600), (600, 601), (601, 603)]
+    assert list(batches.chunks(texts)) == [slice(0, 512), slice(512, 600), slice(600, 601), slice(601, 603)]
 
 
 def test_both_forms_of_the_bitmap_hold_all_members_and_few_others(spark):
