@@ -19,7 +19,8 @@ from ranktide.llm.bitmaps import HashBitmap
 from ranktide.llm.tables import document_key
 from ranktide.llm.words import AT_PUNCTUATION_LOWERED, Passages, Words
 from ranktide.operators.skew import join_summary
-from ranktide.sources.workspace import materialize
+from ranktide.sources.folders import SharedPath
+from ranktide.sources.workspace import materialize, scratch_folder
 
 _PASSAGE = "fingerprint long, length long, start long, wording string"
 
@@ -47,25 +48,28 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: OverlapRule
     is not listed, and an id that several items have is listed once. An empty benchmark hits nothing, and empty
     ``docs`` give an empty result.
     """
-    return _overlaps(docs, benchmark, rules).drop("key")
+    return _overlaps(docs, benchmark, rules, None).drop("key")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: OverlapRules = OverlapRules()) -> DataFrame:
     """The rows, unchanged, that :func:`find_contamination` does not call contaminated."""
-    contaminated = materialize(_overlaps(docs, benchmark, rules).where("contaminated").select("key").distinct())
+    with scratch_folder(docs.sparkSession, "decontamination") as scratch:
+        overlaps = _overlaps(docs, benchmark, rules, scratch)
+        contaminated = materialize(overlaps.where("contaminated").select("key").distinct())
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
     return rows.join(contaminated, "key", "left_anti").select("row.*")
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, rules: OverlapRules) -> DataFrame:
+def _overlaps(docs: DataFrame, benchmark: DataFrame, rules: OverlapRules, folder: SharedPath | None) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
-    wanted = materialize(items.mapInArrow(partial(_item_passages, rules), f"{_PASSAGE}, item_id string"))
+    wanted = materialize(items.mapInArrow(partial(_item_passages, rules), f"{_PASSAGE}, item_id string"), folder)
     lengths = [length for (length,) in wanted.select("length").distinct().collect()] or [rules.window]
 
     scan = partial(_likely_passages, rules, lengths, HashBitmap.of(wanted, "fingerprint"))
     scan = text_function(scan, f"n_words long, passages array<struct<{_PASSAGE}>>")
     texts = docs.select("doc_id", F.col("text").cast("string"))
-    scanned = materialize(texts.select(document_key().alias("key"), scan("text").alias("scan")).select("key", "scan.*"))
+    scanned = texts.select(document_key().alias("key"), scan("text").alias("scan"))
+    scanned = materialize(scanned.select("key", "scan.*"), folder)
 
     hits = scanned.select("key", F.inline("passages")).join(wanted, "fingerprint", "left_semi")
     owners = _windows(wanted).groupBy("fingerprint", "window").agg(F.collect_set("item_id").alias("items"))

@@ -11,7 +11,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranktide.llm.batches import ranges, sorted_groups
@@ -60,12 +60,13 @@ def nearest_neighbours(
         F.col("vec_id").cast("long").alias("id"), vector.alias("vector"), is_query.alias("is_query")
     )
     lengths = rows.groupBy(F.array_size("vector").alias("dimension")).count()
-    dimension, size = lengths.orderBy(F.desc("count"), "dimension").first() or (1, 0)
+    dimension, _ = lengths.orderBy(F.desc("count"), "dimension").first() or (1, 0)
     rows = rows.where(F.array_size("vector") == dimension)
-    queries, rows = rows.where("is_query").drop("is_query"), rows.drop("is_query")
+    queries = rows.where("is_query").select("id", "vector")
 
     with scratch_folder(embeddings.sparkSession, "neighbours") as scratch:
-        index = _Index(rows, size, max(settings.cell_values // dimension, _PIECES_PER_CELL), scratch)
+        rows = materialize(_contenders(rows, k), scratch)
+        index = _Index(rows, rows.count(), max(settings.cell_values // dimension, _PIECES_PER_CELL), scratch)
         exhaustive = HashTables.draw(dimension, 1, 0, 1, settings.seed)
         pilots = materialize(rows.orderBy(F.xxhash64(F.lit(settings.seed), "id")).limit(settings.pilots), scratch)
         tables = _fit(pilots, index.search(pilots, exhaustive, k), rows, dimension, settings)
@@ -78,6 +79,12 @@ def nearest_neighbours(
         return materialize(found)
 
 
+def _contenders(rows: DataFrame, k: int) -> DataFrame:
+    """Rows with equal vectors always tie, so the first ``k`` ids, and one to stand in for a query, speak for all."""
+    place = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
+    return rows.withColumn("place", place).where(F.col("place") <= k + 1).select("id", "vector")
+
+
 def _fit(pilots: DataFrame, truth: DataFrame, rows: DataFrame, dimension: int, settings: SearchSettings) -> HashTables:
     tables = HashTables.draw(dimension, settings.tables, settings.projections, settings.probes, settings.seed)
     neighbours = F.broadcast(truth).join(rows, F.col("vec_id") == F.col("id")).dropDuplicates(["query_id", "vec_id"])

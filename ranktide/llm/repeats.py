@@ -11,6 +11,7 @@ Between the steps, a *run* of windows is one number: its first word times ``_RUN
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -126,7 +127,7 @@ def _shared_passages(
     for batch, ids, words, found in _winnowed(batches, rules):
         found = found.where(~_in_runs(words, batch["lone"])[words.bounds[found.row] + found.start])
         in_crowd = crowded.may_hold(found.fingerprint)
-        for part in found.where(~in_crowd), _single_windows(words, found.where(in_crowd), rules.window):
+        for part in chain([found.where(~in_crowd)], _single_windows(words, found.where(in_crowd), rules.window)):
             phrases = words.phrases(part.row, part.start, part.windows + rules.window - 1)
             unsent = np.zeros(len(phrases), bool)
             for i, (phrase, place) in enumerate(zip(phrases, zip(ids[part.row].tolist(), part.start.tolist()))):
@@ -134,16 +135,18 @@ def _shared_passages(
                     sent[phrase], unsent[i] = place, True
             columns = [part.fingerprint, pa.array(phrases, pa.binary()), ids[part.row], part.start]
             yield pa.record_batch(columns, ["key", "passage", "doc_id", "start"]).filter(unsent)
-        if len(sent) > _REMEMBERED_PASSAGES:
-            sent.clear()
+            if len(sent) > _REMEMBERED_PASSAGES:
+                sent.clear()
 
 
-def _single_windows(words: Words, passages: Passages, window: int) -> Passages:
-    if not len(passages.row):
-        return passages
+def _single_windows(words: Words, passages: Passages, window: int) -> Iterator[Passages]:
+    """Each window as a passage under its own hash. Their text is many times the original, so they come in parts."""
     rows, starts = np.repeat(passages.row, passages.windows), ranges(passages.start, passages.windows)
-    hashes = gram_hashes(words.hashes, window)[words.bounds[rows] + starts]
-    return Passages(hashes.view(np.int64), rows, starts, np.ones_like(starts))
+    if len(rows):
+        hashes = gram_hashes(words.hashes, window)[words.bounds[rows] + starts]
+        windows = Passages(hashes.view(np.int64), rows, starts, np.ones_like(starts))
+        for first in range(0, len(rows), _REMEMBERED_PASSAGES):
+            yield windows.where(slice(first, first + _REMEMBERED_PASSAGES))
 
 
 def _search_shards(rules: RepeatRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from ranktide.llm.batches import bounds_of, changes, joined_bytes, ranges, text_function
+from ranktide.llm.batches import changes, joined_bytes, ranges, text_function
 
 _SPACE = 0x20
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -48,7 +48,7 @@ class Passages(NamedTuple):
     start: np.ndarray
     windows: np.ndarray
 
-    def where(self, chosen: np.ndarray) -> "Passages":
+    def where(self, chosen: np.ndarray | slice) -> "Passages":
         return Passages(*(field[chosen] for field in self))
 
 
