@@ -7,8 +7,8 @@ seated in *cells* of bounded size, where a task verifies them exactly and return
 2. The buckets that have the same smallest member, their *pivot*, share a cell. That settles them, unless they are
    too large for it and have to be dealt over several.
 3. Such a crowded bucket is settled too if its members have ended up in one class. Otherwise those outside its
-   largest class meet all members, block by block. So no link is lost, and a large group of near copies costs more
-   than linear time only for the members that do not belong to it.
+   largest class that cannot be ruled out meet all others, block by block, so that no link is lost. See
+   :mod:`ranktide.llm.crowded_buckets`.
 """
 
 import hashlib
@@ -18,11 +18,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.llm.batches import lists_by_row, records, sorted_groups, text_function
 from ranktide.llm.bitmaps import likely_members
+from ranktide.llm.crowded_buckets import seats_by_blocks, without_hopeless
 from ranktide.llm.probminhash import Shingles
 from ranktide.llm.words import AT_SPACES_LOWERED, GOLDEN_RATIO, Words, scramble
 from ranktide.operators.graphs import connected_components
@@ -85,7 +86,8 @@ def _duplicates(docs: DataFrame, rules: NearCopyRules) -> DataFrame:
 
         members = materialize(_bucket_members(originals), scratch)
         followers = materialize(_deal_followers(members, rules), scratch)
-        components = connected_components(copies.union(_links(_seats_by_pivot(followers), texts, rules)))
+        links = materialize(_links(_seats_by_pivot(followers), texts, rules), scratch)
+        components = connected_components(copies.union(links), scratch)
 
         crowded = join_summary(members, followers.where(F.col("cells") > 1).select("pivot").distinct(), ["pivot"])
         components = _settle_crowded_buckets(crowded, components, texts, rules, scratch)
@@ -116,14 +118,10 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
     return join_summary(members, pivots.where(F.col("size") > 1).drop("size"), ["bucket"])
 
 
-def _blocks(load: Column, rules: NearCopyRules) -> Column:
-    return F.ceil(load / rules.cell_words)
-
-
 def _deal_followers(members: DataFrame, rules: NearCopyRules) -> DataFrame:
     """The ``cell`` in which each ``node`` meets a ``pivot`` of its buckets, and how many ``cells`` that has."""
     followers = members.where(F.col("node") != F.col("pivot")).select("pivot", "node", "load").distinct()
-    sizes = followers.groupBy("pivot").agg(_blocks(F.sum("load"), rules).alias("cells"))
+    sizes = followers.groupBy("pivot").agg(F.ceil(F.sum("load") / rules.cell_words).alias("cells"))
     cell = F.xxhash64("pivot", F.pmod(F.xxhash64("pivot", "node"), "cells"))
     return join_summary(followers, sizes, ["pivot"]).select("pivot", "node", "cells", cell.alias("cell"))
 
@@ -139,54 +137,45 @@ def _settle_crowded_buckets(
     """``components``, extended by the links between ``members`` of a bucket that it does not connect yet."""
     members = join_summary(members, components, ["node"], "left")
     members = materialize(members.withColumn("component", F.coalesce("component", "node")), scratch)
+    mixed = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
+    members = materialize(join_summary(members, mixed, ["bucket"], "left_semi"), scratch)
     if members.isEmpty():
         return components
-    seats = materialize(_seats_by_blocks(members, rules), scratch)
-    merged = connected_components(_links(seats, texts, rules))
+
+    crowd = materialize(_with_texts(members.select("node", "component").distinct(), texts), scratch)
+    threshold = rules.threshold - _ROUNDING
+    members = without_hopeless(members, crowd, rules.shingle_words, threshold, rules.cell_words, scratch)
+    seats = materialize(seats_by_blocks(materialize(members, scratch), rules.cell_words), scratch)
+    merged = connected_components(_links(seats, crowd.drop("component"), rules), scratch)
     known = components.select("node", "component").union(seats.select("node", "component")).distinct()
     onward = merged.select(F.col("node").alias("component"), F.col("component").alias("merged_into"))
     relabelled = join_summary(known, onward, ["component"], "left")
     return relabelled.select("node", F.coalesce("merged_into", "component").alias("component"))
 
 
-def _seats_by_blocks(members: DataFrame, rules: NearCopyRules) -> DataFrame:
-    """A cell for any two blocks of a bucket, unless both are of its largest component."""
-    loads = members.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
-    layouts = loads.groupBy("bucket").agg(
-        F.max(F.struct("load", "component"))["component"].alias("largest"),
-        _blocks(F.sum("load") - F.max("load"), rules).alias("outer"),
-        _blocks(F.max("load"), rules).alias("inner"),
-    )
-    inside, outer, inner = F.col("component") == F.col("largest"), F.col("outer"), F.col("inner")
-    lot = F.xxhash64("node")
-    return (
-        join_summary(members, layouts.where(outer > 0), ["bucket"])
-        .withColumn("block", F.when(inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)))
-        .where(F.col("partner") != F.col("block"))
-        .withColumn("cell", F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner")))
-        .select("cell", "node", "component")
-    )
-
-
 def _links(seats: DataFrame, texts: DataFrame, rules: NearCopyRules) -> DataFrame:
     """Edges ``a``, ``b`` that connect the components of each cell just as all links between its texts would."""
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "cell"):
             cell = pa.concat_batches(list(group))
-            shingles = Shingles.of(Words.split(cell["text"], AT_SPACES_LOWERED), rules.shingle_words)
+            shingles = Shingles.of_texts(cell["text"], rules.shingle_words)
             before = cell["component"].to_numpy()
             after = _merge_similar(shingles, before, rules.threshold - _ROUNDING)
             moved, first_seats = np.unique(before[after != before], return_index=True)
             if len(moved):
                 yield pa.record_batch({"a": after[after != before][first_seats], "b": moved})
 
-    wanted = likely_members(*(side.withColumn("hash", F.xxhash64("node")) for side in (texts, seats)), "hash")
-    seated = seats.join(wanted, "node").select("cell", "component", "text")
+    seated = _with_texts(seats, texts).select("cell", "component", "text")
     return seated.repartition("cell").sortWithinPartitions("cell").mapInArrow(verify, "a long, b long")
 
 
+def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Join on ``node``. Most texts are wanted by no row, and are spared the shuffle."""
+    wanted = likely_members(*(side.withColumn("hash", F.xxhash64("node")) for side in (texts, rows)), "hash")
+    return rows.join(wanted.drop("hash"), "node")
+
+
 def _merge_similar(shingles: Shingles, labels: np.ndarray, threshold: float) -> np.ndarray:
     """Give texts the smallest label that links lead to. Texts with the same label need no comparing."""
     labels = labels.copy()

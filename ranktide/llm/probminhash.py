@@ -7,9 +7,10 @@ index of probability distributions", ICDM 2018.
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from ranktide.llm.batches import bounds_of, changes, ranges
-from ranktide.llm.words import GOLDEN_RATIO, Words, gram_hashes, scramble
+from ranktide.llm.words import AT_SPACES_LOWERED, GOLDEN_RATIO, Words, gram_hashes, scramble
 
 _MAX_ARRIVALS_PER_STEP = 128
 _MATRIX_COLUMNS = 1024
@@ -43,9 +44,18 @@ class Shingles:
         weights = 1 + np.log(np.diff(heads, append=len(hashes)))
         return cls(rows[heads], hashes[heads], weights, np.searchsorted(heads, bounds_of(counts)))
 
+    @classmethod
+    def of_texts(cls, texts: pa.Array, size: int) -> "Shingles":
+        """Of the words between ASCII white space, with A to Z lower-cased."""
+        return cls.of(Words.split(texts, AT_SPACES_LOWERED), size)
+
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
+    def totals(self) -> np.ndarray:
+        """The weight of each text."""
+        return np.bincount(self.rows, self.weights, len(self)).astype(float)
+
     def signatures(self, size: int) -> np.ndarray:
         """``size`` shingles per text. Two texts agree in each with a probability of their :meth:`similarity`.
 
@@ -96,6 +106,5 @@ class Shingles:
             weights = np.zeros((len(self), places.max(initial=0) + 1))
             weights[self.rows[entries], places] = self.weights[entries]
             common += weights @ np.sign(weights).T
-        totals = np.bincount(self.rows, self.weights, len(self))[:, None]
-        inverse_shares = np.divide(totals, common, out=np.full_like(common, np.inf), where=common > 0)
+        inverse_shares = np.divide(self.totals()[:, None], common, out=np.full_like(common, np.inf), where=common > 0)
         return 1 / (inverse_shares + inverse_shares.T - 1)

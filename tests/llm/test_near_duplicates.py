@@ -11,15 +11,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ranktide.llm.crowded_buckets import without_hopeless
 from ranktide.llm.near_duplicates import NearCopyRules, drop_near_duplicates, near_duplicate_classes
 from ranktide.llm.probminhash import Shingles
 from ranktide.llm.queries import duplicate_classes
-from ranktide.llm.words import AT_SPACES_LOWERED, GOLDEN_RATIO, Words, scramble
+from ranktide.llm.words import GOLDEN_RATIO, scramble
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows
 
 
 def shingles(texts: list[str], size: int) -> Shingles:
-    return Shingles.of(Words.split(pa.array(texts, pa.string()), AT_SPACES_LOWERED), size)
+    return Shingles.of_texts(pa.array(texts, pa.string()), size)
 
 
 def weighted(text: str | None, size: int = 5) -> dict:
@@ -88,7 +89,8 @@ def test_classes_equal_brute_force_even_in_crowded_buckets(spark, cell_words):
     base, chain, long = prose(rng, 150), [prose(rng, 150)], prose(rng, 40_000)
     for _ in range(15):
         chain.append(edited(rng, chain[-1], 2))
-    texts = [edited(rng, base, rng.randrange(9)) for _ in range(90)] + chain + [base[:60] + prose(rng, 6) for _ in range(9)]
+    texts = [edited(rng, base, rng.randrange(9)) for _ in range(90)] + chain
+    texts += [base[:60] + prose(rng, 6) for _ in range(9)]
     texts += [long[:4000], edited(rng, long[:4000], 30), long, [word.upper() for word in base]]
     texts = [" ".join(words) for words in texts + [prose(rng, 3)] * 40] + ODD_TEXTS
     rng.shuffle(texts)
@@ -96,6 +98,33 @@ def test_classes_equal_brute_force_even_in_crowded_buckets(spark, cell_words):
     assert dict(found.collect()) == brute_force(dict(enumerate(texts)))
 
 
+def hopeful(spark, folder, crowd: list[tuple[int, list[str]]]) -> set[int]:
+    """Of texts under their components, all in one bucket, those that are not ruled out."""
+    rows = [(node, component, " ".join(words)) for node, (component, words) in enumerate(crowd)]
+    table = spark.createDataFrame(rows, "node long, component long, text string")
+    members = table.selectExpr("sign(node + 1) AS bucket", "node")
+    return {row.node for row in without_hopeless(members, table, 5, 0.8 - 1e-9, 3_000, folder).collect()}
+
+
+def test_a_common_passage_and_heavy_edits_leave_nobody_to_compare(spark, folder):
+    rng = random.Random(4)
+    passage = prose(rng, 200)
+    hosts = [passage + prose(rng, 60) for _ in range(100)]
+    twins = [(number, [*host, "twin"]) for number, host in enumerate(hosts[:30])]
+    assert hopeful(spark, folder, [*enumerate(hosts), *twins]) == set()
+    variants = [(number, passage[:170] + prose(rng, 30)) for number in range(1, 100)]
+    assert hopeful(spark, folder, [(0, passage), *variants]) == set()
+
+
+def test_no_text_that_has_a_link_to_another_component_is_ruled_out(spark, folder):
+    rng = random.Random(5)
+    base = prose(rng, 80) + prose(rng, 6) * 4
+    crowd = [(rng.randrange(50), edited(rng, base[rng.randrange(9) :], rng.randrange(7))) for _ in range(80)]
+    pairs = combinations(enumerate((component, weighted(" ".join(words))) for component, words in crowd), 2)
+    linked = {end for (a, x), (b, y) in pairs if x[0] != y[0] and similarity(x[1], y[1]) >= 0.8 for end in (a, b)}
+    assert linked and linked <= hopeful(spark, folder, crowd) < set(range(80))
+
+
 def test_the_threshold_itself_links_and_one_row_of_each_class_stays(spark):
     words = prose(random.Random(3), 28)
     texts = [" ".join(part) for part in (words[:14], words[:12], words[14:], words[14:25])]
