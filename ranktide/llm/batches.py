@@ -6,12 +6,15 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 512 * 1024
 CHUNK_ROWS = 512
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 * CHUNK_BYTES
+
 
 def chunks(texts: pa.Array) -> Iterator[slice]:
     """Cut ``texts`` into consecutive pieces of bounded size. A text is never cut: a long one is a piece by itself."""
@@ -40,9 +43,22 @@ def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Call
             for piece in chunks(texts):
                 yield compute(texts[piece])
 
+    _keep_batches_small(SparkSession.active())
     return over_texts
 
 
+def map_batches(rows: DataFrame, compute: Callable[..., Iterator[pa.RecordBatch]], returns: str) -> DataFrame:
+    """``rows.mapInArrow``, with batches of a few megabytes."""
+    _keep_batches_small(rows.sparkSession)
+    return rows.mapInArrow(compute, returns)
+
+
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Spark's default lets a batch of texts take 64 MB, several times over, outside the heap. A choice made stands."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.RecordBatch]]:
     """For batches sorted by the integer column ``key``: the rows of each key, as a stream of batches."""
 

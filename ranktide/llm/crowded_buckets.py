@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ranktide.llm.batches import chunked, lists_by_row, records, sorted_groups, text_function
+from ranktide.llm.batches import chunked, lists_by_row, map_batches, records, sorted_groups, text_function
 from ranktide.llm.probminhash import Shingles
 from ranktide.operators.skew import join_summary
 from ranktide.sources.folders import SharedPath
@@ -117,9 +117,9 @@ def _private_shingles(crowd: DataFrame, shingle_words: int, parts: int) -> DataF
             sums = sums.aggregate([("weight", "sum"), ("shingle", "count")])
             yield from sums.rename_columns({"weight_sum": "weight", "shingle_count": "shingles"}).to_batches()
 
-    parcels = crowd.mapInArrow(send, f"part long, parcel array<struct<{_PARCEL}>>")
+    parcels = map_batches(crowd, send, f"part long, parcel array<struct<{_PARCEL}>>")
     gathered = parcels.repartition("part").sortWithinPartitions("part")
-    return gathered.mapInArrow(receive, "component long, text_id long, holders long, weight double, shingles long")
+    return map_batches(gathered, receive, "component long, text_id long, holders long, weight double, shingles long")
 
 
 def _merge_holders(shingles: pa.Table) -> pa.Table:

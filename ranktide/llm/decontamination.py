@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ranktide.llm.batches import chunked, lists_by_row, records, text_function
+from ranktide.llm.batches import chunked, lists_by_row, map_batches, records, text_function
 from ranktide.llm.bitmaps import HashBitmap
 from ranktide.llm.tables import document_key
 from ranktide.llm.words import AT_PUNCTUATION_LOWERED, Passages, Words
@@ -62,7 +62,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: OverlapRules
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rules: OverlapRules, folder: SharedPath | None) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
-    wanted = materialize(items.mapInArrow(partial(_item_passages, rules), f"{_PASSAGE}, item_id string"), folder)
+    wanted = materialize(map_batches(items, partial(_item_passages, rules), f"{_PASSAGE}, item_id string"), folder)
     lengths = [length for (length,) in wanted.select("length").distinct().collect()] or [rules.window]
 
     scan = partial(_likely_passages, rules, lengths, HashBitmap.of(wanted, "fingerprint"))

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ranktide.llm.batches import chunks, records, text_function
+from ranktide.llm.batches import chunks, map_batches, records, text_function
 from ranktide.llm.ppm import MAX_ORDER, Coder, ContextTree, byte_grams, gram_mask
 from ranktide.sources.workspace import materialize, scratch_folder
 
@@ -117,7 +117,7 @@ def _has_letter(text: Column) -> Column:
 
 def _count_grams(sample: DataFrame, order: int) -> DataFrame:
     """How often each ``tree`` has ``seen`` each ``gram``, at every ``depth`` of context."""
-    longest = sample.mapInArrow(partial(_count_in_batches, order), "tree long, gram long, seen long")
+    longest = map_batches(sample, partial(_count_in_batches, order), "tree long, gram long, seen long")
     shortened = F.array(*(F.col("gram").bitwiseAND(gram_mask(depth)) for depth in range(order + 1)))
     grams = longest.select("tree", F.posexplode(shortened).alias("depth", "gram"), "seen")
     return grams.groupBy("tree", "depth", "gram").agg(F.sum("seen").alias("seen"))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranktide.llm.batches import lists_by_row, records, sorted_groups, text_function
+from ranktide.llm.batches import lists_by_row, map_batches, records, sorted_groups, text_function
 from ranktide.llm.bitmaps import likely_members
 from ranktide.llm.crowded_buckets import seats_by_blocks, without_hopeless
 from ranktide.llm.probminhash import Shingles
@@ -167,7 +167,7 @@ def _links(seats: DataFrame, texts: DataFrame, rules: NearCopyRules) -> DataFram
                 yield pa.record_batch({"a": after[after != before][first_seats], "b": moved})
 
     seated = _with_texts(seats, texts).select("cell", "component", "text")
-    return seated.repartition("cell").sortWithinPartitions("cell").mapInArrow(verify, "a long, b long")
+    return map_batches(seated.repartition("cell").sortWithinPartitions("cell"), verify, "a long, b long")
 
 
 def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:

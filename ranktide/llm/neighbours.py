@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ranktide.llm.batches import ranges, sorted_groups
+from ranktide.llm.batches import map_batches, ranges, sorted_groups
 from ranktide.llm.stable_hashing import HashTables
 from ranktide.operators.skew import join_summary, top_k
 from ranktide.sources.folders import SharedPath
@@ -128,7 +128,7 @@ class _Index:
             .withColumn("asks", F.lit(1))
         )
         in_cells = entries.unionByName(visits).repartition("cell").sortWithinPartitions("cell", "asks")
-        scored = in_cells.mapInArrow(partial(_search_cells, k), "query_id long, vec_id long, distance double")
+        scored = map_batches(in_cells, partial(_search_cells, k), "query_id long, vec_id long, distance double")
         return materialize(_nearest(scored, k), self.scratch)
 
 

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranktide.llm.batches import bounds_of, changes, chunked, lists_by_row, ranges, records
+from ranktide.llm.batches import bounds_of, changes, chunked, lists_by_row, map_batches, ranges, records
 from ranktide.llm.bitmaps import HashBitmap
 from ranktide.llm.fm_index import SEPARATOR, FMIndex
 from ranktide.llm.words import AT_SPACES, Passages, Words, covered, gram_hashes
@@ -66,16 +66,17 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
     crowded = HashBitmap.of(anchors.where(F.col("crowded").isNotNull()), "crowded")
     marked = texts.join(_runs_per_document(anchors.where(F.col("crowded").isNull()), "lone"), "doc_id", "left")
 
-    passages = marked.mapInArrow(
-        partial(_shared_passages, rules, crowded), "key long, passage binary, doc_id long, start long"
+    passages = map_batches(
+        marked, partial(_shared_passages, rules, crowded), "key long, passage binary, doc_id long, start long"
     )
     earliest = first_per_key(passages.repartition("key"), ["key", "passage"], ["doc_id", "start"])
-    firsts = earliest.sortWithinPartitions("key").mapInArrow(partial(_search_shards, rules), "doc_id long, run long")
+    firsts = map_batches(earliest.sortWithinPartitions("key"), partial(_search_shards, rules), "doc_id long, run long")
 
     new = marked.join(_runs_per_document(firsts, "first"), "doc_id", "left").select(
         "doc_id", "text", F.flatten(F.array_compact(F.array("lone", "first"))).alias("new")
     )
-    return new.mapInArrow(
+    return map_batches(
+        new,
         partial(_cut_out_repeats, rules),
         "doc_id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, text string",
     )
@@ -90,7 +91,7 @@ def _lone_and_crowded_anchors(texts: DataFrame, rules: RepeatRules) -> DataFrame
             yield pa.record_batch({"anchor": found.fingerprint, "doc_id": ids[found.row], "run": runs})
 
     return (
-        texts.mapInArrow(anchors, "anchor long, doc_id long, run long")
+        map_batches(texts, anchors, "anchor long, doc_id long, run long")
         .groupBy("anchor")
         .agg(F.count("*").alias("uses"), F.min("doc_id").alias("doc_id"), F.min("run").alias("run"))
         .where((F.col("uses") == 1) | (F.col("uses") > rules.crowd))
