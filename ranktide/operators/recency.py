@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranktide.functions import times
-from ranktide.operators.skew import top_k
+from ranktide.operators.skew import join_summary, top_k
+from ranktide.sources.workspace import materialize
 
 FEED_HOUR = ("feed_id", "hour_start")
+MAX_SORTED_AT_ONCE = 2_000
 
 _PARTITION = ("feed_id", "hour_key")
 _FAR_FUTURE = datetime(9999, 12, 31)
@@ -54,8 +56,38 @@ def newest_per_run(history: DataFrame, runs: DataFrame, limit: int, arrival: str
     A run sees no row of a later run. If ``arrival`` names a column of both inputs, it also sees no row
     whose arrival is greater than its own.
 
-    The newest rows of a union are among the newest rows of its parts, so rows travel as arrays of at most
-    ``limit`` entries that are merged in three steps:
+    An ordinary hour of a feed is sorted once, as one array, from which each of its runs picks what it sees. Hours
+    that look at a partition of over ``MAX_SORTED_AT_ONCE`` rows of the feed are merged in steps instead, with the
+    same result.
+    """
+    clocks = ["run_ts", *([arrival] if arrival else [])]
+    runs = _with_own_hour(runs.select("feed_id", *clocks))
+    large = history.groupBy(*_PARTITION).count().where(F.col("count") > MAX_SORTED_AT_ONCE)
+    if large.isEmpty():
+        return _sorted_at_once(history, runs, limit, clocks)
+
+    large = materialize(large)
+    crowded = _with_hours_seeing(large).select(*FEED_HOUR).distinct()
+    seen = partitions_seen(crowded.withColumnRenamed("hour_start", "run_ts"))
+    ordinary_runs, crowded_runs = (join_summary(runs, crowded, FEED_HOUR, how) for how in ("left_anti", "left_semi"))
+    at_once = _sorted_at_once(join_summary(history, large, _PARTITION, "left_anti"), ordinary_runs, limit, clocks)
+    in_steps = _merged_in_steps(join_summary(history, seen, _PARTITION, "left_semi"), crowded_runs, limit, clocks)
+    return at_once.unionByName(in_steps, allowMissingColumns=True)
+
+
+def _sorted_at_once(history: DataFrame, runs: DataFrame, limit: int, clocks: Sequence[str]) -> DataFrame:
+    def is_seen(entry: Column) -> Column:
+        return reduce(and_, (entry[f"own_{clock}"] <= F.col(clock) for clock in clocks))
+
+    clocked = _entry(*(F.col(clock).alias(f"own_{clock}") for clock in clocks))
+    parts = _with_hours_seeing(history.groupBy(*_PARTITION).agg(F.collect_list(clocked).alias("entries")))
+    hours = parts.groupBy(*FEED_HOUR).agg(F.sort_array(F.flatten(F.collect_list("entries"))).alias("entries"))
+    entries = F.slice(F.filter("entries", is_seen), 1, limit)
+    return hours.join(runs.hint("merge"), list(FEED_HOUR)).select(*FEED_HOUR, "run_ts", entries.alias("entries"))
+
+
+def _merged_in_steps(history: DataFrame, runs: DataFrame, limit: int, clocks: Sequence[str]) -> DataFrame:
+    """The newest rows of a union are among those of its parts, so arrays of ``limit`` entries are merged in steps:
 
     1. Per load. This cuts an oversized list before any shuffle.
     2. Per minute that has runs. Loads that all runs of the minute see get the clocks of its first run, and so
@@ -64,15 +96,13 @@ def newest_per_run(history: DataFrame, runs: DataFrame, limit: int, arrival: str
 
     The last two steps share one shuffle.
     """
-    clocks = ["run_ts", *([arrival] if arrival else [])]
 
     def not_after(bound: str) -> Column:
         return reduce(and_, (F.col(clock) <= F.col(bound)[clock] for clock in clocks))
 
     loads = _with_hours_seeing(_pack(history, [*_PARTITION, *clocks], limit))
     minutes = (
-        _with_own_hour(runs)
-        .repartition(*FEED_HOUR)
+        runs.repartition(*FEED_HOUR)
         .groupBy(*FEED_HOUR, F.minute("run_ts").alias("minute"))
         .agg(
             F.struct(*(F.min(clock).alias(clock) for clock in clocks)).alias("first"),
@@ -109,16 +139,16 @@ def with_total_seen(
     )
 
 
+def _entry(*others: Column) -> Column:
+    """A row as a struct whose fields are laid out so that the newest sorts first."""
+    age = times.wall_time(_FAR_FUTURE) - F.col("page_time")
+    return F.struct(F.col("page_time").isNull().alias("undated"), age.alias("age"), "rank_num", "title", *others)
+
+
 def _pack(history: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """Each key's newest rows as one array. An entry's fields are laid out so that the newest sorts first."""
-    entry = F.struct(
-        F.col("page_time").isNull().alias("undated"),
-        (times.wall_time(_FAR_FUTURE) - F.col("page_time")).alias("age"),
-        "rank_num",
-        "title",
-    )
+    """Each key's newest rows as one array."""
     newest = newest_rows(history, keys, limit)
-    return newest.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return newest.groupBy(*keys).agg(F.sort_array(F.collect_list(_entry())).alias("entries"))
 
 
 def _merge(parts: DataFrame, keys: Sequence[str], limit: int, *carried: Column) -> DataFrame:

@@ -11,6 +11,8 @@ _DEFAULTS = {
     "spark.sql.files.openCostInBytes": "256k",
     # One pass of the workflow generates more classes than the default cache holds, so each would compile anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column operation doubles the time that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

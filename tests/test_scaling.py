@@ -13,9 +13,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ranktide.analytics import stories, strength
-from ranktide.operators import boards, captures, graphs, messages, pairs, skew, windows
+from ranktide.operators import boards, captures, graphs, messages, pairs, recency, skew, windows
 from ranktide.operators.sets import similar_sets
 from ranktide.queries import boards_sql, relations_sql
+from ranktide.queries.catalog import all_queries
 from ranktide.sources.history import HistoryTable
 from ranktide.sources.inputs import read_table
 from tests.support import assert_matches_sql, assert_same_rows, at, frame, history_of, minutes, rows_of, run_rows
@@ -118,6 +119,13 @@ def test_crowded_windows_get_the_same_positions_in_pieces(spark, odd_dir):
     assert_matches_sql(ranked, odd_dir, boards_sql.SLIDING_TRENDS)
 
 
+@pytest.mark.parametrize("limit", [0, 100])
+@pytest.mark.parametrize("name", ["recent_trends_all_runs", "revise_late_boards"])
+def test_it_makes_no_difference_which_hours_are_merged_in_steps(spark, odd_dir, name, limit):
+    with mock.patch.object(recency, "MAX_SORTED_AT_ONCE", limit):
+        assert_matches_sql(all_queries()[name](spark, odd_dir), odd_dir, getattr(boards_sql, name.upper()))
+
+
 @pytest.mark.parametrize("analysis", [stories.related_titles, stories.story_groups])
 def test_it_makes_no_difference_which_lists_count_as_long(spark, odd_dir, analysis):
     result = analysis(read_table(spark, odd_dir, "topic_history"), max_short_list=9)
