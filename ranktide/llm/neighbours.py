@@ -4,6 +4,7 @@ Buckets are dealt into *cells* of bounded size, a large bucket in several pieces
 that hold buckets it probes. Each cell ranks its candidates by their true distance, and the cells' best are merged.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -20,26 +21,33 @@ from ranktide.operators.skew import join_summary, top_k
 from ranktide.sources.folders import SharedPath
 from ranktide.sources.workspace import materialize, scratch_folder
 
-_HASHED_AT_ONCE = 256
+_HASHED_AT_ONCE = 128
 _PIECES_PER_CELL = 16
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """A query visits ``probes`` buckets in each of ``tables`` that have ``projections`` each.
+    """A query visits up to ``probes`` buckets in each of ``tables`` that have up to ``projections`` each.
 
-    The width of the slots is fitted to the data: the true neighbours of ``pilots`` rows are found by brute force,
-    and the slots made just wide enough to reach ``recall`` of them. A cell holds about ``cell_values`` components.
+    Both numbers are fitted to the data: the true neighbours of ``pilots`` rows are found by brute force, and the
+    buckets made as small as still reaches ``recall`` of them. A cell holds about ``cell_values`` components.
     """
 
     tables: int = 4
-    projections: int = 14
-    probes: int = 256
+    projections: int = 31
+    probes: int = 512
     pilots: int = 200
-    recall: float = 0.98
+    recall: float = 0.96
+    least_recall: float = 0.9
     cell_values: int = 500_000
     seed: int = 0
 
+    def aim(self, answers: int) -> float:
+        """``recall``, or more if chance could take so few ``answers`` below ``least_recall``: five standard errors."""
+        margin = 5 / math.sqrt(max(answers, 1))
+        misses = (math.sqrt(margin**2 + 4 * (1 - self.least_recall)) - margin) ** 2 / 4
+        return max(self.recall, 1 - misses)
+
 
 def nearest_neighbours(
     embeddings: DataFrame, is_query: Column, k: int = 10, settings: SearchSettings = SearchSettings()
@@ -59,8 +67,9 @@ def nearest_neighbours(
     rows = embeddings.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda x: x != 0)).select(
         F.col("vec_id").cast("long").alias("id"), vector.alias("vector"), is_query.alias("is_query")
     )
-    lengths = rows.groupBy(F.array_size("vector").alias("dimension")).count()
-    dimension, _ = lengths.orderBy(F.desc("count"), "dimension").first() or (1, 0)
+    asked = F.count_if("is_query")
+    lengths = rows.groupBy(F.array_size("vector").alias("dimension")).agg(F.count("*").alias("count"), asked)
+    dimension, _, n_queries = lengths.orderBy(F.desc("count"), "dimension").first() or (1, 0, 0)
     rows = rows.where(F.array_size("vector") == dimension)
     queries = rows.where("is_query").select("id", "vector")
 
@@ -69,7 +78,8 @@ def nearest_neighbours(
         index = _Index(rows, rows.count(), max(settings.cell_values // dimension, _PIECES_PER_CELL), scratch)
         exhaustive = HashTables.draw(dimension, 1, 0, 1, settings.seed)
         pilots = materialize(rows.orderBy(F.xxhash64(F.lit(settings.seed), "id")).limit(settings.pilots), scratch)
-        tables = _fit(pilots, index.search(pilots, exhaustive, k), rows, dimension, settings)
+        tables = HashTables.draw(dimension, settings.tables, settings.projections, settings.probes, settings.seed)
+        tables = _fit(tables, settings.aim(k * n_queries), pilots, index.search(pilots, exhaustive, k), rows)
 
         found = index.search(queries, tables, k)
         satisfied = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
@@ -85,15 +95,15 @@ def _contenders(rows: DataFrame, k: int) -> DataFrame:
     return rows.withColumn("place", place).where(F.col("place") <= k + 1).select("id", "vector")
 
 
-def _fit(pilots: DataFrame, truth: DataFrame, rows: DataFrame, dimension: int, settings: SearchSettings) -> HashTables:
-    tables = HashTables.draw(dimension, settings.tables, settings.projections, settings.probes, settings.seed)
+def _fit(tables: HashTables, recall: float, pilots: DataFrame, truth: DataFrame, rows: DataFrame) -> HashTables:
+    """``truth`` has at most ``k`` rows per pilot, so it may be broadcast, and its vectors collected."""
     neighbours = F.broadcast(truth).join(rows, F.col("vec_id") == F.col("id")).dropDuplicates(["query_id", "vec_id"])
     neighbours = dict(neighbours.groupBy("query_id").agg(F.collect_list("vector")).collect())
     if not neighbours:
         return tables
     vectors = dict(pilots.collect())
     queries = np.array([vectors[pilot] for pilot in neighbours], float)
-    return tables.widened_to(settings.recall, queries, [np.array(own, float) for own in neighbours.values()])
+    return tables.fitted_to(recall, queries, [np.array(own, float) for own in neighbours.values()])
 
 
 @dataclass(frozen=True)

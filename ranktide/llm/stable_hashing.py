@@ -4,34 +4,45 @@ See Datar, Immorlica, Indyk and Mirrokni, "Locality-sensitive hashing scheme bas
 SoCG 2004, and Lv, Josephson, Wang, Charikar and Li, "Multi-probe LSH", VLDB 2007.
 """
 
+from bisect import bisect_left
 from dataclasses import dataclass, replace
 
 import numpy as np
 
 _FARTHEST_SLOT = 2.0**52
 
+# A slot is so many times as wide as a neighbour is far, which keeps nearly every neighbour within one step.
+_WIDTH_IN_DISTANCES = 3
+
 
 @dataclass(frozen=True)
 class HashTables:
     """Each table cuts several Gaussian projections into slots of one ``width``; a bucket is a slot of each.
 
-    A bucket's key is a random linear form of its slots, so a step into the next slot just adds a constant.
+    Slots are counted from the data's ``centre``, so that even wide ones divide it evenly. A bucket's key is a random
+    linear form of its slots, so a step into the next slot just adds a constant.
     """
 
     directions: np.ndarray
-    shifts: np.ndarray
     factors: np.ndarray
     table_keys: np.ndarray
     probes: int
+    centre: np.ndarray | float = 0.0
     width: float = 1.0
 
     @classmethod
     def draw(cls, dimension: int, tables: int, projections: int, probes: int, seed: int) -> "HashTables":
-        """With no projections there is a single bucket, and a search is exhaustive."""
+        """Directions are at right angles as far as there is room, so that none repeats what others tell.
+
+        With no projections there is a single bucket, and a search is exhaustive.
+        """
         random = np.random.default_rng(seed)
+        directions = random.standard_normal((dimension, projections * tables))
+        for start in range(0, projections * tables, dimension):
+            block = directions[:, start : start + dimension]
+            block[:] = np.linalg.qr(block).Q * np.linalg.norm(block, axis=0)
         return cls(
-            random.standard_normal((dimension, tables, projections)),
-            random.random((tables, projections)),
+            directions.reshape(dimension, projections, tables).swapaxes(1, 2),
             random.integers(-(2**63), 2**63, (tables, projections)),
             random.integers(-(2**63), 2**63, tables),
             probes,
@@ -50,7 +61,7 @@ class HashTables:
         """
         own, inside = self._locate(vectors)
         keys, costs = own[..., None], np.zeros((*own.shape, 1))
-        for projection in range(self.shifts.shape[1]):
+        for projection in range(self.factors.shape[1]):
             below, step = inside[..., projection, None], self.factors[:, projection, None]
             keys = np.concatenate([keys, keys - step, keys + step], axis=-1)
             costs = np.concatenate([costs, costs + below**2, costs + (1 - below) ** 2], axis=-1)
@@ -64,21 +75,25 @@ class HashTables:
         reached = [np.isin(self.buckets(own), visited).any(axis=1) for own, visited in zip(neighbours, sequences)]
         return float(np.concatenate(reached).mean())
 
-    def widened_to(self, recall: float, queries: np.ndarray, neighbours: list[np.ndarray]) -> "HashTables":
-        """These tables with about the narrowest slots that give that :meth:`recall`, found by bisection."""
+    def fitted_to(self, recall: float, queries: np.ndarray, neighbours: list[np.ndarray]) -> "HashTables":
+        """These tables with as many of their projections, and then as few probes, as give that :meth:`recall`."""
         distances = np.concatenate([np.linalg.norm(own - query, axis=1) for query, own in zip(queries, neighbours)])
         reach = np.quantile(distances, recall, method="higher") or np.abs(queries).max() * 1e-6
-        narrow, wide = reach / 4, reach * 16
-        for _ in range(8):
-            middle = narrow * np.sqrt(wide / narrow)
-            if replace(self, width=middle).recall(queries, neighbours) >= recall:
-                wide = middle
-            else:
-                narrow = middle
-        return replace(self, width=wide)
+        centre = np.clip(queries, *np.quantile(queries, [0.05, 0.95], axis=0)).mean(axis=0)
+        placed = replace(self, centre=centre, width=_WIDTH_IN_DISTANCES * reach)
+
+        def cut(projections: int, probes: int) -> HashTables:
+            directions, factors = self.directions[..., :projections], self.factors[:, :projections]
+            return replace(placed, directions=directions, factors=factors, probes=probes)
+
+        def suffices(projections: int, probes: int) -> bool:
+            return cut(projections, probes).recall(queries, neighbours) >= recall
+
+        projections = bisect_left(range(1, self.factors.shape[1] + 1), True, key=lambda n: not suffices(n, self.probes))
+        return cut(projections, 1 + bisect_left(range(1, self.probes), True, key=lambda n: suffices(projections, n)))
 
     def _locate(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The keys, and how far each projection lies into its slot."""
-        places = np.tensordot(vectors, self.directions, 1) / self.width + self.shifts
+        places = np.tensordot(vectors - self.centre, self.directions, 1) / self.width
         slots, inside = np.divmod(np.clip(places, -_FARTHEST_SLOT, _FARTHEST_SLOT), 1)
         return (slots.astype(np.int64) * self.factors).sum(axis=-1) + self.table_keys, inside

@@ -32,7 +32,7 @@ def recall(found: list, vectors: np.ndarray, step: int) -> float:
 
 def test_probes_come_in_order_of_their_distance_to_the_borders():
     tables, vector = HashTables.draw(8, 2, 5, 40, seed=1), np.random.default_rng(2).standard_normal((1, 8))
-    inside = (np.tensordot(vector, tables.directions, 1)[0] + tables.shifts) % 1
+    inside = np.tensordot(vector, tables.directions, 1)[0] % 1
     steps = np.array(list(product((-1, 0, 1), repeat=5)))
     for table, own in enumerate(tables.buckets(vector)[0]):
         costs = ((steps == -1) * inside[table] ** 2 + (steps == 1) * (1 - inside[table]) ** 2).sum(axis=1)
@@ -45,7 +45,7 @@ def test_fitted_tables_visit_few_rows_of_clustered_data():
     vectors = np.repeat(rng.standard_normal((300, 32)), 20, axis=0) + 0.2 * rng.standard_normal((6000, 32))
     queries = vectors[::60]
     truth = [vectors[np.argsort(np.linalg.norm(vectors - query, axis=1))[1:11]] for query in queries]
-    tables = HashTables.draw(32, 4, 14, 256, seed=0).widened_to(0.98, queries[:50], truth[:50])
+    tables = HashTables.draw(32, 4, 31, 512, seed=0).fitted_to(0.98, queries[:50], truth[:50])
     buckets = tables.buckets(vectors)
     assert tables.recall(queries[50:], truth[50:]) >= 0.9
     assert np.mean([np.isin(buckets, probes).any(axis=1).mean() for probes in tables.probe_sequences(queries)]) < 0.02
