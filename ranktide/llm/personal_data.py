@@ -63,7 +63,7 @@ DETECTORS = (
 # What may be an identifier: groups of digits, or a token that has a digit or an at sign.
 _IDENTIFIER = (
     r"(?<![A-Za-z0-9@+._%/-])"
-    r"(?:[+(]?[0-9]++(?:[ ().-]{1,2}+[0-9]++)++(?![A-Za-z@])"
+    r"(?:[+(]?[0-9]++(?:[ ().-]{1,2}+[0-9]++(?![A-Za-z@]))++"
     r"|(?=[A-Za-z+._%/-]*+[0-9@])[A-Za-z0-9@+]++(?:[._%/-]++[A-Za-z0-9@+]++)*+)"
 )
 _MIN_IDENTIFIER_LENGTH = 6

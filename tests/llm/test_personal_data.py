@@ -46,7 +46,7 @@ def test_known_spans_equal_the_plain_patterns(spark):
 
 
 def test_odd_rows_and_long_runs(spark):
-    runs = ["a" * 300_000 + " @", "7" * 300_000 + ".", "7 " * 150_000, "+1" + "-" * 300_000]
+    runs = ["a" * 300_000 + " @", "7" * 300_000 + ".", "7 " * 150_000 + "7a", "+1" + "-" * 300_000]
     assert {row[1:] == ([], []) for row in find_personal_data(documents(spark, ODD_TEXTS + runs)).collect()} == {True}
     long = ["é 192.0.2.1 " * 20_000, "a@" + "b." * 100_000]
     rows = find_personal_data(documents(spark, long, [None, None])).collect()

@@ -5,6 +5,7 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import CLASHING_NAMES, ODD_TEXTS, prose, sample_folder
@@ -44,5 +45,23 @@ def test_planted_documents_meet_their_fate(spark, tmp_path):
     assert all((row.n_chars, row.key, row.epoch) == (len(row.text), "mine", 0) for row in order.values())
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("language_id", [2, 2, 3]),
+        ("near_dedup", [-1, 0, 2, 3]),
+        ("decontamination", [-1, 0, 1, 2, 2, 3]),
+        ("secret_scan", [-1, 0, 1, 2, 2, 3]),
+        ("source_mixing", [2, 2, 3]),
+    ],
+)
+def test_each_stage_by_itself_on_nulls_and_repeated_rows(spark, tmp_path, name, expected):
+    repeated = {"doc_id": 2, "text": "some words", "lang": "xx"}
+    docs = [{}, {"doc_id": 0}, {"doc_id": 1, "text": ""}, repeated, repeated, {"doc_id": 3, "text": "words " * 200_000}]
+    folder = write_tables(tmp_path, docs, [{}, {"item_id": 1, "text": ""}])
+    result = dict(corpus_pipeline.STAGES)[name](spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert sorted(row.doc_id for row in result.fillna(-1, "doc_id").collect()) == expected
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [], [])).collect() == []
