@@ -16,7 +16,7 @@ from ranktide.operators.boards import TALLY, add_tallies, mean_rank, tally_title
 from ranktide.operators.listings import LIST_SIZE, OFF_LIST, listings, titled_rows
 from ranktide.operators.skew import join_summary, top_k
 from ranktide.schemas import RUN
-from ranktide.sources.workspace import materialize
+from ranktide.sources.workspace import materialize, scratch_folder
 
 UNKNOWN_SEGMENT = "unknown"
 ANY_SEGMENT = "*"
@@ -90,19 +90,20 @@ def keyword_trends(history: DataFrame, size: int = 10) -> DataFrame:
     hourly = titled_rows(history).groupBy(
         "feed_id", (F.col("run_ts") - turn * times.RUN_INTERVAL).alias("run_ts"), "title"
     )
-    rows = materialize(hourly.agg(F.bit_or(F.call_function("shiftleft", F.lit(1), turn)).alias("turns")))
-    vocabulary = materialize(rows.select("title").distinct().withColumn("words", words(F.col("title"))))
-
-    def as_words(titles: DataFrame) -> DataFrame:
-        return titles.join(vocabulary, "title").withColumn("title", F.explode("words"))
-
-    keys = ["hour_start", "title"]
-    held = as_words(rows).groupBy("feed_id", "run_ts", "title").agg(F.bit_or("turns").alias("turns"))
-    runs = held.groupBy(_hour_start(), "title").agg(F.sum(F.bit_count("turns")).alias("runs"))
-    hourly_titles = rows.select(_hour_start(), "title").distinct()
-    titles = as_words(hourly_titles).groupBy(*keys).agg(F.count("*").alias("title_count"))
-    leaders = top_k(runs.join(titles, keys), ["hour_start"], [F.desc("runs"), F.desc("title_count"), "title"], size)
-    return leaders.select("hour_start", "position", F.col("title").alias("word"), "runs", "title_count")
+    with scratch_folder(history.sparkSession, "keywords") as scratch:
+        rows = materialize(hourly.agg(F.bit_or(F.call_function("shiftleft", F.lit(1), turn)).alias("turns")), scratch)
+        vocabulary = materialize(rows.select("title").distinct().withColumn("words", words(F.col("title"))), scratch)
+
+        def as_words(titles: DataFrame) -> DataFrame:
+            return titles.join(vocabulary, "title").withColumn("title", F.explode("words"))
+
+        keys, order = ["hour_start", "title"], [F.desc("runs"), F.desc("title_count"), "title"]
+        held = as_words(rows).groupBy("feed_id", "run_ts", "title").agg(F.bit_or("turns").alias("turns"))
+        runs = held.groupBy(_hour_start(), "title").agg(F.sum(F.bit_count("turns")).alias("runs"))
+        hourly_titles = rows.select(_hour_start(), "title").distinct()
+        titles = as_words(hourly_titles).groupBy(*keys).agg(F.count("*").alias("title_count"))
+        leaders = top_k(runs.join(titles, keys), ["hour_start"], order, size).withColumnRenamed("title", "word")
+        return materialize(leaders.select("hour_start", "position", "word", "runs", "title_count"))
 
 
 def decayed_trends(history: DataFrame, half_life: timedelta = times.HOUR, size: int = 10) -> DataFrame:
