@@ -118,20 +118,19 @@ class _Index:
     def search(self, queries: DataFrame, tables: HashTables, k: int) -> DataFrame:
         entries = self.rows.withColumn("bucket", F.explode(_keys(tables.buckets)("vector")))
         pieces = F.ceil(F.count("*") / (self.cell_rows // _PIECES_PER_CELL)).alias("pieces")
-        large = materialize(entries.groupBy("bucket").agg(pieces).where(F.col("pieces") > 1), self.scratch)
-        pieces = F.coalesce("pieces", F.lit(1))
+        occupied = materialize(entries.groupBy("bucket").agg(pieces), self.scratch)
         cells = self.size * len(tables.table_keys) // self.cell_rows + 1
         cell = F.pmod(F.xxhash64("bucket", F.col("piece").cast("long")), F.lit(cells)).alias("cell")
 
         entries = (
-            join_summary(entries, large, ["bucket"], "left")
-            .withColumn("piece", F.pmod(F.xxhash64("id"), pieces))
+            join_summary(entries, occupied.where(F.col("pieces") > 1), ["bucket"], "left")
+            .withColumn("piece", F.pmod(F.xxhash64("id"), F.coalesce("pieces", F.lit(1))))
             .select(cell, F.lit(0).alias("asks"), "id", "vector", F.array("bucket").alias("buckets"))
         )
         probes = queries.select("id", F.explode(_keys(tables.probe_sequences)("vector")).alias("bucket"))
         visits = (
-            join_summary(probes, large, ["bucket"], "left")
-            .withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+            join_summary(probes, occupied, ["bucket"])
+            .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
             .groupBy("id", cell)
             .agg(F.collect_set("bucket").alias("buckets"))
             .join(queries, "id")
