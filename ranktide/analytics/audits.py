@@ -106,7 +106,7 @@ def window_coverage(history: DataFrame, rules: BoardRules = DEFAULT_RULES) -> Da
     """What the newest rows behind each run's board really cover, and whether their limit cuts a list in two."""
     times_only = history.withColumns({"rank_num": F.lit(0), "title": F.lit(0)})
     newest = recency.newest_per_run(times_only, history.select(*RUN).distinct(), rules.rows + 1)
-    ages = F.col("entries.age")
+    ages = F.coalesce("entries.age", F.array())
     used = F.slice(ages, 1, rules.rows)
     coverage = {
         "rows_used": F.size(used).cast("bigint"),
@@ -115,7 +115,7 @@ def window_coverage(history: DataFrame, rules: BoardRules = DEFAULT_RULES) -> Da
         "cut_midway": F.coalesce(F.get(ages, rules.rows - 1) == F.get(ages, rules.rows), F.lit(False)),
     }
     covered = recency.with_total_seen(newest.withColumns(coverage), history, "rows_seen", F.sum, F.lit(1))
-    return covered.select(*RUN, "rows_seen", *coverage)
+    return covered.fillna(0, "rows_seen").select(*RUN, "rows_seen", *coverage)
 
 
 def clock_offsets(history: DataFrame, tolerance_seconds: int = 1800) -> DataFrame:

@@ -51,7 +51,7 @@ def newest_per_hour(history: DataFrame, limit: int) -> DataFrame:
 
 
 def newest_per_run(history: DataFrame, runs: DataFrame, limit: int, arrival: str | None = None) -> DataFrame:
-    """The newest ``entries`` that each of the distinct ``runs`` sees, newest first.
+    """The newest ``entries`` that each of the distinct ``runs`` sees, newest first; null or empty if it sees none.
 
     A run sees no row of a later run. If ``arrival`` names a column of both inputs, it also sees no row
     whose arrival is greater than its own.
@@ -72,6 +72,7 @@ def newest_per_run(history: DataFrame, runs: DataFrame, limit: int, arrival: str
     ordinary_runs, crowded_runs = (join_summary(runs, crowded, FEED_HOUR, how) for how in ("left_anti", "left_semi"))
     at_once = _sorted_at_once(join_summary(history, large, _PARTITION, "left_anti"), ordinary_runs, limit, clocks)
     in_steps = _merged_in_steps(join_summary(history, seen, _PARTITION, "left_semi"), crowded_runs, limit, clocks)
+    in_steps = crowded_runs.select(*FEED_HOUR, "run_ts").join(in_steps, [*FEED_HOUR, "run_ts"], "left")
     return at_once.unionByName(in_steps, allowMissingColumns=True)
 
 
@@ -83,7 +84,8 @@ def _sorted_at_once(history: DataFrame, runs: DataFrame, limit: int, clocks: Seq
     parts = _with_hours_seeing(history.groupBy(*_PARTITION).agg(F.collect_list(clocked).alias("entries")))
     hours = parts.groupBy(*FEED_HOUR).agg(F.sort_array(F.flatten(F.collect_list("entries"))).alias("entries"))
     entries = F.slice(F.filter("entries", is_seen), 1, limit)
-    return hours.join(runs.hint("merge"), list(FEED_HOUR)).select(*FEED_HOUR, "run_ts", entries.alias("entries"))
+    seen = runs.join(hours.hint("merge"), list(FEED_HOUR), "left")
+    return seen.select(*FEED_HOUR, "run_ts", entries.alias("entries"))
 
 
 def _merged_in_steps(history: DataFrame, runs: DataFrame, limit: int, clocks: Sequence[str]) -> DataFrame:

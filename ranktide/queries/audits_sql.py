@@ -42,12 +42,13 @@ SELECT file_id, feed_id, run_ts, len(lines) AS row_count, coalesce(damaged_rows,
 FROM landed f LEFT JOIN damage USING (file_id)"""
 
 WINDOW_COVERAGE = f"""
-SELECT feed_id, run_ts, count(*) AS rows_seen, count(*) FILTER (used) AS rows_used,
+SELECT feed_id, run_ts, count(used) AS rows_seen, count(*) FILTER (used) AS rows_used,
        count(DISTINCT page_time) FILTER (used) AS page_times,
        date_sub('second', min(page_time) FILTER (used), max(page_time) FILTER (used)) AS span_seconds,
        coalesce(min(page_time) FILTER (used) = max(page_time) FILTER (NOT used), false) AS cut_midway
 FROM (SELECT *, row_number() OVER (PARTITION BY feed_id, run_ts ORDER BY page_time DESC NULLS LAST) <= 60 AS used
       FROM {sql.rows_seen(sql.ALL_RUNS, "topic_history")})
+RIGHT JOIN {sql.ALL_RUNS} USING (feed_id, run_ts)
 GROUP BY ALL"""
 
 CLOCK_OFFSETS = """

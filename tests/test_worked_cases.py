@@ -2,10 +2,12 @@
 
 import json
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 
 from ranktide import schemas
+from ranktide.operators import recency
 from ranktide.queries import audits, boards, messages, relations, reports, trends
 from tests.support import DAY_ONE, assert_same_rows, at, frame, rows_of, run_rows, snapshot_file
 
@@ -75,13 +77,18 @@ def test_a_file_gets_the_first_status_that_applies(on):
     ]
 
 
-def test_sixty_rows_can_end_with_a_list_or_within_one(on):
+@pytest.mark.parametrize("sorted_at_once", [30, 2_000])
+def test_sixty_rows_can_end_with_a_list_or_within_one(on, sorted_at_once):
     runs = run("04:00", "a" * 30), run("05:50", "a" * 30), run("05:55", "a"), run("07:00", "a", page_time=None)
-    assert sorted(rows_of(audits.window_coverage(*on(*runs)))) == [
+    misfiled = [(*row[:5], "elsewhere", row[6]) for row in run("11:00", "a")]
+    with mock.patch.object(recency, "MAX_SORTED_AT_ONCE", sorted_at_once):
+        coverage = audits.window_coverage(*on(*runs, misfiled))
+    assert sorted(rows_of(coverage)) == [
         (1, at("04:00"), 30, 30, 1, 0, False),
         (1, at("05:50"), 60, 60, 2, 6600, False),
         (1, at("05:55"), 61, 60, 3, 6900, True),
         (1, at("07:00"), 1, 1, 0, None, False),
+        (1, at("11:00"), 0, 0, 0, None, False),
     ]
 
 
