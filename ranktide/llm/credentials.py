@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from ranktide.functions.arrays import let
 from ranktide.llm.randomness import ENCODINGS, infer_encoding, log_p_random
-from ranktide.llm.spans import Detector, by_start, find_all, redact
+from ranktide.llm.spans import MASK, Detector, by_start, find_all, redact
 
 RANDOM = "random"
-MASK = "[REDACTED]"
 
 _ASSIGNMENT = r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]++)"""
 

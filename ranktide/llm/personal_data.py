@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ranktide.functions.arrays import let
 from ranktide.llm.bitmaps import likely_members
-from ranktide.llm.spans import Detector, as_spans, find_all, matches
+from ranktide.llm.spans import MASK, Detector, as_spans, find_all, matches, redact
 from ranktide.llm.tables import document_key
 from ranktide.operators.skew import join_summary
 from ranktide.sources.folders import SharedPath
@@ -87,6 +87,17 @@ def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping(
     are read whole; a null or empty one has no spans. Ids may be null or repeated, and a repeated row counts each
     time, though never as further support. An empty table gives an empty result.
     """
+    return _with_spans(docs, F.col("doc_id"), settings)
+
+
+def redact_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping(), mask: str = MASK) -> DataFrame:
+    """All rows, with ``mask`` in their ``text`` wherever :func:`find_personal_data` has a span. Null stays null."""
+    masked = redact(F.col("row.text").cast("string"), F.concat("known", "discovered"), mask)
+    found = _with_spans(docs, F.struct("*").alias("row"), settings)
+    return found.select(F.col("row").withField("text", masked).alias("row")).select("row.*")
+
+
+def _with_spans(docs: DataFrame, carried: Column, settings: Bootstrapping) -> DataFrame:
     texts = docs.select("doc_id", F.col("text").cast("string"))
     with scratch_folder(docs.sparkSession, "personal-data") as scratch:
         mentions = materialize(_mentions(texts), scratch)
@@ -94,11 +105,11 @@ def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping(
         places = F.sort_array(F.collect_set(F.struct("start", "end")))
         found = materialize(join_summary(mentions, unseen, ["value"]).groupBy("key").agg(places.alias("places")))
 
-    text = F.col("text")
+    text = F.col("text").cast("string")
     known = F.when(_may_have_identifiers(text), find_all(text, DETECTORS)).otherwise(F.array())
-    rows = texts.select("doc_id", document_key().alias("key"), known.alias("known"))
+    rows = docs.select(carried, document_key().alias("key"), known.alias("known"))
     discovered = as_spans(F.coalesce("places", F.array()), CONTEXTUAL)
-    return join_summary(rows, found, ["key"], "left").select("doc_id", "known", discovered.alias("discovered"))
+    return join_summary(rows, found, ["key"], "left").withColumn("discovered", discovered).drop("key", "places")
 
 
 def _may_have_identifiers(text: Column) -> Column:

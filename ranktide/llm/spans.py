@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ranktide.functions.arrays import let
 
+MASK = "[REDACTED]"
+
 
 @dataclass(frozen=True)
 class Detector:

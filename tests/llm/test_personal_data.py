@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 
-from ranktide.llm.personal_data import Bootstrapping, find_personal_data
+from ranktide.llm.personal_data import Bootstrapping, find_personal_data, redact_personal_data
 from ranktide.llm.queries import personal_data_spans
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, sample_rows
 
@@ -72,6 +72,17 @@ def test_trust_spreads_from_seeds_over_cues_to_unseen_identifiers(spark):
     handles = sorted([f"handle_{i}x" for i in range(6)] * 2 + ["handle_0x"])
     assert discovered(1) == handles
     assert discovered(3) == [*handles, "live_77abc"]
+    docs = documents(spark, [*texts, None])
+    masked = redact_personal_data(docs, mask="#")
+    expected = [re.sub(r"\S+@\S+|handle_\w+|live_\w+", "#", text) for text in texts]
+    assert masked.columns == docs.columns and [row.text for row in sorted(masked.collect())] == [*expected, None]
+
+
+def test_no_python_runs_and_no_text_is_shuffled_for_the_report(spark, sample_dir, capsys):
+    personal_data_spans(spark, sample_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    assert not re.search("Python|Arrow|Pandas", plan)
+    assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan and "row#" not in plan
 
 
 def test_the_query_equals_brute_force_and_leaves_clean_documents_alone(spark, sample_dir):
