@@ -2,8 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before has kept. All but the last return the
 columns of ``docs``, whatever they are. Nulls, repeated rows and empty tables are treated as each operator states.
+
+As a script: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from ranktide.llm.language import keep_identified, learn_languages
 from ranktide.llm.near_duplicates import drop_near_duplicates
 from ranktide.llm.tables import read_corpus_table
 from ranktide.llm.words import count_words
+from ranktide.session import build_session
 from ranktide.sources.workspace import materialize, scratch_folder
 
 
@@ -58,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for number, (_, stage) in enumerate(STAGES, 1):
             docs = materialize(stage(spark, docs, sf_dir), scratch if number < len(STAGES) else None)
         return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Write the training sequence of a corpus as Parquet files, in order.")
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).orderBy("position").write.parquet(arguments.output)
