@@ -201,7 +201,7 @@ def test_the_earliest_of_tied_hours_is_the_peak(on):
 def test_tied_feeds_both_lead_but_neither_originates(on):
     tables = on(run("05:00", "abx"), run("05:00", "a", 2), run("05:10", "b", 2))
     assert sorted(rows_of(relations.feed_lead_lag(*tables))) == [(1, 2, 2, 0, 0.0), (2, 2, 1, 0, 300.0)]
-    # The second feed passes on all it has, the first half: x becomes 0.075 + 0.425 * (1 - x) in each round.
+    # The second feed passes on all it has, the first half: x becomes 0.075 + 0.425 * (1 - x) at each step.
     settled = 0.5 / 1.425
     follower = settled + (0.5 - settled) * 0.425**20
     assert_same_rows(relations.feed_influence(*tables), [(1, 1, 1 - follower), (2, 0, follower)])
