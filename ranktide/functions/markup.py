@@ -7,6 +7,7 @@ All repetitions are possessive, which keeps matching off the call stack on large
 
 import json
 from html.entities import html5
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -61,8 +62,8 @@ def class_texts(page_outline: Column, class_name: str, first_only: bool = False)
             return token.contains(class_name) & _tag(token).rlike(rf"\s\Q{class_name}\E\s")
 
         def content(element: Column) -> Column:
-            inside = F.slice(page["tokens"], element["start"] + 1, element["end"] - element["start"])
-            return F.array_join(F.transform(inside, lambda token: F.substring_index(token, _CLOSE, -1)), "")
+            inside = F.sequence(element["start"], element["end"] - 1)
+            return F.array_join(F.transform(inside, lambda at: F.substring_index(page["tokens"][at], _CLOSE, -1)), "")
 
         elements = F.sort_array(F.filter(page["elements"], has_class))
         contents = F.transform(F.slice(elements, 1, 1) if first_only else elements, content)
@@ -89,7 +90,8 @@ def _elements(tokens: Column) -> Column:
     """
 
     def named(token: Column, at: Column) -> Column:
-        name = F.lower(F.substring_index(F.substring_index(token, " ", 1), "/", -1))
+        name = F.substring_index(F.substring_index(token, " ", 1), "/", -1)
+        name = F.translate(name, ascii_uppercase, ascii_lowercase)
         return F.struct(name.alias("name"), at.alias("at"), token.startswith("/").alias("closes"))
 
     def with_depths(numbered: Column) -> Column:

@@ -99,7 +99,7 @@ class BoardFiles:
 
 
 def read_written_boards(folder: SharedPath) -> DataFrame:
-    """The boards in the report of one time, or in :class:`BoardFiles`. Any other folder is refused."""
+    """The boards in a report of one time, a folder of such, or :class:`BoardFiles`. Anything else is refused."""
     if not folder.exists():
         raise FileNotFoundError(f"there is no report at {folder}")
     contents = [child for child in folder.children() if not child.name.startswith(("_", "."))]
@@ -108,7 +108,8 @@ def read_written_boards(folder: SharedPath) -> DataFrame:
     files = (file for parent in (folder, *contents) for file in parent.glob("part-*.csv"))
     header = _header(next(files, None))
     if header == StructType.fromDDL(_REPORT_FILE).names:
-        return unlabelled(folder.spark.read.schema(_REPORT_FILE).options(**CSV_READ_OPTIONS).csv(str(folder)))
+        reader = folder.spark.read.schema(_REPORT_FILE).options(**CSV_READ_OPTIONS)
+        return unlabelled(reader.csv(str(folder), recursiveFileLookup=True, enforceSchema=False))
     if [*header, "hour_key"] == StructType.fromDDL(_BOARD_FILE).names:
         return BoardFiles(folder).read()
     raise ValueError(f"{folder} holds no leaderboard reports")

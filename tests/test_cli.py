@@ -76,6 +76,9 @@ def test_what_report_and_backfill_write_is_published_and_nothing_else(run, folde
     run("publish @2023-09-02_05-10-00 @out")
     text = "[최근 1시간 인기 검색어] \n기준시간: 23/09/02 05:10:00 \n 1.  a\n 2.  b"
     assert rows_of(Outputs(folder / "out").published(), "feed_id", "key", "text") == [(7, None, text)]
+    run("report written.history @all/2023-09-02_05-10-00")
+    run("publish @all @other")
+    assert rows_of(Outputs(folder / "other").published(), "text") == [(text,)]
     run("backfill written.history @backfill")
     run("publish @backfill @out")
     run("report written.history @2001-01-01_00-00-00")

@@ -129,10 +129,11 @@ def test_any_depth_and_every_named_reference_equal_the_html_parser(spark):
     assert apply(spark, titles_of, pages) == [brute_force.page_texts(page)[2] for page in pages]
 
 
-def test_unfinished_and_unclosed_tags_take_linear_time(spark):
+def test_unfinished_unclosed_and_very_many_tags_take_linear_time(spark):
     pages = ["<b class=rank-text>a</b>" + filler * 50_000 for filler in ("x <a y ", "<!x ", "<a b='", "<b>")]
     began = time.monotonic()
     assert apply(spark, titles_of, pages) == [["a"]] * 4
+    assert apply(spark, titles_of, ["<b class=rank-text>a</b>" * 50_000]) == [["a"] * 50_000]
     assert time.monotonic() - began < 20
 
 
