@@ -4,6 +4,8 @@ Training runs from time 0 to 1. A source's *schedule* is its weight at evenly sp
 between. Its integral is the source's demand: how many tokens it must have supplied by each time. The source's
 documents queue in a seeded order, for several epochs if need be, and each is due when the demand reaches its middle
 token. Its *position* is the number of tokens that all sources together have supplied by then.
+
+A source's last epoch ends in mid-queue. The documents around that end may change places, to fit the target.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.functions.arrays import let
-from ranktide.operators.skew import join_summary, number_large_groups, with_running
+from ranktide.operators.skew import join_summary, number_large_groups, top_k, with_running
 from ranktide.sources.workspace import materialize, scratch_folder
 
 # A source's queue is summed up in stretches, which spread it over tasks: at least so many, of about so many tokens.
@@ -22,6 +24,7 @@ _MIN_STRETCHES = 256
 _STRETCH_TOKENS = 2_000_000
 
 _EXACT = "decimal(30, 12)"
+_CLOSING = "struct<filled long, taken array<struct<ahead long, offset long>>, passed struct<size long, ahead long>>"
 
 Schedule = Callable[[Column, Column], Sequence[Column]]
 
@@ -32,12 +35,14 @@ class Mixture:
 
     Sources are numbered from 0 in order of code points, and a null source is the last. The mix takes ``budget``
     times the corpus' tokens, shared by mean weight. No source is used for more than ``max_epochs``: what it cannot
-    supply is shared among the others, by weight again.
+    supply is shared among the others, by weight again. ``leeway`` documents on either side of a target may change
+    places to meet it.
     """
 
     schedule: Schedule
     budget: float = 1.0
     max_epochs: int = 3
+    leeway: int = 128
     seed: int = 0
 
 
@@ -50,11 +55,13 @@ def plan_mixture(docs: DataFrame, size: Column, mixture: Mixture) -> DataFrame:
     """For every row its ``doc_id``, ``source``, ``size`` in tokens, and the ``positions`` at which it is taken.
 
     ``source_size`` and ``target`` are the tokens that its source has and is to supply. Documents are taken whole,
-    so a source misses its target by half a document at most. A size that is null counts as 0, and such a document
-    is never taken. A repeated row is one more document; an id may be null. An empty table gives an empty result.
-    Reruns agree, however the rows are partitioned.
+    so a source misses its target by half a document at most, and by a few tokens if it has short ones. A size that
+    is null counts as 0, and such a document is never taken. A repeated row is one more document; an id may be null.
+    An empty table gives an empty result. Reruns agree, however the rows are partitioned.
     """
-    return _with_positions(docs, size, mixture).select("doc_id", "source", "size", "source_size", "target", "positions")
+    sizes = materialize(_sized(docs, size).drop("row"))
+    plan = _with_positions(sizes, sizes, mixture)
+    return plan.select("doc_id", "source", "size", "source_size", "target", "positions")
 
 
 def training_order(docs: DataFrame, size: Column, mixture: Mixture) -> DataFrame:
@@ -62,7 +69,10 @@ def training_order(docs: DataFrame, size: Column, mixture: Mixture) -> DataFrame
 
     ``position`` and ``epoch`` replace any columns of these names. Written out, the files are in training order.
     """
-    uses = _with_positions(docs, size, mixture).select("row", F.posexplode("positions").alias("epoch", "position"))
+    sized = _sized(docs, size)
+    with scratch_folder(docs.sparkSession, "training-order") as scratch:
+        plan = _with_positions(sized, materialize(sized.drop("row"), scratch), mixture)
+    uses = plan.select("row", F.posexplode("positions").alias("epoch", "position"))
     own = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("epoch", "position")]
     return uses.select(*own, "epoch", "position").orderBy("position", "doc_id")
 
@@ -81,16 +91,35 @@ def capped_share(sources: DataFrame, total: float, weight: Column, cap: Column)
         level = raised
 
 
-def _with_positions(docs: DataFrame, size: Column, mixture: Mixture) -> DataFrame:
+def _sized(docs: DataFrame, size: Column) -> DataFrame:
     source, size = F.col("source").cast("string"), F.greatest(size.cast("long"), F.lit(0))
     # As a struct, a null source can be joined on, and sorts last.
     origin = F.struct(source.isNull().alias("unnamed"), source.alias("name"))
-    sized = docs.select("doc_id", source, origin.alias("origin"), size.alias("size"), F.struct("*").alias("row"))
-    demands, all_rate, all_demand = _demands(sized, mixture)
+    return docs.select("doc_id", source, origin.alias("origin"), size.alias("size"), F.struct("*").alias("row"))
+
+
+def _with_positions(rows: DataFrame, sizes: DataFrame, mixture: Mixture) -> DataFrame:
+    """``sizes`` is ``rows`` as a narrow table, on which all is planned. The result reads ``rows`` alone."""
+    demands, all_rate, all_demand = _demands(sizes, mixture)
+    closers = materialize(_closers(_queued(sizes, demands, mixture.seed), mixture.leeway))
+    queued = join_summary(_queued(rows, demands, mixture.seed), closers, ["origin", "ahead"], "left")
+
+    ahead, size, full_epochs = F.col("ahead"), F.col("size"), F.col("full_epochs")
+    last_offset = F.when(F.col("closes"), F.col("offset")).when(ahead < F.col("rest"), ahead)
+
+    def middle(epoch: int) -> Column:
+        offset = F.when(full_epochs > epoch, ahead).when(full_epochs == epoch, last_offset)
+        return F.when(size > 0, epoch * F.col("source_size") + offset + size / 2)
 
+    taken = F.array_compact(F.array(*map(middle, range(mixture.max_epochs))))
+    return queued.withColumn("positions", F.transform(taken, lambda token: _position(token, all_rate, all_demand)))
+
+
+def _queued(rows: DataFrame, demands: DataFrame, seed: int) -> DataFrame:
+    """The tokens ``ahead`` of each row in its queue, and its source's target as ``full_epochs`` and a ``rest``."""
     stretches = F.greatest(F.ceil(F.col("source_size") / _STRETCH_TOKENS), F.lit(_MIN_STRETCHES))
-    supplied = with_running(
-        join_summary(sized, demands, ["origin"]).withColumn("lot", F.xxhash64(F.lit(mixture.seed), "doc_id")),
+    queued = with_running(
+        join_summary(rows, demands, ["origin"]).withColumn("lot", F.xxhash64(F.lit(seed), "doc_id")),
         "ahead",
         F.sum,
         F.col("size"),
@@ -98,10 +127,54 @@ def _with_positions(docs: DataFrame, size: Column, mixture: Mixture) -> DataFram
         order=["lot", "doc_id", "size"],
         stretch=F.floor(F.col("lot") / 2.0**64 * stretches),
     )
-    first_middle = F.coalesce("ahead", F.lit(0)) + F.col("size") / 2
-    middles = F.array(*(first_middle + epoch * F.col("source_size") for epoch in range(mixture.max_epochs)))
-    taken = F.filter(middles, lambda token: (token < F.col("target")) & (F.col("size") > 0))
-    return supplied.withColumn("positions", F.transform(taken, lambda token: _position(token, all_rate, all_demand)))
+    full_epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
+    rest = F.col("target") - full_epochs * F.col("source_size")
+    return queued.withColumns({"ahead": F.zeroifnull("ahead"), "full_epochs": full_epochs, "rest": rest})
+
+
+def _closers(queued: DataFrame, leeway: int) -> DataFrame:
+    """The documents around the end of each last epoch, by ``origin`` and ``ahead``, and their ``offset`` if in it."""
+    queued = queued.where(F.col("size") > 0).select("origin", "rest", "ahead", "size")
+    queued = queued.withColumn("beyond", F.col("ahead") >= F.col("rest"))
+    return (
+        top_k(queued, ["origin", "beyond"], [F.abs(F.col("ahead") - F.col("rest"))], leeway)
+        .groupBy("origin", "rest")
+        .agg(F.sort_array(F.collect_list(F.struct("ahead", "size"))).alias("queue"))
+        .withColumn("offsets", F.map_from_entries(_best_fit(F.col("queue"), F.col("rest"))))
+        .select("origin", "offsets", F.explode("queue.ahead").alias("ahead"))
+        .select("origin", "ahead", F.try_element_at("offsets", "ahead").alias("offset"), F.lit(True).alias("closes"))
+    )
+
+
+def _best_fit(queue: Column, goal: Column) -> Column:
+    """The ``ahead`` and new ``offset`` of the documents, of this part of a queue, that end nearest to ``goal``.
+
+    Each one that still fits is taken, and then the shortest of those passed over if that leads nearer. In a second
+    try that one goes first, so that shorter ones give way to it.
+    """
+
+    def take(so_far: Column, doc: Column) -> Column:
+        use = F.struct(doc["ahead"].alias("ahead"), so_far["filled"].alias("offset"))
+        fuller = so_far.withField("filled", so_far["filled"] + doc["size"])
+        return fuller.withField("taken", F.array_append(so_far["taken"], use))
+
+    def offer(so_far: Column, doc: Column) -> Column:
+        shortest = F.least(so_far["passed"], F.struct(doc["size"].alias("size"), doc["ahead"].alias("ahead")))
+        fits = so_far["filled"] + doc["size"] <= goal
+        return F.when(fits, take(so_far, doc)).otherwise(so_far.withField("passed", shortest))
+
+    def both_sides(under: Column) -> Column:
+        return F.array_compact(F.array(under, F.when(under["passed"].isNotNull(), take(under, under["passed"]))))
+
+    def nearest(first: Column) -> Column:
+        passed = first["passed"]
+        second = F.aggregate(F.filter(queue, lambda doc: doc["ahead"] != passed["ahead"]), take(start, passed), offer)
+        tries = F.flatten(F.transform(F.array(first, second), both_sides))
+        misses = F.transform(tries, lambda one, i: F.struct(F.abs(one["filled"] - goal), i, one.alias("result")))
+        return F.when(passed.isNull(), first).otherwise(F.array_min(misses)["result"])["taken"]
+
+    start = F.struct(queue[0]["ahead"], F.array(), F.lit(None)).cast(_CLOSING)
+    return F.aggregate(queue, start, offer, nearest)
 
 
 def _demands(sized: DataFrame, mixture: Mixture) -> tuple[DataFrame, Column, Column]:

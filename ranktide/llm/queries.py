@@ -18,7 +18,6 @@ from ranktide.llm.spans import Detector, count_kind, describe
 from ranktide.llm.tables import read_corpus_table
 from ranktide.llm.url_filter import ALLOW, BLOCK, UrlRules, judge_urls
 from ranktide.llm.words import count_words
-from ranktide.sources.workspace import materialize
 
 # Verdict, host and path.
 URL_RULES = (
@@ -32,9 +31,7 @@ URL_RULES = (
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a curriculum as large as the corpus takes from each document, in order of first use."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    sizes = materialize(docs.select("doc_id", "source", count_words("text").alias("words")))
-    plan = plan_mixture(sizes, F.col("words"), Mixture(diverging_tiers))
+    plan = plan_mixture(read_corpus_table(spark, data_dir, "documents"), count_words("text"), Mixture(diverging_tiers))
     taken = (F.col("size") * F.array_size("positions")).alias("taken")
     plan = plan.select("doc_id", "size", "source_size", "target", taken, F.get("positions", 0).alias("first_position"))
     return plan.orderBy(F.asc_nulls_last("first_position"), "doc_id")

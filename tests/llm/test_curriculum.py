@@ -57,6 +57,20 @@ def test_the_order_follows_the_schedules(spark):
         assert np.abs(supplied - np.interp(np.cumsum(tokens), everyone * scale, demand * scale)).max() <= 40
 
 
+def test_a_long_document_does_not_keep_a_source_from_its_target(spark):
+    rng = random.Random(2)
+    rows = [(i, f"{i // 40:02}", rng.randint(30, 90) if i % 40 else 700) for i in range(30 * 40)]
+    plan = plan_mixture(sized(spark, rows), F.col("tokens"), Mixture(diverging_tiers, budget=1.1)).collect()
+    for source in {row.source for row in plan}:
+        own = [row for row in plan if row.source == source]
+        uses = {len(row.positions) for row in own}
+        shortest_left = min(row.size for row in own if len(row.positions) == min(uses))
+        assert max(uses) - min(uses) == 1 and shortest_left <= 90
+        assert abs(sum(row.size * len(row.positions) for row in own) - own[0].target) <= shortest_left / 2
+        positions = [position for row in own for position in row.positions]
+        assert len(set(positions)) == len(positions)
+
+
 def test_odd_texts_and_tables(spark):
     docs = documents(spark, ODD_TEXTS).withColumn("source", F.lit(None))
     plan = by_id(plan_mixture(docs, count_words("text"), Mixture(diverging_tiers)))
@@ -83,3 +97,4 @@ def test_the_query_meets_its_targets(spark, sample_dir):
         assert own[0].source_size == sum(row.size for row in own)
         assert own[0].target == pytest.approx(sum(sizes.values()) * weight / sum(weights.values()))
         assert abs(sum(row.taken for row in own) - own[0].target) <= max(row.size for row in own) / 2
+        assert sum(row.taken for row in own) == pytest.approx(own[0].target, rel=0.01)
