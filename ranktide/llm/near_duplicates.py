@@ -69,8 +69,10 @@ def drop_near_duplicates(docs: DataFrame, rules: NearCopyRules = NearCopyRules()
     Of several rows with that id, the one whose text sorts first stays, null last. Rows without an id all stay.
     """
     named = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    single = first_per_key(named, ["doc_id"], [F.col("row.text").asc_nulls_last()])
-    kept = single.join(_duplicates(docs, rules), "doc_id", "left_anti")
+    # Ids are nearly always unique. Counting them is far cheaper than shuffling and sorting the texts to be sure.
+    if not named.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        named = first_per_key(named, ["doc_id"], [F.col("row.text").asc_nulls_last()])
+    kept = named.join(_duplicates(docs, rules), "doc_id", "left_anti")
     return kept.select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
 
