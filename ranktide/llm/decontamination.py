@@ -5,7 +5,7 @@ fingerprint, so joining the fingerprints misses nothing. Each hit is then extend
 word, and the windows that match are merged into spans. Only the few words around a hit are ever shuffled.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,6 +24,9 @@ from ranktide.sources.workspace import materialize, scratch_folder
 
 _PASSAGE = "fingerprint long, length long, start long, wording string"
 
+# For each length of window, the passages of some texts that the benchmark may have.
+_Screen = Callable[[Words], Iterator[tuple[int, Passages]]]
+
 
 @dataclass(frozen=True)
 class OverlapRules:
@@ -48,25 +51,38 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: OverlapRule
     is not listed, and an id that several items have is listed once. An empty benchmark hits nothing, and empty
     ``docs`` give an empty result.
     """
-    return _overlaps(docs, benchmark, rules, None).drop("key")
+    wanted, screen = _index(benchmark, rules, None)
+    return _overlaps(docs, wanted, screen, rules, None).drop("key")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: OverlapRules = OverlapRules()) -> DataFrame:
-    """The rows, unchanged, that :func:`find_contamination` does not call contaminated."""
+    """The rows, unchanged, that :func:`find_contamination` does not call contaminated.
+
+    A row with too few of the benchmark's fingerprints is clean whatever its words are, and passes without a join. So
+    however many rows are contaminated, the others are not shuffled.
+    """
     with scratch_folder(docs.sparkSession, "decontamination") as scratch:
-        overlaps = _overlaps(docs, benchmark, rules, scratch)
-        contaminated = materialize(overlaps.where("contaminated").select("key").distinct())
-    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    return rows.join(contaminated, "key", "left_anti").select("row.*")
+        wanted, screen = _index(benchmark, rules, scratch)
+        suspect = text_function(partial(_may_be_contaminated, rules, screen), "boolean")(F.col("text").cast("string"))
+        suspects = docs.where(suspect).select(document_key().alias("key"), F.struct("*").alias("row"))
+        suspects = materialize(suspects, scratch)
+        contaminated = _overlaps(suspects.select("row.*"), wanted, screen, rules, scratch).where("contaminated")
+        cleared = materialize(join_summary(suspects, contaminated.select("key").distinct(), ["key"], "left_anti"))
+    return docs.where(~suspect).union(cleared.select("row.*"))
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, rules: OverlapRules, folder: SharedPath | None) -> DataFrame:
+def _index(benchmark: DataFrame, rules: OverlapRules, folder: SharedPath | None) -> tuple[DataFrame, _Screen]:
+    """The benchmark's passages as a table, and a screen of fixed size that lets all of them through."""
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
     wanted = materialize(map_batches(items, partial(_item_passages, rules), f"{_PASSAGE}, item_id string"), folder)
     lengths = [length for (length,) in wanted.select("length").distinct().collect()] or [rules.window]
+    return wanted, partial(_screened, rules, lengths, HashBitmap.of(wanted, "fingerprint"))
 
-    scan = partial(_likely_passages, rules, lengths, HashBitmap.of(wanted, "fingerprint"))
-    scan = text_function(scan, f"n_words long, passages array<struct<{_PASSAGE}>>")
+
+def _overlaps(
+    docs: DataFrame, wanted: DataFrame, screen: _Screen, rules: OverlapRules, folder: SharedPath | None
+) -> DataFrame:
+    scan = text_function(partial(_likely_passages, screen), f"n_words long, passages array<struct<{_PASSAGE}>>")
     texts = docs.select("doc_id", F.col("text").cast("string"))
     scanned = texts.select(document_key().alias("key"), scan("text").alias("scan"))
     scanned = materialize(scanned.select("key", "scan.*"), folder)
@@ -117,15 +133,25 @@ def _item_passages(rules: OverlapRules, batches: Iterable[pa.RecordBatch]) -> It
             yield worded.append_column("item_id", batch["item_id"].take(passages.row))
 
 
-def _likely_passages(rules: OverlapRules, lengths: list[int], wanted: HashBitmap, texts: pa.Array) -> pa.Array:
+def _screened(
+    rules: OverlapRules, lengths: list[int], wanted: HashBitmap, words: Words
+) -> Iterator[tuple[int, Passages]]:
     """Each text is winnowed once for each length of window that the benchmark has."""
-    words = Words.split(texts, AT_PUNCTUATION_LOWERED)
-    rows, worded = [], []
     for length in lengths:
         passages = words.winnow(length, min(length, rules.gram))
-        passages = passages.where(wanted.may_hold(passages.fingerprint))
-        rows.append(passages.row)
-        worded.append(_worded(words, passages, length))
+        yield length, passages.where(wanted.may_hold(passages.fingerprint))
+
+
+def _may_be_contaminated(rules: OverlapRules, screen: _Screen, texts: pa.Array) -> pa.Array:
+    """No more of a text's words can be hit than its likely passages have."""
+    words = Words.split(texts, AT_PUNCTUATION_LOWERED)
+    most = sum(np.bincount(found.row, found.windows + length - 1, len(texts)) for length, found in screen(words))
+    return pa.array((most > 0) & (rules.one_word_in * most >= words.counts))
+
+
+def _likely_passages(screen: _Screen, texts: pa.Array) -> pa.Array:
+    words = Words.split(texts, AT_PUNCTUATION_LOWERED)
+    rows, worded = zip(*((found.row, _worded(words, found, length)) for length, found in screen(words)))
     passages = lists_by_row(np.concatenate(rows), len(texts), pa.concat_arrays(worded))
     return records(n_words=words.counts, passages=passages)
 

@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from ranktide.llm.decontamination import OverlapRules, drop_contaminated, find_contamination
 from ranktide.llm.queries import benchmark_overlap
@@ -71,7 +72,19 @@ def test_a_twentieth_is_contaminated_and_rows_are_judged_by_their_own_text(spark
     assert sorted((row.doc_id or 0, row.text) for row in kept.collect()) == expected
 
 
+def test_dropping_equals_brute_force_and_joins_no_clean_text(spark, sample_dir, capsys):
+    docs, items = sample_rows("documents"), [(item["item_id"], item["text"]) for item in sample_rows("benchmark")]
+    table = spark.read.parquet(f"{sample_dir}/documents.parquet").withColumn("note", F.lit(None))
+    kept = drop_contaminated(table, benchmark(spark, items))
+    judged = zip(docs, brute_force([doc["text"] for doc in docs], items))
+    clean = sorted(doc["doc_id"] for doc, (n_words, hit, _) in judged if not hit or 20 * len(hit) < n_words)
+    assert sorted(row.doc_id for row in kept.collect()) == clean and len(clean) < len(docs)
+    kept.explain()
+    assert not re.search("Exchange|Join", capsys.readouterr().out)
+
+
 def test_empty_tables(spark):
+    assert drop_contaminated(documents(spark, ODD_TEXTS), benchmark(spark, [])).count() == len(ODD_TEXTS)
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
     assert find_contamination(documents(spark, ["a b"]), benchmark(spark, [])).collect() == [(0, 2, 0, [], [], False)]
 
