@@ -35,8 +35,8 @@ class Mixture:
 
     Sources are numbered from 0 in order of code points, and a null source is the last. The mix takes ``budget``
     times the corpus' tokens, shared by mean weight. No source is used for more than ``max_epochs``: what it cannot
-    supply is shared among the others, by weight again. ``leeway`` documents on either side of a target may change
-    places to meet it.
+    supply is shared among the others, by weight again. Up to ``leeway`` documents on either side of a target may
+    change places to meet it.
     """
 
     schedule: Schedule
@@ -133,11 +133,14 @@ def _queued(rows: DataFrame, demands: DataFrame, seed: int) -> DataFrame:
 
 
 def _closers(queued: DataFrame, leeway: int) -> DataFrame:
-    """The documents around the end of each last epoch, by ``origin`` and ``ahead``, and their ``offset`` if in it."""
-    queued = queued.where(F.col("size") > 0).select("origin", "rest", "ahead", "size")
-    queued = queued.withColumn("beyond", F.col("ahead") >= F.col("rest"))
+    """The documents around the end of each last epoch, by ``origin`` and ``ahead``, and their ``offset`` if in it.
+
+    Only those within the source's ``reach`` of that end are shuffled, so a hot source sends no more than another.
+    """
+    distance = F.abs(F.col("ahead") - F.col("rest"))
+    near = queued.where((F.col("size") > 0) & (distance <= F.col("reach"))).select("origin", "rest", "ahead", "size")
     return (
-        top_k(queued, ["origin", "beyond"], [F.abs(F.col("ahead") - F.col("rest"))], leeway)
+        top_k(near.withColumn("beyond", F.col("ahead") >= F.col("rest")), ["origin", "beyond"], [distance], leeway)
         .groupBy("origin", "rest")
         .agg(F.sort_array(F.collect_list(F.struct("ahead", "size"))).alias("queue"))
         .withColumn("offsets", F.map_from_entries(_best_fit(F.col("queue"), F.col("rest"))))
@@ -186,7 +189,8 @@ def _demands(sized: DataFrame, mixture: Mixture) -> tuple[DataFrame, Column, Col
     integrals = list(accumulate(((start + end) / 2 for start, end in pairwise(weights)), initial=F.lit(0)))
 
     with scratch_folder(sized.sparkSession, "mixture") as scratch:
-        sources = sized.groupBy("origin").agg(F.sum("size").alias("source_size"), F.lit(0).alias("corpus"))
+        reach = F.ceil(F.max("size") + mixture.leeway * F.avg("size")).alias("reach")
+        sources = sized.groupBy("origin").agg(F.sum("size").alias("source_size"), reach, F.lit(0).alias("corpus"))
         sources = materialize(number_large_groups(materialize(sources, scratch), ["corpus"], F.col("origin")), scratch)
         is_sound = F.forall(F.array(*weights), lambda weight: F.coalesce(weight >= 0, F.lit(False)))
         total, faulty = sources.agg(F.sum("source_size"), F.count_if(~is_sound)).first()
@@ -199,7 +203,7 @@ def _demands(sized: DataFrame, mixture: Mixture) -> tuple[DataFrame, Column, Col
         curves = {"rate": [scale * weight for weight in weights], "demand": [scale * part for part in integrals]}
         arrays = (F.array(*curve).alias(name) for name, curve in curves.items())
         sums = (F.array(*(F.sum(point.cast(_EXACT)).cast("double") for point in curve)) for curve in curves.values())
-        demands = sources.select("origin", "source_size", target.alias("target"), *arrays)
+        demands = sources.select("origin", "source_size", "reach", target.alias("target"), *arrays)
         return materialize(demands), *map(F.lit, sources.agg(*sums).first())
 
 
