@@ -6,38 +6,62 @@ the iteration of Hunter, "MM algorithms for generalized Bradley-Terry models" (A
     new strength = (wins + 1) / (2 / (strength + 1) + sum over contests of 1 / (strength + rival's strength))
 
 The two extra terms are a win and a loss against a rival of strength 1, which keep every strength finite.
+
+Contests far outnumber titles, so they are cut into *blocks* once and stay where they are. Titles lie on *shelves* of
+consecutive ids. An iteration moves only arrays: strengths from shelves to blocks, and sums of terms back.
 """
 
 import math
+import sys
+from contextlib import ExitStack
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.operators.listings import ranked_rows
 from ranktide.operators.pairs import MAX_SHORT_LIST, NumberedListings
+from ranktide.operators.shares import tasks_for
 from ranktide.operators.skew import join_summary, with_running
 from ranktide.schemas import RUN
 from ranktide.sources.folders import SharedPath
-from ranktide.sources.workspace import materialize, scratch_folder
+from ranktide.sources.workspace import cached, materialize, scratch_folder
+
+# The functions over arrays travel with their tasks, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _RANKS_PER_STRETCH = 4096
+_SHELF_BITS = 15
+_BLOCKS_PER_TASK = 2
+
+_SHELF = "shelf bigint, id array<bigint>, wins array<bigint>, strength array<double>"
+_BLOCK = (
+    "block bigint, id array<bigint>, contests array<bigint>, wins array<bigint>, "
+    "a array<int>, b array<int>, met array<bigint>"
+)
+_STRENGTHS = "block bigint, shelf bigint, strength array<double>"
+_TERMS = "shelf bigint, id array<bigint>, term array<double>"
 
 
 def title_strength(history: DataFrame, iterations: int = 20, max_short_list: int = MAX_SHORT_LIST) -> DataFrame:
     """Each title that had a contest, with its ``contests``, ``wins`` and ``strength``."""
-    with scratch_folder(history.sparkSession, "strength") as scratch:
+    with scratch_folder(history.sparkSession, "strength") as scratch, ExitStack() as caches:
         lists = NumberedListings(ranked_rows(history), max_short_list, scratch)
-        contests = [_PairedContests(lists.in_short_lists(), scratch)]
+        contests = [_PairedContests(lists.in_short_lists(), caches)]
         if lists.has_long_lists:
             contests.append(_PooledContests(lists.in_long_lists(), scratch))
 
         records = reduce(DataFrame.unionByName, (part.records() for part in contests))
-        standings = records.groupBy("id").agg(F.sum("contests").alias("contests"), F.sum("wins").alias("wins"))
-        standings = materialize(standings.where("contests > 0").withColumn("strength", F.lit(1.0)), scratch)
+        totals = records.groupBy("id").agg(F.sum("contests").alias("contests"), F.sum("wins").alias("wins"))
+        totals = materialize(totals.where("contests > 0"), scratch)
+        shelves = materialize(_shelved(totals.withColumn("strength", F.lit(1.0)), "wins", "strength"), scratch)
         for _ in range(iterations):
-            standings = materialize(_update(standings, [part.terms(standings) for part in contests]), scratch)
-        return materialize(lists.titles.join(standings, "id").drop("id"))
+            terms = reduce(DataFrame.unionByName, (part.terms(shelves) for part in contests))
+            shelves = materialize(_together(shelves, terms, "shelf", _update, _SHELF), scratch)
+        return materialize(lists.titles.join(totals.hint("merge"), "id").join(_standings(shelves), "id").drop("id"))
 
 
 def reciprocal_as_exponentials(low: float, high: float) -> list[tuple[float, float]]:
@@ -52,42 +76,108 @@ def reciprocal_as_exponentials(low: float, high: float) -> list[tuple[float, flo
     return [(step * rate * (1 + math.exp(-u)), rate) for u, rate in rates.items()]
 
 
-def _update(standings: DataFrame, terms: list[DataFrame]) -> DataFrame:
-    rows = standings.withColumn("term", 2 / (F.col("strength") + 1))
-    for part in terms:
-        rows = rows.unionByName(part, allowMissingColumns=True)
-    return rows.groupBy("id").agg(
-        F.max("contests").alias("contests"),
-        F.max("wins").alias("wins"),
-        ((F.max("wins") + 1) / F.sum("term")).alias("strength"),
-    )
+def _shelf() -> Column:
+    return F.shiftright("id", _SHELF_BITS).alias("shelf")
 
 
-class _PairedContests:
-    """The contests within short lists, counted once per pair of titles."""
+def _shelved(titles: DataFrame, *values: str) -> DataFrame:
+    """One row per shelf, with ``id`` and each of the ``values`` as an array in the order of the ids."""
+    shelves = titles.groupBy(_shelf()).agg(F.sort_array(F.collect_list(F.struct("id", *values))).alias("titles"))
+    return shelves.select("shelf", *(F.col("titles")[name].alias(name) for name in ("id", *values)))
 
-    def __init__(self, listed: DataFrame, scratch: SharedPath):
-        pairs = (
-            listed.groupBy(*RUN)
+
+def _standings(shelves: DataFrame) -> DataFrame:
+    return shelves.select(F.inline(F.arrays_zip("id", "strength")))
+
+
+def _together(left: DataFrame, right: DataFrame, key: str, step, schema: str) -> DataFrame:
+    return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(step, schema)
+
+
+def _values(rows: pa.Table, name: str) -> np.ndarray:
+    """The arrays of a column, end to end."""
+    return rows[name].combine_chunks().flatten().to_numpy()
+
+
+def _arrays(values: np.ndarray, lengths) -> pa.Array:
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
+
+
+def _pack_block(pairs: pa.Table) -> pa.Table:
+    """One row: the block's titles with their records, and its pairs as two places among those titles."""
+    a, b, met, wins_a = (pairs[name].to_numpy() for name in ("a", "b", "met", "wins_a"))
+    ids, places = np.unique(np.append(a, b), return_inverse=True)
+    columns = {
+        "id": ids,
+        "contests": np.bincount(places, np.append(met, met)).astype(np.int64),
+        "wins": np.bincount(places, np.append(wins_a, met - wins_a)).astype(np.int64),
+        "a": places[: len(a)].astype(np.int32),
+        "b": places[len(a) :].astype(np.int32),
+        "met": met,
+    }
+    arrays = {name: _arrays(values, [len(values)]) for name, values in columns.items()}
+    return pa.table({"block": pairs["block"][:1], **arrays})
+
+
+def _look_up(requests: pa.Table, shelf: pa.Table) -> pa.Table:
+    """For each block, the strengths of its titles on this shelf."""
+    strengths = _values(shelf, "strength")[np.searchsorted(_values(shelf, "id"), _values(requests, "id"))]
+    lengths = requests["id"].combine_chunks().value_lengths().to_numpy()
+    return requests.select(["block", "shelf"]).append_column("strength", _arrays(strengths, lengths))
+
+
+def _block_terms(block: pa.Table, looked_up: pa.Table) -> pa.Table:
+    """The sum of each title's terms in this block, by shelf."""
+    ids, a, b, met = (_values(block, name) for name in ("id", "a", "b", "met"))
+    looked_up = looked_up.sort_by("shelf")
+    strengths = _values(looked_up, "strength")
+    terms = met / (strengths[a] + strengths[b])
+    sums = np.bincount(a, terms, len(ids)) + np.bincount(b, terms, len(ids))
+    lengths = looked_up["strength"].combine_chunks().value_lengths().to_numpy()
+    return pa.table({"shelf": looked_up["shelf"], "id": _arrays(ids, lengths), "term": _arrays(sums, lengths)})
+
+
+def _update(shelf: pa.Table, terms: pa.Table) -> pa.Table:
+    ids, wins, strengths = (_values(shelf, name) for name in ("id", "wins", "strength"))
+    sums = np.bincount(np.searchsorted(ids, _values(terms, "id")), _values(terms, "term"), len(ids))
+    updated = (wins + 1) / (2 / (strengths + 1) + sums)
+    return shelf.drop_columns("strength").append_column("strength", _arrays(updated, [len(ids)]))
+
+
+class _PairedContests:
+    """The contests within short lists, counted once per block and pair of titles. A block holds whole days of feeds."""
+
+    def __init__(self, listed: DataFrame, caches: ExitStack):
+        tasks = tasks_for(listed.sparkSession, listed.count())
+        block = F.pmod(F.xxhash64("feed_id", F.col("run_ts").cast("date")), F.lit(tasks * _BLOCKS_PER_TASK))
+        blocks = (
+            listed.withColumn("block", block)
+            .repartition(tasks, "block")
+            .groupBy("block", *RUN)
             .agg(F.collect_list(F.struct("id", "rank_num")).alias("entries"))
             .withColumn("a", F.explode("entries"))
             .withColumn("b", F.explode("entries"))
             .where("a.id < b.id AND a.rank_num <> b.rank_num")
-            .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.expr("a.rank_num < b.rank_num AS a_won"))
-            .groupBy("a", "b")
-            .agg(F.count("*").alias("contests"), F.count_if("a_won").alias("wins_a"))
+            .selectExpr("block", "a.id AS a", "b.id AS b", "a.rank_num < b.rank_num AS a_won")
+            .groupBy("block", "a", "b")
+            .agg(F.count("*").alias("met"), F.count_if("a_won").alias("wins_a"))
+            .groupBy("block")
+            .applyInArrow(_pack_block, _BLOCK)
         )
-        self._pairs = materialize(pairs, scratch)
+        self._blocks = caches.enter_context(cached(blocks.repartition(tasks, "block")))
+        members = self._blocks.select("block", F.explode("id").alias("id"))
+        requests = members.groupBy("block", _shelf()).agg(F.sort_array(F.collect_list("id")).alias("id"))
+        requests = requests.repartition(tasks_for(listed.sparkSession, members.count()), "shelf")
+        self._requests = caches.enter_context(cached(requests))
+        # Spark relies on the partitioning of a cached table only once it is filled.
+        self._requests.count()
 
     def records(self) -> DataFrame:
-        ends = F.stack(F.lit(2), "a", "wins_a", "b", F.col("contests") - F.col("wins_a"))
-        return self._pairs.select(ends.alias("id", "wins"), "contests")
+        return self._blocks.select(F.inline(F.arrays_zip("id", "wins", "contests")))
 
-    def terms(self, standings: DataFrame) -> DataFrame:
-        strengths = standings.select("id", "strength")
-        pairs = self._pairs.join(strengths.toDF("a", "strength_a"), "a").join(strengths.toDF("b", "strength_b"), "b")
-        term = F.col("contests") / (F.col("strength_a") + F.col("strength_b"))
-        return pairs.select(F.explode(F.array("a", "b")).alias("id"), term.alias("term"))
+    def terms(self, shelves: DataFrame) -> DataFrame:
+        looked_up = _together(self._requests, shelves.drop("wins"), "shelf", _look_up, _STRENGTHS)
+        return _together(self._blocks.drop("contests", "wins"), looked_up, "block", _block_terms, _TERMS)
 
 
 class _PooledContests:
@@ -115,7 +205,8 @@ class _PooledContests:
         placed = join_summary(self._listed, ranks.fillna(0, "wins"), [*RUN, "rank_num"])
         return placed.select("id", "wins", (F.col("size") - F.col("tied")).alias("contests"))
 
-    def terms(self, standings: DataFrame) -> DataFrame:
+    def terms(self, shelves: DataFrame) -> DataFrame:
+        standings = _standings(shelves)
         # Bounds in whole powers of ten rarely change between iterations, so Spark can reuse its compiled code.
         scale = F.log10(2 * F.col("strength"))
         low, high = standings.agg(F.floor(F.min(scale)), F.ceil(F.max(scale))).first()
@@ -123,10 +214,11 @@ class _PooledContests:
         factor = "exp(-{!r}D * strength)".format
 
         tie = [*RUN, "rank_num"]
-        members = self._listed.join(standings.select("id", "strength"), "id")
+        members = self._listed.join(standings, "id")
         ties = members.groupBy(*tie).agg(*(F.expr(f"sum({factor(rate)}) AS tie_{k}") for k, (_, rate) in series))
         lists = ties.groupBy(*RUN).agg(*(F.expr(f"sum(tie_{k}) AS list_{k}") for k, _ in series))
         pools = (f"list_{k} - tie_{k} AS pool_{k}" for k, _ in series)
         rivals = join_summary(ties, lists, RUN).selectExpr(*tie, *pools)
         term = " + ".join(f"{weight!r}D * {factor(rate)} * pool_{k}" for k, (weight, rate) in series)
-        return join_summary(members, rivals, tie).selectExpr("id", f"{term} AS term")
+        terms = join_summary(members, rivals, tie).selectExpr("id", f"{term} AS term")
+        return _shelved(terms.groupBy("id").agg(F.sum("term").alias("term")), "term")

@@ -78,3 +78,15 @@ def test_suggestions_broadcast_no_table_of_titles_for_its_small_files(spark, nig
     with written_plans() as plans:
         suggestions.suggest_incoming_titles(night, feeds)
     assert plans and not re.search(r"BroadcastHashJoin \[[^\]]*title#", "".join(plans))
+
+
+def test_strengths_are_exact_across_shelves_and_no_iteration_joins_the_contests(night):
+    contests = [(winner[4], loser[4]) for run in night_runs() for winner, loser in combinations(run, 2)]
+    wins, expected = Counter(winner for winner, _ in contests), dict.fromkeys("abcdefgh", 1.0)
+    for _ in range(3):
+        terms = {t: sum(1 / (expected[a] + expected[b]) for a, b in contests if t in (a, b)) for t in expected}
+        expected = {title: (wins[title] + 1) / (2 / (old + 1) + terms[title]) for title, old in expected.items()}
+    with written_plans() as plans, mock.patch.object(strength, "_SHELF_BITS", 1):
+        fitted = strength.title_strength(night, iterations=3)
+    assert_same_rows(rows_of(fitted, "title", "strength"), expected.items())
+    assert not any("Join" in plan for plan in plans[-4:-1])
