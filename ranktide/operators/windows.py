@@ -1,10 +1,13 @@
 """Scores over a true hour of ``run_ts`` that slides by the run interval, instead of over the newest rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.functions import times
-from ranktide.operators.boards import DEFAULT_RULES, BoardRules, add_tallies, rank_titles, score_titles
+from ranktide.operators.boards import DEFAULT_RULES, BoardRules, add_tallies, leading_titles, rank_titles, score_titles
+from ranktide.operators.shares import FEED_DAY, Shares
 from ranktide.operators.skew import join_summary, number_large_groups
 from ranktide.sources.workspace import materialize
 
@@ -21,8 +24,8 @@ _MEASURES = {
 }
 
 
-def window_parts(history: DataFrame, rules: BoardRules = DEFAULT_RULES) -> DataFrame:
-    """Tallies per feed, ``window_end`` and title, in at most two parts that ``add_tallies`` completes.
+def window_parts(history: DataFrame, rules: BoardRules = DEFAULT_RULES, by: Sequence[str] = ("feed_id",)) -> DataFrame:
+    """Tallies ``by`` feed, ``window_end`` and title, in at most two parts that ``add_tallies`` completes.
 
     Spark's ``window`` would copy every row into six windows before it aggregates. Here a title's rows of one
     clock hour first become a single row, with a tally per run interval, from which its windows are added up.
@@ -42,14 +45,50 @@ def window_parts(history: DataFrame, rules: BoardRules = DEFAULT_RULES) -> DataF
     return (
         history.withColumn("period", times.floor_time(run_ts, steps * times.RUN_INTERVAL))
         .withColumn("step", F.floor(times.seconds_between(period, run_ts) / times.RUN_INTERVAL.total_seconds()))
-        .groupBy("feed_id", "period", "title")
+        .groupBy(*by, "period", "title")
         .agg(*per_step)
-        .select("feed_id", "title", F.inline(F.array(*map(window, range(1, 2 * steps)))))
+        .select(*by, "title", F.inline(F.array(*map(window, range(1, 2 * steps)))))
         .where("rows > 0")
         .drop("rows")
     )
 
 
+def window_tallies(history: DataFrame, earlier: DataFrame, rules: BoardRules = DEFAULT_RULES) -> DataFrame:
+    """The tallies per window and title that ``history`` and ``earlier`` ones add up to."""
+    return add_tallies(window_parts(history, rules).unionByName(earlier), WINDOW)
+
+
+def window_boards(history: DataFrame, earlier: DataFrame, rules: BoardRules = DEFAULT_RULES) -> DataFrame:
+    """The boards of :func:`window_tallies`.
+
+    Tallies outnumber the rows behind them. So the rows of an ordinary feed go to the day on which their windows
+    end, and are tallied and ranked there.
+    """
+    end = F.col("window_end")
+
+    def apart(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return rows.where(end.isNull()), rows.where(end.isNotNull()).select(*earlier.columns)
+
+    def by_day(rows: DataFrame) -> DataFrame:
+        fresh, carried = apart(rows)
+        first, last = ((F.col("run_ts") + steps * times.RUN_INTERVAL).cast("date") for steps in (1, rules.snapshots))
+        days = F.explode(F.sequence(F.unix_date(first), F.unix_date(last))).alias("day")
+        own_day = F.unix_date(end.cast("date"))
+        dealt = shares.deal(fresh.select("feed_id", days, "run_ts", "rank_num", "title"), *FEED_DAY)
+        parts = window_parts(dealt, rules, FEED_DAY).where(F.col("day") == own_day)
+        parts = parts.unionByName(shares.deal(carried.withColumn("day", own_day), *FEED_DAY))
+        keys = [*FEED_DAY, "window_end"]
+        return leading_titles(add_tallies(parts, keys), keys, rules).drop("day")
+
+    def by_title(rows: DataFrame) -> DataFrame:
+        return leading_titles(window_tallies(*apart(rows), rules), WINDOW, rules)
+
+    both = history.select("feed_id", "run_ts", "rank_num", "title")
+    both = both.unionByName(earlier.withColumn("run_ts", end), allowMissingColumns=True)
+    shares = Shares(both)
+    return shares.run(both, ordinary=by_day, crowded=by_title)
+
+
 def sliding_rankings(
     history: DataFrame, rules: BoardRules = DEFAULT_RULES, max_rows_per_hour: int = MAX_ROWS_PER_HOUR
 ) -> DataFrame:

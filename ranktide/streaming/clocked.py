@@ -20,9 +20,9 @@ from ranktide.streaming.job import StreamJob
 class ClockedJob(StreamJob):
     """A job over history rows. Its clock is the greatest ``loaded_at`` seen so far, never the wall clock."""
 
-    def __init__(self, folder: SharedPath, settled_schema: str, state_schema: str):
+    def __init__(self, folder: SharedPath, settled_schema: str, state_schema: str, settled_name: str = "settled"):
         super().__init__(folder)
-        self._settled = BatchLog(folder / "settled", settled_schema)
+        self._settled = BatchLog(folder / settled_name, settled_schema)
         self.state = VersionedTable(folder / "open", state_schema)
 
     def admit(self, batch: DataFrame, batch_id: int, previous_clock: datetime | None) -> DataFrame:
@@ -37,8 +37,7 @@ class ClockedJob(StreamJob):
         newest = batch.agg(F.max("loaded_at")).first()[0]
         if newest is None or batch_id <= self.state.version():
             return
-        noted = self.state.notes().get("clock")
-        previous_clock = datetime.fromisoformat(noted) if noted else None
+        previous_clock = self.noted_clock()
         clock = max(newest, previous_clock or newest)
         advanced = self.advance(self.admit(batch, batch_id, previous_clock), self.state.read(), clock)
         with self.scratch() as scratch:
@@ -46,6 +45,11 @@ class ClockedJob(StreamJob):
             self._settled.append(batch_id, rows.where("settle"))
             self.state.replace(batch_id, rows.where("keep"), clock=clock.isoformat())
 
+    def noted_clock(self) -> datetime | None:
+        """The clock after the last batch that the state has taken in."""
+        noted = self.state.notes().get("clock")
+        return datetime.fromisoformat(noted) if noted else None
+
     def settled_rows(self) -> DataFrame:
         """What was settled by the batches that the state has taken in."""
         return self._settled.read(through=self.state.version())

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ranktide.functions import times
-from ranktide.operators import boards
-from ranktide.operators.boards import BOARD_LINE, DEFAULT_RULES, BoardRules
-from ranktide.operators.windows import WINDOW, window_parts
+from ranktide.operators.boards import BOARD_LINE, DEFAULT_RULES, TALLY, BoardRules
+from ranktide.operators.windows import WINDOW, window_boards, window_tallies
 from ranktide.schemas import HISTORY
 from ranktide.sources.batch_log import BatchLog
 from ranktide.sources.folders import SharedPath
 from ranktide.streaming.clocked import ClockedJob
-from ranktide.streaming.job import StreamJob
 
 ALLOWED_DELAY = timedelta(minutes=30)
 
@@ -44,13 +42,7 @@ class SlidingBoardsJob(ClockedJob):
         return batch.where(~is_late)
 
     def advance(self, batch: DataFrame, state: DataFrame, clock: datetime) -> DataFrame:
-        parts = window_parts(batch, self._rules)
-        earlier = state.where(F.col("position").isNull()).select(*parts.columns)
-        tallies = boards.add_tallies(parts.unionByName(earlier), WINDOW)
-        is_open = F.col("window_end") > times.wall_time(clock - self._allowed_delay)
-        lines = boards.leading_titles(tallies, WINDOW, self._rules)
-        rows = lines.unionByName(tallies.where(is_open), allowMissingColumns=True)
-        return rows.withColumns({"settle": ~is_open, "keep": is_open})
+        return _advance(batch, state, clock - self._allowed_delay, self._rules)
 
     def boards(self) -> DataFrame:
         """The stored board of every window."""
@@ -58,18 +50,18 @@ class SlidingBoardsJob(ClockedJob):
         return self.settled_rows().unionByName(open_boards.select(*WINDOW, *BOARD_LINE))
 
 
-class ClosedWindowsJob(StreamJob):
+class ClosedWindowsJob(ClockedJob):
     """Writes each window's board once, when the watermark has passed it.
 
-    For readers that need no open windows this is the lighter job: the tallies stay in Spark's state store and
-    only finished windows are ranked. The watermark follows ``loaded_at``, so a window closes once no punctual row
-    can reach it, with the same board as :class:`SlidingBoardsJob` gives it. Every other row goes to
-    :meth:`late_rows`, through a second query that runs beside the one that :meth:`start` returns.
+    The watermark lies ``allowed_delay`` behind the last punctual load, so a window closes once no punctual row can
+    reach it, with the same board as :class:`SlidingBoardsJob` gives it. Only the tallies of windows that are open at
+    the end of a batch become state, however many hours the batch covers. Every other row goes to :meth:`late_rows`,
+    through a second query that runs beside the one that :meth:`start` returns.
     """
 
     def __init__(self, folder: SharedPath, allowed_delay: timedelta = ALLOWED_DELAY, rules: BoardRules = DEFAULT_RULES):
-        super().__init__(folder)
-        self.boards = BatchLog(folder / "boards", _BOARDS)
+        super().__init__(folder, settled_schema=_BOARDS, state_schema=_TALLIES, settled_name="boards")
+        self.boards = self._settled
         self.late_query: StreamingQuery | None = None
         self._allowed_delay = allowed_delay
         self._rules = rules
@@ -87,25 +79,24 @@ class ClosedWindowsJob(StreamJob):
         return self.folder.spark.read.schema(HISTORY).parquet(str(self.folder / "late_rows"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        punctual = stream.where(~self._is_late()).withColumn("arrival", times.utc_instant(F.col("loaded_at")))
-        watermarked = punctual.withWatermark("arrival", _duration(self._allowed_delay))
-        # Spark closes the windows of whichever column carries the watermark's metadata.
-        marks = watermarked.schema["arrival"].metadata
-        event_time = times.utc_instant(F.col("run_ts")).alias("event_time", metadata=marks)
-        timed = watermarked.select("feed_id", "title", "rank_num", event_time)
-        length, slide = _duration(self._rules.snapshots * times.RUN_INTERVAL), _duration(times.RUN_INTERVAL)
-        return boards.tally_titles(timed, ["feed_id", F.window("event_time", length, slide)])
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.boards.is_committed(batch_id):
-            # Spark commits its state store only if the batch is computed, so a replay cannot just be skipped.
-            batch.write.format("noop").mode("append").save()
-        tallies = batch.withColumn("window_end", times.utc_wall_time(F.col("window.end")))
-        self.boards.append(batch_id, boards.leading_titles(tallies, WINDOW, self._rules))
+        return stream.where(~self._is_late())
+
+    def advance(self, batch: DataFrame, state: DataFrame, clock: datetime) -> DataFrame:
+        rows = _advance(batch, state, clock - self._allowed_delay, self._rules)
+        if previous_clock := self.noted_clock():
+            # A row that arrives out of order counts only in those of its windows that are still open.
+            rows = rows.where(F.col("window_end") > times.wall_time(previous_clock - self._allowed_delay))
+        return rows.where(F.col("settle") | F.col("position").isNull())
 
     def _is_late(self) -> Column:
         return F.col("loaded_at") > F.col("run_ts") + self._allowed_delay
 
 
-def _duration(length: timedelta) -> str:
-    return f"{int(length.total_seconds())} seconds"
+def _advance(batch: DataFrame, state: DataFrame, watermark: datetime, rules: BoardRules) -> DataFrame:
+    """The boards of all windows of batch and state and, without a position, the tallies of the open ones."""
+    earlier = state.where(F.col("position").isNull()).select(*WINDOW, "title", *TALLY)
+    is_open = F.col("window_end") > times.wall_time(watermark)
+    recent = batch.where(F.col("run_ts") + rules.snapshots * times.RUN_INTERVAL >= times.wall_time(watermark))
+    open_tallies = window_tallies(recent, earlier, rules).where(is_open)
+    rows = window_boards(batch, earlier, rules).unionByName(open_tallies, allowMissingColumns=True)
+    return rows.withColumns({"settle": ~is_open, "keep": is_open})

@@ -90,3 +90,22 @@ def test_strengths_are_exact_across_shelves_and_no_iteration_joins_the_contests(
         fitted = strength.title_strength(night, iterations=3)
     assert_same_rows(rows_of(fitted, "title", "strength"), expected.items())
     assert not any("Join" in plan for plan in plans[-4:-1])
+
+
+def test_closed_windows_keep_only_open_tallies_and_write_each_board_once(spark, folder, tmp_path):
+    job = ClosedWindowsJob(folder / "job")
+
+    def deliver(*runs):
+        history_of(spark, *runs).write.parquet(str(folder / "inbox"), mode="append")
+        query = job.start(spark.readStream.schema(schemas.HISTORY).parquet(str(folder / "inbox")))
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+
+    deliver(run_rows(at("01:00"), "a"), run_rows(at("05:00"), "b"), run_rows(at("05:50"), "c"))
+    assert min(rows_of(job.state.read(), "window_end")) == (at("05:30"),)
+    for commit in tmp_path.glob("job/checkpoint/commits/*0*"):
+        commit.unlink()
+    deliver(run_rows(at("05:00"), ["out of order"]), run_rows(at("06:00"), "d"))
+    expected = [(at("01:10") + minutes(10 * step), "a") for step in range(6)]
+    expected += [(at("05:10"), "b"), (at("05:20"), "b"), (at("05:30"), "b"), (at("05:30"), "out of order")]
+    assert_same_rows(rows_of(job.boards.read(), "window_end", "title"), expected)
