@@ -91,7 +91,7 @@ def boards_for_runs(
     history: DataFrame, runs: DataFrame, rules: BoardRules = DEFAULT_RULES, arrival: str | None = None
 ) -> DataFrame:
     """The board of each of the distinct ``runs``; see :func:`recency.newest_per_run` for ``arrival``."""
-    keys = [*recency.FEED_HOUR, "run_ts"]
+    keys = [*recency.FEED_HOUR, "run_ts", "day"]
     rows = recency.newest_per_run(history, runs, rules.rows, arrival).select(*keys, F.inline("entries"))
     return leading_titles(tally_titles(rows, keys), keys, rules)
 

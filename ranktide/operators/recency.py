@@ -3,8 +3,8 @@
 A run looks at its feed's rows in two partitions, its own hour and the hour before, and uses the newest of
 them by page time. After missed runs these reach back further than an hour.
 
-Work for many runs is grouped by :data:`FEED_HOUR`, the feed and the hour of the run, so a hot feed spreads
-over as many tasks as it has hours.
+Work for many runs is grouped by :data:`FEED_HOUR`, the feed and the hour of the run. The ordinary hours of a day
+share a task, and a hot feed spreads over as many tasks as it has hours.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranktide.functions import times
+from ranktide.operators.shares import FEED_DAY, tasks_for
 from ranktide.operators.skew import join_summary, top_k
 from ranktide.sources.workspace import materialize
 
@@ -58,34 +59,47 @@ def newest_per_run(history: DataFrame, runs: DataFrame, limit: int, arrival: str
 
     An ordinary hour of a feed is sorted once, as one array, from which each of its runs picks what it sees. Hours
     that look at a partition of over ``MAX_SORTED_AT_ONCE`` rows of the feed are merged in steps instead, with the
-    same result.
+    same result. Grouping by the run's ``day`` as well spares later steps a shuffle.
     """
     clocks = ["run_ts", *([arrival] if arrival else [])]
     runs = _with_own_hour(runs.select("feed_id", *clocks))
-    large = history.groupBy(*_PARTITION).count().where(F.col("count") > MAX_SORTED_AT_ONCE)
-    if large.isEmpty():
-        return _sorted_at_once(history, runs, limit, clocks)
+    sizes = history.groupBy(*_PARTITION).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    tasks = tasks_for(history.sparkSession, total or 0)
+    if (largest or 0) <= MAX_SORTED_AT_ONCE:
+        return _sorted_at_once(history, runs, limit, clocks, tasks)
 
-    large = materialize(large)
+    large = materialize(sizes.where(F.col("count") > MAX_SORTED_AT_ONCE))
     crowded = _with_hours_seeing(large).select(*FEED_HOUR).distinct()
     seen = partitions_seen(crowded.withColumnRenamed("hour_start", "run_ts"))
     ordinary_runs, crowded_runs = (join_summary(runs, crowded, FEED_HOUR, how) for how in ("left_anti", "left_semi"))
-    at_once = _sorted_at_once(join_summary(history, large, _PARTITION, "left_anti"), ordinary_runs, limit, clocks)
+    ordinary_rows = join_summary(history, large, _PARTITION, "left_anti")
+    at_once = _sorted_at_once(ordinary_rows, ordinary_runs, limit, clocks, tasks)
     in_steps = _merged_in_steps(join_summary(history, seen, _PARTITION, "left_semi"), crowded_runs, limit, clocks)
     in_steps = crowded_runs.select(*FEED_HOUR, "run_ts").join(in_steps, [*FEED_HOUR, "run_ts"], "left")
-    return at_once.unionByName(in_steps, allowMissingColumns=True)
+    return at_once.unionByName(in_steps.withColumn("day", F.col("hour_start").cast("date")), allowMissingColumns=True)
 
 
-def _sorted_at_once(history: DataFrame, runs: DataFrame, limit: int, clocks: Sequence[str]) -> DataFrame:
+def _sorted_at_once(history: DataFrame, runs: DataFrame, limit: int, clocks: Sequence[str], tasks: int) -> DataFrame:
+    """Rows and runs are shuffled once, by feed and day. Only a day's last hour is copied, to the day after."""
+
     def is_seen(entry: Column) -> Column:
         return reduce(and_, (entry[f"own_{clock}"] <= F.col(clock) for clock in clocks))
 
+    filed_on, is_last_hour = F.substring("hour_key", 1, 10).try_cast("date"), F.substring("hour_key", 12, 2) == "23"
+    days = F.when(is_last_hour, F.array(filed_on, filed_on + 1)).otherwise(F.array(filed_on))
+    rows = history.select(F.explode(days).alias("day"), *_PARTITION, *clocks, "page_time", "rank_num", "title")
     clocked = _entry(*(F.col(clock).alias(f"own_{clock}") for clock in clocks))
-    parts = _with_hours_seeing(history.groupBy(*_PARTITION).agg(F.collect_list(clocked).alias("entries")))
-    hours = parts.groupBy(*FEED_HOUR).agg(F.sort_array(F.flatten(F.collect_list("entries"))).alias("entries"))
-    entries = F.slice(F.filter("entries", is_seen), 1, limit)
-    seen = runs.join(hours.hint("merge"), list(FEED_HOUR), "left")
-    return seen.select(*FEED_HOUR, "run_ts", entries.alias("entries"))
+    parts = rows.repartition(tasks, *FEED_DAY).groupBy("day", *_PARTITION).agg(F.collect_list(clocked).alias("entries"))
+    asking = runs.select(*FEED_HOUR, F.col("hour_start").cast("date").alias("day"), F.struct(*clocks).alias("run"))
+    return (
+        _with_hours_seeing(parts)
+        .unionByName(asking.repartition(tasks, *FEED_DAY), allowMissingColumns=True)
+        .groupBy("day", *FEED_HOUR)
+        .agg(F.sort_array(F.flatten(F.collect_list("entries"))).alias("entries"), F.collect_list("run").alias("runs"))
+        .select("day", *FEED_HOUR, "entries", F.inline("runs"))
+        .select("day", *FEED_HOUR, "run_ts", F.slice(F.filter("entries", is_seen), 1, limit).alias("entries"))
+    )
 
 
 def _merged_in_steps(history: DataFrame, runs: DataFrame, limit: int, clocks: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from ranktide.functions import times
 from ranktide.operators import boards
 from ranktide.operators.boards import DEFAULT_RULES, SCORED_TITLE, BoardRules
 from ranktide.operators.recency import partitions_seen, with_total_seen
-from ranktide.operators.skew import narrow_to
+from ranktide.operators.skew import sift, without
 from ranktide.schemas import RUN
 from ranktide.sources.folders import SharedPath
 from ranktide.sources.hourly_table import HourlyTable, hours_of
@@ -36,9 +36,9 @@ class PublishedBoards:
     def revise(self, history: DataFrame) -> DataFrame:
         """Bring the stored boards in line with the history as it is now, and return the changes."""
         runs = materialize(runs_with_late_rows(history))
-        final = boards.boards_for_runs(narrow_to(history, partitions_seen(runs)), runs, self._rules)
-        stored = self.table.read(self.table.hours_holding(runs)).join(runs, list(RUN), "left_semi")
-        changes = materialize(compare_boards(stored, final))
+        final = boards.boards_for_runs(sift(history, partitions_seen(runs)), runs, self._rules)
+        stored = sift(self.table.read(self.table.hours_holding(runs)), runs.select(*RUN))
+        changes = materialize(compare_boards(stored.join(runs, list(RUN), "left_semi"), final))
         self.merge(changes)
         return changes
 
@@ -50,7 +50,7 @@ class PublishedBoards:
         )
         hours = hours_of(changes)
         if hours != []:
-            self.table.rewrite(lambda stored: stored.join(changes, _LINE, "left_anti").unionByName(new_lines), hours)
+            self.table.rewrite(lambda stored: without(stored, changes.select(*_LINE)).unionByName(new_lines), hours)
 
 
 def runs_with_late_rows(history: DataFrame) -> DataFrame:

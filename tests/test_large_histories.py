@@ -109,3 +109,17 @@ def test_closed_windows_keep_only_open_tallies_and_write_each_board_once(spark,
     expected = [(at("01:10") + minutes(10 * step), "a") for step in range(6)]
     expected += [(at("05:10"), "b"), (at("05:20"), "b"), (at("05:30"), "b"), (at("05:30"), "out of order")]
     assert_same_rows(rows_of(job.boards.read(), "window_end", "title"), expected)
+
+
+def test_boards_shuffle_rows_and_runs_once_and_look_back_over_midnight(spark, night):
+    as_of = at("23:50") + minutes(20)
+    runs = frame(spark, "feed_id bigint, run_ts timestamp_ntz", [(feed, as_of) for feed in (1, 2, 3)])
+    ranked, expected = boards.boards_for_runs(night, runs), boards.boards_as_of(night, as_of)
+    assert shuffles_of(boards.pack_boards(ranked)) == 2
+    assert_same_rows(rows_of(ranked, *expected.columns), rows_of(expected))
+
+
+def test_an_anti_join_is_exact_even_if_its_filter_is_overfull(spark):
+    unwanted = spark.range(0, 300, 3).select(F.col("id").cast("int"))
+    with mock.patch.object(skew, "MAX_BROADCAST_KEYS", 2):
+        assert_same_rows(skew.without(spark.range(300), unwanted), [(n,) for n in range(300) if n % 3])
