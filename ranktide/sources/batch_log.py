@@ -18,6 +18,7 @@ class _Commits:
     def __init__(self, location: SharedPath, schema: str):
         self.location = location
         self.schema = schema
+        self._columns = StructType.fromDDL(schema).names
 
     def _committed(self, batch: int | str = "*") -> dict[int, SharedPath]:
         markers = self.location.glob(f"batch-{batch}-*/{_MARKER}")
@@ -26,7 +27,7 @@ class _Commits:
 
     def _commit(self, batch: int, rows: DataFrame, notes: Mapping[str, str]) -> OwnPath:
         folder = self.location.unique_child(f"batch-{batch}")
-        rows.select(*StructType.fromDDL(self.schema).names).hint("rebalance").write.parquet(str(folder))
+        rows.select(*self._columns).write.parquet(str(folder))
         (folder / _MARKER).write_text(json.dumps(notes))
         return folder
 
@@ -43,9 +44,10 @@ class BatchLog(_Commits):
     def is_committed(self, batch: int) -> bool:
         return bool(self._committed(batch))
 
-    def append(self, batch: int, rows: DataFrame) -> None:
+    def append(self, batch: int, rows: DataFrame, rebalance: bool = True) -> None:
+        """Rows that come from files of a good size need no shuffle to ``rebalance`` them."""
         if not self.is_committed(batch):
-            self._commit(batch, rows, {})
+            self._commit(batch, rows.select(*self._columns).hint("rebalance") if rebalance else rows, {})
 
     def read(self, through: int | None = None) -> DataFrame:
         """The rows of all batches, or of those up to ``through``."""
@@ -80,7 +82,7 @@ class VersionedTable(_Commits):
         """Make ``rows`` the table, unless ``batch`` or a later one has been applied."""
         if batch <= self.version():
             return
-        self._written.append(self._commit(batch, rows, notes))
+        self._written.append(self._commit(batch, rows.select(*self._columns).hint("rebalance"), notes))
         while len(self._written) > 2:
             self._written.pop(0).discard()
 

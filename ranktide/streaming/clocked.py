@@ -42,7 +42,7 @@ class ClockedJob(StreamJob):
         advanced = self.advance(self.admit(batch, batch_id, previous_clock), self.state.read(), clock)
         with self.scratch() as scratch:
             rows = materialize(advanced.where("settle OR keep"), scratch)
-            self._settled.append(batch_id, rows.where("settle"))
+            self._settled.append(batch_id, rows.where("settle"), rebalance=False)
             self.state.replace(batch_id, rows.where("keep"), clock=clock.isoformat())
 
     def noted_clock(self) -> datetime | None:

@@ -123,3 +123,16 @@ def test_an_anti_join_is_exact_even_if_its_filter_is_overfull(spark):
     unwanted = spark.range(0, 300, 3).select(F.col("id").cast("int"))
     with mock.patch.object(skew, "MAX_BROADCAST_KEYS", 2):
         assert_same_rows(skew.without(spark.range(300), unwanted), [(n,) for n in range(300) if n % 3])
+
+
+def test_sliding_boards_are_settled_without_a_shuffle_and_are_the_same_for_a_crowded_feed(folder, night):
+    whole, split = SlidingBoardsJob(folder / "whole"), SlidingBoardsJob(folder / "split")
+    with written_plans() as plans:
+        whole.process(night, 0)
+    *_, settling, _ = plans
+    assert "settle#" in settling and "Exchange" not in settling
+    early = F.col("run_ts") < wall_time(at("23:55"))
+    with third_feed_crowded():
+        split.process(night.where(early), 0)
+    split.process(night.where(~early), 1)
+    assert_same_rows(split.boards(), rows_of(whole.boards()))
