@@ -9,7 +9,7 @@ from ranktide.operators import snapshots as snapshot_ops
 from ranktide.operators.boards import DEFAULT_RULES, BoardRules
 from ranktide.operators.captures import DEFAULT_FORMAT, PageFormat
 from ranktide.operators.recency import partitions_seen
-from ranktide.operators.skew import narrow_to
+from ranktide.operators.skew import sift
 from ranktide.schemas import RUN
 from ranktide.sources.folders import SharedPath
 from ranktide.sources.history import HistoryTable
@@ -66,7 +66,7 @@ def resume_pending_runs(
 def history_seen_by(runs: DataFrame, history: HistoryTable) -> DataFrame:
     """The part of the history that the boards of ``runs`` depend on. One late run does not shuffle its whole hour."""
     seen = partitions_seen(runs)
-    return narrow_to(history.read(hours_of(seen)), seen)
+    return sift(history.read(hours_of(seen)), seen)
 
 
 def digest_records(packed_boards: DataFrame, runs: DataFrame) -> DataFrame:

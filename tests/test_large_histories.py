@@ -136,3 +136,12 @@ def test_sliding_boards_are_settled_without_a_shuffle_and_are_the_same_for_a_cro
         split.process(night.where(early), 0)
     split.process(night.where(~early), 1)
     assert_same_rows(split.boards(), rows_of(whole.boards()))
+
+
+def test_other_feeds_are_left_out_of_a_restart_however_many_runs_are_pending(spark, folder):
+    table = HistoryTable(folder)
+    table.append(history_of(spark, *(run_rows(at("05:00"), "a", feed=feed) for feed in range(100))))
+    runs = frame(spark, "feed_id bigint, run_ts timestamp_ntz", [(feed, at("05:10")) for feed in range(5)])
+    with mock.patch.object(skew, "MAX_BROADCAST_KEYS", 4):
+        seen = {feed for (feed,) in rows_of(workflow.history_seen_by(runs, table), "feed_id")}
+    assert seen >= set(range(5)) and len(seen) < 10
