@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.functions.digests import TWO_HOUR_DIGEST
+from ranktide.functions.times import HOUR, floor_time
 from ranktide.operators import boards, captures, messages, reports
 from ranktide.operators.captures import DEFAULT_FORMAT, PageFormat
+from ranktide.operators.recency import FEED_HOUR
+from ranktide.operators.shares import tasks_for
 from ranktide.sources.csv_reports import read_written_boards
 from ranktide.sources.folders import SharedPath, new_output
 from ranktide.sources.inputs import spread
@@ -21,7 +24,9 @@ def publish_digests(result_files: DataFrame, outputs: Outputs) -> None:
 
 def publish_written_reports(reports_folder: SharedPath, outputs: Outputs) -> None:
     """Publish the digest of every board that a report or a backfill has written there. The history is not read."""
-    packed = boards.pack_boards(read_written_boards(reports_folder))
+    lines = read_written_boards(reports_folder).withColumn("hour_start", floor_time(F.col("run_ts"), HOUR))
+    # An hour's boards share most of their titles, so they compress well if they are shuffled together.
+    packed = boards.pack_boards(lines.repartition(tasks_for(reports_folder.spark, lines.count()), *FEED_HOUR))
     runs = packed.withColumns({"titles": F.col("lines.title"), "source_id": F.lit(None).cast("bigint")})
     outputs.outbox.append_new(messages.digest_records(runs))
 

@@ -22,11 +22,16 @@ def report_recent_trends(
 
 
 def backfill_boards(
-    history: DataFrame, output: SharedPath, *, rules: BoardRules = DEFAULT_RULES, replace: bool = False
+    history: DataFrame,
+    output: SharedPath,
+    *,
+    rules: BoardRules = DEFAULT_RULES,
+    replace: bool = False,
+    compress: bool = True,
 ) -> BoardFiles:
-    """Write the board of every run in ``history``."""
+    """Write the board of every run in ``history``. Uncompressed, the CSV is many times as large as the history."""
     with new_output(output, replace) as draft:
-        BoardFiles(draft).add(boards.pack_boards(boards.boards_for_all_runs(history, rules)))
+        BoardFiles(draft, compress).add(boards.pack_boards(boards.boards_for_all_runs(history, rules)))
     return BoardFiles(output)
 
 

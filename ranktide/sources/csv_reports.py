@@ -60,9 +60,9 @@ def write_csv(rows: DataFrame, folder: SharedPath, order: Sequence[Column | str]
 
 
 class BoardFiles:
-    """The CSV reports of many runs."""
+    """The CSV reports of many runs. With ``compress`` new files are gzipped; both kinds are always read."""
 
-    def __init__(self, location: SharedPath):
+    def __init__(self, location: SharedPath, compress: bool = False):
         self._table = HourlyTable(
             location,
             _BOARD_FILE,
@@ -70,7 +70,7 @@ class BoardFiles:
             order=("position",),
             file_format="csv",
             read_options=CSV_READ_OPTIONS,
-            write_options=CSV_WRITE_OPTIONS,
+            write_options=CSV_WRITE_OPTIONS | ({"compression": "gzip"} if compress else {}),
         )
 
     def missing(self, runs: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def read_written_boards(folder: SharedPath) -> DataFrame:
     contents = [child for child in folder.children() if not child.name.startswith(("_", "."))]
     if not contents and (folder / "_SUCCESS").exists():
         return BoardFiles(folder).read()
-    files = (file for parent in (folder, *contents) for file in parent.glob("part-*.csv"))
+    files = (file for parent in (folder, *contents) for file in parent.glob("part-*.{csv,csv.gz}"))
     header = _header(next(files, None))
     if header == StructType.fromDDL(_REPORT_FILE).names:
         reader = folder.spark.read.schema(_REPORT_FILE).options(**CSV_READ_OPTIONS)

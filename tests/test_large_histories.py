@@ -145,3 +145,12 @@ def test_other_feeds_are_left_out_of_a_restart_however_many_runs_are_pending(spa
     with mock.patch.object(skew, "MAX_BROADCAST_KEYS", 4):
         seen = {feed for (feed,) in rows_of(workflow.history_seen_by(runs, table), "feed_id")}
     assert seen >= set(range(5)) and len(seen) < 10
+
+
+def test_written_reports_are_dealt_out_before_they_are_packed(folder, night):
+    reporting.backfill_boards(night, folder / "reports")
+    outputs = Outputs(folder / "out")
+    with written_plans() as plans:
+        publishing.publish_written_reports(folder / "reports", outputs)
+    assert "collect_list" not in plans[-1].rpartition("Exchange")[2]
+    assert outputs.published().count() == len(night_runs())
