@@ -1,6 +1,8 @@
 """Checks on what was captured and loaded."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.functions import paths, times
@@ -9,23 +11,37 @@ from ranktide.operators import snapshots as snapshot_ops
 from ranktide.operators.boards import DEFAULT_RULES, BoardRules
 from ranktide.operators.listings import LIST_SIZE
 from ranktide.operators.sets import fingerprint
+from ranktide.operators.shares import Shares
 from ranktide.schemas import RUN
 from ranktide.sources.inputs import spread
 from ranktide.sources.workspace import materialize
 
 
 def snapshot_audit(history: DataFrame) -> DataFrame:
-    """Each run against the expected shape: one page time, and ten different titles ranked 1 to 10."""
+    """Each run against the expected shape: one page time, and ten different titles ranked 1 to 10.
+
+    Counting three columns' distinct values turns every row into four. That pays only for crowded feeds, whose runs
+    may be too large to hold as sets.
+    """
+    shares = Shares(history)
+
+    def with_sets(rows: DataFrame) -> DataFrame:
+        return _audit_runs(shares.deal(rows, *RUN), lambda name: F.size(F.collect_set(name)).cast("bigint"))
+
+    return shares.run(history, ordinary=with_sets, crowded=lambda rows: _audit_runs(rows, F.count_distinct))
+
+
+def _audit_runs(history: DataFrame, count_distinct: Callable[[str], Column]) -> DataFrame:
     rank = F.col("rank_num")
     rank_bit = F.when(rank.between(1, LIST_SIZE), F.pow(2, rank).cast("bigint")).otherwise(0)
     runs = history.groupBy(*RUN).agg(
         F.count("*").alias("row_count"),
-        F.count_distinct("loaded_at").alias("loads"),
-        F.count_distinct("page_time").alias("page_times"),
+        count_distinct("loaded_at").alias("loads"),
+        count_distinct("page_time").alias("page_times"),
         F.count_if(F.col("page_time").isNull() | rank.isNull() | F.col("title").isNull()).alias("null_rows"),
         (LIST_SIZE - F.bit_count(F.bit_or(rank_bit))).cast("bigint").alias("missing_ranks"),
         F.count_if(~rank.between(1, LIST_SIZE)).alias("stray_ranks"),
-        (F.count("title") - F.count_distinct("title")).alias("repeated_titles"),
+        (F.count("title") - count_distinct("title")).alias("repeated_titles"),
     )
     faults = F.col("null_rows") + F.col("missing_ranks") + F.col("repeated_titles")
     return runs.withColumn("ok", (F.col("row_count") == LIST_SIZE) & (F.col("page_times") == 1) & (faults == 0))

@@ -154,3 +154,11 @@ def test_written_reports_are_dealt_out_before_they_are_packed(folder, night):
         publishing.publish_written_reports(folder / "reports", outputs)
     assert "collect_list" not in plans[-1].rpartition("Exchange")[2]
     assert outputs.published().count() == len(night_runs())
+
+
+def test_an_audit_multiplies_no_rows_and_is_the_same_for_a_crowded_feed(spark):
+    history = history_of(spark, *night_runs(), run_rows(at("22:00"), ["a", "a", None], feed=3, delay=9))
+    audit = audits.snapshot_audit(history)
+    assert "Expand" not in plan_of(audit) and shuffles_of(audit) == 1
+    with third_feed_crowded():
+        assert_same_rows(audits.snapshot_audit(history), rows_of(audit))
