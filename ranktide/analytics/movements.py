@@ -2,12 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranktide.functions.times import local_day
 from ranktide.operators.listings import listings, ranked_rows
-from ranktide.operators.skew import with_previous_run
+from ranktide.operators.shares import FEED_DAY, Job, Shares
+from ranktide.operators.skew import sift, with_previous_run
 from ranktide.operators.spans import as_spans, merge_spans
 from ranktide.schemas import RUN
 
@@ -16,48 +17,21 @@ STAY_GAP = timedelta(minutes=20)
 
 
 def rank_movements(history: DataFrame) -> DataFrame:
-    """Each title of a run or of the feed's run before it, marked ``new``, ``out``, ``up``, ``down`` or ``same``.
-
-    Only the runs are put in order. Their rows are then joined to the two comparisons that they take part in.
-    """
-    rows = ranked_rows(history).select("feed_id", F.col("run_ts").alias("listed_at"), "title", "rank_num")
-    comparisons = (
-        with_previous_run(ranked_rows(history).select(*RUN).distinct())
-        .where(F.col("previous").isNotNull())
-        .select(*RUN, F.col("previous.run_ts").alias("previous_run_ts"))
-        .withColumn("listed_at", F.explode(F.array("run_ts", "previous_run_ts")))
-    )
-    is_current = F.col("listed_at") == F.col("run_ts")
-    rank, previous_rank = F.col("rank_num"), F.col("previous_rank")
-    movement = (
-        F.when(previous_rank.isNull(), "new")
-        .when(rank.isNull(), "out")
-        .when(rank < previous_rank, "up")
-        .when(rank > previous_rank, "down")
-        .otherwise("same")
-    )
-    return (
-        rows.join(comparisons.hint("merge"), ["feed_id", "listed_at"])
-        .groupBy(*RUN, "title", "previous_run_ts")
-        .agg(F.min(F.when(is_current, rank)).alias("rank_num"), F.min(F.when(~is_current, rank)).alias("previous_rank"))
-        .withColumn("movement", movement)
-    )
+    """Each title of a run or of the feed's run before it, marked ``new``, ``out``, ``up``, ``down`` or ``same``."""
+    return _movements(history, lambda marked: marked.drop("day"))
 
 
 def list_turnover(history: DataFrame) -> DataFrame:
     """Per feed and local day, how much its list changed between captures."""
     shift = F.abs(F.col("rank_num").cast("bigint") - F.col("previous_rank"))
-    comparisons = (
-        rank_movements(history)
-        .groupBy(*RUN)
-        .agg(
-            F.bool_and(F.col("movement") == "same").alias("unchanged"),
-            F.count_if(F.col("movement") == "new").alias("entered"),
-            F.count_if(F.col("movement") == "out").alias("dropped"),
-            F.sum(shift).alias("shift"),
-            F.count(shift).alias("stayed"),
-        )
+    changes = (
+        F.bool_and(F.col("movement") == "same").alias("unchanged"),
+        F.count_if(F.col("movement") == "new").alias("entered"),
+        F.count_if(F.col("movement") == "out").alias("dropped"),
+        F.sum(shift).alias("shift"),
+        F.count(shift).alias("stayed"),
     )
+    comparisons = _movements(history, lambda marked: marked.groupBy(*FEED_DAY, "run_ts").agg(*changes))
     return comparisons.groupBy("feed_id", local_day(F.col("run_ts")).alias("local_day")).agg(
         F.count("*").alias("comparisons"),
         F.count_if("unchanged").alias("unchanged"),
@@ -81,3 +55,71 @@ def title_stays(history: DataFrame, gap: timedelta = STAY_GAP) -> DataFrame:
         F.col("peak.rank_num").alias("best_rank"),
         F.col("peak.run_ts").alias("peak_run_ts"),
     )
+
+
+def _movements(history: DataFrame, finish: Job) -> DataFrame:
+    """What ``finish`` makes of the movements. It is given whole runs, with their ``day``, where they are computed.
+
+    An ordinary feed's lists of one day are compared in one task. Only a day's first run, and the runs of crowded
+    feeds, are joined to the run before.
+    """
+    rank, previous_rank = F.col("rank_num"), F.col("previous_rank")
+    movement = (
+        F.when(previous_rank.isNull(), "new")
+        .when(rank.isNull(), "out")
+        .when(rank < previous_rank, "up")
+        .when(rank > previous_rank, "down")
+        .otherwise("same")
+    )
+
+    def marked(compared: DataFrame) -> DataFrame:
+        return finish(compared.withColumn("movement", movement))
+
+    def by_day(rows: DataFrame) -> DataFrame:
+        return marked(_within_days(shares.deal(rows, *FEED_DAY))).unionByName(marked(_overnight(rows)))
+
+    def by_run(rows: DataFrame) -> DataFrame:
+        runs = with_previous_run(rows.select(*RUN).distinct()).withColumn("previous_run_ts", F.col("previous.run_ts"))
+        return marked(_compare(rows, _sides(runs)))
+
+    ranked = ranked_rows(history).select(*RUN, F.col("run_ts").cast("date").alias("day"), "rank_num", "title")
+    shares = Shares(history)
+    return shares.run(ranked, ordinary=by_day, crowded=by_run)
+
+
+def _within_days(rows: DataFrame) -> DataFrame:
+    """Both ranks of each title, for all runs but the first of each day."""
+    one_day = Window.partitionBy(*FEED_DAY).orderBy("run_ts")
+    both = F.expr("map_zip_with(ranks, before, (t, a, b) -> struct(t AS title, a AS rank_num, b AS previous_rank))")
+    return (
+        rows.groupBy(*FEED_DAY, "run_ts", "title")
+        .agg(F.min("rank_num").alias("rank_num"))
+        .groupBy(*FEED_DAY, "run_ts")
+        .agg(F.map_from_entries(F.collect_list(F.struct("title", "rank_num"))).alias("ranks"))
+        .withColumns({"previous_run_ts": F.lag("run_ts").over(one_day), "before": F.lag("ranks").over(one_day)})
+        .select(*RUN, "day", "previous_run_ts", F.inline(F.map_values(both)))
+        .select(*RUN, "day", "title", "previous_run_ts", "rank_num", "previous_rank")
+    )
+
+
+def _overnight(rows: DataFrame) -> DataFrame:
+    """The same for the first run of each day, against the last run of the feed's day before, however long ago."""
+    days = rows.groupBy(*FEED_DAY).agg(F.min("run_ts").alias("run_ts"), F.max("run_ts").alias("last"))
+    sides = _sides(days.withColumn("previous_run_ts", F.lag("last").over(Window.partitionBy("feed_id").orderBy("day"))))
+    return _compare(sift(rows, sides.select("feed_id", F.col("listed_at").alias("run_ts"))), sides)
+
+
+def _sides(runs: DataFrame) -> DataFrame:
+    """Each run that has a ``previous_run_ts`` twice, with the time at which either of its lists was ``listed_at``."""
+    compared = runs.where(F.col("previous_run_ts").isNotNull())
+    return compared.select(*RUN, "previous_run_ts", F.explode(F.array("run_ts", "previous_run_ts")).alias("listed_at"))
+
+
+def _compare(rows: DataFrame, sides: DataFrame) -> DataFrame:
+    rank, is_current = F.col("rank_num"), F.col("listed_at") == F.col("run_ts")
+    return (
+        rows.withColumnRenamed("run_ts", "listed_at")
+        .join(sides.hint("merge"), ["feed_id", "listed_at"])
+        .groupBy(*RUN, F.col("run_ts").cast("date").alias("day"), "title", "previous_run_ts")
+        .agg(F.min(F.when(is_current, rank)).alias("rank_num"), F.min(F.when(~is_current, rank)).alias("previous_rank"))
+    )

@@ -162,3 +162,10 @@ def test_an_audit_multiplies_no_rows_and_is_the_same_for_a_crowded_feed(spark):
     assert "Expand" not in plan_of(audit) and shuffles_of(audit) == 1
     with third_feed_crowded():
         assert_same_rows(audits.snapshot_audit(history), rows_of(audit))
+
+
+def test_turnover_is_counted_by_day_and_is_the_same_for_a_crowded_feed(night):
+    turnover = movements.list_turnover(night)
+    assert re.search(r"hashpartitioning\(feed_id#\w+, day#\w+, \d+\), REPARTITION_BY_NUM", plan_of(turnover))
+    with third_feed_crowded():
+        assert_same_rows(movements.list_turnover(night), rows_of(turnover))
