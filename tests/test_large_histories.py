@@ -169,3 +169,13 @@ def test_turnover_is_counted_by_day_and_is_the_same_for_a_crowded_feed(night):
     assert re.search(r"hashpartitioning\(feed_id#\w+, day#\w+, \d+\), REPARTITION_BY_NUM", plan_of(turnover))
     with third_feed_crowded():
         assert_same_rows(movements.list_turnover(night), rows_of(turnover))
+
+
+def test_movements_are_found_by_day_and_reach_back_over_days_without_runs(spark):
+    first, second, third = at("23:40"), at("23:50"), at("05:00") + 72 * HOUR
+    history = history_of(spark, run_rows(first, "ab"), run_rows(second, "bab"), run_rows(third, "bc"))
+    moved = movements.rank_movements(history)
+    assert re.search(r"hashpartitioning\(feed_id#\w+, day#\w+, \d+\), REPARTITION_BY_NUM", plan_of(moved))
+    expected = [(second, "a", "down"), (second, "b", "up")]
+    expected += [(third, "a", "out"), (third, "b", "same"), (third, "c", "new")]
+    assert_same_rows(rows_of(moved, "run_ts", "title", "movement"), expected)
