@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranktide.functions import times
-from ranktide.operators.listings import clamped_listings, ranked_rows
+from ranktide.operators.listings import clamp_rank, collapse, ranked_rows
+from ranktide.operators.shares import Shares
 from ranktide.schemas import RUN
 
 # Which earlier listings describe a title's course: the one before, the second before, and so on.
 LAGS = (1, 2, 3, 4, 6, 9, 12, 24, 48)
 
 _GROWTH_PERIOD = timedelta(minutes=30)
+_STRETCH = 4 * times.HOUR
 _WEEK = 7 * times.DAY
 
 
@@ -30,17 +32,21 @@ def split_examples(history: DataFrame, cutoff: datetime, horizon: timedelta) ->
 
 
 def _examples(history: DataFrame, horizon: timedelta) -> DataFrame:
-    later_runs = ranked_rows(history).select(*RUN).distinct()
-    observed = later_runs.select("feed_id", (F.col("run_ts") - horizon).alias("run_ts"), F.lit(True).alias("observed"))
-    listed = (
-        clamped_listings(history)
-        .join(observed, list(RUN), "left")
-        .withColumn("turn", times.floor_time(F.col("run_ts"), times.RUN_INTERVAL))
-        .join(_spread(history).hint("merge"), ["title", "turn"], "left")
-        .fillna(0, ["reach", "growth"])
-        .drop("turn")
-    )
-    return _with_course(listed, horizon)
+    """Two shuffles: one by title for what all feeds show together, and one by feed for the rest."""
+    run_ts, ahead = F.col("run_ts"), int(horizon.total_seconds())
+
+    def by_feed(listed: DataFrame) -> DataFrame:
+        later = Window.partitionBy("feed_id", "week").orderBy("second").rangeBetween(ahead, ahead)
+        weeks = shares.deal(_in_weeks(listed, horizon), "feed_id", "week")
+        return _with_course(weeks.withColumn("observed", F.max(F.lit(True)).over(later)), horizon)
+
+    def by_title(listed: DataFrame) -> DataFrame:
+        later_runs = ranked_rows(history).select(*RUN).distinct()
+        observed = later_runs.select("feed_id", (run_ts - horizon).alias("run_ts"), F.lit(True).alias("observed"))
+        return _with_course(_in_weeks(listed.join(observed, list(RUN), "left"), horizon), horizon)
+
+    shares = Shares(history)
+    return shares.run(_listings_with_spread(history, shares), ordinary=by_feed, crowded=by_title)
 
 
 def _longest_wait(lag: int) -> timedelta:
@@ -48,7 +54,7 @@ def _longest_wait(lag: int) -> timedelta:
     return (2 * lag + 1) * times.RUN_INTERVAL
 
 
-def _with_course(listed: DataFrame, horizon: timedelta) -> DataFrame:
+def _in_weeks(listed: DataFrame, horizon: timedelta) -> DataFrame:
     """A title's timeline is cut into weeks, each with the margins that its rows look into.
 
     A title that never leaves a list therefore does not end up in one task.
@@ -56,8 +62,12 @@ def _with_course(listed: DataFrame, horizon: timedelta) -> DataFrame:
     run_ts = F.col("run_ts")
     weeks = (times.floor_time(time, _WEEK) for time in (run_ts - horizon, run_ts + _longest_wait(max(LAGS))))
     listed = listed.withColumn("week", F.explode(F.array_distinct(F.array(*weeks))))
-    listed = listed.withColumn("second", times.exact_seconds_between(F.col("week"), run_ts))
+    return listed.withColumn("second", times.exact_seconds_between(F.col("week"), run_ts))
+
 
+def _with_course(listed: DataFrame, horizon: timedelta) -> DataFrame:
+    """Add each listing's earlier and later ranks, and drop the margins of the weeks."""
+    run_ts = F.col("run_ts")
     timeline = Window.partitionBy("feed_id", "title", "week").orderBy("second")
     ahead = int(horizon.total_seconds())
     columns = {"later_rank": F.min("rank_num").over(timeline.rangeBetween(ahead, ahead))}
@@ -67,20 +77,28 @@ def _with_course(listed: DataFrame, horizon: timedelta) -> DataFrame:
     return listed.withColumns(columns).where(F.col("week") == times.floor_time(run_ts, _WEEK)).drop("week", "second")
 
 
-def _spread(history: DataFrame) -> DataFrame:
-    """Per title and scheduled ``turn``, the number of feeds that list it and its change, both in doublings.
+def _listings_with_spread(history: DataFrame, shares: Shares) -> DataFrame:
+    """Listings with the number of feeds that list the title at their scheduled turn and its change, in doublings.
 
-    Runs off the schedule are left out: they lie after their turn, and so in the future of its other runs.
+    Runs off the schedule are not counted: they lie after their turn, and so in the future of its other runs. A title
+    is cut into stretches of a few hours, each with the margin that it looks back into, so a popular one stays spread.
     """
-    turn, feeds = F.col("run_ts"), F.col("feeds")
-    scheduled = clamped_listings(history).where(turn == times.floor_time(turn, times.RUN_INTERVAL))
-    counted = scheduled.groupBy("title", "run_ts").agg(F.log2(1 + F.count("*")).alias("feeds"))
-    both_roles = F.stack(F.lit(2), turn, feeds, feeds, turn + _GROWTH_PERIOD, F.lit(0.0), -feeds)
+    run_ts, back = F.col("run_ts"), _GROWTH_PERIOD // times.RUN_INTERVAL
+    own, reached = (times.step_number(time, _STRETCH) for time in (run_ts, run_ts + _GROWTH_PERIOD))
+    rows = ranked_rows(history).select(F.explode(F.sequence(own, reached)).alias("stretch"), *RUN, "rank_num", "title")
+    timeline = Window.partitionBy("title", "stretch").orderBy("turn")
+    feeds = F.count_if(run_ts == times.floor_time(run_ts, times.RUN_INTERVAL))
+    counts = {"now": timeline.rangeBetween(0, 0), "before": timeline.rangeBetween(-back, -back)}
     return (
-        counted.select("title", both_roles.alias("turn", "now", "change"))
-        .groupBy("title", "turn")
-        .agg(
-            F.least(F.rint(F.sum("now")), F.lit(5)).alias("reach"),
-            F.greatest(F.least(F.rint(F.sum("change")), F.lit(2)), F.lit(-2)).alias("growth"),
+        collapse(shares.deal(rows, "title", "stretch"), "stretch")
+        .withColumn("turn", times.step_number(run_ts, times.RUN_INTERVAL))
+        .withColumns({name: F.log2(1 + feeds.over(turn)) for name, turn in counts.items()})
+        .where(F.col("stretch") == own)
+        .select(
+            *RUN,
+            "title",
+            clamp_rank(F.col("rank_num")).alias("rank_num"),
+            F.least(F.rint("now"), F.lit(5)).alias("reach"),
+            F.greatest(F.least(F.rint(F.col("now") - F.col("before")), F.lit(2)), F.lit(-2)).alias("growth"),
         )
     )

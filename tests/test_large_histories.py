@@ -179,3 +179,11 @@ def test_movements_are_found_by_day_and_reach_back_over_days_without_runs(spark)
     expected = [(second, "a", "down"), (second, "b", "up")]
     expected += [(third, "a", "out"), (third, "b", "same"), (third, "c", "new")]
     assert_same_rows(rows_of(moved, "run_ts", "title", "movement"), expected)
+
+
+def test_examples_take_two_shuffles_and_are_the_same_for_a_crowded_feed(night):
+    cutoff = at("23:00") + 3 * HOUR
+    past, _ = examples.split_examples(night, cutoff, minutes(30))
+    assert shuffles_of(past) == 2
+    with third_feed_crowded():
+        assert_same_rows(examples.split_examples(night, cutoff, minutes(30))[0], rows_of(past))
