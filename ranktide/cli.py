@@ -28,6 +28,7 @@ from ranktide.streaming.delivery import DeliveryJob, text_sender
 from ranktide.streaming.loading import LeaderboardJob, PagesToMessagesJob, SharedFilesLeaderboardJob
 
 _OPTIONS = {
+    "--plain": {"action": "store_true", "help": "write the CSV files without gzip"},
     "feed_id": {"metavar": "FEED_ID", "type": int},
     "--sender": {"metavar": "MODULE:FUNCTION", "type": resolve_name, "help": "returns a function that sends one text"},
     "--replace": {"action": "store_true", "help": "set an existing output aside instead of failing"},
@@ -66,7 +67,8 @@ class Commands:
 
     def backfill(self) -> None:
         """Write the board of every run in the history."""
-        reporting.backfill_boards(self._history().read(), self._path(self.args.output), replace=self.args.replace)
+        history, output = self._history().read(), self._path(self.args.output)
+        reporting.backfill_boards(history, output, replace=self.args.replace, compress=not self.args.plain)
 
     def workflow(self) -> None:
         """Extract, load, rank and publish: one message for each run of the stored pages."""
@@ -175,7 +177,7 @@ _ARGUMENTS: dict[Callable[[Commands], None], tuple[str, ...]] = {
     Commands.load: ("files", "table", "output"),
     Commands.import_feed: ("old_table", "feed_id", "table", "output"),
     Commands.report: ("table", "output", "--replace"),
-    Commands.backfill: ("table", "output", "--replace"),
+    Commands.backfill: ("table", "output", "--replace", "--plain"),
     Commands.workflow: ("pages", "table", "output"),
     Commands.resume: ("files", "table", "output"),
     Commands.publish: ("reports", "output"),

@@ -187,3 +187,11 @@ def test_examples_take_two_shuffles_and_are_the_same_for_a_crowded_feed(night):
     assert shuffles_of(past) == 2
     with third_feed_crowded():
         assert_same_rows(examples.split_examples(night, cutoff, minutes(30))[0], rows_of(past))
+
+
+def test_a_backfill_is_gzipped_unless_plain_files_are_asked_for(spark, folder, tmp_path):
+    history = history_of(spark, run_rows(at("05:00"), "ab"))
+    reporting.backfill_boards(history, folder / "packed")
+    reporting.backfill_boards(history, folder / "plain", compress=False)
+    (packed,), (plain,) = tmp_path.glob("packed/*/*.csv.gz"), tmp_path.glob("plain/*/*.csv")
+    assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
