@@ -189,6 +189,15 @@ def test_examples_take_two_shuffles_and_are_the_same_for_a_crowded_feed(night):
         assert_same_rows(examples.split_examples(night, cutoff, minutes(30))[0], rows_of(past))
 
 
+def test_examples_need_no_join_to_know_a_titles_spread_and_its_outcome(spark):
+    before = [run_rows(at("03:40"), "a", feed=feed) for feed in (1, 2, 3)]
+    history = history_of(spark, *before, run_rows(at("04:10"), "a"), run_rows(at("04:40"), "b"))
+    _, present = examples.split_examples(history, at("03:00"), HOUR)
+    assert "Join" not in plan_of(present)
+    found = rows_of(present.where("feed_id = 1 AND title = 'a'"), "run_ts", "reach", "growth", "observed", "later_rank")
+    assert_same_rows(found, [(at("03:40"), 2.0, 2.0, True, None), (at("04:10"), 1.0, -1.0, None, None)])
+
+
 def test_a_backfill_is_gzipped_unless_plain_files_are_asked_for(spark, folder, tmp_path):
     history = history_of(spark, run_rows(at("05:00"), "ab"))
     reporting.backfill_boards(history, folder / "packed")
