@@ -198,6 +198,13 @@ def test_examples_need_no_join_to_know_a_titles_spread_and_its_outcome(spark):
     assert_same_rows(found, [(at("03:40"), 2.0, 2.0, True, None), (at("04:10"), 1.0, -1.0, None, None)])
 
 
+def test_stays_take_one_shuffle_and_are_the_same_for_a_crowded_feed(night):
+    stays = movements.title_stays(night)
+    assert shuffles_of(stays) == 1 and "Aggregate" not in plan_of(stays).rpartition("Exchange")[2]
+    with third_feed_crowded():
+        assert_same_rows(movements.title_stays(night), rows_of(stays))
+
+
 def test_a_backfill_is_gzipped_unless_plain_files_are_asked_for(spark, folder, tmp_path):
     history = history_of(spark, run_rows(at("05:00"), "ab"))
     reporting.backfill_boards(history, folder / "packed")
