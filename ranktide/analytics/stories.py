@@ -42,12 +42,13 @@ def related_titles(
         titles = materialize(titles.join(lists.titles, "id"), scratch)
         representatives = titles.where("id = representative")
 
-        met = short_list_pairs(lists.in_short_lists().join(representatives, "id", "left_semi"))
+        met = _short_list_pairs_among(lists, representatives)
         if lists.has_long_lists:
             long_listed = lists.in_long_lists().where(bit == 0).join(representatives, "id", "left_semi")
             met = met.union(long_list_pairs(long_listed, folder=scratch))
+        pairs = _add_up(met, lists, min_together - min(lists.long_lists.count(), _MASK_BITS))
         partners = (
-            _similarities(met, representatives, min_together)
+            _similarities(pairs, representatives, min_together)
             .selectExpr("stack(2, a, b, b, a) AS (representative, other)", "together", "similarity")
             .union(representatives.select("id", "id", "runs", F.lit(1.0)))
         )
@@ -68,8 +69,9 @@ def story_groups(
     with scratch_folder(history.sparkSession, "stories") as scratch:
         lists = NumberedListings(history, max_short_list, scratch)
         frequent = materialize(_frequent_titles(lists, min_together, F.lit(0)), scratch)
-        met = short_list_pairs(lists.in_short_lists().join(frequent, "id", "left_semi"))
-        links = _similarities(met, frequent, min_together).where(F.col("similarity") >= min_similarity).select("a", "b")
+        met = _short_list_pairs_among(lists, frequent)
+        pairs = _similarities(_add_up(met, lists, min_together), frequent, min_together)
+        links = pairs.where(F.col("similarity") >= min_similarity).select("a", "b")
         if lists.has_long_lists:
             links = links.union(similarity_edges(_runs_of_long_listed(lists), min_similarity, min_together, scratch))
 
@@ -91,8 +93,18 @@ def _runs_of_long_listed(lists: NumberedListings) -> DataFrame:
     return listed.select("id", F.struct(*RUN)).toDF("set_id", "item")
 
 
-def _similarities(met: DataFrame, titles: DataFrame, min_together: int) -> DataFrame:
-    pairs = met.groupBy("a", "b").agg(F.sum("runs").alias("runs"))
+def _short_list_pairs_among(lists: NumberedListings, titles: DataFrame) -> DataFrame:
+    listed = lists.in_short_lists().join(titles.select("id").hint("shuffle_hash"), "id", "left_semi")
+    return short_list_pairs(listed, lists.tasks)
+
+
+def _add_up(met: DataFrame, lists: NumberedListings, min_runs: int) -> DataFrame:
+    """One row per pair that met in at least ``min_runs`` runs."""
+    pairs = met.repartition(lists.tasks, "a", "b").groupBy("a", "b").agg(F.sum("runs").alias("runs"))
+    return pairs.where(F.col("runs") >= min_runs)
+
+
+def _similarities(pairs: DataFrame, titles: DataFrame, min_together: int) -> DataFrame:
     for end in "ab":
         pairs = pairs.join(titles.select("id", "runs", "bits").toDF(end, f"runs_{end}", f"bits_{end}"), end)
     return (

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranktide.operators.listings import listings, titled_rows
-from ranktide.operators.skew import before_fan_out, join_summary, with_running
+from ranktide.operators.shares import FEED_DAY, tasks_for
+from ranktide.operators.skew import before_fan_out, join_summary, narrow_to, with_running
 from ranktide.schemas import RUN
 from ranktide.sources.folders import SharedPath
 from ranktide.sources.workspace import materialize
@@ -21,35 +22,47 @@ class NumberedListings:
 
     ``titles`` gives each title an ``id``, ``listed`` has a row per run and id, and ``long_lists`` the ``size`` of
     each run with more than ``max_short_list`` titles. All are written tables, so the ids stay the same if a task
-    has to run again.
+    has to run again. ``tasks`` is the number of tasks that a pass over the listings calls for.
     """
 
     def __init__(self, history: DataFrame, max_short_list: int = MAX_SHORT_LIST, folder: SharedPath | None = None):
         titles = titled_rows(history).select("title").distinct().withColumn("id", F.monotonically_increasing_id())
         self.titles = materialize(titles, folder)
-        self.listed = materialize(listings(history).join(self.titles, "title").drop("title"), folder)
-        sizes = self.listed.groupBy(*RUN).agg(F.count("*").alias("size"))
+        # A hash join passes the listings through without sorting them.
+        numbered = listings(history).join(self.titles.hint("shuffle_hash"), "title")
+        self.listed = materialize(numbered.drop("title"), folder)
+        self.tasks = tasks_for(history.sparkSession, self.listed.count())
+        # A run's rows lie together in the history, where they are cheap to count, but not in ``listed``.
+        large_runs = history.groupBy(*RUN).count().where(F.col("count") > max_short_list).select(*RUN)
+        sizes = narrow_to(self.listed, materialize(large_runs, folder)).groupBy(*RUN).agg(F.count("*").alias("size"))
         self.long_lists = materialize(sizes.where(F.col("size") > max_short_list), folder)
         self.has_long_lists = not self.long_lists.isEmpty()
 
     def in_short_lists(self) -> DataFrame:
-        return self.listed.join(self.long_lists, list(RUN), "left_anti")
+        return self.listed.join(self.long_lists, list(RUN), "left_anti") if self.has_long_lists else self.listed
 
     def in_long_lists(self) -> DataFrame:
         return self.listed.join(self.long_lists, list(RUN))
 
 
-def short_list_pairs(listed: DataFrame) -> DataFrame:
+def short_list_pairs(listed: DataFrame, tasks: int) -> DataFrame:
     """Ids ``a`` < ``b`` that are on one of the short lists, with a number of ``runs`` that is to be summed.
 
-    Equal lists, as a feed that does not change keeps producing, are counted first and opened once.
+    A feed's lists of one day are paired in one task, which adds up their pairs. Equal lists, as a feed that does not
+    change keeps producing, are counted first and opened once.
     """
-    lists = listed.groupBy(*RUN).agg(F.sort_array(F.collect_list("id")).alias("ids"))
     return (
-        before_fan_out(lists.groupBy("ids").agg(F.count("*").alias("runs")))
+        listed.withColumn("day", F.col("run_ts").cast("date"))
+        .repartition(tasks, *FEED_DAY)
+        .groupBy(*FEED_DAY, "run_ts")
+        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
+        .groupBy(*FEED_DAY, "ids")
+        .agg(F.count("*").alias("runs"))
         .withColumn("a", F.explode("ids"))
         .withColumn("b", F.explode("ids"))
         .where("a < b")
+        .groupBy(*FEED_DAY, "a", "b")
+        .agg(F.sum("runs").alias("runs"))
         .select("a", "b", "runs")
     )
 

@@ -205,6 +205,14 @@ def test_stays_take_one_shuffle_and_are_the_same_for_a_crowded_feed(night):
         assert_same_rows(movements.title_stays(night), rows_of(stays))
 
 
+def test_a_story_counts_the_runs_of_all_days_without_scattering_their_lists(spark):
+    runs = [run_rows(at("23:30") + minutes(10 * step), "abc" if step else "ab") for step in range(6)]
+    with written_plans() as plans:
+        groups = stories.story_groups(history_of(spark, *runs))
+    assert "RoundRobin" not in "".join(plans)
+    assert_same_rows(groups, [("a", "a", 2), ("b", "a", 2), ("c", "c", 1)])
+
+
 def test_a_backfill_is_gzipped_unless_plain_files_are_asked_for(spark, folder, tmp_path):
     history = history_of(spark, run_rows(at("05:00"), "ab"))
     reporting.backfill_boards(history, folder / "packed")
