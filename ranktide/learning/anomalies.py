@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranktide.analytics.movements import STAY_GAP
-from ranktide.functions.times import floor_time
+from ranktide.functions.times import step_number
 from ranktide.operators.listings import OFF_LIST, clamped_listings, ranked_rows
-from ranktide.operators.skew import join_summary
+from ranktide.operators.shares import tasks_for
 from ranktide.operators.spans import as_spans, merge_spans
-from ranktide.sources.workspace import materialize
+from ranktide.sources.folders import SharedPath
+from ranktide.sources.workspace import materialize, scratch_folder
 
 PUSHED = "pushed"
 REMOVED = "removed"
@@ -44,7 +45,8 @@ def detect_unnatural_trends(history: DataFrame, max_rarity: float = 0.002) -> Da
         "discord": F.when(F.col("kind") == PUSHED, _MANY_FEEDS - others).otherwise(others),
         "hold": F.floor(F.log2(1 + F.col("listings") * (OFF_LIST - F.col("avg_rank")))),
     }
-    edges = materialize(_stay_edges(history).withColumns(traits))
+    with scratch_folder(history.sparkSession, "stays") as scratch:
+        edges = materialize(_stay_edges(history, scratch).withColumns(traits))
     # At most 2 kinds * 11 heights * 5 discords * 67 holds, whatever the size of the history.
     cells = _tail_shares(edges).withColumn("as_high", F.max("rarity").over(Window.partitionBy("kind", "height")))
     rare = cells.where((F.col("rarity") <= max_rarity) & (F.col("as_high") <= _ABRUPT_SHARE))
@@ -52,7 +54,7 @@ def detect_unnatural_trends(history: DataFrame, max_rarity: float = 0.002) -> Da
     return edges.join(F.broadcast(rare), ["kind", *_TRAITS]).select(*stay, "kind", "edge_rank", "other_feeds", "rarity")
 
 
-def _stay_edges(history: DataFrame) -> DataFrame:
+def _stay_edges(history: DataFrame, scratch: SharedPath) -> DataFrame:
     """The entries and exits that were really seen, which leaves out those at a break in the feed's captures."""
     point = F.struct("run_ts", "rank_num")
     points = clamped_listings(history).withColumns({"entry": point, "exit": point, "listings": F.lit(1)})
@@ -65,6 +67,7 @@ def _stay_edges(history: DataFrame) -> DataFrame:
         F.sum("listings").alias("listings"),
         F.sum("rank_num").alias("rank_num"),
     )
+    stays = materialize(stays, scratch)
     sides = F.stack(F.lit(2), F.lit(PUSHED), "entry", F.lit(REMOVED), "exit").alias("kind", "edge")
     looked_at = F.when(F.col("kind") == PUSHED, F.col("first_ts")).otherwise(F.col("last_ts") + _SPREAD_SLOT)
     edges = stays.select("*", sides).select(
@@ -77,19 +80,23 @@ def _stay_edges(history: DataFrame) -> DataFrame:
         "kind",
         "edge.run_ts",
         F.col("edge.rank_num").alias("edge_rank"),
-        floor_time(looked_at, _SPREAD_SLOT).alias("slot"),
+        step_number(looked_at, _SPREAD_SLOT).alias("slot"),
     )
 
     rows = ranked_rows(history)
     breaks = merge_spans(as_spans(rows, "run_ts"), ["feed_id"], STAY_GAP).select(
         "feed_id", F.stack(F.lit(2), F.lit(PUSHED), "first_ts", F.lit(REMOVED), "last_ts").alias("kind", "run_ts")
     )
-    spread = rows.groupBy("title", floor_time(F.col("run_ts"), _SPREAD_SLOT).alias("slot")).agg(
-        F.count_distinct("feed_id").alias("feeds")
-    )
+    # No gap within a stay is as long as a slot, so a stay is listed in every slot from its first to its last.
+    slots = F.sequence(*(step_number(F.col(end), _SPREAD_SLOT) for end in ("first_ts", "last_ts")))
+    keys, tasks = ["title", "slot"], tasks_for(history.sparkSession, history.count())
+    listed = stays.select("feed_id", "title", F.explode(slots).alias("slot")).repartition(tasks, *keys)
+    spread = listed.groupBy(*keys).agg(F.count_distinct("feed_id").alias("feeds"))
     itself = (F.col("kind") == PUSHED).cast("int")
     return (
-        join_summary(edges.join(breaks, ["feed_id", "kind", "run_ts"], "left_anti"), spread, ["title", "slot"], "left")
+        edges.join(breaks, ["feed_id", "kind", "run_ts"], "left_anti")
+        .repartition(tasks, *keys)
+        .join(spread.hint("merge"), keys, "left")
         .withColumn("other_feeds", F.coalesce("feeds", F.lit(0)) - itself)
         .drop("run_ts", "slot", "feeds")
     )

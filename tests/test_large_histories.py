@@ -213,6 +213,15 @@ def test_a_story_counts_the_runs_of_all_days_without_scattering_their_lists(spar
     assert_same_rows(groups, [("a", "a", 2), ("b", "a", 2), ("c", "c", 1)])
 
 
+def test_the_spread_of_a_title_is_counted_from_stays_with_each_feed_once(spark):
+    runs = [run_rows(at("04:00") + minutes(10 * step), "za" if step == 6 else "z") for step in range(12)]
+    runs += [run_rows(at(clock), "a", feed=2) for clock in ("05:00", "05:25", "05:45", "06:05")]
+    with written_plans() as plans, mock.patch.object(anomalies, "_ABRUPT_SHARE", 2):
+        edges = anomalies.detect_unnatural_trends(history_of(spark, *runs), max_rarity=2)
+    assert not re.search(r"(LocalTableScan|ExistingRDD) ?\[[^\]]*title#", plans[-1])
+    assert_same_rows(rows_of(edges, "feed_id", "kind", "other_feeds"), [(1, "pushed", 1), (1, "removed", 1)])
+
+
 def test_a_backfill_is_gzipped_unless_plain_files_are_asked_for(spark, folder, tmp_path):
     history = history_of(spark, run_rows(at("05:00"), "ab"))
     reporting.backfill_boards(history, folder / "packed")
