@@ -213,6 +213,15 @@ def test_a_story_counts_the_runs_of_all_days_without_scattering_their_lists(spar
     assert_same_rows(groups, [("a", "a", 2), ("b", "a", 2), ("c", "c", 1)])
 
 
+def test_pairs_that_met_too_rarely_are_dropped_before_their_titles_are_joined(spark):
+    lists = ["ab"] * 6 + ["ac"] * 5 + ["c"]
+    runs = [run_rows(at("23:30") + minutes(10 * step), titles) for step, titles in enumerate(lists)]
+    with written_plans() as plans:
+        related = stories.related_titles(history_of(spark, *runs))
+    assert re.search(r"Filter .*\(runs#\w+ >= 6\)", plans[-1])
+    assert_same_rows(related, [("a", 1, "b", 6, 6 / 11), ("b", 1, "a", 6, 6 / 11)])
+
+
 def test_the_spread_of_a_title_is_counted_from_stays_with_each_feed_once(spark):
     runs = [run_rows(at("04:00") + minutes(10 * step), "za" if step == 6 else "z") for step in range(12)]
     runs += [run_rows(at(clock), "a", feed=2) for clock in ("05:00", "05:25", "05:45", "06:05")]
