@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from ranktide.functions import times
 from ranktide.operators.listings import titled_rows
-from ranktide.operators.skew import join_summary
+from ranktide.operators.skew import join_summary, sift
 from ranktide.operators.spans import as_spans, merge_spans
 from ranktide.sources.batch_log import VersionedTable
 from ranktide.sources.folders import SharedPath
+from ranktide.sources.workspace import materialize
 from ranktide.streaming.clocked import ClockedJob
 from ranktide.streaming.job import StreamJob
 
@@ -35,15 +36,17 @@ class CurrentListsJob(StreamJob):
         rows = batch.select(*_LOAD, "title", "rank_num").union(stored)
         newest = rows.groupBy("feed_id").agg(F.max(F.struct("run_ts", "loaded_at")).alias("load"))
         entry = F.struct(F.col("rank_num").isNull().alias("unranked"), "rank_num", "title")
-        lists = (
-            join_summary(rows, newest.select("feed_id", "load.*"), _LOAD, "left_semi")
-            .groupBy(*_LOAD, "title")
-            .agg(F.min("rank_num").alias("rank_num"))
-            .groupBy(*_LOAD)
-            .agg(F.sort_array(F.collect_list(F.when(F.col("title").isNotNull(), entry))).alias("entries"))
-            .withColumns({"titles": F.col("entries.title"), "ranks": F.col("entries.rank_num")})
-        )
-        self.lists.replace(batch_id, lists)
+        with self.scratch() as scratch:
+            loads = materialize(newest.select("feed_id", "load.*"), scratch)
+            lists = (
+                join_summary(sift(rows, loads), loads, _LOAD, "left_semi")
+                .groupBy(*_LOAD, "title")
+                .agg(F.min("rank_num").alias("rank_num"))
+                .groupBy(*_LOAD)
+                .agg(F.sort_array(F.collect_list(F.when(F.col("title").isNotNull(), entry))).alias("entries"))
+                .withColumns({"titles": F.col("entries.title"), "ranks": F.col("entries.rank_num")})
+            )
+            self.lists.replace(batch_id, lists)
 
 
 class NewTitlesJob(ClockedJob):

@@ -231,6 +231,15 @@ def test_the_spread_of_a_title_is_counted_from_stays_with_each_feed_once(spark):
     assert_same_rows(rows_of(edges, "feed_id", "kind", "other_feeds"), [(1, "pushed", 1), (1, "removed", 1)])
 
 
+def test_older_loads_are_sifted_out_before_the_current_lists_are_joined(folder, night):
+    job = CurrentListsJob(folder)
+    with written_plans() as plans, mock.patch.object(skew, "MAX_BROADCAST_KEYS", 1):
+        job.process(night, 0)
+    assert re.search(r"BroadcastHashJoin .*_word#.*LeftSemi", plans[-1])
+    expected = [(run[0][0], [row[4] for row in run]) for run in night_runs()[-3:]]
+    assert_same_rows(rows_of(job.lists.read(), "feed_id", "titles"), expected)
+
+
 def test_a_backfill_is_gzipped_unless_plain_files_are_asked_for(spark, folder, tmp_path):
     history = history_of(spark, run_rows(at("05:00"), "ab"))
     reporting.backfill_boards(history, folder / "packed")
