@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ranktide.functions import times
 from ranktide.operators import snapshots as snapshot_ops
-from ranktide.operators.skew import join_summary
+from ranktide.operators.skew import join_summary, without
 from ranktide.schemas import HISTORY, RUN
 from ranktide.sources.batch_log import BatchLog
 from ranktide.sources.folders import SharedPath, new_output
@@ -22,13 +22,14 @@ _DAMAGED_OFFSET = (timedelta(hours=20), timedelta(hours=22))
 def replace_recrawled_runs(files: DataFrame, history: HistoryTable) -> None:
     """Let each run's newest usable file replace its rows. Only the hours of those runs are rewritten."""
     snapshots = snapshot_ops.latest_snapshots(files)
-    runs = snapshots.select(*RUN, "hour_key")
     new_rows = snapshot_ops.snapshot_rows(snapshots).select(*history.columns)
+    with scratch_folder(history.spark, "recrawled") as scratch:
+        runs = materialize(snapshots.select(*RUN, "hour_key"), scratch)
 
-    def upsert(stored: DataFrame) -> DataFrame:
-        return join_summary(stored, runs.select(*RUN), RUN, "left_anti").unionByName(new_rows)
+        def upsert(stored: DataFrame) -> DataFrame:
+            return without(stored, runs.select(*RUN)).unionByName(new_rows)
 
-    history.rewrite(upsert, history.hours_holding(runs))
+        history.rewrite(upsert, history.hours_holding(runs))
 
 
 def removed_rows(folder: SharedPath) -> BatchLog:

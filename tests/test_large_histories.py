@@ -240,6 +240,16 @@ def test_older_loads_are_sifted_out_before_the_current_lists_are_joined(folder,
     assert_same_rows(rows_of(job.lists.read(), "feed_id", "titles"), expected)
 
 
+def test_runs_that_were_not_crawled_again_pass_by_the_join(spark, folder):
+    table = HistoryTable(folder)
+    table.append(history_of(spark, *(run_rows(at("05:00"), "aa", feed=feed) for feed in (1, 2))))
+    files = frame(spark, schemas.SNAPSHOT_FILES, [snapshot_file(1, at("05:00"), "b")])
+    with written_plans() as plans:
+        maintenance.replace_recrawled_runs(files, table)
+    assert re.search(r"BroadcastHashJoin .*_word#.*LeftAnti", plans[-1])
+    assert_same_rows(rows_of(table.read(), "feed_id", "title"), [(1, "b"), (2, "a"), (2, "a")])
+
+
 def test_a_backfill_is_gzipped_unless_plain_files_are_asked_for(spark, folder, tmp_path):
     history = history_of(spark, run_rows(at("05:00"), "ab"))
     reporting.backfill_boards(history, folder / "packed")
