@@ -2,11 +2,11 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranktide.functions import times
-from ranktide.operators.listings import clamp_rank, collapse, ranked_rows
+from ranktide.operators.listings import TURNS, clamp_rank, fold, ranked_rows, title_code
 from ranktide.operators.shares import Shares
 from ranktide.schemas import RUN
 
@@ -17,36 +17,47 @@ _GROWTH_PERIOD = timedelta(minutes=30)
 _STRETCH = 4 * times.HOUR
 _WEEK = 7 * times.DAY
 
+_MAX_REACH = 5
+_MAX_GROWTH = 2
+# A listing travels as ten bits: four for its rank, then three each for its reach and its growth.
+_REACH_AT, _GROWTH_AT, _LISTING_BITS = 4, 7, 10
+
 
 def split_examples(history: DataFrame, cutoff: datetime, horizon: timedelta) -> tuple[DataFrame, DataFrame]:
     """Examples to learn from, built from nothing but rows before ``cutoff``, and the listings from then on.
 
     Known at the run are ``rank_num``, the title's earlier ranks ``lag_n`` on the feed, and its ``reach`` (0 to 5)
     and ``growth`` (-2 to 2) over all feeds. Known ``horizon`` later are whether the feed was ``observed`` and the
-    title's ``later_rank``, which is null if it was not listed.
+    title's ``later_rank``, which is null if it was not listed. Learning needs no texts, so the examples to learn from
+    have a code for their ``title``.
     """
     run_ts = F.col("run_ts")
-    past = _examples(history.where(run_ts < times.wall_time(cutoff)), horizon)
+    earlier = history.where(run_ts < times.wall_time(cutoff))
+    past = _examples(earlier.withColumn("title", title_code(earlier.select("title").distinct())), horizon)
     present = _examples(history.where(run_ts >= times.wall_time(cutoff - _longest_wait(max(LAGS)))), horizon)
     return past.where("observed"), present.where(run_ts >= times.wall_time(cutoff))
 
 
 def _examples(history: DataFrame, horizon: timedelta) -> DataFrame:
-    """Two shuffles: one by title for what all feeds show together, and one by feed for the rest."""
-    run_ts, ahead = F.col("run_ts"), int(horizon.total_seconds())
+    """Two shuffles: one by title for what all feeds show together, and one of whole hours by feed for the rest."""
+    run_ts, ahead = F.col("run_ts"), _microseconds(horizon)
 
-    def by_feed(listed: DataFrame) -> DataFrame:
-        later = Window.partitionBy("feed_id", "week").orderBy("second").rangeBetween(ahead, ahead)
-        weeks = shares.deal(_in_weeks(listed, horizon), "feed_id", "week")
+    def by_feed(hours: DataFrame) -> DataFrame:
+        later = Window.partitionBy("feed_id", "week").orderBy("moment").rangeBetween(ahead, ahead)
+        weeks = _with_moment(_unpack(shares.deal(_in_weeks(hours, horizon), "feed_id", "week")))
         return _with_course(weeks.withColumn("observed", F.max(F.lit(True)).over(later)), horizon)
 
-    def by_title(listed: DataFrame) -> DataFrame:
+    def by_title(hours: DataFrame) -> DataFrame:
         later_runs = ranked_rows(history).select(*RUN).distinct()
         observed = later_runs.select("feed_id", (run_ts - horizon).alias("run_ts"), F.lit(True).alias("observed"))
-        return _with_course(_in_weeks(listed.join(observed, list(RUN), "left"), horizon), horizon)
+        return _with_course(_with_moment(_unpack(_in_weeks(hours, horizon)).join(observed, list(RUN), "left")), horizon)
 
     shares = Shares(history)
-    return shares.run(_listings_with_spread(history, shares), ordinary=by_feed, crowded=by_title)
+    return shares.run(_hours_with_spread(history, shares), ordinary=by_feed, crowded=by_title)
+
+
+def _microseconds(horizon: timedelta) -> int:
+    return int(horizon.total_seconds()) * 10**6
 
 
 def _longest_wait(lag: int) -> timedelta:
@@ -54,51 +65,84 @@ def _longest_wait(lag: int) -> timedelta:
     return (2 * lag + 1) * times.RUN_INTERVAL
 
 
-def _in_weeks(listed: DataFrame, horizon: timedelta) -> DataFrame:
+def _in_weeks(hours: DataFrame, horizon: timedelta) -> DataFrame:
     """A title's timeline is cut into weeks, each with the margins that its rows look into.
 
     A title that never leaves a list therefore does not end up in one task.
     """
-    run_ts = F.col("run_ts")
-    weeks = (times.floor_time(time, _WEEK) for time in (run_ts - horizon, run_ts + _longest_wait(max(LAGS))))
-    listed = listed.withColumn("week", F.explode(F.array_distinct(F.array(*weeks))))
-    return listed.withColumn("second", times.exact_seconds_between(F.col("week"), run_ts))
+    first, last = F.col("first_turn"), F.col("first_turn") + TURNS[-1] * times.RUN_INTERVAL
+    ends = (first - horizon, last - horizon, first + _longest_wait(max(LAGS)), last + _longest_wait(max(LAGS)))
+    weeks = F.array(*(times.floor_time(time, _WEEK) for time in ends))
+    return hours.withColumn("week", F.explode(F.array_distinct(weeks)))
+
+
+def _with_moment(listed: DataFrame) -> DataFrame:
+    """Add the microsecond of the week, which windows compare much faster than a decimal."""
+    seconds = times.exact_seconds_between(F.col("week"), F.col("run_ts"))
+    return listed.withColumn("moment", (seconds * 10**6).cast("bigint"))
 
 
 def _with_course(listed: DataFrame, horizon: timedelta) -> DataFrame:
     """Add each listing's earlier and later ranks, and drop the margins of the weeks."""
     run_ts = F.col("run_ts")
-    timeline = Window.partitionBy("feed_id", "title", "week").orderBy("second")
-    ahead = int(horizon.total_seconds())
+    timeline = Window.partitionBy("feed_id", "title", "week").orderBy("moment")
+    ahead = _microseconds(horizon)
     columns = {"later_rank": F.min("rank_num").over(timeline.rangeBetween(ahead, ahead))}
     for lag in LAGS:
         is_recent = run_ts - F.lag("run_ts", lag).over(timeline) <= _longest_wait(lag)
         columns[f"lag_{lag}"] = F.when(is_recent, F.lag("rank_num", lag).over(timeline))
-    return listed.withColumns(columns).where(F.col("week") == times.floor_time(run_ts, _WEEK)).drop("week", "second")
+    return listed.withColumns(columns).where(F.col("week") == times.floor_time(run_ts, _WEEK)).drop("week", "moment")
 
 
-def _listings_with_spread(history: DataFrame, shares: Shares) -> DataFrame:
-    """Listings with the number of feeds that list the title at their scheduled turn and its change, in doublings.
+def _hours_with_spread(history: DataFrame, shares: Shares) -> DataFrame:
+    """Per feed, title and hour its listings, ``packed`` into one number with their spread.
 
-    Runs off the schedule are not counted: they lie after their turn, and so in the future of its other runs. A title
-    is cut into stretches of a few hours, each with the margin that it looks back into, so a popular one stays spread.
+    That is the number of feeds that list the title at their scheduled turn and its change, in doublings. Runs off the
+    schedule are not counted: they lie after their turn, and so in the future of its other runs. A title is cut into
+    stretches of a few hours, each with the margin that it looks back into, so a popular one stays spread.
     """
-    run_ts, back = F.col("run_ts"), _GROWTH_PERIOD // times.RUN_INTERVAL
+    run_ts, first_turn, ranks = F.col("run_ts"), F.col("first_turn"), F.col("ranks")
+    back = _GROWTH_PERIOD // times.RUN_INTERVAL
+    timeline = Window.partitionBy("title", "stretch").orderBy("hour")
+
+    def doublings(turn: int) -> Column:
+        hours_on, turn = divmod(turn, len(TURNS))
+        feeds = F.count_if(F.col("on_schedule") & ranks[turn].isNotNull())
+        return F.log2(1 + feeds.over(timeline.rangeBetween(hours_on, hours_on)))
+
+    def packed(turn: int) -> Column:
+        now, before = F.col(f"feeds_{turn + back}"), F.col(f"feeds_{turn}")
+        reach = F.least(F.rint(now), F.lit(_MAX_REACH)).cast("int")
+        growth = F.greatest(F.least(F.rint(now - before), F.lit(_MAX_GROWTH)), F.lit(-_MAX_GROWTH)).cast("int")
+        bits = clamp_rank(ranks[turn]) + F.shiftleft(reach, _REACH_AT) + F.shiftleft(growth + _MAX_GROWTH, _GROWTH_AT)
+        return F.when(ranks[turn].isNotNull(), F.shiftleft(bits, turn * _LISTING_BITS)).otherwise(0)
+
     own, reached = (times.step_number(time, _STRETCH) for time in (run_ts, run_ts + _GROWTH_PERIOD))
     rows = ranked_rows(history).select(F.explode(F.sequence(own, reached)).alias("stretch"), *RUN, "rank_num", "title")
-    timeline = Window.partitionBy("title", "stretch").orderBy("turn")
-    feeds = F.count_if(run_ts == times.floor_time(run_ts, times.RUN_INTERVAL))
-    counts = {"now": timeline.rangeBetween(0, 0), "before": timeline.rangeBetween(-back, -back)}
     return (
-        collapse(shares.deal(rows, "title", "stretch"), "stretch")
-        .withColumn("turn", times.step_number(run_ts, times.RUN_INTERVAL))
-        .withColumns({name: F.log2(1 + feeds.over(turn)) for name, turn in counts.items()})
-        .where(F.col("stretch") == own)
-        .select(
-            *RUN,
-            "title",
-            clamp_rank(F.col("rank_num")).alias("rank_num"),
-            F.least(F.rint("now"), F.lit(5)).alias("reach"),
-            F.greatest(F.least(F.rint(F.col("now") - F.col("before")), F.lit(2)), F.lit(-2)).alias("growth"),
-        )
+        fold(shares.deal(rows, "title", "stretch"), "stretch")
+        .withColumn("hour", times.step_number(first_turn, times.HOUR))
+        .withColumn("on_schedule", first_turn == times.floor_time(first_turn, times.RUN_INTERVAL))
+        .withColumns({f"feeds_{turn + back}": doublings(turn) for turn in range(-back, len(TURNS))})
+        .where(F.col("stretch") == times.step_number(first_turn, _STRETCH))
+        .select("feed_id", "first_turn", "title", sum(map(packed, TURNS)).alias("packed"))
+    )
+
+
+def _unpack(hours: DataFrame) -> DataFrame:
+    """A row for each listing of the ``packed`` hours."""
+
+    def bits(number: str, start: int, end: int) -> Column:
+        return F.shiftright(number, start).bitwiseAND(2 ** (end - start) - 1).cast("int")
+
+    turns = F.array(*(bits("packed", turn * _LISTING_BITS, (turn + 1) * _LISTING_BITS) for turn in TURNS))
+    listed = hours.select("*", F.posexplode(turns).alias("turn", "listing")).where("listing <> 0")
+    return listed.select(
+        "feed_id",
+        (F.col("first_turn") + F.col("turn") * times.RUN_INTERVAL).alias("run_ts"),
+        "title",
+        "week",
+        bits("listing", 0, _REACH_AT).alias("rank_num"),
+        bits("listing", _REACH_AT, _GROWTH_AT).cast("double").alias("reach"),
+        (bits("listing", _GROWTH_AT, _LISTING_BITS) - _MAX_GROWTH).cast("double").alias("growth"),
     )

@@ -17,7 +17,7 @@ from ranktide import schemas
 from ranktide.analytics import audits, movements, stories, strength
 from ranktide.functions.times import HOUR, wall_time
 from ranktide.learning import anomalies, examples, suggestions
-from ranktide.operators import boards, shares, skew
+from ranktide.operators import boards, listings, shares, skew
 from ranktide.plans import maintenance, publishing, reporting, workflow
 from ranktide.sources.history import HistoryTable
 from ranktide.sources.outputs import Outputs
@@ -256,3 +256,20 @@ def test_a_backfill_is_gzipped_unless_plain_files_are_asked_for(spark, folder, t
     reporting.backfill_boards(history, folder / "plain", compress=False)
     (packed,), (plain,) = tmp_path.glob("packed/*/*.csv.gz"), tmp_path.glob("plain/*/*.csv")
     assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
+
+
+def test_examples_are_shuffled_by_the_hour_and_learned_from_without_texts(spark):
+    everywhere = [run_rows(at("03:50"), "a", feed=feed) for feed in range(1, 70)]
+    later = [run_rows(at("04:20"), "bcdefghijklma"), run_rows(at("04:25"), "a"), run_rows(at("04:50"), "b")]
+    past, _ = examples.split_examples(history_of(spark, *everywhere, *later), at("06:00"), minutes(30))
+    assert dict(past.dtypes)["title"] == "bigint" and "posexplode" not in plan_of(past).partition("Exchange")[2]
+    expected = [(at("03:50"), 1, 5.0, 2.0, None, 11), (at("04:20"), 11, 1.0, -2.0, 1, None)]
+    expected += [(at("04:20"), min(rank, 11), 1.0, 1.0, None, 1 if rank == 1 else None) for rank in range(1, 13)]
+    assert_same_rows(rows_of(past, "run_ts", "rank_num", "reach", "growth", "lag_1", "later_rank"), expected)
+
+
+def test_titles_whose_hashes_collide_still_get_different_codes(spark):
+    titles, real_hash = frame(spark, "title string", [("a",), ("b",), (None,)]), F.xxhash64
+    with mock.patch.object(F, "xxhash64", lambda seed, text: F.when(seed > 0, real_hash(seed, text)).otherwise(7)):
+        codes = dict(rows_of(titles.select("title", listings.title_code(titles))))
+    assert codes[None] is None and len(set(codes.values())) == 3
