@@ -1,13 +1,13 @@
 """Which titles trend together. Two titles are as similar as their sets of runs, by the Jaccard measure."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranktide.functions.times import wall_time
 from ranktide.operators.graphs import connected_components
 from ranktide.operators.pairs import MAX_SHORT_LIST, NumberedListings, long_list_pairs, short_list_pairs
 from ranktide.operators.sets import equal_sets, similarity_edges
-from ranktide.operators.skew import join_summary, top_k
+from ranktide.operators.skew import join_summary, sift, top_k
 from ranktide.schemas import RUN
 from ranktide.sources.workspace import materialize, scratch_folder
 
@@ -31,7 +31,7 @@ def related_titles(
       per such list, and a pair's common ``bits`` are added to its count.
     """
     with scratch_folder(history.sparkSession, "related-titles") as scratch:
-        lists = NumberedListings(history, max_short_list, scratch)
+        lists = NumberedListings(_unranked(history), max_short_list, scratch)
         bit = _bit_of_longest(lists.long_lists, min(min_together - 1, _MASK_BITS))
         titles = _frequent_titles(lists, min_together, bit)
         if lists.has_long_lists:
@@ -67,7 +67,7 @@ def story_groups(
     similarity join among just those titles finds the rest.
     """
     with scratch_folder(history.sparkSession, "stories") as scratch:
-        lists = NumberedListings(history, max_short_list, scratch)
+        lists = NumberedListings(_unranked(history), max_short_list, scratch)
         frequent = materialize(_frequent_titles(lists, min_together, F.lit(0)), scratch)
         met = _short_list_pairs_among(lists, frequent)
         pairs = _similarities(_add_up(met, lists, min_together), frequent, min_together)
@@ -82,6 +82,11 @@ def story_groups(
         return materialize(join_summary(members, stories, ["component"]).drop("component"))
 
 
+def _unranked(history: DataFrame) -> DataFrame:
+    """Ranks do not matter here, and a constant takes next to no room in a shuffle."""
+    return history.withColumn("rank_num", F.lit(0))
+
+
 def _frequent_titles(lists: NumberedListings, min_runs: int, bit: Column) -> DataFrame:
     totals = lists.listed.groupBy("id").agg(F.count("*").alias("runs"), F.bit_or(bit).alias("bits"))
     return totals.where(F.col("runs") >= min_runs)
@@ -94,8 +99,8 @@ def _runs_of_long_listed(lists: NumberedListings) -> DataFrame:
 
 
 def _short_list_pairs_among(lists: NumberedListings, titles: DataFrame) -> DataFrame:
-    listed = lists.in_short_lists().join(titles.select("id").hint("shuffle_hash"), "id", "left_semi")
-    return short_list_pairs(listed, lists.tasks)
+    """All pairs of ``titles``, and some others that :func:`_similarities` drops. Sifting takes no shuffle."""
+    return short_list_pairs(sift(lists.short_list_hours(), titles.select("id")), lists.tasks)
 
 
 def _add_up(met: DataFrame, lists: NumberedListings, min_runs: int) -> DataFrame:
@@ -115,12 +120,27 @@ def _similarities(pairs: DataFrame, titles: DataFrame, min_together: int) -> Dat
 
 
 def _closest(partners: DataFrame, titles: DataFrame, size: int) -> DataFrame:
-    """Each title's closest partners. Titles with one representative share a shortlist, with room for themselves."""
-    order = [F.desc("similarity"), F.desc("together"), "related_title"]
+    """Each title's closest partners. Titles with one representative share a shortlist, with room for themselves.
+
+    Texts only break ties, so just the partners that are on a shortlist, or tie with its last, are given theirs.
+    """
+    closeness = [F.desc("similarity"), F.desc("together")]
+    place = F.rank().over(Window.partitionBy("representative").orderBy(*closeness))
+    contenders = partners.withColumn("place", place).where(F.col("place") <= size + 1).drop("place")
     electable = top_k(titles, ["representative"], ["title"], size + 1).drop("position").toDF("other", "related_title")
-    shortlists = top_k(join_summary(partners, electable, ["other"]), ["representative"], order, size + 1)
-    others = join_summary(titles, shortlists, ["representative"]).where(F.col("title") != F.col("related_title"))
-    return top_k(others, ["title"], order, size).select("title", "position", "related_title", "together", "similarity")
+    named = join_summary(contenders, electable, ["other"])
+    line = F.struct("position", "related_title", "together", "similarity")
+    shortlists = (
+        top_k(named, ["representative"], [*closeness, "related_title"], size + 1)
+        .groupBy("representative")
+        .agg(F.sort_array(F.collect_list(line)).alias("shortlist"))
+    )
+    others = F.slice(F.filter("shortlist", lambda other: other["related_title"] != F.col("title")), 1, size)
+    return (
+        join_summary(titles, shortlists, ["representative"])
+        .select("title", F.posexplode(others).alias("at", "other"))
+        .selectExpr("title", "at + 1 AS position", "other.related_title", "other.together", "other.similarity")
+    )
 
 
 def _bit_of_longest(long_lists: DataFrame, count: int) -> Column:

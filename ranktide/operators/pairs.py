@@ -7,7 +7,7 @@ list of ordinary length. Longer lists are kept apart, so that each analysis can
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ranktide.operators.listings import listings, titled_rows
+from ranktide.operators.listings import TURNS, listed_hours, title_code, titled_rows, unfold, with_turns
 from ranktide.operators.shares import FEED_DAY, tasks_for
 from ranktide.operators.skew import before_fan_out, join_summary, narrow_to, with_running
 from ranktide.schemas import RUN
@@ -16,6 +16,8 @@ from ranktide.sources.workspace import materialize
 
 MAX_SHORT_LIST = 128
 
+_HOUR = ("feed_id", "first_turn")
+
 
 class NumberedListings:
     """The listings as narrow rows, for work that passes over them often.
@@ -23,14 +25,18 @@ class NumberedListings:
     ``titles`` gives each title an ``id``, ``listed`` has a row per run and id, and ``long_lists`` the ``size`` of
     each run with more than ``max_short_list`` titles. All are written tables, so the ids stay the same if a task
     has to run again. ``tasks`` is the number of tasks that a pass over the listings calls for.
+
+    Only distinct titles are shuffled with their text. Listings get their id, and are stored, an hour at a time.
     """
 
     def __init__(self, history: DataFrame, max_short_list: int = MAX_SHORT_LIST, folder: SharedPath | None = None):
         titles = titled_rows(history).select("title").distinct().withColumn("id", F.monotonically_increasing_id())
         self.titles = materialize(titles, folder)
+        code = title_code(self.titles)
+        hours, ids = listed_hours(history.withColumn("title", code)), self.titles.withColumn("title", code)
         # A hash join passes the listings through without sorting them.
-        numbered = listings(history).join(self.titles.hint("shuffle_hash"), "title")
-        self.listed = materialize(numbered.drop("title"), folder)
+        self._hours = materialize(hours.join(ids.hint("shuffle_hash"), "title").drop("title"), folder)
+        self.listed = unfold(self._hours)
         self.tasks = tasks_for(history.sparkSession, self.listed.count())
         # A run's rows lie together in the history, where they are cheap to count, but not in ``listed``.
         large_runs = history.groupBy(*RUN).count().where(F.col("count") > max_short_list).select(*RUN)
@@ -44,17 +50,29 @@ class NumberedListings:
     def in_long_lists(self) -> DataFrame:
         return self.listed.join(self.long_lists, list(RUN))
 
+    def short_list_hours(self) -> DataFrame:
+        """Per feed, ``first_turn`` and id, one bit for each of the ``turns`` in which it is on a short list."""
+        turns = sum(F.col("ranks")[turn].isNotNull().cast("int") * 2**turn for turn in TURNS)
+        hours = self._hours.select(*_HOUR, "id", turns.alias("turns"))
+        if not self.has_long_lists:
+            return hours
+        long_turns = with_turns(self.long_lists).groupBy(*_HOUR).agg(F.expr("bit_or(shiftleft(1, turn)) AS long_turns"))
+        marked = join_summary(hours, long_turns, _HOUR, "left")
+        return marked.selectExpr(*_HOUR, "id", "turns & ~coalesce(long_turns, 0) AS turns").where("turns <> 0")
+
 
-def short_list_pairs(listed: DataFrame, tasks: int) -> DataFrame:
+def short_list_pairs(hours: DataFrame, tasks: int) -> DataFrame:
     """Ids ``a`` < ``b`` that are on one of the short lists, with a number of ``runs`` that is to be summed.
 
-    A feed's lists of one day are paired in one task, which adds up their pairs. Equal lists, as a feed that does not
-    change keeps producing, are counted first and opened once.
+    A feed's lists of one day are paired in one task, which rebuilds them from their ``short_list_hours`` and adds up
+    their pairs. Equal lists, as a feed that does not change keeps producing, are counted first and opened once.
     """
     return (
-        listed.withColumn("day", F.col("run_ts").cast("date"))
+        hours.withColumn("day", F.col("first_turn").cast("date"))
         .repartition(tasks, *FEED_DAY)
-        .groupBy(*FEED_DAY, "run_ts")
+        .withColumn("turn", F.explode(F.lit(list(TURNS))))
+        .where("getbit(turns, turn) = 1")
+        .groupBy(*FEED_DAY, "first_turn", "turn")
         .agg(F.sort_array(F.collect_list("id")).alias("ids"))
         .groupBy(*FEED_DAY, "ids")
         .agg(F.count("*").alias("runs"))
