@@ -92,7 +92,9 @@ def boards_for_runs(
 ) -> DataFrame:
     """The board of each of the distinct ``runs``; see :func:`recency.newest_per_run` for ``arrival``."""
     keys = [*recency.FEED_HOUR, "run_ts", "day"]
-    rows = recency.newest_per_run(history, runs, rules.rows, arrival).select(*keys, F.inline("entries"))
+    newest = recency.newest_per_run(history, runs, rules.rows, arrival)
+    # Ahead of a plain ``inline`` Spark would pick each run's entries twice more, to see whether there are any.
+    rows = newest.select(*keys, F.inline_outer("entries")).where(F.col("undated").isNotNull())
     return leading_titles(tally_titles(rows, keys), keys, rules)
 
 

@@ -34,8 +34,9 @@ class HistoryTable(HourlyTable):
         Those may be filed under another hour than their run's. Such partitions are noted, and are searched
         too whenever a run is looked for.
         """
-        runs = rows.select(HOUR_KEY, "run_ts").distinct()
-        mixed = hours_of(runs.where(F.col(HOUR_KEY) != hour_key(F.col("run_ts"))))
+        ends = rows.groupBy(HOUR_KEY).agg(F.min("run_ts").alias("first"), F.max("run_ts").alias("last"))
+        too_early, too_late = (hour_key(F.col(end)) != F.col(HOUR_KEY) for end in ("first", "last"))
+        mixed = hours_of(ends.where(too_early | too_late))
         if mixed != []:
             (self.location / "_mixed").unique_child("hours").write_text(json.dumps(mixed))
         self.append(rows)

@@ -18,6 +18,7 @@ from ranktide.operators.sets import similar_sets
 from ranktide.queries import boards_sql, relations_sql
 from ranktide.queries.catalog import all_queries
 from ranktide.sources.history import HistoryTable
+from ranktide.sources.hourly_table import hours_of
 from ranktide.sources.inputs import read_table
 from tests.support import assert_matches_sql, assert_same_rows, at, frame, history_of, minutes, rows_of, run_rows
 
@@ -196,3 +197,22 @@ def test_the_exponential_series_is_as_exact_as_it_claims(low, high):
     series = strength.reciprocal_as_exponentials(low, high)
     for x in (low * (high / low) ** (step / 200) for step in range(201)):
         assert sum(weight * math.exp(-rate * x) for weight, rate in series) * x == pytest.approx(1, abs=1e-13)
+
+
+def test_a_runs_entries_are_picked_once_and_a_run_that_sees_none_has_no_board(spark, capsys):
+    blank = (2, at("05:00"), None, None, None, "2023-09-02_05-00-00", at("05:03"))
+    history = history_of(spark, run_rows(at("05:00"), "a"), [blank], run_rows(at("05:10"), "b", feed=3))
+    runs = frame(spark, "feed_id bigint, run_ts timestamp_ntz", [(feed, at("05:00")) for feed in (1, 2, 3, 4)])
+    ranked = boards.boards_for_runs(history, runs)
+    assert plan_of(ranked, capsys).count("filter(entries") == 1
+    assert_same_rows(rows_of(ranked, "feed_id", "title"), [(1, "a"), (2, None)])
+
+
+def test_an_import_finds_misfiled_runs_from_the_two_ends_of_each_hour(spark, folder, capsys):
+    filed = {"04:00": 4, "05:00": 4, "06:00": 6, "06:59:59": 6, "07:59:59": 8, "08:30": 8}
+    rows = [(1, at(time), None, 1, "a", f"2023-09-02_0{hour}-00-00", at(time)) for time, hour in filed.items()]
+    with mock.patch("ranktide.sources.history.hours_of", wraps=hours_of) as search:
+        HistoryTable(folder).import_rows(history_of(spark, rows))
+    (mixed,) = search.call_args.args
+    assert hours_of(mixed) == ["2023-09-02_04-00-00", "2023-09-02_08-00-00"]
+    assert "substring" in plan_of(mixed, capsys).partition("Exchange")[0]
