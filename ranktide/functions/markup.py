@@ -1,11 +1,12 @@
 """Reading the texts of HTML elements by class, with regular expressions that run inside the JVM.
 
 Pages are rarely well-formed, so ``xpath`` cannot read them. Instead :func:`outline` rewrites every tag into one
-plain form, cuts the page there and pairs start tags with end tags, and :func:`class_texts` picks elements from that.
+plain form, and :func:`class_texts` picks elements from that and finds their end tags.
 All repetitions are possessive, which keeps matching off the call stack on large pages.
 """
 
 import json
+from collections.abc import Callable
 from html.entities import html5
 from string import ascii_lowercase, ascii_uppercase
 
@@ -33,6 +34,11 @@ _UNFINISHED_TAG = "/?[a-z].*+"
 _MARKUP = rf"(?is)<(?:{_COMMENT}|{_SCRIPT_OR_STYLE}|{_DECLARATION}|{_TAG}|{_UNFINISHED_TAG})"
 _OUTLINE_TAG = f"{_OPEN}$2 $3$4$5 {_CLOSE}"
 
+# In an outline: what lies between a start tag, whose name is group 1, and an end tag that is the next of that name.
+# Looking no further than 32 inner tags keeps the time linear.
+_UP_TO_NEAR_END = rf"({_CLOSE}[^{_OPEN}]*+(?:{_OPEN}(?!/?(?i:\1) )[^{_OPEN}]*+){{0,32}}+){_OPEN}/(?i:\1) "
+_INNER_TAG = f"{_OPEN}[^{_CLOSE}]*+{_CLOSE}"
+
 # Spark searches a map from its start, so the commonest references, those of low code points, come first.
 _NAMED_REFERENCES = {f"&{name}": text for name, text in sorted(html5.items(), key=lambda item: item[1])}
 _BARE_REFERENCES = {name: text for name, text in _NAMED_REFERENCES.items() if not name.endswith(";")}
@@ -45,31 +51,34 @@ _WINDOWS_NUMBERS = _WINDOWS_CHARACTERS.encode("cp1252").decode("latin-1")
 
 
 def outline(html: Column) -> Column:
-    """A page's ``tokens``, each a tag with the text after it, and the ``start`` and ``end`` token of its ``elements``.
+    """A page's ``text`` with delimited tags, and whether it is ``ambiguous`` as it held such delimiters of its own.
 
     Comments, scripts and styles are left out, and a tag is reduced to its name and classes.
     """
-    tokens = F.split(F.regexp_replace(html, _MARKUP, _OUTLINE_TAG), _OPEN)
-    return let(tokens, lambda bound: F.struct(bound.alias("tokens"), _elements(bound).alias("elements")))
+    ambiguous = html.contains(_OPEN) | html.contains(_CLOSE)
+    return F.struct(F.regexp_replace(html, _MARKUP, _OUTLINE_TAG).alias("text"), ambiguous.alias("ambiguous"))
 
 
 def class_texts(page_outline: Column, class_name: str, first_only: bool = False) -> Column:
-    """The texts of the elements that have ``class_name`` as a whole token, in document order."""
+    """The texts of the elements that have ``class_name`` as a whole token, in document order.
+
+    Most elements end at the next tag of their name. Only if one does not are all tags of the page paired.
+    """
 
-    def texts(page: Column) -> Column:
-        def has_class(element: Column) -> Column:
-            token = page["tokens"][element["start"]]
-            return token.contains(class_name) & _tag(token).rlike(rf"\s\Q{class_name}\E\s")
+    def wanted(elements: Column) -> Column:
+        return F.slice(elements, 1, 1) if first_only else elements
 
-        def content(element: Column) -> Column:
-            inside = F.sequence(element["start"], element["end"] - 1)
-            return F.array_join(F.transform(inside, lambda at: F.substring_index(page["tokens"][at], _CLOSE, -1)), "")
+    def contents(page: Column) -> Column:
+        def settled(near: Column) -> Column:
+            all_found = ~(page["ambiguous"] | F.array_contains(near, ""))
+            paired = let(F.split(page["text"], _OPEN), lambda tokens: _paired_contents(tokens, class_name, wanted))
+            return F.when(all_found, F.transform(near, _without_tags)).otherwise(paired)
 
-        elements = F.sort_array(F.filter(page["elements"], has_class))
-        contents = F.transform(F.slice(elements, 1, 1) if first_only else elements, content)
-        return F.transform(contents, lambda text: _collapse_space(decode_references(text)))
+        start_tag = rf"{_OPEN}([a-zA-Z][^ ]*+)(?=[^{_CLOSE}]*?\s\Q{class_name}\E\s)[^{_CLOSE}]*+"
+        return let(wanted(F.regexp_extract_all(page["text"], F.lit(f"{start_tag}(?={_UP_TO_NEAR_END}|)"), 2)), settled)
 
-    return F.coalesce(let(page_outline, texts), F.array().cast("array<string>"))
+    texts = F.transform(let(page_outline, contents), lambda text: _collapse_space(decode_references(text)))
+    return F.coalesce(texts, F.array().cast("array<string>"))
 
 
 def decode_references(text: Column) -> Column:
@@ -82,6 +91,25 @@ def _tag(token: Column) -> Column:
     return F.substring_index(token, _CLOSE, 1)
 
 
+def _without_tags(near: Column) -> Column:
+    content = F.substr(near, F.lit(2))
+    return F.when(near.contains(_OPEN), F.regexp_replace(content, _INNER_TAG, "")).otherwise(content)
+
+
+def _paired_contents(tokens: Column, class_name: str, wanted: Callable[[Column], Column]) -> Column:
+    """The contents of the ``wanted`` among a class's elements, from ``tokens``: each a tag with the text after it."""
+
+    def has_class(element: Column) -> Column:
+        token = tokens[element["start"]]
+        return token.contains(class_name) & _tag(token).rlike(rf"\s\Q{class_name}\E\s")
+
+    def content(element: Column) -> Column:
+        inside = F.sequence(element["start"], element["end"] - 1)
+        return F.array_join(F.transform(inside, lambda at: F.substring_index(tokens[at], _CLOSE, -1)), "")
+
+    return F.transform(wanted(F.sort_array(F.filter(_elements(tokens), has_class))), content)
+
+
 def _elements(tokens: Column) -> Column:
     """Pair each start tag with its end tag, at any depth. An element that has none ends at the next tag.
 

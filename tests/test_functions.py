@@ -3,9 +3,11 @@
 import csv
 import io
 import json
+import random
 import time
 from datetime import datetime
 from html.entities import html5
+from unittest import mock
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -137,6 +139,23 @@ def test_unfinished_unclosed_and_very_many_tags_take_linear_time(spark):
     assert time.monotonic() - began < 20
 
 
+def test_elements_that_end_at_the_next_tag_of_their_name_need_no_pairing(spark):
+    cases = {"<ol><li><A class=rank-text>a<b>b</b><br></a>c<i class=rank-text></I>": ["ab", ""], "<p>none": []}
+    refusal = F.raise_error("all tags were paired").cast("array<struct<start: int, end: int>>")
+    with mock.patch.object(markup, "_elements", return_value=refusal):
+        check(spark, titles_of, cases)
+
+
+def test_near_end_tags_are_those_that_pairing_finds(spark):
+    rng = random.Random(6)
+    pieces = ["<b class=rank-text>", "<BR class='y rank-text'>", "<b>", "<br>", "</b>", "</B>", "</br>", "<!x>"]
+    pieces += ["</b class=rank-text>", "<rank-text>", "a", "b ", "&am", "p;", "<", "\ufdd0", "\ufdd1", "<i>c" * 16]
+    pages = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(5000)]
+    with mock.patch.object(markup, "_UP_TO_NEAR_END", "()(?!)"):
+        paired = apply(spark, titles_of, pages)
+    assert apply(spark, titles_of, pages) == paired
+
+
 def test_rounded_ratio_equals_half_up_rounding(spark):
     ratios = spark.range(-700, 700).select("id", F.explode(F.sequence(F.lit(1), F.lit(60))).alias("count"))
     rounded = scores.rounded_ratio(F.col("id"), F.col("count"))
